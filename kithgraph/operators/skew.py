@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
 
 from kithgraph import settings
 from kithgraph.workspace import is_stored, row_count
@@ -89,9 +90,11 @@ class HotKeys:
         return F.expr(f"{_digest(key)} IN ({literals})")
 
     def salted(self, rows: DataFrame, key: Key, spread_by: Column | None = None) -> DataFrame:
-        """Give every row one salt. By default it follows the row's content, so retries agree."""
-        spread = F.xxhash64("*") if spread_by is None else spread_by
-        salt = F.when(self.holds(key), F.pmod(spread, F.lit(self.salts))).otherwise(0)
+        """Give every row one salt. By default it follows the row's scalars, so retries agree."""
+        if spread_by is None:
+            scalars = (field.name for field in rows.schema if isinstance(field.dataType, AtomicType))
+            spread_by = F.xxhash64(*scalars)
+        salt = F.when(self.holds(key), F.pmod(spread_by, F.lit(self.salts))).otherwise(0)
         return rows.withColumn(SALT, salt.cast("int"))
 
     def replicated(self, table: DataFrame, key: Key) -> DataFrame:

@@ -12,7 +12,7 @@ from kithgraph.operators.links import LINK, PAIR, with_pair
 from kithgraph.operators.ordering import OrderedGroups, as_of_join, top_per_group, union_all
 from kithgraph.sources.merge_table import DELETED, MergeTable
 from kithgraph.sources.tables import SCHEMAS
-from kithgraph.streaming.job import StreamJob
+from kithgraph.streaming.job import DELIVERY_LAG, StreamJob, interval
 from kithgraph.workspace import materialize
 
 
@@ -30,7 +30,7 @@ class HourlyActivityStream(StreamJob):
         inbox: str,
         root: str,
         tolerance: timedelta = timedelta(hours=24),
-        delivery_lag: timedelta = timedelta(days=7),
+        delivery_lag: timedelta = DELIVERY_LAG,
     ):
         super().__init__(spark, inbox, root)
         self._tolerance = tolerance
@@ -60,7 +60,7 @@ class HourlyActivityStream(StreamJob):
             F.expr("stack(2, kind, event_id, 'user', user_id) AS (mark, id)"),
         )
         return (
-            marks.withWatermark("hour_start", f"{self._watermark.total_seconds():.0f} seconds")
+            marks.withWatermark("hour_start", interval(self._watermark))
             .dropDuplicates()
             .groupBy("hour_start")
             .agg(

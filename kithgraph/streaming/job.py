@@ -1,13 +1,18 @@
 """What the streaming jobs share: the file source, the checkpoint, and exactly-once batches."""
 
 from abc import ABC, abstractmethod
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
+from kithgraph.functions.dates import micros
 from kithgraph.sources.tables import SCHEMAS
 from kithgraph.workspace import materialize, row_count, scratch_scope
 
+# How far the files in an inbox may trail the order of their rows' ``arrived_at``.
+DELIVERY_LAG = timedelta(days=7)
+
 
 class StreamJob(ABC):
     """Reads the files that arrive in ``inbox``; keeps its tables and checkpoint under ``root``.
@@ -76,13 +81,16 @@ class StreamJob(ABC):
         )
 
 
-def first_deliveries(events: DataFrame, delivery_lag: str | None) -> DataFrame:
+def interval(span: timedelta) -> str:
+    return f"{micros(span)} microseconds"
+
+
+def first_deliveries(events: DataFrame, delivery_lag: timedelta) -> DataFrame:
     """A stream of friend events without the copies.
 
-    ``delivery_lag`` is the longest that a file may trail the order of ``arrived_at``; ids older than
-    that leave the state. The sender's ``event_at`` plays no part, so late events always count.
-    With ``None`` all ids are kept and files may come in any order.
+    Ids leave the state ``delivery_lag`` after their first arrival. A copy carries that same time, so
+    one that comes later still falls behind the watermark. The sender's ``event_at`` plays no part,
+    and an event counts however late it was sent.
     """
-    if delivery_lag is None:
-        return events.dropDuplicates(["event_id"])
-    return events.withWatermark("arrived_at", delivery_lag).dropDuplicates(["event_id", "arrived_at"])
+    recent = events.withWatermark("arrived_at", interval(delivery_lag))
+    return recent.dropDuplicates(["event_id", "arrived_at"])

@@ -1,6 +1,6 @@
 """Streaming jobs that follow the friend lists."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +17,7 @@ from kithgraph.operators.profiles import attach_friend_ages, profile_ages
 from kithgraph.operators.skew import HotKeys, lookup
 from kithgraph.sources.exports import OnBadId, parse_links
 from kithgraph.sources.merge_table import DELETED, MergeTable
-from kithgraph.streaming.job import StreamJob, first_deliveries
+from kithgraph.streaming.job import DELIVERY_LAG, StreamJob, first_deliveries
 from kithgraph.workspace import materialize
 
 
@@ -129,7 +129,7 @@ class EnrichedAddStream(StreamJob):
         root: str,
         links: DataFrame,
         profiles: DataFrame,
-        delivery_lag: str | None = "7 days",
+        delivery_lag: timedelta = DELIVERY_LAG,
     ):
         super().__init__(spark, inbox, root)
         self._delivery_lag = delivery_lag
@@ -183,7 +183,7 @@ class FriendshipStatusStream(StreamJob):
         inbox: str,
         root: str,
         links: DataFrame,
-        delivery_lag: str | None = "7 days",
+        delivery_lag: timedelta = DELIVERY_LAG,
     ):
         super().__init__(spark, inbox, root)
         self._delivery_lag = delivery_lag
