@@ -17,8 +17,9 @@ def repeated_profiles(profiles: DataFrame, links: DataFrame) -> DataFrame:
     evidence, ``listed`` is the length of the copy's list and ``shared`` its ids on the original's.
     """
     identity = [*ADDRESS, "birth_date"]
-    folded = (f"nullif(lower(trim(regexp_replace({name}, ' +', ' '))), '') AS {name}" for name in ADDRESS)
-    people = materialize(profiles.selectExpr("user_id", *folded, "birth_date").dropna())
+    complete = " AND ".join(["birth_date IS NOT NULL", *(f"trim({name}) <> ''" for name in ADDRESS)])
+    folded = (f"lower(trim(regexp_replace({name}, '  +', ' '))) AS {name}" for name in ADDRESS)
+    people = materialize(profiles.where(complete).selectExpr("user_id", *folded, "birth_date"))
     originals = (
         people.groupBy(*identity)
         .agg(F.min("user_id").alias("user_a"), F.count("*").alias("accounts"))
@@ -29,7 +30,7 @@ def repeated_profiles(profiles: DataFrame, links: DataFrame) -> DataFrame:
         .where("user_id > user_a")
         .selectExpr("user_a", "user_id AS user_b")
     )
-    index = ListIndex.of(materialize(lists_of(links, both_directions(copies))))
+    index = ListIndex(materialize(lists_of(links, both_directions(copies))))
     return shared_counts(copies, index).selectExpr(
         "user_b AS user_id", "user_a AS original_id", "size_b AS listed", "shared"
     )

@@ -42,7 +42,7 @@ def density_clusters(graph: FriendGraph, closeness: float = 0.5, min_close: int
              ELSE 'outsider' END AS standing
     """
     return (
-        union_all([graph.lists.heads.select("user_id"), close.degrees, offered])
+        union_all([graph.degrees.select("user_id"), close.degrees, offered])
         .groupBy("user_id")
         .agg(
             F.expr("min(component_id) AS cluster_id"),

@@ -30,7 +30,7 @@ def rank_friends(graph: FriendGraph, profiles: DataFrame, k: int = 3) -> DataFra
     arcs = both_directions(graph.ties, "common_friends")
     closest = top_per_group(arcs, "user_id", [F.desc("common_friends"), "friend_id"], k)
     names = profiles.selectExpr("user_id AS friend_id", "first_name", "state")
-    return graph.lists.hubs.lookup(closest, names, "friend_id", "left").select(
+    return graph.hubs.lookup(closest, names, "friend_id", "left").select(
         "user_id", "place", "friend_id", "common_friends", "first_name", "state"
     )
 
@@ -56,7 +56,7 @@ def score_requests(requests: DataFrame, graph: FriendGraph) -> DataFrame:
             *PAIR, "size_a", "size_b", "explode_outer(shared) AS user_id"
         )
     )
-    weights = graph.lists.heads.where("size > 1").selectExpr("user_id", "1 / ln(size) AS weight")
+    weights = graph.degrees.where("friend_count > 1").selectExpr("user_id", "1 / ln(friend_count) AS weight")
     scores = (
         lookup(common, weights, "user_id", "left")
         .groupBy(*PAIR, "size_a", "size_b")

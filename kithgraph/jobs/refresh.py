@@ -8,12 +8,15 @@ from pyspark.sql import functions as F
 from kithgraph.functions.dates import age_on
 from kithgraph.jobs.stores import LinkStore
 from kithgraph.operators.changes import deciding_changes, valid_events
-from kithgraph.operators.incremental import recount
-from kithgraph.operators.links import PAIR, lists_of
+from kithgraph.operators.incremental import affected_pairs, recount
+from kithgraph.operators.links import PAIR, distinct_links, lists_of
 from kithgraph.operators.mutual import mutual_counts
 from kithgraph.operators.profiles import attach_friend_ages, min_friend_age, profile_ages
 from kithgraph.sources.merge_table import DELETED, MergeTable
-from kithgraph.workspace import materialize
+from kithgraph.workspace import materialize, row_count
+
+# Beyond this share of changed links, counting all pairs is cheaper than finding the affected ones.
+_FULL_RECOUNT_SHARE = 0.05
 
 
 class PairCounts:
@@ -34,10 +37,15 @@ class PairCounts:
         Returns ``user_a, user_b, old_count, new_count`` for the pairs whose count changed; a count
         is null where the pair does not exist.
         """
-        fresh = materialize(recount(links, changed))
-        saved = self.table.read(fresh.select(*PAIR), before=batch)
+        changed = materialize(distinct_links(changed))
+        if row_count(changed) > _FULL_RECOUNT_SHARE * row_count(links):
+            pairs, fresh = None, mutual_counts(links)
+        else:
+            pairs = materialize(affected_pairs(links, changed))
+            fresh = recount(links, pairs)
+        saved = self.table.read(pairs, before=batch).toDF(*PAIR, "was_reciprocal", "old_count")
         differences = materialize(
-            fresh.join(saved.toDF(*PAIR, "was_reciprocal", "old_count"), PAIR, "left").where(
+            fresh.join(saved, PAIR, "full").where(
                 "NOT (mutual_count <=> old_count AND reciprocal <=> was_reciprocal)"
             )
         )

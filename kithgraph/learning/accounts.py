@@ -61,7 +61,7 @@ def score_fake_accounts(
     examples = described.where("NOT held_out AND is_fake IS NOT NULL")
     model = models.fit_classifier(examples.withColumnRenamed("is_fake", "label"), FAKE_FEATURES, output)
 
-    scored = model.transform(described).select(*kept, models.probability().alias("risk"))
+    scored = described.select(*kept, models.probability(model).alias("risk"))
     quality = models.area_under_roc(scored.where("held_out"), "risk", "is_fake")
     return models.report(scored, output, held_out_auc=quality)
 

@@ -49,7 +49,7 @@ def _friend_age_quartiles(graph: FriendGraph, ages: DataFrame) -> DataFrame:
             so_far -> so_far.age)) AS quartiles
     """
     return (
-        graph.lists.hubs.lookup(_voices(graph), ages, "user_id")
+        graph.hubs.lookup(_voices(graph), ages, "user_id")
         .groupBy("friend_id", "age")
         .agg(F.expr("sum(weight) AS weight"))
         .groupBy("friend_id")
@@ -82,7 +82,7 @@ def estimate_ages(graph: FriendGraph, profiles: DataFrame, as_of: date, output:
         [LinearRegression(loss="huber", predictionCol="predicted_age", maxIter=50, tol=1e-5)],
         output,
     )
-    scored = model.transform(described).select(*people.columns, "predicted_age")
+    scored = described.select(*people.columns, models.linear_score(model).alias("predicted_age"))
     errors = scored.where("held_out").selectExpr(
         "avg(abs(age - predicted_age)) AS held_out_error",
         f"avg(abs(age - {typical!r}D)) AS median_baseline_error",
@@ -104,7 +104,7 @@ def infer_states(graph: FriendGraph, profiles: DataFrame, output: str, passes: i
     for _ in range(passes):
         voters = labels.unionByName(inferred.join(labels, "user_id", "left_anti"))
         inferred = materialize(
-            graph.lists.hubs.lookup(voices, voters, "user_id")
+            graph.hubs.lookup(voices, voters, "user_id")
             .groupBy("friend_id", "state")
             .agg(F.expr("sum(ceil(weight * confidence)) AS votes"))
             .groupBy("friend_id")

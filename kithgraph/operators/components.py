@@ -1,10 +1,11 @@
 """Connected and strongly connected components.
 
 Both name a group of users by a hash. ``xxhash64`` of one ``bigint`` is a bijection, so such names
-never collide, and they give every iteration a fresh random order in a plain ``min``.
+never collide, and a plain ``min`` over them picks a node at random.
 """
 
 from collections.abc import Sequence
+from functools import reduce
 from itertools import count
 
 from pyspark.sql import DataFrame
@@ -38,42 +39,46 @@ def name_groups(labelled: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
 
 
 def _component_labels(users: DataFrame, edges: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """Add a ``label`` that is equal within a component, by randomised contraction.
+    """Add a ``label`` that is equal within a component, by contraction (Lacki et al., 2018).
 
-    Every node joins the lowest hash in its neighbourhood and the graph shrinks to the edges between
-    those groups (Boegeholz et al., 2020). That takes logarithmically many steps, also on chains.
+    Every node points at the lowest hash in its neighbourhood and takes the label that this node
+    points at. The graph then shrinks to the edges between different labels, by a constant factor
+    even on a chain, so the number of steps is logarithmic.
     """
     node = [*scope, "user_id"]
-    given = edges = materialize(edges)
+    edges = materialize(edges.selectExpr(*scope, *(f"xxhash64({end}) AS {end}" for end in PAIR)))
     steps = []
     while row_count(edges):
-        lowest = F.expr("least(xxhash64(user_id), min(xxhash64(friend_id))) AS label")
-        steps.append(materialize(both_directions(edges, *scope).groupBy(*node).agg(lowest)))
+        lowest = F.expr("least(user_id, min(friend_id)) AS label")
+        pointers = materialize(both_directions(edges, *scope).groupBy(*node).agg(lowest))
+        steps.append(materialize(_relabelled(pointers, pointers, scope)))
         ends = HotKeys.find(edges, *([*scope, end] for end in PAIR)).at_both_ends(
-            edges.select(*scope, *PAIR), steps[-1], scope=scope
+            edges, steps[-1], scope=scope
         )
         between = ends.where("label_a <> label_b").selectExpr(
             *scope, "least(label_a, label_b) AS user_a", "greatest(label_a, label_b) AS user_b"
         )
         contracted = materialize(between.distinct())
-        if edges is not given:
-            release(edges)
+        release(edges, pointers)
         edges = contracted
 
-    # Compose the steps from the smallest table up. A node that dropped out early is hashed once for
-    # every step it missed, which keeps its label apart from those of the later steps.
-    labels, missed = None, "label"
-    for step in reversed(steps):
-        if labels is not None:
-            onward = labels.selectExpr(*scope, "user_id AS label", "label AS onward")
-            step = lookup(step, onward, [*scope, "label"], "left").selectExpr(
-                *node, f"coalesce(onward, {missed}) AS label"
-            )
-        labels, missed = step, f"xxhash64({missed})"
-    if labels is None:
-        return users.withColumn("label", F.col("user_id"))
-    alone = missed.replace("label", "user_id")
-    return users.join(labels, node, "left").withColumn("label", F.expr(f"coalesce(label, {alone})"))
+    hashed = users.withColumn("label", F.xxhash64("user_id"))
+    if not steps:
+        return hashed
+    # Composed from the last and smallest step back, so the large tables are joined only once.
+    labels = reduce(lambda later, step: _relabelled(step, later, scope), reversed(steps))
+    return _relabelled(hashed, labels, scope, HotKeys())
+
+
+def _relabelled(
+    rows: DataFrame, labels: DataFrame, scope: Sequence[str] = (), hot: HotKeys | None = None
+) -> DataFrame:
+    """Replace each row's ``label`` by the one that ``labels`` holds for that node, if it holds one."""
+    group = [*scope, "label"]
+    hot = HotKeys.find(rows, group) if hot is None else hot
+    onward = labels.selectExpr(*scope, "user_id AS label", "label AS onward")
+    joined = hot.lookup(rows, onward, group, "left")
+    return joined.withColumn("label", F.coalesce("onward", "label")).select(*rows.columns)
 
 
 def strong_components(network: ListGraph) -> DataFrame:
@@ -90,9 +95,7 @@ def strong_components(network: ListGraph) -> DataFrame:
     )
     ends = HotKeys.find(network.pairs, *PAIR).at_both_ends(one_way, groups)
     arcs = ends.where("label_a <> label_b").select("label_a", "label_b").toDF(*PAIR).distinct()
-    cycles = _cycle_labels(arcs).selectExpr("user_id AS label", "label AS cycle")
-    merged = lookup(groups, cycles, "label", "left")
-    return name_groups(merged.selectExpr("user_id", "coalesce(cycle, label) AS label"))
+    return name_groups(_relabelled(groups, _cycle_labels(arcs)))
 
 
 def _cycle_labels(arcs: DataFrame) -> DataFrame:

@@ -15,6 +15,8 @@ from kithgraph.operators.links import PAIR, both_directions, friend_pairs, frien
 from kithgraph.operators.skew import SALT, HotKeys
 from kithgraph.workspace import materialize, measure, row_count
 
+Send = Callable[[DataFrame], DataFrame]
+
 _MIN_ARCS_PER_TASK = 40_000
 
 
@@ -37,7 +39,7 @@ class FriendGraph:
     @property
     def user_count(self) -> int:
         """The number of users with a friend."""
-        return row_count(self.degrees)
+        return row_count(self.lists.sizes)
 
     @property
     def arcs(self) -> DataFrame:
@@ -45,29 +47,23 @@ class FriendGraph:
         return both_directions(self.edges)
 
     @cached_property
-    def _measured_degrees(self) -> tuple[DataFrame, dict]:
-        degrees = self.arcs.groupBy("user_id").agg(F.count("*").alias("friend_count"))
-        return measure(degrees, largest="max(friend_count)")
+    def lists(self) -> ListIndex:
+        return ListIndex(self.arcs)
 
     @property
     def degrees(self) -> DataFrame:
         """``user_id, friend_count`` for every user with a friend."""
-        return self._measured_degrees[0]
+        return self.lists.sizes.toDF("user_id", "friend_count")
 
-    @cached_property
+    @property
     def hubs(self) -> HotKeys:
         """The users with so many friends that joins on them are salted."""
-        degrees, found = self._measured_degrees
-        return HotKeys.from_sizes(degrees, "user_id", "friend_count", found["largest"])
-
-    @cached_property
-    def lists(self) -> ListIndex:
-        return ListIndex.of(self.arcs)
+        return self.lists.hubs
 
     @cached_property
     def ties(self) -> DataFrame:
         """Every friendship with ``friends_a``, ``friends_b`` and ``common_friends``."""
-        return shared_counts(self.edges.select(*PAIR), self.lists, self.lists.hubs).selectExpr(
+        return shared_counts(self.edges.select(*PAIR), self.lists, self.hubs).selectExpr(
             *PAIR, "size_a AS friends_a", "size_b AS friends_b", "shared AS common_friends"
         )
 
@@ -91,7 +87,7 @@ class ListGraph:
 
     @cached_property
     def lists(self) -> ListIndex:
-        return ListIndex.of(self.links.drop("reciprocal"))
+        return ListIndex(self.links)
 
     @cached_property
     def friends(self) -> FriendGraph:
@@ -112,9 +108,7 @@ class ListGraph:
 
 
 @contextmanager
-def relay(
-    arcs: DataFrame, hubs: HotKeys, arc_count: int
-) -> Iterator[Callable[[DataFrame], DataFrame]]:
+def relay(arcs: DataFrame, hubs: HotKeys, arc_count: int) -> Iterator[Send]:
     """Yield ``send``, which joins per-``user_id`` state to the arcs that leave each user.
 
     The arcs are partitioned, sorted and cached once, so an iteration shuffles only its state and

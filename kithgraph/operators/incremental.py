@@ -5,25 +5,21 @@ from pyspark.sql import DataFrame
 from kithgraph.operators.graph import ListGraph
 from kithgraph.operators.intersect import ListIndex, shared_ids
 from kithgraph.operators.links import LINK, PAIR, both_directions, lists_of, with_pair
-from kithgraph.operators.mutual import graph_mutual_counts, mutual_counts
-from kithgraph.workspace import materialize, row_count
+from kithgraph.operators.mutual import graph_mutual_counts
+from kithgraph.workspace import materialize
 
 
-def recount(links: DataFrame, changed: DataFrame, full_share: float = 0.05) -> DataFrame:
-    """``user_a, user_b, reciprocal, mutual_count`` for at least the pairs that ``changed`` affects.
+def affected_pairs(links: DataFrame, changed: DataFrame) -> DataFrame:
+    """The pairs whose mutual count may differ now that the distinct ``changed`` were added or removed.
 
-    ``links`` are the lists as they are now, and ``changed`` the links that were added or removed. A
-    pair that no longer exists has nulls. If more than ``full_share`` of the links changed, so many
-    pairs are affected that counting all of them is cheaper than finding them.
+    ``links`` are the lists as they are afterwards.
     """
-    changed = materialize(changed.select(*LINK).distinct())
-    edited_pairs = with_pair(changed).select(*PAIR)
-    if row_count(changed) > full_share * row_count(links):
-        return mutual_counts(links).join(edited_pairs.distinct(), PAIR, "full")
+    return with_pair(changed).select(*PAIR).unionByName(_bystanders(links, changed)).distinct()
 
-    affected = materialize(edited_pairs.unionByName(_bystanders(links, changed)).distinct())
-    nearby = ListGraph(lists_of(links, both_directions(affected)))
-    return affected.join(graph_mutual_counts(nearby, only=affected), PAIR, "left")
+
+def recount(links: DataFrame, pairs: DataFrame) -> DataFrame:
+    """``user_a, user_b, reciprocal, mutual_count`` for those of ``pairs`` that exist in ``links``."""
+    return graph_mutual_counts(ListGraph(lists_of(links, both_directions(pairs))), only=pairs)
 
 
 def _bystanders(links: DataFrame, changed: DataFrame) -> DataFrame:
@@ -40,7 +36,7 @@ def _bystanders(links: DataFrame, changed: DataFrame) -> DataFrame:
     edits = changed.selectExpr(
         "user_id AS editor", "concat('by', user_id) AS user_a", "concat('of', friend_id) AS user_b"
     )
-    shared = shared_ids(edits, ListIndex.of(materialize(listed.unionByName(listers))))
+    shared = shared_ids(edits, ListIndex(materialize(listed.unionByName(listers))))
     partners = shared.selectExpr("editor", "explode(shared) AS partner")
     return with_pair(partners, "editor", "partner").select(*PAIR)
 

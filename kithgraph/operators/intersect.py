@@ -5,54 +5,56 @@ travels: the other list's ids are looked up in it by a join on ``(owner, id)``,
 A pair therefore costs about as much as its shorter list, however popular the other user is.
 """
 
-from __future__ import annotations
-
-from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kithgraph import settings
 from kithgraph.operators.links import LINK, PAIR
-from kithgraph.operators.skew import HotKeys
+from kithgraph.operators.skew import HotKeys, broadcast_if_small
 from kithgraph.workspace import materialize, measure
 
 
-@dataclass(frozen=True)
 class ListIndex:
     """Friend lists arranged for intersecting.
 
-    ``heads`` has one row per owner: ``user_id``, ``size`` and ``friends``, which is null for a list
-    of more than ``piece_ids`` entries. ``hubs`` are the owners whose lists make them hot keys.
+    ``sizes`` holds ``user_id, size`` for every owner, and ``hubs`` the owners whose lists make them
+    hot keys. A list is *long* if it has more than ``piece_ids`` entries.
     """
 
-    links: DataFrame
-    heads: DataFrame
-    hubs: HotKeys
-    piece_ids: int
-    long_lists: int
-
-    @classmethod
-    def of(cls, links: DataFrame) -> ListIndex:
-        """Index distinct links without nulls. They are scanned repeatedly, so store them first."""
-        piece_ids = settings.piece_ids(links.sparkSession)
-        sizes = links.groupBy("user_id").agg(F.count("*").alias("size"))
-        long_heads = sizes.where(f"size > {piece_ids}")
-        long_heads, found = measure(long_heads, lists="count(1)", largest="max(size)")
-        hubs = HotKeys.from_sizes(long_heads, "user_id", "size", found["largest"])
+    def __init__(self, links: DataFrame):
+        """``links`` are distinct and without nulls. They are scanned repeatedly, so store them first."""
+        self.links = links.select(*LINK)
+        self.piece_ids = settings.piece_ids(links.sparkSession)
+        self.sizes, self._found = measure(
+            links.groupBy("user_id").agg(F.count("*").alias("size")),
+            largest="max(size)",
+            long_lists=f"count_if(size > {self.piece_ids})",
+            long_links=f"coalesce(sum(if(size > {self.piece_ids}, size, 0)), 0)",
+        )
+        self.hubs = HotKeys.from_sizes(self.sizes, "user_id", "size", self._found["largest"])
+        self.has_long_lists = self._found["long_lists"] > 0
+        self._long_sizes = self.sizes.where(f"size > {self.piece_ids}")
+
+    def _join_long_sizes(self, how: str) -> DataFrame:
+        long_sizes = broadcast_if_small(self._long_sizes, self._found["long_lists"])
+        return self.hubs.lookup(self.links, long_sizes, "user_id", how)
+
+    @cached_property
+    def heads(self) -> DataFrame:
+        """``user_id, size, friends`` for every owner; ``friends`` is null for a long list."""
         short_heads = (
-            hubs.lookup(links, long_heads, "user_id", "left_anti")
+            self._join_long_sizes("left_anti")
             .groupBy("user_id")
             .agg(F.count("*").alias("size"), F.collect_list("friend_id").alias("friends"))
         )
-        heads = materialize(short_heads.unionByName(long_heads, allowMissingColumns=True))
-        return cls(links, heads, hubs, piece_ids, found["lists"])
+        return materialize(short_heads.unionByName(self._long_sizes, allowMissingColumns=True))
 
-    @property
-    def long_links(self) -> DataFrame:
-        """The entries of the long lists, each with its list's ``size``."""
-        owners = self.heads.where(f"size > {self.piece_ids}").drop("friends")
-        return self.hubs.lookup(self.links.select(*LINK), owners, "user_id")
+    def long_links(self, *columns: str) -> DataFrame:
+        """The entries of the long lists, with more ``columns`` that may refer to the list's ``size``."""
+        entries = self._join_long_sizes("inner").selectExpr(*LINK, *columns)
+        return broadcast_if_small(entries, self._found["long_links"])
 
 
 def pair_neighborhoods(pairs: DataFrame, index: ListIndex, hot: HotKeys) -> DataFrame:
@@ -88,36 +90,36 @@ def _intersect(
     common = "coalesce(array_intersect(friends_a, friends_b), array())"
     in_row = f"{of_array.format(common)} AS shared"
     neighborhoods = pair_neighborhoods(pairs, index, hot)
-    if not index.long_lists:
+    if not index.has_long_lists:
         return neighborhoods.selectExpr(*kept, in_row)
 
     has_long = f"(greatest(size_a, size_b) > {index.piece_ids} AND least(size_a, size_b) > 0)"
-    attempted = materialize(
+    attempted, found = measure(
         neighborhoods.selectExpr(
             *kept, in_row, f"if({has_long}, coalesce(friends_a, friends_b), NULL) AS shorter"
-        )
+        ),
+        both_long=f"count_if({has_long} AND shorter IS NULL)",
     )
-    probes = _ids_of_shorter_list(attempted.where(has_long).drop("shared"), index)
+    unfinished = attempted.where(has_long)
+    probes = unfinished.selectExpr(*kept, "explode(shorter) AS friend_id")
+    if found["both_long"]:
+        both_long = unfinished.where("shorter IS NULL").select(*kept)
+        probes = probes.unionByName(_shorter_list_by_pieces(both_long, index))
     probed = (
         probes.withColumn("user_id", F.expr("if(size_a <= size_b, user_b, user_a)"))
-        .join(index.long_links.selectExpr(*LINK, "friend_id AS found_id"), LINK, "left")
+        .join(index.long_links("friend_id AS found_id"), LINK, "left")
         .groupBy(*kept)
         .agg(F.expr(of_rows.format("found_id")).alias("shared"))
     )
     return attempted.where(f"NOT {has_long}").drop("shorter").unionByName(probed)
 
 
-def _ids_of_shorter_list(pairs: DataFrame, index: ListIndex) -> DataFrame:
-    """One row per pair and ``friend_id``. If even the shorter list is long, it comes in pieces."""
-    kept = [name for name in pairs.columns if name != "shorter"]
-    from_arrays = pairs.selectExpr(*kept, "explode(shorter) AS friend_id")
-    wanted_pieces = pairs.where("shorter IS NULL").selectExpr(
-        *kept,
+def _shorter_list_by_pieces(pairs: DataFrame, index: ListIndex) -> DataFrame:
+    """One row per pair of long lists and ``friend_id`` on the shorter, joined on piece by piece."""
+    wanted = pairs.selectExpr(
+        "*",
         "if(size_a <= size_b, user_a, user_b) AS user_id",
         f"explode(sequence(0, least(size_a, size_b) DIV {index.piece_ids})) AS piece",
     )
-    pieces = index.long_links.selectExpr(
-        *LINK, f"pmod(xxhash64(friend_id), size DIV {index.piece_ids} + 1) AS piece"
-    )
-    from_pieces = wanted_pieces.join(pieces, ["user_id", "piece"]).select(*kept, "friend_id")
-    return from_arrays.unionByName(from_pieces)
+    pieces = index.long_links(f"pmod(xxhash64(friend_id), size DIV {index.piece_ids} + 1) AS piece")
+    return wanted.join(pieces, ["user_id", "piece"]).select(*pairs.columns, "friend_id")

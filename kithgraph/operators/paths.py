@@ -1,11 +1,9 @@
 """Shortest chains of friends: from chosen users, between given pairs, and through each user."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kithgraph.operators.graph import FriendGraph, relay
+from kithgraph.operators.graph import FriendGraph, Send, relay
 from kithgraph.operators.links import PAIR
 from kithgraph.operators.ordering import union_all
 from kithgraph.operators.skew import HotKeys, lookup
@@ -22,7 +20,7 @@ def best_connected(graph: FriendGraph, k: int = 1) -> DataFrame:
     return graph.degrees.orderBy(F.desc("friend_count"), "user_id").limit(k).select("user_id")
 
 
-def _levels(send: Callable[[DataFrame], DataFrame], sources: DataFrame) -> list[DataFrame]:
+def _levels(send: Send, sources: DataFrame) -> list[DataFrame]:
     """Breadth-first search: one stored table per distance, of which the last is empty.
 
     In an undirected graph a level's neighbours are new unless they lie in that level or the one

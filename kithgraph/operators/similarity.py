@@ -11,17 +11,59 @@ from kithgraph.operators.ordering import OrderedGroups
 from kithgraph.operators.skew import lookup
 from kithgraph.workspace import materialize
 
+_HASHES_PER_BAND = 3
+_MAX_BUCKET_LISTS = 64
+
 
 def similar_lists(links: DataFrame, threshold: Fraction, min_size: int = 5) -> DataFrame:
     """All pairs of lists of at least ``min_size`` ids whose similarity reaches ``threshold``.
 
     Returns ``user_a, user_b, shared, combined, similarity``.
     """
-    index = ListIndex.of(materialize(distinct_links(links)))
-    owners = index.heads.where(f"size >= {min_size}").select("user_id", "size")
+    index = ListIndex(materialize(distinct_links(links)))
+    owners = index.sizes.where(f"size >= {min_size}")
     return _verified(_prefix_candidates(index, owners, threshold), index, threshold)
 
 
+def most_similar_lists(
+    links: DataFrame, threshold: Fraction, min_size: int = 5, bands: int = 32
+) -> DataFrame:
+    """Like :func:`similar_lists`, but cheaper for long lists, of which a few pairs may be missed.
+
+    A long list is reduced to one MinHash bucket per band. A pair of similarity s shares none with
+    probability ``(1 - s ** 3) ** bands``: 1.4% at one half, and 0 for equal lists. Two kinds of lists
+    take the exact search instead: those with fewer ids than there are bands, for which it is cheaper,
+    and those in a crowded bucket, which only widely listed ids have brought together.
+    """
+    index = ListIndex(materialize(distinct_links(links)))
+    owners = index.sizes.where(f"size >= {min_size}")
+    buckets = _shared_buckets(index, owners.where(f"size > {bands}"), bands)
+    sparse = buckets.where(f"lists <= {_MAX_BUCKET_LISTS}").select("bucket", "user_id")
+    collisions = sparse.toDF("bucket", "user_a").join(sparse.toDF("bucket", "user_b"), "bucket")
+
+    short_or_their_match = owners.where(f"size <= {bands // threshold}")
+    crowded = buckets.where(f"lists > {_MAX_BUCKET_LISTS}").select(*owners.columns)
+    exact = _prefix_candidates(index, short_or_their_match.unionByName(crowded).distinct(), threshold)
+    return _verified(exact.unionByName(collisions.where("user_a < user_b").select(*PAIR)), index, threshold)
+
+
+def _shared_buckets(index: ListIndex, owners: DataFrame, bands: int) -> DataFrame:
+    """``bucket, user_id, size, lists`` for the MinHash buckets that hold more than one list."""
+
+    def bucket(band: int) -> str:
+        lowest = (f"min(xxhash64({band}, {n}, friend_id))" for n in range(_HASHES_PER_BAND))
+        return f"xxhash64({', '.join(lowest)})"
+
+    members = materialize(
+        index.hubs.lookup(index.links, owners, "user_id")
+        .groupBy(*owners.columns)
+        .agg(F.expr(f"array({', '.join(map(bucket, range(bands)))}) AS buckets"))
+        .selectExpr(*owners.columns, "explode(buckets) AS bucket")
+    )
+    shared = members.groupBy("bucket").agg(F.count("*").alias("lists")).where("lists > 1")
+    return materialize(lookup(members, shared, "bucket"))
+
+
 def _verified(candidates: DataFrame, index: ListIndex, threshold: Fraction) -> DataFrame:
     return (
         shared_counts(candidates.distinct(), index)

@@ -140,6 +140,11 @@ def lookup(rows: DataFrame, table: DataFrame, key: Key, how: str = "inner") -> D
     return HotKeys.find(rows, key).lookup(rows, table, key, how)
 
 
+def broadcast_if_small(table: DataFrame, rows: int) -> DataFrame:
+    """Hint a broadcast of a narrow table if its measured ``rows`` are no more than one hot key has."""
+    return F.broadcast(table) if rows <= settings.hot_key_rows(table.sparkSession) else table
+
+
 def by_split() -> Column:
     """A ``spread_by`` for rows fresh from a file scan, which also parts exact copies of one row."""
     return F.xxhash64("*", F.spark_partition_id())

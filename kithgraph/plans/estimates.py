@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from kithgraph.analytics import estimates
 from kithgraph.operators.links import PAIR
 from kithgraph.operators.paths import estimate_betweenness
-from kithgraph.operators.similarity import similar_lists
+from kithgraph.operators.similarity import most_similar_lists
 from kithgraph.plans.inputs import friend_graph, links, profiles
 from kithgraph.sources.results import write_table
 from kithgraph.workspace import new_path
@@ -30,7 +30,7 @@ def approx_separation_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_similar_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nearly all pairs whose lists agree in half of their ids, each with its exact similarity."""
-    return similar_lists(links(spark, data_dir), Fraction(1, 2)).select(*PAIR, "similarity")
+    return most_similar_lists(links(spark, data_dir), Fraction(1, 2)).select(*PAIR, "similarity")
 
 
 def approx_return_delay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:

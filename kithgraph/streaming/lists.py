@@ -135,6 +135,8 @@ class EnrichedAddStream(StreamJob):
         self._delivery_lag = delivery_lag
         network = ListGraph(links)
         self._pairs, self._friends = network.pairs, network.friends.lists
+        # Stored now: a table first stored within a batch is freed when that batch ends.
+        materialize(self._friends.heads)
         self._senders = profiles.select("user_id", "first_name", "state")
         schema = (
             "event_id BIGINT, user_id BIGINT, friend_id BIGINT, common_friends BIGINT, "

@@ -19,6 +19,12 @@ from pyspark.sql import functions as F
 
 from kithgraph.folders import TemporaryFolder
 
+# Scratch tables hold mostly ids, which no dictionary shortens, and only their writer reads them.
+_SCRATCH_OPTIONS = {
+    "parquet.enable.dictionary": "false",
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+}
+
 
 class _Stored(NamedTuple):
     folder: TemporaryFolder
@@ -72,7 +78,7 @@ def measure(
     wanted = {"stored_rows": "count(1)", **aggregates}
     observation = Observation()
     observed = rows.observe(observation, *(F.expr(f"{sql} AS {key}") for key, sql in wanted.items()))
-    observed.write.parquet(f"{folder.path}/{name}")
+    observed.write.options(**_SCRATCH_OPTIONS).parquet(f"{folder.path}/{name}")
     values = dict(observation.get)
 
     table = spark.read.schema(rows.schema).parquet(f"{folder.path}/{name}")

@@ -11,7 +11,7 @@ from kithgraph import folders, workspace
 from kithgraph.jobs.erasure import erase_users
 from kithgraph.jobs.refresh import PairCounts, YoungestFriendAges
 from kithgraph.jobs.stores import LinkStore, ProfileStore
-from kithgraph.operators.incremental import recount
+from kithgraph.operators.incremental import affected_pairs
 from kithgraph.operators.mutual import mutual_counts
 from kithgraph.operators.profiles import attach_friend_ages, min_friend_age, profile_ages
 from kithgraph.plans import REPORT_DATE, upkeep
@@ -95,7 +95,7 @@ def test_a_small_batch_recounts_few_pairs_and_equals_a_fresh_count(spark, odd_di
     assert {(300, 301, 3, 2), (612, 613, 0, None), (0, 990, None, 0), (100, 101, 0, 1)} <= set(changes)
     fresh = bag(mutual_counts(store.read()))
     assert bag(counts.table.read()) == fresh
-    assert recount(store.read(), events).count() < len(fresh) / 4
+    assert affected_pairs(store.read(), events.select("user_id", "friend_id")).count() < len(fresh) / 4
     assert counts.apply_events(store, events, "again").count() == 0
 
 
