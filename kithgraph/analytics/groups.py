@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from kithgraph.operators.communities import community_hierarchy
 from kithgraph.operators.components import connected_components
 from kithgraph.operators.graph import FriendGraph
-from kithgraph.operators.links import PAIR, both_directions, friendships, linked_users
+from kithgraph.operators.links import PAIR, friendships, linked_users
 from kithgraph.operators.ordering import numbered, union_all
 from kithgraph.operators.skew import HotKeys, lookup
 from kithgraph.operators.triangles import triangles

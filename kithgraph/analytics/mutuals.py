@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from kithgraph.functions.labels import friend_labels
 from kithgraph.operators.graph import ListGraph
-from kithgraph.operators.intersect import shared_counts, shared_ids
+from kithgraph.operators.intersect import shared_counts, shared_rows
 from kithgraph.operators.links import PAIR, with_pair
 from kithgraph.operators.ordering import top_per_group
 from kithgraph.operators.profiles import (
@@ -17,19 +17,14 @@ from kithgraph.operators.skew import lookup
 from kithgraph.workspace import materialize
 
 
-def _labelled(mutual: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Replace ``mutual_friends`` by ``named_count`` and ``friends``; drops pairs that name nobody."""
-    named = collect_friend_profiles(attach_friend_profiles(mutual, profiles))
-    return named.select(
-        *(name for name in named.columns if name != "friends"),
+def _labelled(pairs: DataFrame, network: ListGraph, profiles: DataFrame) -> DataFrame:
+    """``mutual_count``, ``named_count`` and ``friends`` for those ``pairs`` that have a mutual friend."""
+    shared = shared_rows(pairs.where("reciprocal").select(*PAIR), network.lists, network.lists.hubs)
+    return collect_friend_profiles(attach_friend_profiles(shared, profiles)).select(
+        *PAIR,
+        "mutual_count",
         F.size("friends").cast("bigint").alias("named_count"),
-        friend_labels(F.col("friends")).alias("friends"),
-    )
-
-
-def _mutual_lists(friendships: DataFrame, network: ListGraph) -> DataFrame:
-    return shared_ids(friendships.select(*PAIR), network.lists, network.lists.hubs).selectExpr(
-        *PAIR, "bigint(size(shared)) AS mutual_count", "shared AS mutual_friends"
+        F.when(F.size("friends") > 0, friend_labels(F.col("friends"))).alias("friends"),
     )
 
 
@@ -38,7 +33,7 @@ def named_mutual_friends(network: ListGraph, profiles: DataFrame) -> DataFrame:
 
     ``mutual_count`` counts all mutual friends, ``named_count`` those in ``friends``.
     """
-    return _labelled(_mutual_lists(network.pairs.where("reciprocal"), network), profiles)
+    return _labelled(network.pairs, network, profiles).where("named_count > 0")
 
 
 def answer_requests(requests: DataFrame, network: ListGraph, profiles: DataFrame) -> DataFrame:
@@ -49,12 +44,7 @@ def answer_requests(requests: DataFrame, network: ListGraph, profiles: DataFrame
     """
     asked = with_pair(requests, "user_id", "other_id").select("request_id", *PAIR)
     linked = materialize(network.pairs.join(asked.select(*PAIR).distinct(), PAIR, "left_semi"))
-    mutual = materialize(_mutual_lists(linked.where("reciprocal"), network))
-    answers = (
-        linked.select(*PAIR, "reciprocal")
-        .join(mutual.drop("mutual_friends"), PAIR, "left")
-        .join(_labelled(mutual.drop("mutual_count"), profiles), PAIR, "left")
-    )
+    answers = linked.join(_labelled(linked, network, profiles), PAIR, "left")
     relation = """
         CASE WHEN user_a IS NULL THEN 'invalid'
              WHEN user_a = user_b THEN 'same_user'

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from kithgraph.functions.dates import utc_date
 from kithgraph.operators.graph import FriendGraph
-from kithgraph.operators.intersect import shared_ids
+from kithgraph.operators.intersect import shared_rows
 from kithgraph.operators.links import PAIR, both_directions, timed_friendships, with_pair
 from kithgraph.operators.ordering import top_per_group
-from kithgraph.operators.skew import lookup
+from kithgraph.operators.skew import HotKeys, lookup
 from kithgraph.operators.triangles import sorted_corners, triangles
 from kithgraph.workspace import materialize
 
@@ -51,23 +51,21 @@ def clustering(graph: FriendGraph) -> DataFrame:
 def score_requests(requests: DataFrame, graph: FriendGraph) -> DataFrame:
     """Common friends, Jaccard, Adamic-Adar and degree product for requests of two different users."""
     asked = with_pair(requests.where("user_id <> other_id"), "user_id", "other_id")
-    common = materialize(
-        shared_ids(asked.select(*PAIR).distinct(), graph.lists).selectExpr(
-            *PAIR, "size_a", "size_b", "explode_outer(shared) AS user_id"
-        )
-    )
-    weights = graph.degrees.where("friend_count > 1").selectExpr("user_id", "1 / ln(friend_count) AS weight")
-    scores = (
-        lookup(common, weights, "user_id", "left")
-        .groupBy(*PAIR, "size_a", "size_b")
-        .agg(F.count("user_id").alias("common_friends"), F.sum("weight").alias("weight"))
+    pairs = materialize(asked.select(*PAIR).distinct())
+    hot = HotKeys.find(pairs, *PAIR)
+    common = materialize(shared_rows(pairs, graph.lists, hot))
+    sums = (
+        lookup(common, graph.degrees.toDF("shared_id", "degree"), "shared_id")
+        .groupBy(*PAIR)
+        .agg(F.expr("count(1) AS common_friends"), F.expr("sum(1 / ln(degree)) AS adamic_adar"))
     )
-    return lookup(asked, scores, PAIR).selectExpr(
+    sized = hot.at_both_ends(pairs, graph.degrees.toDF("user_id", "degree"), "left")
+    return lookup(asked, sized.join(sums, PAIR, "left").fillna(0), PAIR).selectExpr(
         "request_id",
         "common_friends",
-        "coalesce(try_divide(common_friends, size_a + size_b - common_friends), 0) AS jaccard",
-        "coalesce(weight, 0) AS adamic_adar",
-        "size_a * size_b AS degree_product",
+        "coalesce(try_divide(common_friends, degree_a + degree_b - common_friends), 0) AS jaccard",
+        "adamic_adar",
+        "degree_a * degree_b AS degree_product",
     )
 
 

@@ -1,5 +1,7 @@
 """Folder operations on whatever file system Spark reads and writes: HDFS, object store or disk."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 FINISHED_MARK = "_SUCCESS"
@@ -62,6 +64,12 @@ def mark_finished(spark: SparkSession, path: str) -> None:
         write_note(spark, f"{path}/{FINISHED_MARK}")
 
 
+def set_aside_unfinished(spark: SparkSession, path: str) -> None:
+    """Free the name of a half-written folder. Its files are kept beside it, for inspection."""
+    if exists(spark, path) and not is_finished(spark, path):
+        move(spark, path, f"{path}-unfinished-{uuid.uuid4().hex}")
+
+
 def require_absent(spark: SparkSession, *paths: str) -> None:
     """Refuse output paths that exist, before any work is spent on them."""
     for path in paths:

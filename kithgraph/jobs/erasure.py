@@ -47,6 +47,7 @@ def erase_users(changes: DataFrame, profiles: DataFrame, links: DataFrame, outpu
 
 def _write_once(rows: DataFrame, path: str) -> DataFrame:
     spark = rows.sparkSession
+    folders.set_aside_unfinished(spark, path)
     return spark.read.parquet(path) if folders.is_finished(spark, path) else write_table(rows, path)
 
 

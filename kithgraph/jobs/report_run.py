@@ -124,15 +124,14 @@ def _pin_parameters(spark: SparkSession, output: str, inputs: dict, as_of: date
 
 
 def _run_stage(spark: SparkSession, output: str, stages: dict[str, _Stage], name: str) -> None:
-    """Write one stage. What a stopped attempt left in its folder is kept aside for inspection."""
+    """Write one stage from the saved output of those it needs."""
 
     def saved(need: str) -> DataFrame:
         path, layout = f"{output}/{need}", stages[need].layout
         return read_result(spark, path, layout) if layout else spark.read.parquet(path)
 
     stage, folder = stages[name], f"{output}/{name}"
-    if folders.exists(spark, folder):
-        folders.move(spark, folder, f"{output}/unfinished/{name}-{uuid.uuid4().hex}")
+    folders.set_aside_unfinished(spark, folder)
     with scratch_scope():
         rows = stage.compute(*map(saved, stage.needs))
         if stage.layout:

@@ -13,9 +13,10 @@ from kithgraph.functions.dates import utc_date
 from kithgraph.operators.changes import CHANGE_ORDER, EVENT_ORDER, change_fault, event_fault, faulty
 from kithgraph.operators.links import LINK, first_listed
 from kithgraph.operators.ordering import latest
+from kithgraph.operators.skew import lookup
 from kithgraph.sources.merge_table import BATCH, DELETED, MergeTable
 from kithgraph.sources.tables import SCHEMAS
-from kithgraph.workspace import materialize, scratch_scope
+from kithgraph.workspace import materialize, row_count, scratch_scope
 
 
 class _Store(ABC):
@@ -59,9 +60,8 @@ class _Store(ABC):
         dated = log.withColumn("day", utc_date("arrived_at"))
         digest = f"hex(xxhash64(count(1), bit_xor(xxhash64({self.rejected.keys[0]}))))"
         with scratch_scope():
-            names = dated.groupBy("day").agg(F.expr(f"concat(day, '-', {digest}) AS {BATCH}"))
-            # One row per calendar day, whatever the size of the log.
-            batched = dated.join(F.broadcast(materialize(names)), "day").drop("day")
+            names = materialize(dated.groupBy("day").agg(F.expr(f"concat(day, '-', {digest}) AS {BATCH}")))
+            batched = lookup(dated, names, "day", table_rows=row_count(names)).drop("day")
             self.rejected.merge_backlog(self._rejects(batched))
             self.table.merge_backlog(self._deciding(batched, BATCH))
 

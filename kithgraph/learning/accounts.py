@@ -10,7 +10,7 @@ from kithgraph.learning import models
 from kithgraph.learning.models import Learned
 from kithgraph.operators.graph import ListGraph
 from kithgraph.operators.ordering import union_all
-from kithgraph.workspace import materialize, row_count
+from kithgraph.workspace import materialize, measure
 
 FAKE_FEATURES = {
     "log_lists": "ln(1 + lists)",
@@ -70,10 +70,14 @@ def segment_users(network: ListGraph, output: str, segments: int = 6) -> DataFra
     """K-means segments of the list owners, by list length, links returned and clustering.
 
     The three are standardised first. The saved model holds that scaling and the segments' centres.
+    If all owners are alike there is nothing to fit, and they form segment 0.
     """
     owners = _link_shapes(network).where("lists > 0")
-    described = materialize(models.with_features(owners, SEGMENT_FEATURES, "user_id"))
-    if not row_count(described):
+    described, found = measure(
+        models.with_features(owners, SEGMENT_FEATURES, "user_id"),
+        varies=" OR ".join(f"min({name}) < max({name})" for name in SEGMENT_FEATURES),
+    )
+    if not found["varies"]:
         return described.withColumn("segment", F.lit(0))
     stages = [
         StandardScaler(withMean=True, inputCol="features", outputCol="scaled"),

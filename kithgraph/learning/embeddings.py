@@ -35,7 +35,7 @@ def embed_users(
     weighted = graph.hubs.lookup(arcs, graph.degrees, "user_id").selectExpr(
         "user_id", "friend_id", "1 / sqrt(friend_count) AS weight"
     )
-    with relay(weighted, graph.hubs, 2 * graph.edge_count) as send:
+    with relay(weighted, graph.hubs, graph.arc_count) as send:
         for _ in range(iterations):
             smoothed = materialize(
                 send(vectors)

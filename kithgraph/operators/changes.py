@@ -48,11 +48,6 @@ def valid_changes(changes: DataFrame) -> DataFrame:
     return changes.where(change_fault().isNull())
 
 
-def deciding_events(events: DataFrame) -> DataFrame:
-    """The last valid event of every directed link."""
-    return latest(valid_events(events).select(*LINK, "kind", *EVENT_ORDER), LINK, EVENT_ORDER)
-
-
 def deciding_changes(changes: DataFrame, *fields: str) -> DataFrame:
     """The last valid change of every user, with the given profile ``fields``."""
     narrow = valid_changes(changes).select("user_id", "kind", *CHANGE_ORDER, *fields)

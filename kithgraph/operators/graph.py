@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from kithgraph.operators.intersect import ListIndex, shared_counts
 from kithgraph.operators.links import PAIR, both_directions, friend_pairs, friendships
 from kithgraph.operators.skew import SALT, HotKeys
-from kithgraph.workspace import materialize, measure, row_count
+from kithgraph.workspace import materialize, row_count
 
 Send = Callable[[DataFrame], DataFrame]
 
@@ -33,8 +33,8 @@ class FriendGraph:
         return cls(friendships(links))
 
     @property
-    def edge_count(self) -> int:
-        return row_count(self.edges)
+    def arc_count(self) -> int:
+        return 2 * row_count(self.edges)
 
     @property
     def user_count(self) -> int:
@@ -46,6 +46,11 @@ class FriendGraph:
         """``user_id, friend_id``: every friendship in both directions."""
         return both_directions(self.edges)
 
+    @property
+    def closed_arcs(self) -> DataFrame:
+        """The arcs, and one from every user to themselves."""
+        return self.arcs.unionByName(self.degrees.selectExpr("user_id", "user_id AS friend_id"))
+
     @cached_property
     def lists(self) -> ListIndex:
         return ListIndex(self.arcs)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from kithgraph.operators.graph import ListGraph
-from kithgraph.operators.intersect import ListIndex, shared_ids
+from kithgraph.operators.intersect import ListIndex, shared_rows
 from kithgraph.operators.links import LINK, PAIR, both_directions, lists_of, with_pair
 from kithgraph.operators.mutual import graph_mutual_counts
 from kithgraph.workspace import materialize
@@ -36,9 +36,8 @@ def _bystanders(links: DataFrame, changed: DataFrame) -> DataFrame:
     edits = changed.selectExpr(
         "user_id AS editor", "concat('by', user_id) AS user_a", "concat('of', friend_id) AS user_b"
     )
-    shared = shared_ids(edits, ListIndex(materialize(listed.unionByName(listers))))
-    partners = shared.selectExpr("editor", "explode(shared) AS partner")
-    return with_pair(partners, "editor", "partner").select(*PAIR)
+    partners = shared_rows(edits, ListIndex(materialize(listed.unionByName(listers))))
+    return with_pair(partners.select("editor", "shared_id"), "editor", "shared_id").select(*PAIR)
 
 
 def _reversed(links: DataFrame) -> DataFrame:

@@ -7,12 +7,12 @@ A pair therefore costs about as much as its shorter list, however popular the ot
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kithgraph import settings
 from kithgraph.operators.links import LINK, PAIR
-from kithgraph.operators.skew import HotKeys, broadcast_if_small
+from kithgraph.operators.skew import HotKeys, Key, lookup
 from kithgraph.workspace import materialize, measure
 
 
@@ -38,8 +38,7 @@ class ListIndex:
         self._long_sizes = self.sizes.where(f"size > {self.piece_ids}")
 
     def _join_long_sizes(self, how: str) -> DataFrame:
-        long_sizes = broadcast_if_small(self._long_sizes, self._found["long_lists"])
-        return self.hubs.lookup(self.links, long_sizes, "user_id", how)
+        return lookup(self.links, self._long_sizes, "user_id", how, self._found["long_lists"])
 
     @cached_property
     def heads(self) -> DataFrame:
@@ -51,10 +50,10 @@ class ListIndex:
         )
         return materialize(short_heads.unionByName(self._long_sizes, allowMissingColumns=True))
 
-    def long_links(self, *columns: str) -> DataFrame:
-        """The entries of the long lists, with more ``columns`` that may refer to the list's ``size``."""
-        entries = self._join_long_sizes("inner").selectExpr(*LINK, *columns)
-        return broadcast_if_small(entries, self._found["long_links"])
+    def join_long_links(self, rows: DataFrame, column: str, key: Key, how: str) -> DataFrame:
+        """Join ``rows`` to the entries of the long lists, given one more ``column`` as SQL."""
+        entries = self._join_long_sizes("inner").selectExpr(*LINK, column)
+        return lookup(rows, entries, key, how, self._found["long_links"])
 
 
 def pair_neighborhoods(pairs: DataFrame, index: ListIndex, hot: HotKeys) -> DataFrame:
@@ -65,39 +64,58 @@ def pair_neighborhoods(pairs: DataFrame, index: ListIndex, hot: HotKeys) -> Data
     return hot.at_both_ends(pairs, index.heads, "left").fillna(0, ["size_a", "size_b"])
 
 
-def shared_ids(pairs: DataFrame, index: ListIndex, hot: HotKeys | None = None) -> DataFrame:
-    """Add ``size_a``, ``size_b`` and ``shared``, the ascending ids on both lists, to each pair.
+def shared_counts(pairs: DataFrame, index: ListIndex, hot: HotKeys | None = None) -> DataFrame:
+    """Add ``size_a``, ``size_b`` and ``shared``, the number of ids on both lists, to each pair.
 
     The rows of ``pairs`` must be distinct. ``hot`` names the users who are in very many of them;
     by default they are searched for.
     """
-    return _intersect(pairs, index, hot, "sort_array({})", "sort_array(collect_list({}))")
+    in_row, probed = _intersect(pairs, index, hot, "bigint(array_size({}))")
+    return _completed(in_row, probed, F.count("shared_id"))
 
 
-def shared_counts(pairs: DataFrame, index: ListIndex, hot: HotKeys | None = None) -> DataFrame:
-    """Like :func:`shared_ids`, but ``shared`` is their number and no list of them is built."""
-    return _intersect(pairs, index, hot, "bigint(array_size({}))", "count({})")
+def shared_ids(pairs: DataFrame, index: ListIndex, hot: HotKeys | None = None) -> DataFrame:
+    """Like :func:`shared_counts`, but ``shared`` is the ascending array of those ids."""
+    in_row, probed = _intersect(pairs, index, hot, "sort_array({})")
+    return _completed(in_row, probed, F.sort_array(F.collect_list("shared_id")))
+
+
+def shared_rows(pairs: DataFrame, index: ListIndex, hot: HotKeys | None = None) -> DataFrame:
+    """One row per pair and ``shared_id``, so that even what two hubs share is never in one row."""
+    in_row, probed = _intersect(pairs, index, hot, "{}")
+    rows = in_row.selectExpr(*pairs.columns, "explode(shared) AS shared_id")
+    if probed is None:
+        return rows
+    return rows.unionByName(probed.where("shared_id IS NOT NULL").select(*rows.columns))
+
+
+def _completed(in_row: DataFrame, probed: DataFrame | None, shared: Column) -> DataFrame:
+    if probed is None:
+        return in_row
+    return in_row.unionByName(probed.groupBy(*in_row.columns[:-1]).agg(shared.alias("shared")))
 
 
 def _intersect(
-    pairs: DataFrame, index: ListIndex, hot: HotKeys | None, of_array: str, of_rows: str
-) -> DataFrame:
-    """``of_array`` and ``of_rows`` state one result over an array and over a column of ids."""
+    pairs: DataFrame, index: ListIndex, hot: HotKeys | None, summary: str
+) -> tuple[DataFrame, DataFrame | None]:
+    """The pairs of short lists with ``shared``, the ``summary`` of their intersection; and the others.
+
+    The others, if there can be any, have a row per id of the shorter list, with that ``shared_id``
+    if the longer list holds it too and null if not.
+    """
     if hot is None:
         pairs = materialize(pairs)
         hot = HotKeys.find(pairs, *PAIR)
     kept = [*pairs.columns, "size_a", "size_b"]
-    common = "coalesce(array_intersect(friends_a, friends_b), array())"
-    in_row = f"{of_array.format(common)} AS shared"
+    shared = summary.format("coalesce(array_intersect(friends_a, friends_b), array())") + " AS shared"
     neighborhoods = pair_neighborhoods(pairs, index, hot)
     if not index.has_long_lists:
-        return neighborhoods.selectExpr(*kept, in_row)
+        return neighborhoods.selectExpr(*kept, shared), None
 
     has_long = f"(greatest(size_a, size_b) > {index.piece_ids} AND least(size_a, size_b) > 0)"
+    shorter = f"if({has_long}, coalesce(friends_a, friends_b), NULL) AS shorter"
     attempted, found = measure(
-        neighborhoods.selectExpr(
-            *kept, in_row, f"if({has_long}, coalesce(friends_a, friends_b), NULL) AS shorter"
-        ),
+        neighborhoods.selectExpr(*kept, shared, shorter),
         both_long=f"count_if({has_long} AND shorter IS NULL)",
     )
     unfinished = attempted.where(has_long)
@@ -105,13 +123,9 @@ def _intersect(
     if found["both_long"]:
         both_long = unfinished.where("shorter IS NULL").select(*kept)
         probes = probes.unionByName(_shorter_list_by_pieces(both_long, index))
-    probed = (
-        probes.withColumn("user_id", F.expr("if(size_a <= size_b, user_b, user_a)"))
-        .join(index.long_links("friend_id AS found_id"), LINK, "left")
-        .groupBy(*kept)
-        .agg(F.expr(of_rows.format("found_id")).alias("shared"))
-    )
-    return attempted.where(f"NOT {has_long}").drop("shorter").unionByName(probed)
+    probes = probes.withColumn("user_id", F.expr("if(size_a <= size_b, user_b, user_a)"))
+    probed = index.join_long_links(probes, "friend_id AS shared_id", LINK, "left")
+    return attempted.where(f"NOT {has_long}").drop("shorter"), probed
 
 
 def _shorter_list_by_pieces(pairs: DataFrame, index: ListIndex) -> DataFrame:
@@ -121,5 +135,6 @@ def _shorter_list_by_pieces(pairs: DataFrame, index: ListIndex) -> DataFrame:
         "if(size_a <= size_b, user_a, user_b) AS user_id",
         f"explode(sequence(0, least(size_a, size_b) DIV {index.piece_ids})) AS piece",
     )
-    pieces = index.long_links(f"pmod(xxhash64(friend_id), size DIV {index.piece_ids} + 1) AS piece")
-    return wanted.join(pieces, ["user_id", "piece"]).select(*pairs.columns, "friend_id")
+    piece = f"pmod(xxhash64(friend_id), size DIV {index.piece_ids} + 1) AS piece"
+    ids = index.join_long_links(wanted, piece, ["user_id", "piece"], "inner")
+    return materialize(ids.select(*pairs.columns, "friend_id"))

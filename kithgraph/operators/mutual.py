@@ -79,12 +79,12 @@ def mutual_friend_profiles(
         two_lists.groupBy("friend_id")
         .agg(F.min("user_id").alias("user_a"), F.max("user_id").alias("user_b"))
         .where("user_a <> user_b")
-        .selectExpr(*PAIR, "array(friend_id) AS mutual_friends")
+        .selectExpr(*PAIR, "friend_id AS shared_id")
     )
     between_them = two_lists.where(F.col("friend_id").isin(low, high))
     friendship = select_pair(friendships(between_them), low, high)
     named = collect_friend_profiles(attach_friend_profiles(mutual, profiles))
-    return named.join(friendship, PAIR, "left_semi")
+    return named.where("size(friends) > 0").select(*PAIR, "friends").join(friendship, PAIR, "left_semi")
 
 
 def youngest_friend_rows(

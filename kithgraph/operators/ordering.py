@@ -64,7 +64,7 @@ class OrderedGroups:
         hot = HotKeys.find(rows, keys)
         if not hot:
             return cls(rows, None, keys, order)
-        ranges = rows.where(hot.holds(keys)).repartitionByRange(hot.salts, *keys, *order)
+        ranges = rows.where(hot.holds(keys)).repartitionByRange(sum(hot.salts.values()), *keys, *order)
         sliced = materialize(ranges.withColumn(_SLICE, F.spark_partition_id()))
         return cls(rows.where(~hot.holds(keys)), sliced, keys, order)
 

@@ -53,7 +53,7 @@ def distances_from(graph: FriendGraph, sources: DataFrame) -> DataFrame:
 
     ``via_id`` is the lowest friend one hop nearer, and ``paths`` the number of shortest chains.
     """
-    with relay(graph.arcs, graph.hubs, 2 * graph.edge_count) as send:
+    with relay(graph.arcs, graph.hubs, graph.arc_count) as send:
         return union_all(_levels(send, sources))
 
 
@@ -64,7 +64,7 @@ def pair_distances(graph: FriendGraph, pairs: DataFrame) -> DataFrame:
     A shorter chain must avoid the hubs, so the searches from a pair's two ends never enter one, and
     they stop as soon as they cannot beat that length.
     """
-    hub_count = min(max(len(graph.hubs.digests), 1), _MAX_LANDMARKS)
+    hub_count = min(max(len(graph.hubs), 1), _MAX_LANDMARKS)
     landmarks = materialize(best_connected(graph, hub_count))
     to_landmarks = materialize(
         distances_from(graph, landmarks)
@@ -185,7 +185,7 @@ def estimate_betweenness(graph: FriendGraph, source_count: int = 32) -> DataFram
     the neighbours of a source from looking important. With all users as sources it is exact.
     """
     sources = graph.degrees.orderBy(F.xxhash64("user_id")).limit(source_count)
-    with relay(graph.arcs, graph.hubs, 2 * graph.edge_count) as send:
+    with relay(graph.arcs, graph.hubs, graph.arc_count) as send:
         levels = _levels(send, sources)
         credited = [levels.pop().withColumn("credit", F.lit(0.0))]
         for level in reversed(levels[1:]):
@@ -202,7 +202,7 @@ def estimate_betweenness(graph: FriendGraph, source_count: int = 32) -> DataFram
             credited.append(materialize(settled.drop("share")))
             release(level)
 
-    scale = graph.user_count / max(row_count(levels[0]), 1)
+    scale = max(graph.user_count / source_count, 1.0)
     return (
         union_all([graph.degrees, *(level.select("user_id", "credit") for level in credited)])
         .groupBy("user_id")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kithgraph.functions.dates import age_on
-from kithgraph.operators.links import LINK, complete_links
+from kithgraph.operators.links import LINK, PAIR, complete_links
 from kithgraph.operators.ordering import latest
 from kithgraph.operators.skew import HotKeys, Key, by_split, lookup
 from kithgraph.workspace import materialize
@@ -55,17 +55,14 @@ def min_friend_age(aged_links: DataFrame) -> DataFrame:
     return aged_links.groupBy("user_id").agg(F.min("friend_age").alias("min_friend_age"))
 
 
-def attach_friend_profiles(mutual: DataFrame, profiles: DataFrame) -> DataFrame:
-    """One row per id in ``mutual_friends`` that has a profile, with its name and state."""
-    kept = [name for name in mutual.columns if name != "mutual_friends"]
-    friends = materialize(mutual.selectExpr(*kept, "explode(mutual_friends) AS user_id"))
-    return lookup(friends, profiles.select("user_id", "first_name", "state"), "user_id")
+def attach_friend_profiles(shared: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Add ``friend``, the id, name and state of each row's ``shared_id``; null without a profile."""
+    friends = profiles.selectExpr("user_id AS shared_id", "struct(user_id, first_name, state) AS friend")
+    return lookup(materialize(shared), friends, "shared_id", "left")
 
 
 def collect_friend_profiles(named: DataFrame) -> DataFrame:
-    """Gather the rows of :func:`attach_friend_profiles` into ``friends``, ascending by id."""
-    friend = ["user_id", "first_name", "state"]
-    kept = [name for name in named.columns if name not in friend]
-    return named.groupBy(*kept).agg(
-        F.sort_array(F.collect_list(F.struct(*friend))).alias("friends")
+    """Per pair, the ``mutual_count`` of its rows and ``friends``, those with a profile, by id."""
+    return named.groupBy(*PAIR).agg(
+        F.count("*").alias("mutual_count"), F.sort_array(F.collect_list("friend")).alias("friends")
     )

@@ -59,7 +59,7 @@ def spread_trust(
     )
 
     stored = trust = users.selectExpr("user_id", f"{base} AS trust")
-    with relay(along_links.unionByName(restarts), graph.hubs, 2 * graph.edge_count) as send:
+    with relay(along_links.unionByName(restarts), graph.hubs, graph.arc_count) as send:
         for remaining in reversed(range(iterations)):
             flowed = send(trust).groupBy("friend_id").agg(F.expr("sum(trust * weight + restart)"))
             trust = flowed.toDF("user_id", "trust")

@@ -27,15 +27,14 @@ def estimate_reach(graph: FriendGraph, max_hops: int, precision: int = 10) -> Da
     The array never falls and its first element is exact. The others have a standard error of about
     ``1.04 / sqrt(2 ** precision)``.
     """
-    closed = graph.arcs.unionByName(graph.degrees.selectExpr("user_id", "user_id AS friend_id"))
     balls = materialize(
-        closed.groupBy("user_id").agg(
+        graph.closed_arcs.groupBy("user_id").agg(
             F.expr("array(count(1) - 1) AS within"),
             F.hll_sketch_agg("friend_id", precision).alias("ball"),
         )
     )
     everybody_else = F.lit(graph.user_count - 1)
-    with relay(graph.arcs, graph.hubs, 2 * graph.edge_count) as send:
+    with relay(graph.arcs, graph.hubs, graph.arc_count) as send:
         for hops in range(2, max_hops + 1):
             heard = send(balls.drop("within")).selectExpr("friend_id AS user_id", "ball")
             reached = F.least(sketch_size("ball") - 1, everybody_else)

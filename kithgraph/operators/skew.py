@@ -8,8 +8,9 @@ conditions, so hot keys are found first and salted explicitly.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections import Counter
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,10 +41,9 @@ def _digest(key: Key) -> str:
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The hashes of a table's heaviest keys, and the number of tasks to spread their rows over."""
+    """A table's heaviest keys: for the hash of each, the number of salts to spread its rows over."""
 
-    digests: frozenset[int] = frozenset()
-    salts: int = 1
+    salts: Mapping[int, int] = field(default_factory=dict)
 
     @classmethod
     def find(cls, rows: DataFrame, *keys: Key) -> HotKeys:
@@ -73,34 +73,33 @@ class HotKeys:
     @classmethod
     def _heaviest(cls, sizes: DataFrame, threshold: int) -> HotKeys:
         found = sizes.where(f"size > {threshold}").orderBy(F.desc("size")).take(_MAX_HOT_KEYS)
-        salts = math.ceil(sum(row.size for row in found) / threshold)
-        return cls(frozenset(row.digest for row in found), min(max(salts, 1), _MAX_SALTS))
+        return cls({row.digest: min(math.ceil(row.size / threshold), _MAX_SALTS) for row in found})
 
-    def __bool__(self) -> bool:
-        return bool(self.digests)
+    def __len__(self) -> int:
+        return len(self.salts)
 
     def __or__(self, other: HotKeys) -> HotKeys:
-        return HotKeys(self.digests | other.digests, max(self.salts, other.salts))
+        return HotKeys(Counter(self.salts) | Counter(other.salts))
 
     def holds(self, key: Key) -> Column:
         """Whether a row's key is hot. A null key can be hot like any other."""
-        if not self:
-            return F.lit(False)
-        literals = ", ".join(f"{digest}L" for digest in sorted(self.digests))
-        return F.expr(f"{_digest(key)} IN ({literals})")
+        literals = ", ".join(f"{digest}L" for digest in self.salts)
+        return F.expr(f"{_digest(key)} IN ({literals})") if self else F.lit(False)
+
+    def _salt_count(self, key: Key) -> Column:
+        entries = ", ".join(f"{digest}L, {salts}" for digest, salts in self.salts.items())
+        return F.when(self.holds(key), F.expr(f"map({entries})[{_digest(key)}]")).otherwise(1)
 
     def salted(self, rows: DataFrame, key: Key, spread_by: Column | None = None) -> DataFrame:
         """Give every row one salt. By default it follows the row's scalars, so retries agree."""
         if spread_by is None:
-            scalars = (field.name for field in rows.schema if isinstance(field.dataType, AtomicType))
+            scalars = (column.name for column in rows.schema if isinstance(column.dataType, AtomicType))
             spread_by = F.xxhash64(*scalars)
-        salt = F.when(self.holds(key), F.pmod(spread_by, F.lit(self.salts))).otherwise(0)
-        return rows.withColumn(SALT, salt.cast("int"))
+        return rows.withColumn(SALT, F.pmod(spread_by, self._salt_count(key)).cast("int"))
 
     def replicated(self, table: DataFrame, key: Key) -> DataFrame:
-        """Repeat the rows of hot keys once for every salt."""
-        last_salt = F.when(self.holds(key), self.salts - 1).otherwise(0)
-        return table.withColumn(SALT, F.explode(F.sequence(F.lit(0), last_salt)))
+        """Repeat the rows of a hot key once for each of its salts."""
+        return table.withColumn(SALT, F.explode(F.sequence(F.lit(0), self._salt_count(key) - 1)))
 
     def lookup(
         self,
@@ -135,14 +134,16 @@ class HotKeys:
         return pairs
 
 
-def lookup(rows: DataFrame, table: DataFrame, key: Key, how: str = "inner") -> DataFrame:
-    """Find the hot keys of ``rows`` and join. ``rows`` is scanned twice, so pass a stored table."""
-    return HotKeys.find(rows, key).lookup(rows, table, key, how)
+def lookup(
+    rows: DataFrame, table: DataFrame, key: Key, how: str = "inner", table_rows: int | None = None
+) -> DataFrame:
+    """Find the hot keys of ``rows`` and join. ``rows`` is scanned twice, so it should be cheap to read.
 
-
-def broadcast_if_small(table: DataFrame, rows: int) -> DataFrame:
-    """Hint a broadcast of a narrow table if its measured ``rows`` are no more than one hot key has."""
-    return F.broadcast(table) if rows <= settings.hot_key_rows(table.sparkSession) else table
+    If ``table_rows``, the measured size of a narrow ``table``, is small, it is broadcast instead.
+    """
+    if table_rows is not None and table_rows <= settings.hot_key_rows(rows.sparkSession):
+        return rows.join(F.broadcast(table), key_columns(key), how)
+    return HotKeys.find(rows, key).lookup(rows, table, key, how)
 
 
 def by_split() -> Column:

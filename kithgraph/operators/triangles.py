@@ -100,14 +100,14 @@ def estimate_triangles(graph: FriendGraph, relative_error: float = 0.01) -> int:
     needed = relative_error**-2
     rate = min(1.0, 5 * needed / found["wedges"])
     while True:
-        closed = graph.edges.join(_sample_wedges(lists, rate), PAIR).count()
+        closed = graph.edges.join(_sample_wedges(lists, rate), PAIR).agg(F.sum("count")).first()[0] or 0
         if closed >= needed or rate == 1.0:
             return round(closed / rate)
         rate = min(1.0, 2 * rate * needed / max(closed, 1))
 
 
 def _sample_wedges(lists: DataFrame, rate: float) -> DataFrame:
-    """Every ``1 / rate``-th pair of each list, from a start that the owner's hash picks.
+    """How often each pair is drawn by taking every ``1 / rate``-th of each list, from a hashed start.
 
     Pair number ``n`` of ``k`` friends joins friend ``n % k`` to the one ``n div k + 1`` places on.
     """
@@ -123,4 +123,4 @@ def _sample_wedges(lists: DataFrame, rate: float) -> DataFrame:
         .withColumn("n", F.expr(f"floor((draw + start) / {rate!r}D)"))
         .selectExpr("higher[int(n % k)] AS one", "higher[int((n + n DIV k + 1) % k)] AS other")
     )
-    return materialize(with_pair(drawn, "one", "other").select(*PAIR))
+    return materialize(with_pair(drawn, "one", "other").groupBy(*PAIR).count())

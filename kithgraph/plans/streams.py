@@ -9,6 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kithgraph.folders import require_absent
 from kithgraph.plans import REPORT_DATE
 from kithgraph.plans.inputs import links, profiles
 from kithgraph.sources.replay import replay
@@ -21,8 +22,11 @@ from kithgraph.workspace import new_path, scratch_path
 _DELIVERIES = 3
 
 
-def _new_job(spark: SparkSession, job_type: type[StreamJob], *inputs, **options) -> StreamJob:
-    return job_type(spark, scratch_path(spark), new_path(spark, "stream"), *inputs, **options)
+def _folders(spark: SparkSession, output: str | None) -> tuple[str, str]:
+    """A temporary inbox, and the new folder that will hold the job's tables and checkpoint."""
+    root = output or new_path(spark, "stream")
+    require_absent(spark, root)
+    return scratch_path(spark), root
 
 
 def _backfill(job: StreamJob, data_dir: str, log: str = "friend_events") -> DataFrame:
@@ -32,9 +36,9 @@ def _backfill(job: StreamJob, data_dir: str, log: str = "friend_events") -> Data
     return job.result()
 
 
-def stream_mutual_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_mutual_counts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every pair's mutual-friend count, kept current while adjacency text files arrive."""
-    job = _new_job(spark, lists.MutualCountStream, on_bad_id="drop")
+    job = lists.MutualCountStream(spark, *_folders(spark, output), on_bad_id="drop")
     lines = read_table(spark, data_dir, "adjacency_lines")
     for _ in replay(lines, F.col("line_no"), job.inbox, _DELIVERIES, text_column="line"):
         job.catch_up()
@@ -42,46 +46,46 @@ def stream_mutual_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_youngest_friend_age(
-    spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE
+    spark: SparkSession, data_dir: str, output: str | None = None, as_of: date = REPORT_DATE
 ) -> DataFrame:
     """Every user's youngest friend, kept current as list entries are added and removed."""
     stores = links(spark, data_dir), profiles(spark, data_dir)
-    return _backfill(_new_job(spark, lists.YoungestFriendStream, *stores, as_of), data_dir)
+    return _backfill(lists.YoungestFriendStream(spark, *_folders(spark, output), *stores, as_of), data_dir)
 
 
-def stream_add_mutuals(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_add_mutuals(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every incoming add with its sender's name and state and the friends that the two share."""
     stores = links(spark, data_dir), profiles(spark, data_dir)
-    return _backfill(_new_job(spark, lists.EnrichedAddStream, *stores), data_dir)
+    return _backfill(lists.EnrichedAddStream(spark, *_folders(spark, output), *stores), data_dir)
 
 
-def stream_friendship_status(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_friendship_status(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Whether each edited pair is now friends, one-sided or unlinked."""
-    job = _new_job(spark, lists.FriendshipStatusStream, links(spark, data_dir))
+    job = lists.FriendshipStatusStream(spark, *_folders(spark, output), links(spark, data_dir))
     return _backfill(job, data_dir)
 
 
-def stream_hourly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_hourly_activity(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """List edits and active users per hour of event time, with very late events set aside."""
-    return _backfill(_new_job(spark, activity.HourlyActivityStream), data_dir)
+    return _backfill(activity.HourlyActivityStream(spark, *_folders(spark, output)), data_dir)
 
 
-def stream_returned_adds(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_returned_adds(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each add with the add that returned it within a day; nulls expose the unanswered ones."""
-    return _backfill(_new_job(spark, activity.ReturnedAddStream), data_dir)
+    return _backfill(activity.ReturnedAddStream(spark, *_folders(spark, output)), data_dir)
 
 
-def stream_add_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_add_bursts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Alerts on users who add twenty people or more in one sitting, as spam accounts do."""
-    return _backfill(_new_job(spark, activity.AddBurstStream), data_dir)
+    return _backfill(activity.AddBurstStream(spark, *_folders(spark, output)), data_dir)
 
 
-def stream_trending_users(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_trending_users(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The ten users added by the most people in each 24-hour window, sliding by six hours."""
-    return _backfill(_new_job(spark, activity.TrendingStream), data_dir)
+    return _backfill(activity.TrendingStream(spark, *_folders(spark, output)), data_dir)
 
 
-def stream_state_population(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_state_population(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The users per state, kept current as accounts are created, move and are deleted."""
-    job = _new_job(spark, StatePopulationStream, profiles(spark, data_dir))
+    job = StatePopulationStream(spark, *_folders(spark, output), profiles(spark, data_dir))
     return _backfill(job, data_dir, "profile_changes")

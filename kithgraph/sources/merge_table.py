@@ -118,6 +118,11 @@ class MergeTable:
             rows = rows.where(f"NOT {DELETED}")
         self._write(rows, _SNAPSHOT, "compacted")
 
+    def superseded_folders(self) -> list[str]:
+        """The folders that compaction has replaced, for a retention policy to expire."""
+        needed = self._needed()
+        return [self._folder(commit) for commit in self._commits() if commit not in needed]
+
     def _compact_if_due(self) -> None:
         if len(self._needed()) > self._compact_after:
             self.compact()

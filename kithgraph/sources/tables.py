@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 PROFILE_TEXT = ["first_name", "field_2", "street", "city", "state", "field_6", "field_7", "field_8"]
-PROFILE_FIELDS = [*PROFILE_TEXT, "birth_date"]
 _PROFILE = ", ".join([*(f"{name} STRING" for name in PROFILE_TEXT), "birth_date DATE"])
 
 SCHEMAS = {

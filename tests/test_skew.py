@@ -29,7 +29,7 @@ def test_a_salted_join_equals_the_plain_one(spark, rows, how):
 
 def test_no_salted_key_is_much_larger_than_the_threshold(rows):
     hot = HotKeys.find(rows, "key")
-    assert len(hot.digests) == 2
+    assert len(hot) == 2
     assert max(bag(hot.salted(rows, "key").select("key", SALT)).values()) < 120
 
 

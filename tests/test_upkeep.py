@@ -45,6 +45,7 @@ def test_a_delete_outlives_compaction_and_late_rows(table):
     merge(table, "b", (9, 9, "replayed under a used name", False))
     assert texts(table.read()) == {2: "changed", 3: "new"}
     assert texts(table.read(before="b")) == {2: "second"}
+    assert [folder.rpartition("=")[2] for folder in table.superseded_folders()] == ["start", "a", "b"]
 
 
 def test_a_batch_is_invisible_until_it_is_committed(table, monkeypatch):
