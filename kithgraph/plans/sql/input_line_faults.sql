@@ -12,7 +12,8 @@ judged AS (
                 WHEN NOT has_owner THEN 'bad_id'
                 WHEN line_no IN (FROM bad_entries) THEN 'bad_entry' END AS fault,
            line
-    FROM (SELECT *, regexp_full_match(f[1], ' *[+-]?[0-9]+ *') AND try_cast(f[1] AS BIGINT) IS NOT NULL AS has_owner
+    FROM (SELECT *, regexp_full_match(f[1], ' *[+-]?[0-9]+ *')
+                    AND try_cast(f[1] AS BIGINT) IS NOT NULL AS has_owner
           FROM adjacency_fields)
     UNION ALL
     SELECT 'profile', line_no,

@@ -56,8 +56,10 @@ def odd_tables(seed: int = 1) -> dict[str, list[tuple]]:
     links = _links(chance)
     users = sorted({user for link in links for user in link if user is not None})
     profiles = [(user, *_profile(chance)) for user in [*users, 900, 901] if user % 11 != 7]
-    profiles += [(user, name, "x", " 1  Elm St", "Ash", "North", "1", "x", "x", date(1970, 1, 1))
-                 for user, name in ((7, "Émile"), (18, "éMILE "), (902, "ÉMILE"), (29, "Emile"))]
+    profiles += [
+        (user, name, "x", " 1  Elm St", "Ash", "North", "1", "x", "x", date(1970, 1, 1))
+        for user, name in ((7, "Émile"), (18, "éMILE "), (902, "ÉMILE"), (29, "Emile"))
+    ]
     asked = [*users, 0, 0, 0, 999, None]
     requests = [(0, 1)] * 20 + [(1, 0), (5, 5), (None, None), (100, 111), (200, 205), (111, 200)]
     requests += chance.sample(links, 40) + [(chance.choice(asked), chance.choice(asked)) for _ in range(120)]
@@ -121,7 +123,8 @@ def _adjacency_lines(chance: random.Random, links: list[tuple]) -> list[str]:
     for owner, friend in links:
         spelling = chance.choice(["{}"] * 6 + [" {} ", "+{}", "00{}"])
         lists.setdefault((owner, chance.random() < 0.2), []).append(spelling.format(friend))
-    lines = [f"{owner}\t{','.join(ids)}" + chance.choice(["", "", ",", ",,\t\t"]) for (owner, _), ids in lists.items()]
+    endings = ["", "", ",", ",,\t\t"]
+    lines = [f"{owner}\t{','.join(ids)}{chance.choice(endings)}" for (owner, _), ids in lists.items()]
     # Deliberately corrupted lines.
     lines += ["user\tfriends", "", " \t", "800", "801\t", "802\t,", "803\t1\t2", "\t1,2", "804\t,1", "x"]
     lines += ["805\t1,NULL,12x,12.0,,99999999999999999999,１２,2", "806\t ", "0\t1", "1\t0", "0\t1"]
@@ -131,10 +134,10 @@ def _adjacency_lines(chance: random.Random, links: list[tuple]) -> list[str]:
 
 def _profile_lines(chance: random.Random, profiles: list[tuple]) -> list[str]:
     again = [(row[0], *_profile(chance)) for row in profiles[::4]]
-    lines = [
-        ",".join([str(user), *(field or "" for field in text), f"{born.month}/{born.day}/{born.year}" if born else ""])
-        for user, *text, born in profiles + again
-    ]
+    lines = []
+    for user, *text, born in profiles + again:
+        written_date = f"{born.month}/{born.day}/{born.year}" if born else ""
+        lines.append(",".join([str(user), *(field or "" for field in text), written_date]))
     # Deliberately corrupted lines.
     dates = ["2/30/1990", "1990-04-02", "4/2/90", " 4/2/1990", "02/05/1985,,", "13/1/1990", "1/1/1990,x"]
     lines += [f" 0{user},Di,x,4 Fir St,Bay,South,1,x,x,{text}" for user, text in enumerate(dates, 30)]
@@ -145,8 +148,8 @@ def _timed(chance: random.Random, rows: list[tuple]) -> list[tuple]:
     """Give rows that end in their sender's time an id and an arrival, and deliver some twice."""
     day = timedelta(hours=24)
     delays = [timedelta(seconds=1)] * 8 + [day, -day, day + timedelta(microseconds=1), 6 * day, -1.2 * day]
-    arrived = sorted(((*row, (row[-1] or FEBRUARY) + chance.choice(delays)) for row in rows), key=lambda row: row[-1])
-    log = [(number, *row) for number, row in enumerate(arrived)]
+    arrived = [(*row, (row[-1] or FEBRUARY) + chance.choice(delays)) for row in rows]
+    log = [(number, *row) for number, row in enumerate(sorted(arrived, key=lambda row: row[-1]))]
     return log + chance.sample(log, len(log) // 8)
 
 

@@ -29,8 +29,8 @@ def test_dates(spark):
 
 
 def test_ages_rise_on_the_birthday(spark):
-    ages = {date(1990, 2, 28): 29, date(1990, 3, 1): 28, date(2000, 2, 29): 18, date(2019, 6, 1): -1, None: None}
-    check(spark, "DATE", age_on(VALUE, date(2019, 2, 28)), ages)
+    ages = {date(1990, 2, 28): 29, date(1990, 3, 1): 28, date(2000, 2, 29): 18, date(2019, 6, 1): -1}
+    check(spark, "DATE", age_on(VALUE, date(2019, 2, 28)), ages | {None: None})
     check(spark, "DATE", age_on(VALUE, date(2020, 2, 29)), {date(2000, 2, 29): 20})
 
 

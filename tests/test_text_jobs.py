@@ -12,7 +12,7 @@ from kithgraph.jobs.report_run import ReportRunError, read_reports, run_reports
 from kithgraph.jobs.transfer import export_symmetric_lists
 from kithgraph.sources.exports import read_lines
 from tests.networks import frame
-from tests.support import LINKS, bag, by_first, configured, folder_lines, text_file, tuples
+from tests.support import LINKS, by_first, configured, folder_lines, text_file, tuples
 
 DAY = date(2019, 2, 28)
 ADJACENCY = ["1\t2,3,4,10", "2\t1,3,10", "3\t1,2", "4\t1,5", "5\t4", "6\t", "10\t1,2"]
@@ -163,7 +163,8 @@ def test_quarantine_counts_add_up(spark, adjacency, tmp_path, output):
     profiles = text_file(tmp_path / "faulty.txt", *PROFILES, "", "1,Ada")
     faults, counts = quarantine_lines(read_lines(spark, adjacency), read_lines(spark, profiles), output)
     assert counts == {"adjacency": (7, 6, 1), "profile": (9, 7, 2)}
-    assert by_first(faults.select("line", "fault")) == {"6\t": "no_friends", "": "blank", "1,Ada": "field_count"}
+    expected = {"6\t": "no_friends", "": "blank", "1,Ada": "field_count"}
+    assert by_first(faults.select("line", "fault")) == expected
 
 
 def test_a_restart_keeps_finished_reports_and_redoes_half_written_ones(spark, adjacency, profiles, tmp_path):
@@ -176,10 +177,9 @@ def test_a_restart_keeps_finished_reports_and_redoes_half_written_ones(spark, ad
     outcomes = run_reports(*run)
     assert [outcomes[report] for report in report_run.REPORTS] == ["kept", "written", "written", "written"]
     assert {path: path.stat().st_mtime_ns for path in finished} == finished
-    assert bag(read_reports(spark, str(root)).drop("report")) == dict.fromkeys(
-        [*((0, line) for line in MUTUAL_FRIENDS + PAIR_PROFILES), *enumerate(TOP_PAIRS, 1), *enumerate(TOP_USERS, 1)],
-        1,
-    )
+    unranked = [(0, line) for line in MUTUAL_FRIENDS + PAIR_PROFILES]
+    ranked = [*enumerate(TOP_PAIRS, 1), *enumerate(TOP_USERS, 1)]
+    assert sorted(tuples(read_reports(spark, str(root)).drop("report"))) == sorted(unranked + ranked)
     with pytest.raises(ValueError, match="other parameters"):
         run_reports(spark, adjacency, profiles, 1, 3, str(root), DAY)
 
