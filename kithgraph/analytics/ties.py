@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kithgraph.functions.dates import utc_date
-from kithgraph.operators.graph import FriendGraph
-from kithgraph.operators.intersect import shared_rows
+from kithgraph.operators.changes import valid_events
+from kithgraph.operators.graph import FriendGraph, ListGraph
+from kithgraph.operators.intersect import shared_counts, shared_rows
 from kithgraph.operators.links import PAIR, both_directions, timed_friendships, with_pair
-from kithgraph.operators.ordering import top_per_group
+from kithgraph.operators.ordering import OrderedGroups, top_per_group
 from kithgraph.operators.skew import HotKeys, lookup
 from kithgraph.operators.triangles import sorted_corners, triangles
 from kithgraph.workspace import materialize
@@ -69,6 +70,60 @@ def score_requests(requests: DataFrame, graph: FriendGraph) -> DataFrame:
     )
 
 
+def rank_unreturned(network: ListGraph) -> DataFrame:
+    """``user_id, place, asker_id, common_friends``: everybody who lists a user and is not listed back.
+
+    Those with more friends in common come first, as the ones that the user most likely knows.
+    """
+    one_way = network.pairs.where("NOT reciprocal AND user_a <> user_b").select(*PAIR, "a_lists")
+    askers = shared_counts(one_way, network.friends.lists).selectExpr(
+        "if(a_lists, user_b, user_a) AS user_id",
+        "if(a_lists, user_a, user_b) AS asker_id",
+        "shared AS common_friends",
+        "-shared AS most_first",
+    )
+    ranked = OrderedGroups.of(askers, "user_id", ["most_first", "asker_id"]).numbered("place")
+    return ranked.rows.select("user_id", "place", "asker_id", "common_friends")
+
+
+def pick_introducers(requests: DataFrame, graph: FriendGraph) -> DataFrame:
+    """``request_id, introducer_id, strength`` for requested pairs that share a friend but are no friends.
+
+    An introduction is as strong as the weaker of the introducer's two friendships, counted in common
+    friends. The strongest wins, then the lowest id.
+    """
+    asked = with_pair(requests.where("user_id <> other_id"), "user_id", "other_id")
+    strangers = asked.select(*PAIR).distinct().join(graph.edges, PAIR, "left_anti")
+    legs = shared_rows(strangers, graph.lists).selectExpr(
+        "user_a AS asked_a", "user_b AS asked_b", "shared_id", "stack(2, user_a, user_b) AS end_id"
+    )
+    best = (
+        lookup(materialize(with_pair(legs, "shared_id", "end_id")), graph.ties, PAIR)
+        .groupBy("asked_a", "asked_b", "shared_id")
+        .agg(F.expr("min(common_friends) AS weaker"))
+        .groupBy("asked_a", "asked_b")
+        .agg(F.expr("min_by(shared_id, struct(-weaker, shared_id))"), F.max("weaker"))
+        .toDF(*PAIR, "introducer_id", "strength")
+    )
+    return lookup(asked, best, PAIR).select("request_id", "introducer_id", "strength")
+
+
+def with_endings(ties: DataFrame, events: DataFrame) -> DataFrame:
+    """Add ``ended`` to friendships: whether either user has removed the other, even if only for a time."""
+    removals = with_pair(valid_events(events).where("kind = 'remove'")).selectExpr(*PAIR, "true AS ended")
+    return ties.join(removals.distinct(), PAIR, "left").fillna({"ended": False})
+
+
+def ending_rates(graph: FriendGraph, events: DataFrame) -> DataFrame:
+    """Per number of ``common_friends``: the friendships, those that ``ended``, and their share."""
+    return (
+        with_endings(graph.ties, events)
+        .groupBy("common_friends")
+        .agg(F.count("*").alias("friendships"), F.count_if("ended").alias("ended"))
+        .withColumn("ended_share", F.expr("ended / friendships"))
+    )
+
+
 def closed_triangles(links: DataFrame) -> DataFrame:
     """Every triangle with ``closed_at``, the last of its six links' times; null if one is unknown."""
     found = triangles(FriendGraph(timed_friendships(links).drop("offered_at")), "started_at")

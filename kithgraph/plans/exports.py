@@ -20,12 +20,15 @@ from kithgraph.workspace import new_path, scratch_path
 
 
 def _adjacency_text(spark: SparkSession, data_dir: str) -> str:
-    return restore_text(read_table(spark, data_dir, "adjacency_lines"), scratch_path(spark))
+    return restore_text(read_table(spark, data_dir, "adjacency_lines"), scratch_path(spark), keep_order=False)
+
+
+def _profile_text(spark: SparkSession, data_dir: str) -> str:
+    return restore_text(read_table(spark, data_dir, "profile_lines"), scratch_path(spark))
 
 
 def _both_texts(spark: SparkSession, data_dir: str) -> tuple[str, str]:
-    profiles = restore_text(read_table(spark, data_dir, "profile_lines"), scratch_path(spark))
-    return _adjacency_text(spark, data_dir), profiles
+    return _adjacency_text(spark, data_dir), _profile_text(spark, data_dir)
 
 
 def mutual_friends_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -84,8 +87,8 @@ def load_adjacency(spark: SparkSession, data_dir: str, output: str | None = None
 
 def load_profiles(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The profile export as a typed table with one row per user, the last line winning."""
-    text = restore_text(read_table(spark, data_dir, "profile_lines"), scratch_path(spark))
-    return import_profiles(spark, text, output or new_path(spark, "profiles"), "drop")
+    output = output or new_path(spark, "profiles")
+    return import_profiles(spark, _profile_text(spark, data_dir), output, "drop")
 
 
 def input_line_faults(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

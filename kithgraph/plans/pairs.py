@@ -61,6 +61,22 @@ def closest_friends(spark: SparkSession, data_dir: str) -> DataFrame:
     return ties.rank_friends(friend_graph(spark, data_dir), profiles(spark, data_dir))
 
 
+def pending_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each user, everybody who lists them unreturned, ranked by friends in common."""
+    return ties.rank_unreturned(list_graph(spark, data_dir))
+
+
+def best_introducers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each requested pair of non-friends, the common friend who is closest to both."""
+    requests = read_table(spark, data_dir, "pair_requests")
+    return ties.pick_introducers(requests, friend_graph(spark, data_dir))
+
+
+def unfriending_by_common_friends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of friendships that ended, by the number of friends that the two had in common."""
+    return ties.ending_rates(friend_graph(spark, data_dir), read_table(spark, data_dir, "friend_events"))
+
+
 def similar_friend_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """All pairs whose lists agree in four fifths of their ids, as those of cloned accounts do."""
     return similar_lists(links(spark, data_dir), Fraction(4, 5))

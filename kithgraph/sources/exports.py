@@ -35,10 +35,12 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def restore_text(lines: DataFrame, path: str) -> str:
-    """Write an archived line table back out as text files whose names and content keep its order."""
-    ordered = lines.repartitionByRange("line_no").sortWithinPartitions("line_no")
-    ordered.select("line").write.text(path)
+def restore_text(lines: DataFrame, path: str, keep_order: bool = True) -> str:
+    """Write an archived line table back out as text files, whose names and content keep its order.
+
+    Where order does not matter, ``keep_order=False`` saves the sort.
+    """
+    (lines.orderBy("line_no") if keep_order else lines).select("line").write.text(path)
     return path
 
 
