@@ -17,12 +17,25 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def _entries(spark: SparkSession, path: str):
+    system, location = _resolve(spark, path)
+    return system.listStatus(location) if system.exists(location) else []
+
+
 def names(spark: SparkSession, path: str) -> list[str]:
     """The sorted names directly inside a folder; none if the folder is missing."""
+    return sorted(entry.getPath().getName() for entry in _entries(spark, path))
+
+
+def entry_count(spark: SparkSession, path: str) -> int:
+    """The number of :func:`names`, without fetching them."""
+    return len(_entries(spark, path))
+
+
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes in a folder."""
     system, location = _resolve(spark, path)
-    if not system.exists(location):
-        return []
-    return sorted(status.getPath().getName() for status in system.listStatus(location))
+    return system.getContentSummary(location).getLength()
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:

@@ -32,12 +32,12 @@ class PairCounts:
             self.table.create(mutual_counts(links))
 
     def refresh(self, links: DataFrame, changed: DataFrame, batch: str) -> DataFrame:
-        """Bring the table in line with ``links``, of which ``changed`` were added or removed.
+        """Bring the table in line with ``links``, once the distinct links ``changed`` came or went.
 
         Returns ``user_a, user_b, old_count, new_count`` for the pairs whose count changed; a count
         is null where the pair does not exist.
         """
-        changed = materialize(distinct_links(changed))
+        changed = materialize(changed)
         if row_count(changed) > _FULL_RECOUNT_SHARE * row_count(links):
             pairs, fresh = None, mutual_counts(links)
         else:
@@ -57,7 +57,7 @@ class PairCounts:
     def apply_events(self, store: LinkStore, events: DataFrame, batch: str) -> DataFrame:
         """Merge friend events into the link store that this table follows, then :meth:`refresh`."""
         store.merge(events, batch)
-        return self.refresh(materialize(store.read()), valid_events(events), batch)
+        return self.refresh(store.read(), distinct_links(valid_events(events)), batch)
 
 
 class YoungestFriendAges:

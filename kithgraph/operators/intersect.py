@@ -11,9 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kithgraph import settings
-from kithgraph.operators.links import LINK, PAIR
-from kithgraph.operators.skew import HotKeys, Key, lookup
-from kithgraph.workspace import materialize, measure
+from kithgraph.operators.links import LINK, PAIR, both_directions
+from kithgraph.operators.skew import HotKeys, lookup, narrowed
+from kithgraph.workspace import is_stored, materialize, measure, row_count
 
 
 class ListIndex:
@@ -27,18 +27,19 @@ class ListIndex:
         """``links`` are distinct and without nulls. They are scanned repeatedly, so store them first."""
         self.links = links.select(*LINK)
         self.piece_ids = settings.piece_ids(links.sparkSession)
-        self.sizes, self._found = measure(
+        self.sizes, found = measure(
             links.groupBy("user_id").agg(F.count("*").alias("size")),
             largest="max(size)",
             long_lists=f"count_if(size > {self.piece_ids})",
             long_links=f"coalesce(sum(if(size > {self.piece_ids}, size, 0)), 0)",
         )
-        self.hubs = HotKeys.from_sizes(self.sizes, "user_id", "size", self._found["largest"])
-        self.has_long_lists = self._found["long_lists"] > 0
+        self.hubs = HotKeys.from_sizes(self.sizes, "user_id", "size", found["largest"])
+        self.long_link_count = found["long_links"]
+        self._long_list_count = found["long_lists"]
         self._long_sizes = self.sizes.where(f"size > {self.piece_ids}")
 
     def _join_long_sizes(self, how: str) -> DataFrame:
-        return lookup(self.links, self._long_sizes, "user_id", how, self._found["long_lists"])
+        return lookup(self.links, self._long_sizes, "user_id", how, self._long_list_count)
 
     @cached_property
     def heads(self) -> DataFrame:
@@ -50,10 +51,10 @@ class ListIndex:
         )
         return materialize(short_heads.unionByName(self._long_sizes, allowMissingColumns=True))
 
-    def join_long_links(self, rows: DataFrame, column: str, key: Key, how: str) -> DataFrame:
-        """Join ``rows`` to the entries of the long lists, given one more ``column`` as SQL."""
-        entries = self._join_long_sizes("inner").selectExpr(*LINK, column)
-        return lookup(rows, entries, key, how, self._found["long_links"])
+    @cached_property
+    def long_links(self) -> DataFrame:
+        """The entries of the long lists, each with its list's ``size``."""
+        return self._join_long_sizes("inner")
 
 
 def pair_neighborhoods(pairs: DataFrame, index: ListIndex, hot: HotKeys) -> DataFrame:
@@ -61,7 +62,10 @@ def pair_neighborhoods(pairs: DataFrame, index: ListIndex, hot: HotKeys) -> Data
 
     A user without a list has size 0. The array is null for such a user, and for a long list.
     """
-    return hot.at_both_ends(pairs, index.heads, "left").fillna(0, ["size_a", "size_b"])
+    heads = index.heads
+    if is_stored(pairs):
+        heads = narrowed(heads, both_directions(pairs).select("user_id"), 2 * row_count(pairs))
+    return hot.at_both_ends(pairs, heads, "left").fillna(0, ["size_a", "size_b"])
 
 
 def shared_counts(pairs: DataFrame, index: ListIndex, hot: HotKeys | None = None) -> DataFrame:
@@ -109,7 +113,7 @@ def _intersect(
     kept = [*pairs.columns, "size_a", "size_b"]
     shared = summary.format("coalesce(array_intersect(friends_a, friends_b), array())") + " AS shared"
     neighborhoods = pair_neighborhoods(pairs, index, hot)
-    if not index.has_long_lists:
+    if not index.long_link_count:
         return neighborhoods.selectExpr(*kept, shared), None
 
     has_long = f"(greatest(size_a, size_b) > {index.piece_ids} AND least(size_a, size_b) > 0)"
@@ -117,6 +121,7 @@ def _intersect(
     attempted, found = measure(
         neighborhoods.selectExpr(*kept, shared, shorter),
         both_long=f"count_if({has_long} AND shorter IS NULL)",
+        probes=f"coalesce(sum(if({has_long}, least(size_a, size_b), 0)), 0)",
     )
     unfinished = attempted.where(has_long)
     probes = unfinished.selectExpr(*kept, "explode(shorter) AS friend_id")
@@ -124,7 +129,10 @@ def _intersect(
         both_long = unfinished.where("shorter IS NULL").select(*kept)
         probes = probes.unionByName(_shorter_list_by_pieces(both_long, index))
     probes = probes.withColumn("user_id", F.expr("if(size_a <= size_b, user_b, user_a)"))
-    probed = index.join_long_links(probes, "friend_id AS shared_id", LINK, "left")
+    held = index.long_links.selectExpr(*LINK, "friend_id AS shared_id")
+    if found["probes"] < index.long_link_count:
+        held = narrowed(held, probes.select(*LINK), found["probes"])
+    probed = lookup(probes, held, LINK, "left", min(found["probes"], index.long_link_count))
     return attempted.where(f"NOT {has_long}").drop("shorter"), probed
 
 
@@ -136,5 +144,6 @@ def _shorter_list_by_pieces(pairs: DataFrame, index: ListIndex) -> DataFrame:
         f"explode(sequence(0, least(size_a, size_b) DIV {index.piece_ids})) AS piece",
     )
     piece = f"pmod(xxhash64(friend_id), size DIV {index.piece_ids} + 1) AS piece"
-    ids = index.join_long_links(wanted, piece, ["user_id", "piece"], "inner")
+    pieces = index.long_links.selectExpr(*LINK, piece)
+    ids = lookup(wanted, pieces, ["user_id", "piece"], table_rows=index.long_link_count)
     return materialize(ids.select(*pairs.columns, "friend_id"))

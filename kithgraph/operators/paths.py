@@ -9,15 +9,15 @@ from kithgraph.operators.ordering import union_all
 from kithgraph.operators.skew import HotKeys, lookup
 from kithgraph.workspace import materialize, measure, release, row_count
 
-_MAX_LANDMARKS = 16
+_MAX_HUBS = 16
 # Of two searches, both advance unless one costs this many times more and is not trivially small.
 _COST_RATIO = 3
 _TRIVIAL_COST = 32
 
 
 def best_connected(graph: FriendGraph, k: int = 1) -> DataFrame:
-    """The ``user_id`` of the ``k`` users with the most friends; lower ids win ties."""
-    return graph.degrees.orderBy(F.desc("friend_count"), "user_id").limit(k).select("user_id")
+    """``user_id, friend_count`` of the ``k`` users with the most friends; lower ids win ties."""
+    return graph.degrees.orderBy(F.desc("friend_count"), "user_id").limit(k)
 
 
 def _levels(send: Send, sources: DataFrame) -> list[DataFrame]:
@@ -58,40 +58,51 @@ def distances_from(graph: FriendGraph, sources: DataFrame) -> DataFrame:
 
 
 def pair_distances(graph: FriendGraph, pairs: DataFrame) -> DataFrame:
-    """``user_a, user_b, hops`` for distinct pairs of different users; null if no chain exists.
+    """``user_a, user_b, hops`` for distinct pairs of different users; null or no row without a chain.
 
     One search from each hub serves all pairs: it gives the length of the best chain through a hub.
     A shorter chain must avoid the hubs, so the searches from a pair's two ends never enter one, and
     they stop as soon as they cannot beat that length.
     """
-    hub_count = min(max(len(graph.hubs), 1), _MAX_LANDMARKS)
-    landmarks = materialize(best_connected(graph, hub_count))
-    to_landmarks = materialize(
-        distances_from(graph, landmarks)
+    # A hub has so many friends that searching through it would cost more than one search from it.
+    hubs = best_connected(graph, _MAX_HUBS).where(f"pow(friend_count, 2) > {graph.arc_count}")
+    hubs = materialize(hubs.unionByName(best_connected(graph)).distinct())
+    bounded = materialize(_bounds_through(hubs, graph, materialize(pairs)))
+    ordinary = graph.degrees.join(hubs, "user_id", "left_anti")
+    searched = _search_from_both_ends(
+        graph.hubs.at_both_ends(graph.edges.select(*PAIR), ordinary), bounded.where("open")
+    )
+    return union_all([bounded.where("NOT open").select(*PAIR, "hops"), *searched])
+
+
+def _bounds_through(hubs: DataFrame, graph: FriendGraph, pairs: DataFrame) -> DataFrame:
+    """Per pair of users with friends, the ``hops`` through a hub and whether fewer are still ``open``.
+
+    Two users are at least as far apart as their distances to a hub differ, and are not connected at
+    all if a hub reaches only one of them.
+    """
+    away = (
+        distances_from(graph, hubs)
         .groupBy("user_id")
         .agg(F.expr("map_from_entries(collect_list(struct(source_id, hops))) AS away"))
     )
+    users = materialize(graph.degrees.join(away, "user_id", "left"))
 
-    def over_landmarks(fold: str, term: str) -> str:
+    def over_hubs(fold: str, term: str) -> str:
         return f"{fold}(map_values(map_zip_with(away_a, away_b, (id, a, b) -> {term})))"
 
-    pairs = materialize(pairs)
-    bounded = materialize(
+    at_most, at_least = over_hubs("array_min", "a + b"), over_hubs("array_max", "abs(a - b)")
+    return (
         HotKeys.find(pairs, *PAIR)
-        .at_both_ends(pairs, to_landmarks, "left")
+        .at_both_ends(pairs, users)
         .selectExpr(
             *PAIR,
-            f"{over_landmarks('array_min', 'a + b')} AS hops",
-            f"{over_landmarks('array_max', 'abs(a - b)')} AS at_least",
-            "away_a IS NULL AND away_b IS NULL AS unreached",
+            "friend_count_a",
+            "friend_count_b",
+            f"{at_most} AS hops",
+            f"coalesce({at_least} < {at_most}, away_a IS NULL AND away_b IS NULL) AS open",
         )
-        .selectExpr(*PAIR, "hops", "coalesce(at_least < hops, unreached) AS open")
-    )
-    ordinary = graph.degrees.join(landmarks, "user_id", "left_anti")
-    searched = _search_from_both_ends(
-        graph.hubs.at_both_ends(graph.edges.select(*PAIR), ordinary), bounded.where("open")
     )
-    return union_all([bounded.where("NOT open").select(*PAIR, "hops"), *searched])
 
 
 def _search_from_both_ends(edges: DataFrame, pairs: DataFrame) -> list[DataFrame]:
@@ -112,8 +123,8 @@ def _search_from_both_ends(edges: DataFrame, pairs: DataFrame) -> list[DataFrame
             "hops",
             "0 AS depth_a",
             "0 AS depth_b",
-            "stack(2, user_a, 0, NULL, user_b, NULL, 0) AS (user_id, from_a, from_b)",
-            "1L AS cost",
+            "stack(2, user_a, 0, NULL, friend_count_a, user_b, NULL, 0, friend_count_b)"
+            " AS (user_id, from_a, from_b, cost)",
         )
     )
     finished = []
@@ -130,7 +141,10 @@ def _search_from_both_ends(edges: DataFrame, pairs: DataFrame) -> list[DataFrame
 
 def _search_status(seen: DataFrame) -> DataFrame:
     """Per pair, the best ``hops`` so far and which sides take a step; neither if it is final."""
-    cheap = f"(spare > 1 AND cost_{{0}} <= greatest({_COST_RATIO} * cost_{{1}}, {_TRIVIAL_COST}))"
+
+    def also_steps(side: str, other: str) -> str:
+        return f"(spare > 1 AND cost_{side} <= greatest({_COST_RATIO} * cost_{other}, {_TRIVIAL_COST}))"
+
     return (
         seen.groupBy(*PAIR, "hops", "depth_a", "depth_b")
         .agg(
@@ -144,8 +158,8 @@ def _search_status(seen: DataFrame) -> DataFrame:
         .selectExpr(
             *PAIR,
             "hops",
-            f"open AND (cost_a <= cost_b OR {cheap.format('a', 'b')}) AS step_a",
-            f"open AND (cost_b < cost_a OR {cheap.format('b', 'a')}) AS step_b",
+            f"open AND (cost_a <= cost_b OR {also_steps('a', 'b')}) AS step_a",
+            f"open AND (cost_b < cost_a OR {also_steps('b', 'a')}) AS step_b",
         )
     )
 

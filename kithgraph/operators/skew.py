@@ -146,6 +146,18 @@ def lookup(
     return HotKeys.find(rows, key).lookup(rows, table, key, how)
 
 
+def narrowed(table: DataFrame, keys: DataFrame, key_rows: int) -> DataFrame:
+    """``table`` without the rows that ``keys`` cannot match, if their measured ``key_rows`` are few.
+
+    A left join cannot broadcast its left side, so without this a small batch would shuffle all of
+    a large table.
+    """
+    limit = settings.hot_key_rows(table.sparkSession)
+    if key_rows > limit or (is_stored(table) and row_count(table) <= limit):
+        return table
+    return table.join(F.broadcast(keys), keys.columns, "left_semi")
+
+
 def by_split() -> Column:
     """A ``spread_by`` for rows fresh from a file scan, which also parts exact copies of one row."""
     return F.xxhash64("*", F.spark_partition_id())

@@ -1,9 +1,9 @@
 """A Parquet table that takes batches of inserts, updates and deletes.
 
-A batch is written as a folder of its own, so its cost follows the batch and not the table. It
-becomes visible when one empty file is created under ``_commits``; a job that stops before that
-leaves a folder that no reader opens. Reads resolve each key to its newest row, and compaction keeps
-the number of folders they open bounded. One writer at a time is assumed.
+A batch is written as a folder of its own, so its cost follows the batch and not the table. It becomes
+visible when one empty file is created under ``_commits``; a job that stops before that leaves a folder
+that no reader opens. Reads resolve each key to its newest row, and compaction keeps the number of
+folders they open bounded. One writer at a time is assumed.
 """
 
 import uuid
@@ -22,7 +22,10 @@ DELETED = "_deleted"
 BATCH = "batch"
 
 _SEQUENCE = "_sequence"
-_SNAPSHOT, _CHANGES = "snapshot", "changes"
+# A commit holds the whole table, one batch, or all batches since the last snapshot.
+_SNAPSHOT, _CHANGES, _FOLDED = "snapshot", "changes", "folded"
+# The table is rewritten only when its changes have grown to this share of it.
+_REWRITE_SHARE = 0.5
 
 
 class _Commit(NamedTuple):
@@ -35,9 +38,9 @@ class _Commit(NamedTuple):
 class MergeTable:
     """A keyed table at ``path``.
 
-    Of two rows with one key, the one that is greater in the ``precedence`` columns wins, and then
-    the one merged later. Deletes obey the same rule and are remembered, so a late, older row never
-    brings a key back. Without a ``key`` the table only appends.
+    Of two rows with one key, the one that is greater in the ``precedence`` columns wins, and then the
+    one merged later. Deletes obey the same rule and are remembered, so a late, older row never brings
+    a key back. Without a ``key`` the table only appends.
     """
 
     def __init__(
@@ -56,6 +59,7 @@ class MergeTable:
         self.keys = key_columns(key)
         self.precedence = list(precedence)
         self._compact_after = compact_after
+        self._known_commits: list[_Commit] = []
 
     def exists(self) -> bool:
         return bool(self._commits())
@@ -97,39 +101,55 @@ class MergeTable:
     def read(self, matching: DataFrame | None = None, before: str | None = None) -> DataFrame:
         """The table's rows.
 
-        ``matching`` holds distinct values of some key columns; only their rows are resolved.
-        ``before`` names a batch and reads the table as that batch found it, so that a replayed batch
-        sees what its first attempt saw.
+        ``matching`` holds distinct values of some key columns; only their rows are resolved. ``before``
+        names a batch and reads the table as that batch found it, so that a replayed batch sees what its
+        first attempt saw.
         """
-        commits = self._needed(before)
-        rows = self._scan(commits)
-        if matching is not None and set(matching.columns) == set(self.keys):
-            rows = rows.join(matching, self.keys, "left_semi")
-        elif matching is not None:
-            rows = lookup(rows, matching, matching.columns, "left_semi")
-        if len(commits) > 1:
-            rows = self._resolved(rows)
+        snapshot, changes = self._needed(before)
+        if matching is None and snapshot and changes and self.keys:
+            rows = self._overlaid(self._scan(snapshot), self._scan(changes))
+        else:
+            rows = self._matching(self._scan(snapshot + changes), matching)
+            rows = self._resolved(rows) if len(snapshot + changes) > 1 else rows
         return rows.where(f"NOT {DELETED}").select(*self.columns)
 
     def compact(self) -> None:
         """Fold everything into one snapshot. Older folders stay for readers that have them open."""
-        rows = self._resolved(self._scan(self._needed()))
-        if not self.precedence:
-            rows = rows.where(f"NOT {DELETED}")
-        self._write(rows, _SNAPSHOT, "compacted")
+        snapshot, changes = self._needed()
+        rows = self._resolved(self._scan(snapshot + changes))
+        self._write(rows if self.precedence else rows.where(f"NOT {DELETED}"), _SNAPSHOT, "compacted")
 
     def superseded_folders(self) -> list[str]:
         """The folders that compaction has replaced, for a retention policy to expire."""
-        needed = self._needed()
-        return [self._folder(commit) for commit in self._commits() if commit not in needed]
+        commits, (snapshot, changes) = self._commits(), self._needed()
+        return [self._folder(commit) for commit in commits if commit not in snapshot + changes]
 
     def _compact_if_due(self) -> None:
-        if len(self._needed()) > self._compact_after:
+        snapshot, changes = self._needed()
+        if len(changes) < self._compact_after:
+            return
+        if self._bytes(changes) >= _REWRITE_SHARE * self._bytes(snapshot):
             self.compact()
+        else:
+            self._write(self._resolved(self._scan(changes)), _FOLDED, "folded")
+
+    def _matching(self, rows: DataFrame, matching: DataFrame | None) -> DataFrame:
+        if matching is None:
+            return rows
+        if set(matching.columns) == set(self.keys):
+            return rows.join(matching, self.keys, "left_semi")
+        return lookup(rows, matching, matching.columns, "left_semi")
 
     def _resolved(self, rows: DataFrame) -> DataFrame:
         return latest(rows, self.keys, [*self.precedence, _SEQUENCE]) if self.keys else rows
 
+    def _overlaid(self, snapshot: DataFrame, changes: DataFrame) -> DataFrame:
+        """Resolve only the keys that changed; while those are few, the snapshot is not shuffled."""
+        changed = changes.selectExpr(*(f"{name} AS _changed_{name}" for name in self.keys))
+        same_key = F.expr(" AND ".join(f"{name} <=> _changed_{name}" for name in self.keys))
+        contested = snapshot.join(changed, same_key, "left_semi").unionByName(changes)
+        return snapshot.join(changed, same_key, "left_anti").unionByName(self._resolved(contested))
+
     def _stamped(self, rows: DataFrame, *extra: str) -> DataFrame:
         """The rows in the stored schema. Precedence that they do not state is null, the lowest."""
         values = dict.fromkeys(self.precedence, "NULL") | {DELETED: "false"}
@@ -143,23 +163,31 @@ class MergeTable:
     def _scan(self, commits: list[_Commit]) -> DataFrame:
         return self.spark.read.schema(self._stored_schema).parquet(*map(self._folder, commits))
 
+    def _bytes(self, commits: list[_Commit]) -> int:
+        return sum(folders.size(self.spark, self._folder(commit)) for commit in commits)
+
     def _folder(self, commit: _Commit) -> str:
         return f"{self.path}/{commit.attempt}/{BATCH}={commit.batch}"
 
     def _commits(self) -> list[_Commit]:
-        names = folders.names(self.spark, f"{self.path}/_commits")
-        return [_Commit(*name.split("__")) for name in names]
-
-    def _needed(self, before: str | None = None) -> list[_Commit]:
-        """The last snapshot and the batches after it."""
-        needed: list[_Commit] = []
+        log = f"{self.path}/_commits"
+        if folders.entry_count(self.spark, log) != len(self._known_commits):
+            self._known_commits = [_Commit(*name.split("__")) for name in folders.names(self.spark, log)]
+        return self._known_commits
+
+    def _needed(self, before: str | None = None) -> tuple[list[_Commit], list[_Commit]]:
+        """The last snapshot, if there is one, and the commits that hold the changes since."""
+        snapshot, changes = [], []
         for commit in self._commits():
             if commit.kind == _SNAPSHOT:
-                needed = []
+                snapshot, changes = [commit], []
+            elif commit.kind == _FOLDED:
+                changes = [commit]
             elif commit.batch == before:
                 break
-            needed.append(commit)
-        return needed
+            else:
+                changes.append(commit)
+        return snapshot, changes
 
     def _write(self, rows: DataFrame, kind: str, batch: str) -> None:
         if not batch.replace("-", "").isalnum():
@@ -170,3 +198,4 @@ class MergeTable:
 
     def _commit(self, commit: _Commit) -> None:
         folders.write_note(self.spark, f"{self.path}/_commits/{'__'.join(commit)}")
+        self._known_commits = [*self._known_commits, commit]

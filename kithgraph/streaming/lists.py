@@ -14,11 +14,11 @@ from kithgraph.operators.links import LINK, PAIR, distinct_links, with_pair
 from kithgraph.operators.mutual import top_pairs
 from kithgraph.operators.ordering import union_all
 from kithgraph.operators.profiles import attach_friend_ages, profile_ages
-from kithgraph.operators.skew import HotKeys, lookup
+from kithgraph.operators.skew import HotKeys, lookup, narrowed
 from kithgraph.sources.exports import OnBadId, parse_links
 from kithgraph.sources.merge_table import DELETED, MergeTable
 from kithgraph.streaming.job import DELIVERY_LAG, StreamJob, first_deliveries
-from kithgraph.workspace import materialize
+from kithgraph.workspace import materialize, row_count
 
 
 class MutualCountStream(StreamJob):
@@ -38,8 +38,9 @@ class MutualCountStream(StreamJob):
         return self._reader().text(self.inbox).toDF("line")
 
     def apply(self, updates: DataFrame, batch: str) -> None:
-        arrived = distinct_links(parse_links(updates, self._on_bad_id))
-        added = materialize(arrived.join(self._links.read(before=batch), LINK, "left_anti"))
+        arrived = materialize(distinct_links(parse_links(updates, self._on_bad_id)))
+        known = narrowed(self._links.read(before=batch), arrived, row_count(arrived))
+        added = materialize(arrived.join(known, LINK, "left_anti"))
         self._links.merge(added, batch)
         raised = self._counts.refresh(self._links.read(), added, batch)
 
@@ -149,15 +150,14 @@ class EnrichedAddStream(StreamJob):
         return with_pair(first_deliveries(adds, self._delivery_lag).select("event_id", *LINK))
 
     def apply(self, updates: DataFrame, batch: str) -> None:
-        hot_users = HotKeys.find(updates, *PAIR)
-        counted = shared_counts(updates.select(*PAIR).distinct(), self._friends, hot_users)
-        adds = lookup(updates, counted.join(self._pairs, PAIR, "left"), PAIR).selectExpr(
-            "event_id",
-            *LINK,
-            "shared AS common_friends",
-            "coalesce(if(friend_id = user_a, a_lists, b_lists), false) AS listed_back",
-        )
-        self._table.merge(hot_users.lookup(adds, self._senders, "user_id", "left"), batch)
+        pairs = materialize(updates.select(*PAIR).distinct())
+        relations = narrowed(self._pairs, pairs, row_count(pairs))
+        counted = shared_counts(pairs, self._friends).join(relations, PAIR, "left")
+        senders = narrowed(self._senders, updates.select("user_id"), row_count(updates))
+        named = lookup(updates, senders, "user_id", "left")
+        adds = HotKeys.find(updates, PAIR).lookup(named, counted, PAIR)
+        listed_back = "coalesce(if(friend_id = user_a, a_lists, b_lists), false) AS listed_back"
+        self._table.merge(adds.selectExpr("*", "shared AS common_friends", listed_back), batch)
 
     def result(self) -> DataFrame:
         return self._table.read()
@@ -211,7 +211,7 @@ class FriendshipStatusStream(StreamJob):
         )
 
     def apply(self, updates: DataFrame, batch: str) -> None:
-        started = self._starting_pairs.join(updates, PAIR, "left_semi")
+        started = narrowed(self._starting_pairs, updates.select(*PAIR), row_count(updates))
         status = updates.join(started, PAIR, "left").selectExpr(
             "*",
             _relation("a_lists", "b_lists") + "AS old_relation",

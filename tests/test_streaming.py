@@ -16,10 +16,11 @@ from tests.networks import FEBRUARY, arrow_table
 from tests.support import bag, by_first, defined_result, stored_rows, text_file, tuples
 
 ANY_ORDER = {"delivery_lag": timedelta(days=365)}
+DATED = {"as_of": REPORT_DATE}
 STORES = ["friend_links", "user_profiles"]
 JOBS = {
     "stream_mutual_counts": (lists.MutualCountStream, "adjacency_lines", [], {"on_bad_id": "drop"}),
-    "stream_youngest_friend_age": (lists.YoungestFriendStream, "friend_events", STORES, {"as_of": REPORT_DATE}),
+    "stream_youngest_friend_age": (lists.YoungestFriendStream, "friend_events", STORES, DATED),
     "stream_add_mutuals": (lists.EnrichedAddStream, "friend_events", STORES, ANY_ORDER),
     "stream_friendship_status": (lists.FriendshipStatusStream, "friend_events", STORES[:1], ANY_ORDER),
     "stream_hourly_activity": (activity.HourlyActivityStream, "friend_events", [], ANY_ORDER),

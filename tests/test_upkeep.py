@@ -48,6 +48,20 @@ def test_a_delete_outlives_compaction_and_late_rows(table):
     assert [folder.rpartition("=")[2] for folder in table.superseded_folders()] == ["start", "a", "b"]
 
 
+def test_small_batches_are_folded_without_rewriting_a_large_table(spark, tmp_path):
+    table = MergeTable(spark, str(tmp_path), ROWS, "id", compact_after=2)
+    table.create(spark.range(50_000).selectExpr("id", "id AS version", "string(id) AS text"))
+    merge(table, "a", (0, 0, None, True), (1, 0, "first", False))
+    merge(table, "b", (1, 0, "second", False))
+    merge(table, "c", (2, 0, "third", False))
+    assert not any(folder.endswith("=start") for folder in table.superseded_folders())
+    assert len(table.superseded_folders()) == 4
+
+    for _ in range(2):
+        assert texts(table.read().where("id < 4")) == {1: "second", 2: "third", 3: "3"}
+        table.compact()
+
+
 def test_a_batch_is_invisible_until_it_is_committed(table, monkeypatch):
     def stop(*_):
         raise KeyboardInterrupt
