@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from kithgraph.functions.dates import age_on
 from kithgraph.operators.links import LINK, PAIR, complete_links
 from kithgraph.operators.ordering import latest
-from kithgraph.operators.skew import HotKeys, Key, by_split, lookup
-from kithgraph.workspace import materialize
+from kithgraph.operators.skew import HotKeys, Key, by_split, lookup, narrowed
+from kithgraph.workspace import materialize, row_count
 
 ADDRESS = ["first_name", "street", "city", "state"]
 
@@ -58,7 +58,9 @@ def min_friend_age(aged_links: DataFrame) -> DataFrame:
 def attach_friend_profiles(shared: DataFrame, profiles: DataFrame) -> DataFrame:
     """Add ``friend``, the id, name and state of each row's ``shared_id``; null without a profile."""
     friends = profiles.selectExpr("user_id AS shared_id", "struct(user_id, first_name, state) AS friend")
-    return lookup(materialize(shared), friends, "shared_id", "left")
+    shared = materialize(shared)
+    wanted = narrowed(friends, shared.select("shared_id"), row_count(shared))
+    return lookup(shared, wanted, "shared_id", "left")
 
 
 def collect_friend_profiles(named: DataFrame) -> DataFrame:

@@ -64,7 +64,7 @@ export_youngest AS (
 ),
 -- The stores. A row of friends is one direction of a friendship.
 links AS (
-    SELECT user_id AS u, friend_id AS v, min(listed_at::TIMESTAMP) AS listed_at
+    SELECT user_id AS u, friend_id AS v, min(timezone('UTC', listed_at)) AS listed_at
     FROM friend_links
     WHERE user_id IS NOT NULL AND friend_id IS NOT NULL
     GROUP BY ALL
@@ -122,7 +122,7 @@ ages AS (
 -- The change logs.
 edits AS (
     SELECT DISTINCT event_id, user_id AS u, friend_id AS v, kind,
-           event_at::TIMESTAMP AS event_at, arrived_at::TIMESTAMP AS arrived_at
+           timezone('UTC', event_at) AS event_at, timezone('UTC', arrived_at) AS arrived_at
     FROM friend_events
     WHERE COLUMNS(*) IS NOT NULL AND kind IN ('add', 'remove')
 ),
@@ -134,7 +134,7 @@ edited_links AS (
         AND kind = 'add'
 ),
 changes AS (
-    SELECT DISTINCT * EXCLUDE (arrived_at) REPLACE (changed_at::TIMESTAMP AS changed_at)
+    SELECT DISTINCT * EXCLUDE (arrived_at) REPLACE (timezone('UTC', changed_at) AS changed_at)
     FROM profile_changes
     WHERE user_id IS NOT NULL AND changed_at IS NOT NULL AND kind IN ('upsert', 'delete')
 ),

@@ -2,6 +2,7 @@
 
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
+from fractions import Fraction
 from itertools import combinations_with_replacement
 
 import numpy as np
@@ -10,6 +11,7 @@ import pytest
 from kithgraph.analytics.estimates import combined_audience
 from kithgraph.operators.graph import FriendGraph
 from kithgraph.operators.paths import estimate_betweenness
+from kithgraph.operators.similarity import most_similar_lists
 from kithgraph.operators.triangles import estimate_triangles
 from kithgraph.plans import estimates
 from kithgraph.plans.inputs import friend_graph
@@ -81,6 +83,19 @@ def test_similar_lists_are_true_and_nearly_complete(spark, folder, request):
     assert all(pair in found for pair, share in exact.items() if share == 1)
 
 
+def test_long_lists_are_matched_by_hashing_and_crowded_ones_exactly(spark):
+    # Pairs of long lists that just reach one half, and many that agree only in widely listed ids.
+    lists = {user: {1000 * (user // 2) + 30 * (user % 2) + n for n in range(90)} for user in range(400)}
+    lists |= {user: {*range(-70, 0), 10**6 + user} for user in range(400, 480)}
+    links = frame(spark, LINKS, [(user, friend) for user, ids in lists.items() for friend in ids])
+
+    exact = brute_force.similar_pairs(lists, 0.5)
+    found = {row[:2] for row in tuples(most_similar_lists(links, Fraction(1, 2)))}
+    missed = exact.keys() - found
+    assert found <= exact.keys()
+    assert len(missed) <= 10 and all(exact[pair] == 0.5 for pair in missed)
+
+
 @pytest.mark.parametrize("folder", ["medium_dir", "odd_dir"])
 def test_return_delays_have_the_right_ranks(spark, folder, request):
     data_dir = request.getfixturevalue(folder)
