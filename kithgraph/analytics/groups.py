@@ -109,9 +109,9 @@ def overlapping_memberships(graph: FriendGraph, min_size: int = 3) -> DataFrame:
         .agg(F.count("*").alias("community_size"), F.expr("-count(1) AS largest_first"))
         .where(f"community_size >= {min_size}")
     )
-    return lookup(members, numbered(sizes, ["largest_first", "label"], "community_id"), "label").select(
-        "community_id", "user_id", "community_size", "friends_inside"
-    )
+    named = numbered(sizes, ["largest_first", "label"], "community_id")
+    memberships = lookup(members, named, "label")
+    return memberships.select("community_id", "user_id", "community_size", "friends_inside")
 
 
 def assign_shards(graph: FriendGraph, shard_count: int = 16) -> DataFrame:

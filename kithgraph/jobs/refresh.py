@@ -94,8 +94,9 @@ class YoungestFriendAges:
         owners = materialize(attach_friend_ages(links, corrected).select("user_id").distinct())
         fresh = min_friend_age(attach_friend_ages(materialize(lists_of(links, owners)), ages))
 
+        saved = self.table.read(owners, before=batch)
         differences = materialize(
-            owners.join(self.table.read(owners, before=batch).toDF("user_id", "old_age"), "user_id", "left")
+            owners.join(saved.toDF("user_id", "old_age"), "user_id", "left")
             .join(fresh.toDF("user_id", "new_age"), "user_id", "left")
             .where("NOT old_age <=> new_age")
         )

@@ -26,10 +26,10 @@ def connected_components(
     ``edges`` holds ``user_a, user_b``, both among ``users``. With ``scope`` columns in both tables,
     every value of them is a graph of its own.
     """
-    return name_groups(_component_labels(users, edges, scope), scope)
+    return _named_groups(_component_labels(users, edges, scope), scope)
 
 
-def name_groups(labelled: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+def _named_groups(labelled: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Replace ``label`` by the lowest ``user_id`` and the size of the group that has it."""
     labelled, group = materialize(labelled), [*scope, "label"]
     groups = labelled.groupBy(*group).agg(
@@ -95,7 +95,7 @@ def strong_components(network: ListGraph) -> DataFrame:
     )
     ends = HotKeys.find(network.pairs, *PAIR).at_both_ends(one_way, groups)
     arcs = ends.where("label_a <> label_b").select("label_a", "label_b").toDF(*PAIR).distinct()
-    return name_groups(_relabelled(groups, _cycle_labels(arcs)))
+    return _named_groups(_relabelled(groups, _cycle_labels(arcs)))
 
 
 def _cycle_labels(arcs: DataFrame) -> DataFrame:
@@ -119,7 +119,7 @@ def _cycle_labels(arcs: DataFrame) -> DataFrame:
             )
         )
         complete = colours.where("upstream = downstream").selectExpr("user_id", "upstream AS label")
-        found.append(name_groups(complete).selectExpr("user_id", "component_id AS label"))
+        found.append(_named_groups(complete).selectExpr("user_id", "component_id AS label"))
         arcs = (
             HotKeys.find(arcs, *PAIR)
             .at_both_ends(arcs, colours.where("upstream <> downstream"))

@@ -6,10 +6,12 @@ from pyspark.sql import functions as F
 
 from kithgraph import settings
 from kithgraph.operators.graph import FriendGraph, ListGraph
+from kithgraph.operators.intersect import shared_counts
 from kithgraph.operators.mutual import graph_mutual_counts
 from kithgraph.operators.ordering import OrderedGroups, top_per_group
 from kithgraph.operators.skew import SALT, HotKeys, lookup
 from kithgraph.operators.two_step import second_degree_counts, suggest_friends
+from tests.networks import frame
 from tests.support import bag, configured, physical_plan, tuples
 
 
@@ -71,6 +73,13 @@ def test_mutual_counts_hold_no_hub_in_an_array(two_hubs):
     assert graph.lists.heads.agg(F.max(F.array_size("friends"))).first()[0] == 2
 
 
+def test_a_few_pairs_are_answered_without_shuffling_the_lists(spark, two_hubs, capsys):
+    pairs = frame(spark, "user_a BIGINT, user_b BIGINT", [(0, 5), (5, 6), (-1, 0)])
+    counted = shared_counts(pairs, ListGraph(two_hubs).lists)
+    assert sorted(tuples(counted.select("user_a", "user_b", "shared"))) == [(-1, 0, 0), (0, 5, 1), (5, 6, 2)]
+    assert "SortMergeJoin" not in physical_plan(counted, capsys)
+
+
 def test_friends_of_friends_do_not_pair_up_the_fans(two_hubs):
     reach = second_degree_counts(FriendGraph.from_links(two_hubs))
     assert bag(reach.drop("user_id")) == {(2, FANS - 1): FANS, (FANS + 1, 0): 2}
