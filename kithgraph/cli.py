@@ -63,7 +63,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="kithgraph", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
     for command, job in COMMANDS.items():
-        about = inspect.getdoc(job)
+        about = inspect.getdoc(job).replace("``", "'")
         arguments = commands.add_parser(command, help=about.split("\n\n")[0], description=about)
         for name, parameter in list(inspect.signature(job).parameters.items())[1:]:
             parsing = {"type": _ARGUMENT_TYPES.get(name, str), "choices": choices.get(name)}

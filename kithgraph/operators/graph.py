@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from functools import cached_property
@@ -10,6 +9,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kithgraph import settings
 from kithgraph.operators.intersect import ListIndex, shared_counts
 from kithgraph.operators.links import PAIR, both_directions, friend_pairs, friendships
 from kithgraph.operators.skew import SALT, HotKeys
@@ -120,8 +120,7 @@ def relay(arcs: DataFrame, hubs: HotKeys, arc_count: int) -> Iterator[Send]:
     its messages. A hub's arcs are spread over several partitions. The cache is only a shortcut:
     what a lost executor held is rebuilt from the stored table behind ``arcs``.
     """
-    allowed = int(arcs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    partitions = max(1, min(allowed, math.ceil(arc_count / _MIN_ARCS_PER_TASK)))
+    partitions = settings.partitions_for(arcs.sparkSession, arc_count, _MIN_ARCS_PER_TASK)
     keys = ["user_id", SALT] if hubs else ["user_id"]
     spread = hubs.salted(arcs, "user_id") if hubs else arcs
     placed = spread.repartition(partitions, *keys).sortWithinPartitions(*keys).persist()

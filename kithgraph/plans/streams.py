@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from kithgraph.folders import require_absent
 from kithgraph.plans import REPORT_DATE
 from kithgraph.plans.inputs import links, profiles
+from kithgraph.settings import partitions_for
 from kithgraph.sources.replay import replay
 from kithgraph.sources.tables import read_table
 from kithgraph.streaming import activity, lists
@@ -20,6 +21,7 @@ from kithgraph.streaming.population import StatePopulationStream
 from kithgraph.workspace import new_path, scratch_path
 
 _DELIVERIES = 3
+_MIN_EVENTS_PER_PARTITION = 10_000
 
 
 def _folders(spark: SparkSession, output: str | None) -> tuple[str, str]:
@@ -31,6 +33,7 @@ def _folders(spark: SparkSession, output: str | None) -> tuple[str, str]:
 
 def _backfill(job: StreamJob, data_dir: str, log: str = "friend_events") -> DataFrame:
     rows = read_table(job.spark, data_dir, log)
+    job.state_partitions = partitions_for(job.spark, rows.count(), _MIN_EVENTS_PER_PARTITION)
     for _ in replay(rows, F.unix_micros("arrived_at"), job.inbox, _DELIVERIES):
         job.catch_up()
     return job.result()

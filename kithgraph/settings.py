@@ -1,10 +1,13 @@
 """Session settings that size the library's work. They change plans, never results."""
 
+import math
+
 from pyspark.sql import SparkSession
 
 HOT_KEY_ROWS = "spark.kithgraph.hotKeyRows"
 PIECE_IDS = "spark.kithgraph.pieceIds"
 HUB_FRIENDS = "spark.kithgraph.hubFriends"
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def hot_key_rows(spark: SparkSession) -> int:
@@ -20,3 +23,8 @@ def piece_ids(spark: SparkSession) -> int:
 def hub_friends(spark: SparkSession) -> int:
     """Friend-of-friend searches count, rather than walk, users with more friends than this."""
     return int(spark.conf.get(HUB_FRIENDS, "64"))
+
+
+def partitions_for(spark: SparkSession, rows: int, min_rows_each: int) -> int:
+    """The session's shuffle partitions, or fewer for a small input that Spark cannot coalesce itself."""
+    return max(1, min(int(spark.conf.get(SHUFFLE_PARTITIONS)), math.ceil(rows / min_rows_each)))

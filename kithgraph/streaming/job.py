@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from kithgraph.functions.dates import micros
+from kithgraph.settings import SHUFFLE_PARTITIONS
 from kithgraph.sources.tables import SCHEMAS
 from kithgraph.workspace import materialize, row_count, scratch_scope
 
@@ -22,6 +23,8 @@ class StreamJob(ABC):
     """
 
     max_files_per_batch = 1000
+    # Fixed for the life of the checkpoint at the first start. None takes the session's shuffle partitions.
+    state_partitions: int | None = None
 
     def __init__(self, spark: SparkSession, inbox: str, root: str):
         self.spark = spark
@@ -72,13 +75,19 @@ class StreamJob(ABC):
                 if row_count(stored):
                     apply(stored, f"micro-{batch_id}")
 
-        return (
+        writer = (
             rows.writeStream.outputMode("update")
             .option("checkpointLocation", f"{self.root}/checkpoints/{name}")
             .foreachBatch(process)
             .trigger(**(trigger or {"processingTime": "0 seconds"}))
-            .start()
         )
+        # A query copies the session's settings as it starts, so they can be restored right after.
+        session_partitions = self.spark.conf.get(SHUFFLE_PARTITIONS)
+        self.spark.conf.set(SHUFFLE_PARTITIONS, self.state_partitions or session_partitions)
+        try:
+            return writer.start()
+        finally:
+            self.spark.conf.set(SHUFFLE_PARTITIONS, session_partitions)
 
 
 def interval(span: timedelta) -> str:
