@@ -1,5 +1,6 @@
 """The iterative graph queries against brute force."""
 
+import random
 from collections import Counter, defaultdict
 from itertools import combinations, pairwise
 from pathlib import Path
@@ -9,9 +10,11 @@ import pytest
 from kithgraph.analytics.groups import overlapping_memberships
 from kithgraph.operators.components import connected_components
 from kithgraph.operators.graph import FriendGraph
+from kithgraph.operators.two_step import suggest_friends
 from kithgraph.plans import groups, network
+from kithgraph.plans.inputs import list_graph
 from tests import brute_force
-from tests.networks import both_ways, frame
+from tests.networks import both_ways, frame, write_tables
 from tests.support import LINKS, bag, by_first, stored_rows, tuples
 
 
@@ -75,6 +78,23 @@ def test_pair_separation(spark, data_dir, friends):
     assert by_first(network.pair_separation(spark, data_dir)) == expected
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_suggestions_reach_past_low_ids_that_are_already_linked(spark, tmp_path):
+    chance = random.Random(0)
+    edges = [(hub, user) for hub in range(100, 106) for user in range(60) if chance.random() < 0.55]
+    one_way = [(user, low) for user in range(30, 60) for low in range(25) if chance.random() < 0.9]
+    links = [(*link, None) for link in both_ways(edges) + one_way]
+    data_dir = write_tables(tmp_path, {"friend_links": links})
+    friends, lists = brute_force.read_friends(data_dir), brute_force.read_lists(data_dir)
+
+    expected = Counter()
+    for user, own in friends.items():
+        unlinked = (v for v in friends.keys() - lists[user] - {user} if user not in lists[v])
+        best = sorted((-len(own & friends[v]), v) for v in unlinked)[:2]
+        expected.update((user, place, v, -minus) for place, (minus, v) in enumerate(best, 1) if minus <= -2)
+    assert bag(suggest_friends(list_graph(spark, data_dir), k=2)) == expected
+
+
 def test_pagerank(spark, data_dir, follows):
     scores = dict.fromkeys(follows, 1 / len(follows))
     for _ in range(20):
