@@ -26,13 +26,15 @@ def keyed(docs: DataFrame, seed: int = 0) -> DataFrame:
     rows = docs.select(F.xxhash64(F.lit(seed), "doc_id").alias("key"), F.struct("*").alias("record"))
     if rows.groupBy("key").count().where("count > 1").isEmpty():
         return rows
+    # Spark 4.1 miscompiles the pruning of a struct's fields through two explodes, so they are hidden from it.
+    record = bind(F.col("record"), lambda whole: whole).alias("record")
     return (
         rows.groupBy(F.sha2(F.to_json("record", _FULL_TIMES), 256).alias("content"))
         .agg(F.first("record").alias("record"), F.count("*").alias("copies"))
         .withColumn("low", F.expr(f"explode(sequence(1, copies, {_COPIES_PER_TASK}))"))
         .repartition("content", "low")
         .withColumn("copy", F.expr(f"explode(sequence(low, least(copies, low + {_COPIES_PER_TASK - 1})))"))
-        .select(F.xxhash64(F.lit(seed), "content", "copy").alias("key"), "record")
+        .select(F.xxhash64(F.lit(seed), "content", "copy").alias("key"), record)
     )
 
 
