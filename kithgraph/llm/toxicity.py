@@ -1,10 +1,12 @@
 """Scoring toxicity on restored text, so that disguising a word does not hide it.
 
-Texts first pass through ``deobfuscation``. The words and word beginnings that are significantly more
-common in toxic examples make a lexicon, and logistic regression weighs their presence. Presence, not
-frequency, lets one insult count however long the text around it is.
+Texts first pass through ``deobfuscation``. A *term* is a restored word or its beginning, and a *cue* is a
+term's first, second or third occurrence in a text. The cues that are significantly more common in toxic
+examples are weighed by logistic regression. Counting occurrences, not their share, lets one insult
+decide however long the text around it is.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -13,36 +15,38 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kithgraph.llm.batches import Words, distinct, flattened, list_array, owners_of, per_text, run_sums
+from kithgraph.llm.batches import Words, as_matrix, matrix_rows, per_text, text_slices
 from kithgraph.llm.deobfuscation import CharacterModel, fit_character_model, restore_texts
 from kithgraph.llm.training import Logistic, fit_logistic, labelled_sample, sigmoid
 from kithgraph.workspace import measure, release
 
-# A term is this many characters of a word with a space after it; the last length takes whole words.
-_TERM_LENGTHS = (4, 5, 64)
-# The log-likelihood ratio by which a term must lean to the toxic examples.
-_MIN_EVIDENCE = 5.0
+_BEGINNINGS = range(3, 11)
+_OCCURRENCES = 3
+# The log-likelihood ratios from which a cue is used at all, and from which it is trusted in full.
+_MIN_EVIDENCE, _FULL_EVIDENCE = 3.0, 12.0
+_USUAL_WORDS = 150
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
+    """``cues`` holds ``term, earlier``: a cue is present if its term occurs more than ``earlier`` times."""
+
     characters: CharacterModel
-    terms: list[str]
+    cues: pa.Table
     classifier: Logistic
 
     def predict(self, texts: pa.Array) -> pa.Array:
-        terms, offsets = _terms_present(self.characters.restore(texts), self.terms)
-        margins = run_sums(self.classifier.weights[terms], offsets) + self.classifier.bias
-        return pa.array(sigmoid(margins))
+        features = _features(self.characters.restore(texts), self.cues)
+        return pa.array(sigmoid(self.classifier.margins(features)).round(12))
 
 
 def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, max_training_rows: int = 12_000, max_terms: int = 1024
+    docs: DataFrame, labels: DataFrame, max_training_rows: int = 12_000, max_cues: int = 768
 ) -> ToxicityModel:
     """Count the character model over all ``docs``, and learn from ``labels`` of ``doc_id, toxic`` (0 or 1).
 
     The classifier is fitted on at most ``max_training_rows`` labelled documents, equal texts counted
-    once, and has at most ``max_terms`` terms. Null labels are ignored. With no label every score is
+    once, and has at most ``max_cues`` cues. Null labels are ignored. With no label every score is
     0.5, and with labels of one kind every text is scored as that kind.
     """
     characters = fit_character_model(docs)
@@ -53,59 +57,91 @@ def fit_toxicity(
         toxic="count_if(label = 1)",
         clean="count_if(label = 0)",
     )
-    terms = _telling_terms(examples, counts["toxic"], counts["clean"], max_terms)
-    present = per_text(lambda texts: list_array(*_terms_present(texts, terms)), "ARRAY<BIGINT>", "restored")
-    table = examples.select("label", "weight", F.xxhash64("restored").alias("order"), present.alias("terms"))
+    cues = _telling_cues(examples, counts["toxic"], counts["clean"], max_cues)
+    described = per_text(lambda texts: matrix_rows(_features(texts, cues)), "ARRAY<FLOAT>", "restored")
+    table = examples.select("label", "weight", F.xxhash64("restored").alias("order"), described.alias("features"))
     table = table.toArrow().sort_by([("label", "ascending"), ("order", "ascending")])
     release(examples)
 
-    columns, offsets = flattened(table["terms"])
-    features = np.zeros((len(table), len(terms)), np.float32)
-    features[owners_of(offsets), columns] = 1
-    classifier = fit_logistic(features, table["label"].to_numpy(), 0.02, table["weight"].to_numpy())
-    return ToxicityModel(characters, terms, classifier)
+    # Scaling a doubtful cue down makes the penalty on its weight stricter.
+    trust = np.append(np.minimum(cues["evidence"].to_numpy() / _FULL_EVIDENCE, 1) ** 2, len(cues) > 0)
+    features = as_matrix(table["features"], len(trust)) * trust.astype(np.float32)
+    fitted = fit_logistic(features, table["label"].to_numpy(), 0.05, table["weight"].to_numpy())
+    return ToxicityModel(characters, cues, Logistic(fitted.weights * trust, fitted.bias))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
     """Add, or replace, ``score`` from 0 to 1 and ``predicted``, 1 from ``threshold`` up. Nothing is shuffled.
 
-    Only the whole ``text`` is read, so equal texts get equal scores. Null and empty texts score like any
-    text without a telling term. All rows and other columns are kept, and an empty table stays empty.
+    Only the whole ``text`` is read, so equal texts get equal scores. A null text scores like an empty one,
+    which has no cue. All rows and other columns are kept, and an empty table stays empty.
     """
     score = per_text(model.predict, "DOUBLE")
     return docs.withColumns({"score": score, "predicted": (score >= threshold).cast("int")})
 
 
-def _telling_terms(examples: DataFrame, toxic: int, clean: int, max_terms: int) -> list[str]:
-    """The terms whose documents are most significantly more toxic than documents at large."""
-    if not toxic or not clean:
-        return []
-
-    def surprise(seen: str, share: float) -> Column:
-        return F.expr(f"if({seen} > 0, {seen} * ln({seen} / ((toxic + clean) * {share}D)), 0)")
-
-    words = F.array_distinct(F.split(F.concat("restored", F.lit(" ")), "(?<= )"))
-    terms = F.flatten(F.transform(words, lambda word: F.array(*(word.substr(1, n) for n in _TERM_LENGTHS))))
-    base_rate = toxic / (toxic + clean)
-    ranked = (
-        examples.select("label", F.explode(F.array_distinct(terms)).alias("term"))
-        .groupBy("term")
-        .agg(F.expr("count_if(label = 1) AS toxic"), F.expr("count_if(label = 0) AS clean"))
-        .where(f"trim(term) <> '' AND toxic * {clean} > 4 * clean * {toxic}")
-        .withColumn("evidence", surprise("toxic", base_rate) + surprise("clean", 1 - base_rate))
-        .where(F.col("evidence") >= min(_MIN_EVIDENCE, -np.log(base_rate) * toxic / 8))
-        .orderBy(F.desc("evidence"), "term")
+def _telling_cues(examples: DataFrame, toxic: int, clean: int, max_cues: int) -> pa.Table:
+    """``term, earlier, evidence``: the most significant of the cues that are twice as common in toxic texts."""
+
+    def surprise(seen: str, total: int) -> Column:
+        expected = f"(toxic + clean) * {total} / {max(toxic + clean, 1)}"
+        return F.expr(f"if({seen} > 0, {seen} * ln({seen} / ({expected})), 0)")
+
+    return (
+        examples.select("restored", "label")
+        .mapInArrow(_cue_counts, "term STRING, earlier BIGINT, toxic BIGINT, clean BIGINT")
+        .groupBy("term", "earlier")
+        .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+        .where(f"toxic * {clean} > 2 * clean * {toxic}")
+        .select("term", "earlier", (surprise("toxic", toxic) + surprise("clean", clean)).alias("evidence"))
+        .where(F.col("evidence") >= _MIN_EVIDENCE)
+        .orderBy(F.desc("evidence"), "term", "earlier")
+        .limit(max_cues)
+        .toArrow()
     )
-    return [row.term for row in ranked.take(max_terms)]
-
-
-def _terms_present(restored: pa.Array, terms: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """The numbers of the terms in each text, and the offsets of each text's run of them."""
-    words, lexicon, pairs = Words.of(restored.cast(pa.string())), pa.array(terms, pa.string()), []
-    ended, owners = pc.binary_join_element_wise(words.vocabulary, " ", ""), words.owners
-    for length in _TERM_LENGTHS:
-        numbers = pc.index_in(pc.utf8_slice_codeunits(ended, 0, length), lexicon).fill_null(-1)
-        numbers = numbers.to_numpy()[words.codes]
-        pairs.append(owners[numbers >= 0] << 32 | numbers[numbers >= 0])
-    pairs = distinct(np.concatenate(pairs))
-    return pairs & 0xFFFFFFFF, np.searchsorted(pairs, np.arange(len(restored) + 1) << 32)
+
+
+def _cue_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for run in text_slices(batch["restored"]):
+            words, labels = Words.of(batch["restored"][run]), batch["label"][run].to_numpy()
+            for terms in map(pc.dictionary_encode, _terms(words.vocabulary)):
+                texts, cues = _cues_present(words, terms.indices)
+                size = len(terms.dictionary) * _OCCURRENCES
+                toxic, clean = (np.bincount(cues[labels[texts] == label], minlength=size) for label in (1, 0))
+                seen = np.flatnonzero(toxic + clean)
+                columns = [terms.dictionary.take(seen // _OCCURRENCES), seen % _OCCURRENCES, toxic[seen], clean[seen]]
+                yield pa.record_batch(columns, ["term", "earlier", "toxic", "clean"])
+
+
+def _features(restored: pa.Array, cues: pa.Table) -> np.ndarray:
+    """A row per text: which cues it has, and its length, since a long text has some of them by chance."""
+    words, lexicon = Words.of(restored), cues["term"].unique()
+    columns = np.full(len(lexicon) * _OCCURRENCES, -1)
+    numbers = pc.index_in(cues["term"], lexicon).to_numpy() * _OCCURRENCES + cues["earlier"].to_numpy()
+    columns[numbers] = np.arange(len(cues))
+    features = np.zeros((len(restored), len(cues) + 1), np.float32)
+    for terms in _terms(words.vocabulary):
+        texts, present = _cues_present(words, pc.index_in(terms, lexicon))
+        features[texts, columns[present]] = 1
+    features[:, -1] = np.log1p(words.lengths / _USUAL_WORDS)
+    return features
+
+
+def _terms(vocabulary: pa.Array) -> Iterator[pa.Array]:
+    """For each length of term, that of every word, or null. A whole word ends with a space."""
+    ended = pc.binary_join_element_wise(vocabulary.cast(pa.string()), " ", "")
+    lengths = pc.utf8_length(ended).to_numpy()
+    for length in _BEGINNINGS:
+        yield pc.utf8_slice_codeunits(pc.if_else(lengths >= length, ended, None), 0, length)
+    yield pc.if_else(lengths > _BEGINNINGS[-1], ended, None)
+
+
+def _cues_present(words: Words, term_numbers: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Texts and the cues that they have, as ``term * _OCCURRENCES + earlier``, given each word's term."""
+    terms = term_numbers.fill_null(-1).to_numpy()[words.codes]
+    places = np.flatnonzero(terms >= 0)
+    pairs = np.sort((np.searchsorted(words.offsets, places, "right") - 1) << 32 | terms[places])
+    earlier = np.arange(len(pairs)) - np.searchsorted(pairs, pairs)
+    counted = earlier < _OCCURRENCES
+    return pairs[counted] >> 32, (pairs[counted] & 0xFFFFFFFF) * _OCCURRENCES + earlier[counted]
