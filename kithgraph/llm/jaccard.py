@@ -19,13 +19,14 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kithgraph.llm.batches import clean_text, per_text, struct_array
-from kithgraph.llm.linking import compare_in_tiles, with_classes
+from kithgraph.llm.linking import compare_in_tiles, linked_nodes, with_classes
 from kithgraph.llm.records import keyed, stored
 from kithgraph.llm.token_groups import MEMBER, QUERY, TOKENS, GroupMatcher, shingle_sets
+from kithgraph.operators.ordering import latest, union_all
 from kithgraph.operators.skew import lookup
 from kithgraph.workspace import release, row_count
 
@@ -50,24 +51,37 @@ def jaccard_classes(
     with nothing. Repeated rows link like any copies. A null id counts as greater than all others.
     Other columns are ignored, and an empty table gives no rows.
     """
-    classes = _classes(keyed(docs.select("doc_id", "text")), shingle_words, threshold, group_tokens)
+    rows = keyed(docs.select("doc_id", "text"))
+    classes = _classes(rows, _matcher(shingle_words, threshold), group_tokens, count_links=True)
     return classes.selectExpr("rank.doc_id", "size AS n_shingles", "first.doc_id AS component_id", "n_links")
 
 
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, group_tokens: int = 1 << 19
 ) -> DataFrame:
-    """One row of each class of :func:`jaccard_classes`, one with the least id, with all its columns."""
+    """One row of each class of :func:`jaccard_classes`, one with the least id, with all its columns.
+
+    Links need no counting here, so groups that are already connected are not compared. A family of near
+    copies then costs in proportion to its size, even if it fills many groups.
+    """
     rows = keyed(docs)
-    classes = _classes(rows, shingle_words, threshold, group_tokens)
+    classes = _classes(rows, _matcher(shingle_words, threshold), group_tokens, count_links=False)
     dropped = stored(classes.where("rank.key <> first.key").select("rank.key"))
     return lookup(rows, dropped, "key", "left_anti", row_count(dropped)).select("record.*")
 
 
-def _classes(rows: DataFrame, shingle_words: int, threshold: float, group_tokens: int) -> DataFrame:
+def _matcher(shingle_words: int, threshold: float) -> GroupMatcher:
     if shingle_words < 1 or not 0 < threshold <= 1:
         raise ValueError("shingle_words must be at least 1, and threshold above 0 and at most 1")
-    matcher = GroupMatcher(shingle_words, Fraction(threshold).limit_denominator(1_000_000))
+    return GroupMatcher(shingle_words, Fraction(threshold).limit_denominator(1_000_000))
+
+
+def _load(tokens: Column | str, group_tokens: int) -> Column:
+    """What a set takes of a group's or tile's room. Short ones count as longer, to bound their number."""
+    return F.greatest(tokens, F.lit(group_tokens // _MAX_GROUP_MEMBERS))
+
+
+def _classes(rows: DataFrame, matcher: GroupMatcher, group_tokens: int, count_links: bool) -> DataFrame:
     items, open_nodes = _outlined(rows, matcher)
 
     placed = stored(_grouped(open_nodes, group_tokens))
@@ -76,13 +90,18 @@ def _classes(rows: DataFrame, shingle_words: int, threshold: float, group_tokens
     members = stored(groups.applyInArrow(lambda group: matcher.members(group), MEMBER))
     release(open_nodes, placed)
 
+    def compared(visits: DataFrame) -> DataFrame:
+        return compare_in_tiles(visits, _load(F.size("tokens"), group_tokens), 2 * group_tokens, matcher.compare)
+
     queries = _queries(members, matcher)
-    load = F.greatest(F.size("tokens"), F.lit(group_tokens // _MAX_GROUP_MEMBERS))
-    between = compare_in_tiles(_with_visits(queries), load, 2 * group_tokens, matcher.compare)
-    tallies = stored(members.where("links > 0").select(between.columns).unionByName(between))
-    release(members, queries, between)
-    classes = with_classes(items, tallies)
-    release(tallies)
+    found = [members.where("links > 0").select("node", "root", "links")]
+    sided = queries.withColumn("side", F.col("cell"))
+    if not count_links:
+        found.append(compared(_with_visits(sided, one_holder_only=True)))
+        sided = _by_connection(queries, union_all(found))
+    found.append(compared(_with_visits(sided)))
+    classes = with_classes(items, union_all(found))
+    release(members, queries, sided, *found)
     return classes
 
 
@@ -103,7 +122,9 @@ def _outlined(rows: DataFrame, matcher: GroupMatcher) -> tuple[DataFrame, DataFr
         )
 
     rank = F.expr("struct(record.doc_id IS NULL AS unnamed, record.doc_id, key) AS rank")
-    outlines = stored(rows.select(rank, per_text(outline, _OUTLINE, "record.text").alias("set")).select("rank", "set.*"))
+    outlined = rows.select(rank, per_text(outline, _OUTLINE, "record.text").alias("outline"))
+    outlines = stored(outlined.select("rank", "outline.*"))
+    above, below = matcher.threshold.as_integer_ratio()
     own_tokens = (
         outlines.select("node", F.explode("counted").alias("token"))
         .groupBy("token")
@@ -117,7 +138,7 @@ def _outlined(rows: DataFrame, matcher: GroupMatcher) -> tuple[DataFrame, DataFr
         .groupBy("node", "size", "lowest")
         .agg(F.min("rank.key").alias("key"), F.count("*").alias("copies"))
         .join(own_tokens, "node", "left")
-        .where(f"(size - zeroifnull(own)) * {matcher.threshold.denominator} >= size * {matcher.threshold.numerator}")
+        .where(f"(size - zeroifnull(own)) * {below} >= size * {above}")
     )
     items = stored(outlines.select("rank", "node", "size"))
     release(outlines)
@@ -130,17 +151,16 @@ def _grouped(nodes: DataFrame, group_tokens: int) -> DataFrame:
     A node follows the least of its min-hashes that is about as common as the median of them. That skips
     its own edits and stray boilerplate, so near copies agree. A large following is split by hash.
     """
-    load = F.greatest("size", F.lit(group_tokens // _MAX_GROUP_MEMBERS))
     hashes = nodes.select("key", "node", "copies", "size", F.explode("lowest").alias("token"))
-    following = hashes.groupBy("token").agg(F.sum(load).alias("load"))
+    following = hashes.groupBy("token").agg(F.sum(_load("size", group_tokens)).alias("load"))
     return (
         lookup(hashes, following, "token")
         .groupBy("key", "node", "copies")
         .agg(F.expr("sort_array(collect_list(struct(token, load))) AS options"))
         .withColumn("median", F.expr("sort_array(options.load)[int(size(options) / 2)]"))
         .withColumn("leader", F.expr("filter(options, o -> o.load BETWEEN median / 2 AND median * 2)[0]"))
-        .withColumn("cell", F.expr(f"xxhash64(leader.token, pmod(xxhash64(node), ceil(leader.load / {group_tokens})))"))
-        .select("key", "node", "copies", "cell")
+        .withColumn("part", F.expr(f"pmod(xxhash64(node), ceil(leader.load / {group_tokens}))"))
+        .selectExpr("key", "node", "copies", "xxhash64(leader.token, part) AS cell")
     )
 
 
@@ -148,23 +168,38 @@ def _queries(members: DataFrame, matcher: GroupMatcher) -> DataFrame:
     """The members that share enough tokens with other groups, reduced to those tokens."""
     matrix = members.select("cell", F.explode("token_union").alias("token"))
     column_sums = matrix.groupBy("token").agg(F.count("*").alias("groups")).where("groups > 1")
-    shared = lookup(matrix, column_sums.hint("shuffle_hash"), "token").selectExpr("cell AS owner", "token", "groups")
-    groups = members.select("cell", "node", "copies", "tokens").groupBy("cell").cogroup(shared.groupBy("owner"))
+    shared = lookup(matrix, column_sums.hint("shuffle_hash"), "token").withColumnRenamed("cell", "owner")
+    sets = members.select("cell", "node", "copies", "tokens")
+    groups = sets.groupBy("cell").cogroup(shared.groupBy("owner"))
     return stored(groups.applyInArrow(lambda group, columns: matcher.queries(group, columns), QUERY))
 
 
-def _with_visits(queries: DataFrame) -> DataFrame:
-    """Each query as a resident of its own group, and as a visitor of the groups that its probes hit."""
-    probes = queries.select("cell", F.explode("probes").alias("token")).distinct()
-    anchors = queries.select(F.col("cell").alias("target"), F.explode("anchors").alias("token")).distinct()
+def _by_connection(queries: DataFrame, tallies: DataFrame) -> DataFrame:
+    """Add ``side``: the label of a query's class so far if that is its group's main one, else the group."""
+    labelled = queries.join(linked_nodes(tallies).select("node", "label"), "node", "left")
+    main = F.mode("label", deterministic=True).over(Window.partitionBy("cell"))
+    return stored(labelled.withColumn("side", F.when(F.col("label") == main, main).otherwise(F.col("cell"))))
+
+
+def _with_visits(queries: DataFrame, one_holder_only: bool = False) -> DataFrame:
+    """Each query as a resident of its own group, and as a visitor of the groups that its probes hit.
+
+    Queries of one ``side`` need not meet. With ``one_holder_only`` a token leads to one group alone.
+    """
+    probes = queries.selectExpr("cell", "side", "explode(probes) AS token").distinct()
+    anchors = queries.selectExpr("cell AS target", "side AS other_side", "explode(anchors) AS token").distinct()
+    if one_holder_only:
+        anchors = latest(anchors, "token", ["target", "other_side"])
     routes = stored(
-        probes.join(anchors, "token")
+        probes.join(anchors.select("token", "other_side").distinct(), "token")
+        .where("side <> other_side")
+        .join(anchors, ["token", "other_side"])
         .where("cell <> target")
-        .groupBy("cell", "target")
-        .agg(F.collect_list("token").alias("hits"))
+        .groupBy("cell", "side", "target")
+        .agg(F.collect_set("token").alias("hits"))
     )
     carried = ["node", "copies", "size", "tokens"]
-    visitors = queries.join(routes, "cell").where("arrays_overlap(probes, hits)")
+    visitors = queries.join(routes, ["cell", "side"]).where("arrays_overlap(probes, hits)")
     visited = routes.selectExpr("target AS cell").distinct()
     residents = queries.where("size(anchors) > 0").join(visited, "cell", "left_semi")
     return visitors.selectExpr("target AS cell", "true AS visiting", *carried).unionByName(

@@ -39,33 +39,53 @@ def compare_in_tiles(rows: DataFrame, load: Column, tile_load: int, compare: Com
 
     def tally(tile: pa.Table) -> pa.Table:
         visitors, residents = tile.filter(tile["visiting"]), tile.filter(pc.invert(tile["visiting"]))
-        linked = compare(visitors, residents) if len(visitors) and len(residents) else np.zeros((0, 0), bool)
-        both, (left, right) = pa.concat_tables([visitors, residents]), linked.nonzero()
-        found = link_tallies(both["node"].to_numpy(), both["copies"].to_numpy(), left, right + len(visitors))
+        shape = len(visitors), len(residents)
+        linked = compare(visitors, residents) if all(shape) else np.zeros(shape, bool)
+        found = link_tallies(pa.concat_tables([visitors, residents]), linked)
         return found.filter(found["links"].to_numpy() > 0)
 
-    own_tiles = """explode(if(visiting,
-        transform(sequence(1, resident_parts), part -> part * visitor_parts + pmod(node, visitor_parts)),
-        transform(sequence(0, visitor_parts - 1), part -> (pmod(node, resident_parts) + 1) * visitor_parts + part)
-    ))"""
-    cut = lookup(rows, crowded, "cell", "left", row_count(crowded)).fillna(1, list(parts))
-    tiled = cut.withColumn("tile", F.expr(own_tiles)).drop(*parts)
-    tallies = stored(tiled.groupBy("cell", "tile").applyInArrow(tally, TALLY))
+    def parts_met(side: str, own: Column) -> Column:
+        """Of its own side a row is in one part, and it meets all parts of the other."""
+        one, every = F.expr(f"array(pmod(xxhash64(node, cell), {side}) + 1)"), F.expr(f"sequence(1, {side})")
+        return F.explode(F.when(own, one).otherwise(every))
+
+    tiled = (
+        lookup(rows, crowded, "cell", "left", row_count(crowded))
+        .fillna(1, list(parts))
+        .withColumn("visitor_parts", parts_met("visitor_parts", F.col("visiting")))
+        .withColumn("resident_parts", parts_met("resident_parts", ~F.col("visiting")))
+    )
+    tallies = stored(tiled.groupBy("cell", *parts).applyInArrow(tally, TALLY))
     release(crowded)
     return tallies
 
 
-def link_tallies(nodes: np.ndarray, copies: np.ndarray, left: np.ndarray, right: np.ndarray) -> pa.Table:
-    """For each node, a ``root`` that it is connected to and its ``links``, given pairs of positions."""
-    links = np.bincount(left, copies[right], len(nodes)) + np.bincount(right, copies[left], len(nodes))
-    roots = np.arange(len(nodes))
-    while len(left):
+def link_tallies(nodes: pa.Table, linked: np.ndarray) -> pa.Table:
+    """For each of ``node, copies``, a ``root`` that it is connected to and its number of ``links``.
+
+    The rows of ``linked`` are the first nodes and its columns the last; they may be the same. In each pass
+    every node joins one partner from another tree, so even a full matrix is read only a few times.
+    """
+    copies, roots, links = nodes["copies"].to_numpy(), np.arange(len(nodes)), np.zeros(len(nodes), np.int64)
+    rows, columns = np.arange(linked.shape[0]), np.arange(len(nodes) - linked.shape[1], len(nodes))
+    links[rows] += linked @ copies[columns]
+    links[columns] += np.einsum("r,rc->c", copies[rows], linked)
+    while linked.any():
+        across, down = linked.any(1), linked.any(0)
+        left = roots[np.concatenate([rows[across], rows[linked.argmax(0)[down]]])]
+        right = roots[np.concatenate([columns[linked.argmax(1)[across]], columns[down]])]
         np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
         while not np.array_equal(roots, onward := roots[roots]):
             roots = onward
-        apart = roots[left] != roots[right]
-        left, right = roots[left[apart]], roots[right[apart]]
-    return pa.table({"node": nodes, "root": nodes[roots], "links": links.astype(np.int64)})
+        linked = linked & (roots[rows, None] != roots[columns])
+    return pa.table({"node": nodes["node"], "root": nodes["node"].to_numpy()[roots], "links": links})
+
+
+def linked_nodes(tallies: DataFrame) -> DataFrame:
+    """``node, links, label`` from stored tallies. The label is equal among connected nodes."""
+    linked = tallies.groupBy(F.col("node").alias("user_id")).agg(F.sum("links").alias("links"))
+    edges = tallies.where("node <> root").selectExpr("node AS user_a", "root AS user_b")
+    return connected_components(linked, edges).selectExpr("user_id AS node", "links", "component_id AS label")
 
 
 def with_classes(items: DataFrame, tallies: DataFrame) -> DataFrame:
@@ -73,14 +93,11 @@ def with_classes(items: DataFrame, tallies: DataFrame) -> DataFrame:
 
     Both tables should be stored. An item without a node has no links and is a class of its own.
     """
-    linked = tallies.groupBy(F.col("node").alias("user_id")).agg(F.sum("links").alias("links"))
-    edges = tallies.where("node <> root").selectExpr("node AS user_a", "root AS user_b")
-    labels = connected_components(linked, edges).selectExpr("user_id AS node", "links", "component_id AS label")
     nodes = stored(
         items.where("node IS NOT NULL")
         .groupBy("node")
         .agg(F.count("*").alias("copies"), F.min("rank").alias("first"))
-        .join(labels, "node", "left")
+        .join(linked_nodes(tallies), "node", "left")
         .where("copies > 1 OR links > 0")
         .selectExpr("node", "first", "coalesce(label, node) AS label", "copies - 1 + zeroifnull(links) AS n_links")
     )

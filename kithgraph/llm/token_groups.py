@@ -21,6 +21,9 @@ QUERY = (
     "tokens ARRAY<BIGINT>, probes ARRAY<BIGINT>, anchors ARRAY<BIGINT>"
 )
 
+# Sets of tokens, end to end, and the offsets of each.
+Sets = tuple[np.ndarray, np.ndarray]
+
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _COLUMNS_AT_ONCE = 4096
 
@@ -39,10 +42,14 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     return sets
 
 
-def overlaps(left: tuple[np.ndarray, np.ndarray], right: tuple[np.ndarray, np.ndarray], common: np.ndarray):
+def overlaps(left: Sets, right: Sets, common: np.ndarray) -> np.ndarray:
     """How many of the sorted ``common`` tokens each set on the left shares with each on the right."""
-    sides = [(owners_of(offsets), places_in(common, tokens), len(offsets) - 1) for tokens, offsets in (left, right)]
-    shared = np.zeros((sides[0][2], sides[1][2]), np.int64)
+
+    def cells(tokens: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
+        return owners_of(offsets), places_in(common, tokens), len(offsets) - 1
+
+    sides = [cells(*left)] * 2 if left is right else [cells(*left), cells(*right)]
+    shared = np.zeros([height for *_, height in sides], np.int64)
     for low in range(0, len(common), _COLUMNS_AT_ONCE):
         width, blocks = min(_COLUMNS_AT_ONCE, len(common) - low), []
         for rows, columns, height in sides:
@@ -70,16 +77,17 @@ class GroupMatcher:
         return -(-sizes * share.numerator // share.denominator)
 
     def similar(self, shared: np.ndarray, left_sizes: np.ndarray, right_sizes: np.ndarray) -> np.ndarray:
-        return shared >= self.needed(left_sizes[:, None] + right_sizes - shared)
+        above, below = self.threshold.as_integer_ratio()
+        return shared * (above + below) >= left_sizes[:, None] * above + right_sizes * above
 
     def members(self, group: pa.Table) -> pa.Table:
         """A group's sets with their links to each other. Its first row carries the union of tokens."""
         sets = pa.array(shingle_sets(group["text"].combine_chunks(), self.width), TOKENS)
-        tokens, offsets = flattened(sets)
+        tokens, offsets = flat = flattened(sets)
         ordered, sizes = np.sort(tokens), np.diff(offsets)
         repeated = distinct(ordered[1:][ordered[1:] == ordered[:-1]])
-        linked = self.similar(overlaps((tokens, offsets), (tokens, offsets), repeated), sizes, sizes)
-        tallies = link_tallies(group["node"].to_numpy(), group["copies"].to_numpy(), *np.triu(linked, 1).nonzero())
+        linked = self.similar(overlaps(flat, flat, repeated), sizes, sizes)
+        tallies = link_tallies(group, np.triu(linked, 1))
         union = pa.array([distinct(ordered), *[None] * (len(group) - 1)], TOKENS)
         columns = [*tallies.columns, group["cell"], group["copies"], sets, union]
         return pa.table(columns, [*tallies.column_names, "cell", "copies", "tokens", "token_union"])
