@@ -6,7 +6,7 @@ is done by ``merge_trees``, once for each distinct word of a batch. Nothing is s
 
 import json
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import chain
 from pathlib import Path
 
@@ -35,9 +35,13 @@ from kithgraph.llm.merge_trees import Merges
 _BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 # Split patterns whose matches never reach across a space beside a visible character.
 _KNOWN_PATTERNS = (_BYTE_LEVEL_PATTERN, r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
-_KNOWN_NORMALIZERS = ({"type": "NFC"}, {"type": "Lowercase"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "})
-# From here on, Unicode versions disagree on what is a letter, so only the library's own engine is exact.
-_UNSETTLED = re.compile("[^\0-ԯ]")
+_KNOWN_NORMALIZERS = (
+    {"type": "NFC"},
+    {"type": "Lowercase"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+)
+# Beyond Cyrillic, Unicode versions disagree on what is a letter, so only the library's own split is exact.
+_UNSETTLED = re.compile(r"[^\x00-\u052f]")
 
 
 def _byte_characters() -> list[str]:
@@ -132,7 +136,7 @@ class BytePairCodec:
         ids = np.insert(ids, offsets[:-1][special >= 0], special[special >= 0])
         return ids, (offsets + offsets_of(special >= 0))[offsets_of(list(map(len, split)))]
 
-    def _encode_plain(self, chunks) -> tuple[np.ndarray, np.ndarray]:
+    def _encode_plain(self, chunks: Iterable[str]) -> tuple[np.ndarray, np.ndarray]:
         if self._normalizer:
             chunks = map(self._normalizer.normalize_str, chunks)
         found, counts = [], []
@@ -175,7 +179,7 @@ def encode_and_decode(docs: DataFrame, codec: BytePairCodec) -> DataFrame:
     return docs.withColumns({name: both[name] for name in ("token_ids", "decoded")})
 
 
-def _streamed(function, returns: str) -> Column:
+def _streamed(function: Callable[[pa.Array], pa.Array], returns: str) -> Column:
     """Like ``per_text``, but hands back each slice's large result before it starts on the next."""
 
     def sliced(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -102,11 +102,13 @@ class Fingerprinter:
             return sign(hashes, np.arange(len(hashes)), offsets)
 
         rows = keyed(docs.drop(output))
-        terms = stored(rows.select("key", per_text(all_terms, "ARRAY<BIGINT>", F.col("record")[text]).alias("terms")))
+        hashed = per_text(all_terms, "ARRAY<BIGINT>", F.col("record")[text])
+        terms = stored(rows.select("key", hashed.alias("terms")))
         listed = lookup(terms.select("key", F.explode("terms").alias("term")), self.lexicon, "term", "left_semi")
         listed = listed.groupBy("key").agg(F.sort_array(F.collect_list("term")).alias("listed"))
         chosen = F.when(F.size("listed") >= self.min_terms, F.col("listed")).otherwise(F.col("terms"))
-        signed = terms.join(listed, "key", "left").select("key", F.arrow_udf(fingerprint, "STRING")(chosen).alias("signed"))
+        signature = F.arrow_udf(fingerprint, "STRING")(chosen)
+        signed = terms.join(listed, "key", "left").select("key", signature.alias("signed"))
         return rows.join(signed, "key").select("record.*", F.col("signed").alias(output))
 
 

@@ -15,10 +15,12 @@ from pyspark.sql import functions as F
 
 from kithgraph.llm.batches import clean_text
 from kithgraph.llm.trigram_index import TrigramIndex, document_key
-from kithgraph.llm.trigram_queries import ANY_TEXT, required_trigrams
+from kithgraph.llm.trigram_queries import ANY_TEXT, Query, required_trigrams
 from kithgraph.operators.skew import lookup
 from kithgraph.workspace import materialize, release, row_count
 
+MASK = "[SECRET]"
+
 _SPAN = pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32()})
 _FINDING = pa.struct({"secrets": pa.list_(_SPAN), "redacted": pa.string()})
 _FINDING_DDL = "secrets ARRAY<STRUCT<kind STRING, start INT, end INT>>, redacted STRING"
@@ -84,7 +86,7 @@ def redact_secrets(
     docs: DataFrame,
     rules: Sequence[Rule] = DEFAULT_RULES,
     index: TrigramIndex | None = None,
-    mask: str = "[SECRET]",
+    mask: str = MASK,
 ) -> DataFrame:
     """The same rows and columns, with a ``mask`` in ``text`` for what :func:`find_secrets` finds.
 
@@ -121,7 +123,7 @@ def _verified(docs: DataFrame, rules: Sequence[Rule], index: TrigramIndex | None
     return rows.select("record", verify(clean_text("record.text"), "queries").alias("finding"))
 
 
-def _candidates(docs: DataFrame, index: TrigramIndex | None, queries: list) -> DataFrame:
+def _candidates(docs: DataFrame, index: TrigramIndex | None, queries: list[Query]) -> DataFrame:
     if index is not None:
         return materialize(index.search(queries))
     built = TrigramIndex.build(docs)
