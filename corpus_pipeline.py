@@ -13,7 +13,7 @@ from kithgraph.llm.bpe import encode_and_decode
 from kithgraph.llm.jaccard import drop_near_duplicates
 from kithgraph.llm.language import keep_identified
 from kithgraph.llm.mixing import SourceMixer, in_shard_order
-from kithgraph.llm.secrets import redact_secrets
+from kithgraph.llm.secrets import MASK, redact_secrets
 from kithgraph.workspace import scratch_path, scratch_scope
 
 
@@ -28,13 +28,16 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask the credentials in every text, and count its characters again."""
-    return redact_secrets(docs).withColumn("n_chars", F.length("text").cast("bigint"))
+    """Mask the credentials in every text, and count the characters of the masked ones again."""
+    n_chars = F.when(F.col("text").contains(MASK), F.length("text")).otherwise(F.col("n_chars"))
+    return redact_secrets(docs).withColumn("n_chars", n_chars)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out whole documents until the sources meet their weights, in shuffled shards."""
-    mixer = SourceMixer(docs.select("doc_id", "text", "source", F.struct("*").dropFields("text").alias("rest")))
+    # The other columns travel in a struct, since the mix would replace any that are named like its own.
+    rest = F.struct("*").dropFields("text").alias("rest")
+    mixer = SourceMixer(docs.select("doc_id", "text", "source", rest))
     mixed = in_shard_order(mixer.mix(recipes.source_targets(mixer)))
     return mixed.select("text", "rest.*").to(docs.schema)
 
