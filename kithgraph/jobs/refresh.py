@@ -1,4 +1,8 @@
-"""Saved results that are brought up to date by recomputing only what a batch of changes touches."""
+"""Saved results that are brought up to date by recomputing only what a batch of changes touches.
+
+A batch is named by a digest of its rows. So the same rows are never applied twice, while a log that has
+grown, or any other part of it, always is. After a failed batch, apply its rows again.
+"""
 
 from datetime import date
 
@@ -7,42 +11,42 @@ from pyspark.sql import functions as F
 
 from kithgraph.functions.dates import age_on
 from kithgraph.jobs.stores import LinkStore
-from kithgraph.operators.changes import deciding_changes, valid_events
+from kithgraph.operators.changes import CHANGE_ORDER, deciding_changes, log_digest, valid_events
 from kithgraph.operators.incremental import affected_pairs, recount
-from kithgraph.operators.links import PAIR, distinct_links, lists_of
+from kithgraph.operators.links import LINK, PAIR, both_directions, distinct_links, lists_of
 from kithgraph.operators.mutual import mutual_counts
 from kithgraph.operators.profiles import attach_friend_ages, min_friend_age, profile_ages
 from kithgraph.sources.merge_table import DELETED, MergeTable
-from kithgraph.workspace import materialize, row_count
-
-# Beyond this share of changed links, counting all pairs is cheaper than finding the affected ones.
-_FULL_RECOUNT_SHARE = 0.05
+from kithgraph.workspace import materialize
 
 
 class PairCounts:
-    """A saved table of ``user_a, user_b, reciprocal, mutual_count``."""
+    """A saved table of ``user_a, user_b, reciprocal, mutual_count``, beside an index of who lists whom."""
 
     def __init__(self, spark: SparkSession, path: str):
         schema = "user_a BIGINT, user_b BIGINT, reciprocal BOOLEAN, mutual_count BIGINT"
-        self.table = MergeTable(spark, f"{path}/pair_counts", schema, PAIR)
+        self.table = MergeTable(spark, f"{path}/pair_counts", schema, PAIR, bucket_by=PAIR)
+        self._listers = MergeTable(spark, f"{path}/listers", "friend_id BIGINT, user_id BIGINT", LINK[::-1])
 
     def open(self, links: DataFrame) -> None:
         """Count ``links``, unless an earlier run has created the table."""
-        if not self.table.exists():
-            self.table.create(mutual_counts(links))
+        self._listers.open(lambda: distinct_links(links))
+        self.table.open(lambda: mutual_counts(links))
 
-    def refresh(self, links: DataFrame, changed: DataFrame, batch: str) -> DataFrame:
+    def refresh(self, links: MergeTable, changed: DataFrame, batch: str) -> DataFrame:
         """Bring the table in line with ``links``, once the distinct links ``changed`` came or went.
 
-        Returns ``user_a, user_b, old_count, new_count`` for the pairs whose count changed; a count
-        is null where the pair does not exist.
+        All tables are read by key. Returns ``user_a, user_b, old_count, new_count`` for the pairs whose
+        count changed; a count is null where the pair does not exist.
         """
         changed = materialize(changed)
-        if row_count(changed) > _FULL_RECOUNT_SHARE * row_count(links):
-            pairs, fresh = None, mutual_counts(links)
-        else:
-            pairs = materialize(affected_pairs(links, changed))
-            fresh = recount(links, pairs)
+        outgoing = materialize(links.read(changed.select("user_id").distinct()).select(*LINK))
+        incoming = self._listers.read(changed.select("friend_id").distinct(), before=batch)
+        states = changed.join(outgoing.withColumn(DELETED, F.lit(False)), LINK, "left")
+        self._listers.merge(states.fillna({DELETED: True}), batch)
+
+        pairs = materialize(affected_pairs(changed, outgoing, incoming))
+        fresh = recount(links.read(both_directions(pairs).select("user_id").distinct()), pairs)
         saved = self.table.read(pairs, before=batch).toDF(*PAIR, "was_reciprocal", "old_count")
         differences = materialize(
             fresh.join(saved, PAIR, "full").where(
@@ -54,49 +58,47 @@ class PairCounts:
             *PAIR, "old_count", "mutual_count AS new_count"
         )
 
-    def apply_events(self, store: LinkStore, events: DataFrame, batch: str) -> DataFrame:
+    def apply_events(self, store: LinkStore, events: DataFrame) -> DataFrame:
         """Merge friend events into the link store that this table follows, then :meth:`refresh`."""
+        batch = events.agg(log_digest("event_id")).first()[0]
+        if batch in self.table.batches():
+            return _no_rows(events, "user_a BIGINT, user_b BIGINT, old_count BIGINT, new_count BIGINT")
         store.merge(events, batch)
-        return self.refresh(store.read(), distinct_links(valid_events(events)), batch)
+        return self.refresh(store.table, distinct_links(valid_events(events)), batch)
 
 
 class YoungestFriendAges:
-    """A saved table of ``user_id, min_friend_age`` on the day ``as_of``."""
+    """A saved table of ``user_id, min_friend_age`` on the day ``as_of``, beside the ages that it reflects."""
 
     def __init__(self, spark: SparkSession, path: str, as_of: date):
         schema = "user_id BIGINT, min_friend_age INT"
         self.table = MergeTable(spark, f"{path}/youngest_friend_ages", schema, "user_id")
+        ages = "user_id BIGINT, age INT, changed_at TIMESTAMP, change_id BIGINT"
+        self._ages = MergeTable(spark, f"{path}/ages", ages, "user_id", CHANGE_ORDER)
         self._as_of = as_of
 
     def open(self, links: DataFrame, profiles: DataFrame) -> None:
         """Compute all ages, unless an earlier run has created the table."""
-        if not self.table.exists():
-            ages = profile_ages(profiles, self._as_of)
-            self.table.create(min_friend_age(attach_friend_ages(links, ages)))
+        ages = profile_ages(profiles, self._as_of)
+        self._ages.open(lambda: ages)
+        self.table.open(lambda: min_friend_age(attach_friend_ages(links, ages)))
 
-    def apply_changes(
-        self, links: DataFrame, profiles: DataFrame, changes: DataFrame, batch: str
-    ) -> DataFrame:
-        """Follow ``changes`` to the ``profiles`` that the table reflects.
+    def apply_changes(self, links: DataFrame, changes: DataFrame) -> DataFrame:
+        """Follow profile ``changes``, which may be older than some that were applied before.
 
         Only the lists that hold somebody whose age changed are computed again. Returns ``user_id,
         old_age, new_age`` for the users whose value changed; it is null without a known age.
         """
-        old_ages = profile_ages(profiles, self._as_of)
-        new_age = F.when(F.col("kind") == "upsert", age_on("birth_date", self._as_of))
-        corrected = materialize(
-            deciding_changes(changes, "birth_date")
-            .join(old_ages, "user_id", "left")
-            .where(~new_age.eqNullSafe(F.col("age")))
-            .select("user_id", new_age.alias("age"))
-        )
-        ages = old_ages.join(corrected, "user_id", "left_anti").unionByName(corrected)
-        owners = materialize(attach_friend_ages(links, corrected).select("user_id").distinct())
-        fresh = min_friend_age(attach_friend_ages(materialize(lists_of(links, owners)), ages))
+        batch = changes.agg(log_digest("change_id")).first()[0]
+        if batch in self.table.batches():
+            return _no_rows(changes, "user_id BIGINT, old_age INT, new_age INT")
+        owners = materialize(attach_friend_ages(links, self._corrected(changes, batch)).select("user_id").distinct())
+        lists = materialize(lists_of(links, owners))
+        ages = self._ages.read(lists.selectExpr("friend_id AS user_id").distinct())
+        fresh = min_friend_age(attach_friend_ages(lists, ages))
 
-        saved = self.table.read(owners, before=batch)
         differences = materialize(
-            owners.join(saved.toDF("user_id", "old_age"), "user_id", "left")
+            owners.join(self.table.read(owners).toDF("user_id", "old_age"), "user_id", "left")
             .join(fresh.toDF("user_id", "new_age"), "user_id", "left")
             .where("NOT old_age <=> new_age")
         )
@@ -105,3 +107,16 @@ class YoungestFriendAges:
         )
         self.table.merge(updates, batch)
         return differences
+
+    def _corrected(self, changes: DataFrame, batch: str) -> DataFrame:
+        """Merge ``changes`` into the ages, and return ``user_id, age`` where that made a difference."""
+        age = F.when(F.col("kind") == "upsert", age_on("birth_date", self._as_of))
+        deciding = materialize(deciding_changes(changes, "birth_date").withColumn("age", age))
+        self._ages.merge(deciding, batch)
+        users = materialize(deciding.select("user_id"))
+        before = self._ages.read(users, before=batch).selectExpr("user_id", "age AS old_age")
+        return self._ages.read(users).join(before, "user_id", "left").where("NOT age <=> old_age")
+
+
+def _no_rows(beside: DataFrame, schema: str) -> DataFrame:
+    return beside.sparkSession.createDataFrame([], schema)

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kithgraph.functions.dates import utc_date
-from kithgraph.operators.changes import CHANGE_ORDER, EVENT_ORDER, change_fault, event_fault, faulty
+from kithgraph.operators.changes import CHANGE_ORDER, EVENT_ORDER, change_fault, event_fault, faulty, log_digest
 from kithgraph.operators.links import LINK, first_listed
 from kithgraph.operators.ordering import latest
 from kithgraph.operators.skew import lookup
@@ -39,8 +39,7 @@ class _Store(ABC):
 
     def open(self, snapshot: DataFrame) -> None:
         """Start from ``snapshot``, unless an earlier run has created the table."""
-        if not self.table.exists():
-            self.table.create(self._starting_rows(snapshot))
+        self.table.open(lambda: self._starting_rows(snapshot))
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, or those that agree with ``matching`` in its key columns."""
@@ -58,9 +57,9 @@ class _Store(ABC):
         applied is applied again.
         """
         dated = log.withColumn("day", utc_date("arrived_at"))
-        digest = f"hex(xxhash64(count(1), bit_xor(xxhash64({self.rejected.keys[0]}))))"
+        name = F.concat_ws("-", "day", log_digest(self.rejected.keys[0]))
         with scratch_scope():
-            names = materialize(dated.groupBy("day").agg(F.expr(f"concat(day, '-', {digest}) AS {BATCH}")))
+            names = materialize(dated.groupBy("day").agg(name.alias(BATCH)))
             batched = lookup(dated, names, "day", table_rows=row_count(names)).drop("day")
             self.rejected.merge_backlog(self._rejects(batched))
             self.table.merge_backlog(self._deciding(batched, BATCH))

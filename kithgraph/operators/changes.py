@@ -29,6 +29,11 @@ def change_fault() -> Column:
     return _fault(["user_id", "changed_at"], ["upsert", "delete"])
 
 
+def log_digest(id_column: str) -> Column:
+    """An aggregate that names a part of a log by the ids in it, in whatever order they lie."""
+    return F.expr(f"hex(xxhash64(count(1), sum(CAST(xxhash64({id_column}) AS DECIMAL(28)))))")
+
+
 def faulty(rows: DataFrame, fault: Column) -> DataFrame:
     """The rows to set aside, with their ``fault``."""
     return rows.withColumn("fault", fault).where("fault IS NOT NULL")

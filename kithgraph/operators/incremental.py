@@ -1,44 +1,31 @@
-"""Mutual-friend counts after some links have changed, without counting the whole network again."""
+"""Mutual-friend counts after some links have changed, from only the lists that the change concerns."""
 
 from pyspark.sql import DataFrame
 
 from kithgraph.operators.graph import ListGraph
 from kithgraph.operators.intersect import ListIndex, shared_rows
-from kithgraph.operators.links import LINK, PAIR, both_directions, lists_of, with_pair
+from kithgraph.operators.links import LINK, PAIR, with_pair
 from kithgraph.operators.mutual import graph_mutual_counts
 from kithgraph.workspace import materialize
 
 
-def affected_pairs(links: DataFrame, changed: DataFrame) -> DataFrame:
-    """The pairs whose mutual count may differ now that the distinct ``changed`` were added or removed.
+def affected_pairs(changed: DataFrame, outgoing: DataFrame, incoming: DataFrame) -> DataFrame:
+    """The pairs whose mutual count may differ now that the distinct links ``changed`` came or went.
 
-    ``links`` are the lists as they are afterwards.
+    ``outgoing`` holds the links from their owners and ``incoming`` the links to their targets, from before
+    or after the change. When ``u`` starts or stops listing ``c``, the pairs of ``u`` with everybody who is
+    on the list of ``u`` and lists ``c`` are affected too. That is one more intersection, so an edit by or
+    of a hub stays cheap.
     """
-    return with_pair(changed).select(*PAIR).unionByName(_bystanders(links, changed)).distinct()
-
-
-def recount(links: DataFrame, pairs: DataFrame) -> DataFrame:
-    """``user_a, user_b, reciprocal, mutual_count`` for those of ``pairs`` that exist in ``links``."""
-    return graph_mutual_counts(ListGraph(lists_of(links, both_directions(pairs))), only=pairs)
-
-
-def _bystanders(links: DataFrame, changed: DataFrame) -> DataFrame:
-    """The pairs that gain or lose a mutual friend without being edited themselves.
-
-    When ``u`` starts or stops listing ``c``, these are ``u`` with everybody who is on the list of
-    ``u`` and lists ``c``. That is one more intersection, so an edit by or of a hub stays cheap.
-    """
-    either = links.select(*LINK).unionByName(changed)
-    listed = lists_of(either, changed).selectExpr("concat('by', user_id) AS user_id", "friend_id")
-    listers = lists_of(_reversed(either), _reversed(changed)).selectExpr(
-        "concat('of', user_id) AS user_id", "friend_id"
-    )
-    edits = changed.selectExpr(
-        "user_id AS editor", "concat('by', user_id) AS user_a", "concat('of', friend_id) AS user_b"
-    )
-    partners = shared_rows(edits, ListIndex(materialize(listed.unionByName(listers))))
-    return with_pair(partners.select("editor", "shared_id"), "editor", "shared_id").select(*PAIR)
-
-
-def _reversed(links: DataFrame) -> DataFrame:
-    return links.select("friend_id", "user_id").toDF(*LINK)
+    by, of = "concat('by', user_id)", "concat('of', friend_id)"
+    listed = outgoing.select(*LINK).unionByName(changed).selectExpr(by, "friend_id")
+    listers = incoming.select(*LINK).unionByName(changed).selectExpr(of, "user_id")
+    index = ListIndex(materialize(listed.union(listers).toDF(*LINK).distinct()))
+    partners = shared_rows(changed.selectExpr("user_id AS editor", f"{by} AS user_a", f"{of} AS user_b"), index)
+    touched = changed.select(*LINK).union(partners.select("editor", "shared_id"))
+    return with_pair(touched).select(*PAIR).distinct()
+
+
+def recount(lists: DataFrame, pairs: DataFrame) -> DataFrame:
+    """``user_a, user_b, reciprocal, mutual_count`` for those of ``pairs`` that exist, from their users' links."""
+    return graph_mutual_counts(ListGraph(lists), only=pairs)

@@ -12,16 +12,14 @@ from pyspark.sql import functions as F
 from kithgraph.folders import require_absent
 from kithgraph.plans import REPORT_DATE
 from kithgraph.plans.inputs import links, profiles
-from kithgraph.settings import partitions_for
 from kithgraph.sources.replay import replay
 from kithgraph.sources.tables import read_table
 from kithgraph.streaming import activity, lists
 from kithgraph.streaming.job import StreamJob
 from kithgraph.streaming.population import StatePopulationStream
-from kithgraph.workspace import new_path, scratch_path
+from kithgraph.workspace import frees_scratch, new_path, scratch_path
 
 _DELIVERIES = 3
-_MIN_EVENTS_PER_PARTITION = 10_000
 
 
 def _folders(spark: SparkSession, output: str | None) -> tuple[str, str]:
@@ -33,12 +31,12 @@ def _folders(spark: SparkSession, output: str | None) -> tuple[str, str]:
 
 def _backfill(job: StreamJob, data_dir: str, log: str = "friend_events") -> DataFrame:
     rows = read_table(job.spark, data_dir, log)
-    job.state_partitions = partitions_for(job.spark, rows.count(), _MIN_EVENTS_PER_PARTITION)
     for _ in replay(rows, F.unix_micros("arrived_at"), job.inbox, _DELIVERIES):
         job.catch_up()
     return job.result()
 
 
+@frees_scratch
 def stream_mutual_counts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every pair's mutual-friend count, kept current while adjacency text files arrive."""
     job = lists.MutualCountStream(spark, *_folders(spark, output), on_bad_id="drop")
@@ -48,6 +46,7 @@ def stream_mutual_counts(spark: SparkSession, data_dir: str, output: str | None
     return job.result()
 
 
+@frees_scratch
 def stream_youngest_friend_age(
     spark: SparkSession, data_dir: str, output: str | None = None, as_of: date = REPORT_DATE
 ) -> DataFrame:
@@ -56,38 +55,45 @@ def stream_youngest_friend_age(
     return _backfill(lists.YoungestFriendStream(spark, *_folders(spark, output), *stores, as_of), data_dir)
 
 
+@frees_scratch
 def stream_add_mutuals(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every incoming add with its sender's name and state and the friends that the two share."""
     stores = links(spark, data_dir), profiles(spark, data_dir)
     return _backfill(lists.EnrichedAddStream(spark, *_folders(spark, output), *stores), data_dir)
 
 
+@frees_scratch
 def stream_friendship_status(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Whether each edited pair is now friends, one-sided or unlinked."""
     job = lists.FriendshipStatusStream(spark, *_folders(spark, output), links(spark, data_dir))
     return _backfill(job, data_dir)
 
 
+@frees_scratch
 def stream_hourly_activity(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """List edits and active users per hour of event time, with very late events set aside."""
     return _backfill(activity.HourlyActivityStream(spark, *_folders(spark, output)), data_dir)
 
 
+@frees_scratch
 def stream_returned_adds(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each add with the add that returned it within a day; nulls expose the unanswered ones."""
     return _backfill(activity.ReturnedAddStream(spark, *_folders(spark, output)), data_dir)
 
 
+@frees_scratch
 def stream_add_bursts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Alerts on users who add twenty people or more in one sitting, as spam accounts do."""
     return _backfill(activity.AddBurstStream(spark, *_folders(spark, output)), data_dir)
 
 
+@frees_scratch
 def stream_trending_users(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The ten users added by the most people in each 24-hour window, sliding by six hours."""
     return _backfill(activity.TrendingStream(spark, *_folders(spark, output)), data_dir)
 
 
+@frees_scratch
 def stream_state_population(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The users per state, kept current as accounts are created, move and are deleted."""
     job = StatePopulationStream(spark, *_folders(spark, output), profiles(spark, data_dir))

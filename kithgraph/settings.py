@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 HOT_KEY_ROWS = "spark.kithgraph.hotKeyRows"
 PIECE_IDS = "spark.kithgraph.pieceIds"
 HUB_FRIENDS = "spark.kithgraph.hubFriends"
+BUCKET_BYTES = "spark.kithgraph.bucketBytes"
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
@@ -25,6 +26,11 @@ def hub_friends(spark: SparkSession) -> int:
     return int(spark.conf.get(HUB_FRIENDS, "64"))
 
 
+def bucket_bytes(spark: SparkSession) -> int:
+    """A merge table is cut into hash buckets of about this size, and a read by key opens only its own."""
+    return int(spark.conf.get(BUCKET_BYTES, str(64 << 20)))
+
+
 def partitions_for(spark: SparkSession, rows: int, min_rows_each: int) -> int:
     """The session's shuffle partitions, or fewer for a small input that Spark cannot coalesce itself."""
     return max(1, min(int(spark.conf.get(SHUFFLE_PARTITIONS)), math.ceil(rows / min_rows_each)))

@@ -3,25 +3,32 @@
 A batch is written as a folder of its own, so its cost follows the batch and not the table. It becomes
 visible when one empty file is created under ``_commits``; a job that stops before that leaves a folder
 that no reader opens. Reads resolve each key to its newest row, and compaction keeps the number of
-folders they open bounded. One writer at a time is assumed.
+folders they open bounded. Compacted folders are partitioned into hash buckets and sorted by key, so a
+read of some keys opens only their buckets and the last few batches. One writer at a time is assumed.
 """
 
+import math
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from kithgraph import folders
-from kithgraph.operators.ordering import latest
+from kithgraph import folders, settings
+from kithgraph.operators.ordering import latest, union_all
 from kithgraph.operators.skew import Key, key_columns, lookup
+from kithgraph.workspace import materialize, row_count, scratch_scope
 
 DELETED = "_deleted"
 BATCH = "batch"
 
 _SEQUENCE = "_sequence"
+_BUCKET = "key_bucket"
+_MAX_BUCKETS = 65_536
+# About what a key takes in a Parquet file.
+_KEY_BYTES = 16
 # A commit holds the whole table, one batch, or all batches since the last snapshot.
 _SNAPSHOT, _CHANGES, _FOLDED = "snapshot", "changes", "folded"
 # The table is rewritten only when its changes have grown to this share of it.
@@ -33,6 +40,7 @@ class _Commit(NamedTuple):
     kind: str
     batch: str
     attempt: str
+    buckets: str = "1"
 
 
 class MergeTable:
@@ -41,6 +49,9 @@ class MergeTable:
     Of two rows with one key, the one that is greater in the ``precedence`` columns wins, and then the
     one merged later. Deletes obey the same rule and are remembered, so a late, older row never brings
     a key back. Without a ``key`` the table only appends.
+
+    Rows that agree in ``bucket_by`` share a bucket. It lists SQL expressions over the key columns that
+    all reads by key give, and defaults to the first key column.
     """
 
     def __init__(
@@ -51,6 +62,7 @@ class MergeTable:
         key: Key = (),
         precedence: Sequence[str] = (),
         compact_after: int = 24,
+        bucket_by: Key | None = None,
     ):
         self.spark = spark
         self.path = path
@@ -59,6 +71,7 @@ class MergeTable:
         self.keys = key_columns(key)
         self.precedence = list(precedence)
         self._compact_after = compact_after
+        self._bucket_by = self.keys[:1] if bucket_by is None else key_columns(bucket_by)
         self._known_commits: list[_Commit] = []
 
     def exists(self) -> bool:
@@ -74,6 +87,13 @@ class MergeTable:
             raise FileExistsError(f"table already exists: {self.path}")
         self._write(self._stamped(rows), _SNAPSHOT, "start")
 
+    def open(self, starting_rows: Callable[[], DataFrame]) -> "MergeTable":
+        """The table, created from ``starting_rows()`` unless an earlier run has created it."""
+        if not self.exists():
+            with scratch_scope():
+                self.create(starting_rows())
+        return self
+
     def merge(self, changes: DataFrame, batch: str) -> None:
         """Apply a batch, unless one of that name was applied before.
 
@@ -106,13 +126,22 @@ class MergeTable:
         first attempt saw.
         """
         snapshot, changes = self._needed(before)
-        if matching is None and snapshot and changes and self.keys:
+        commits = snapshot + changes
+        if matching is None and snapshot and changes and self.keys and self._are_few(changes):
             rows = self._overlaid(self._scan(snapshot), self._scan(changes))
         else:
-            rows = self._matching(self._scan(snapshot + changes), matching)
-            rows = self._resolved(rows) if len(snapshot + changes) > 1 else rows
+            rows = self._matching(commits, matching) if commits and matching is not None else self._scan(commits)
+            rows = self._resolved(rows) if len(commits) > 1 else rows
         return rows.where(f"NOT {DELETED}").select(*self.columns)
 
+    def unseen(self, rows: DataFrame, batch: str) -> DataFrame:
+        """Stored, the distinct ``rows`` whose keys the table did not hold before ``batch``."""
+        rows = materialize(rows.distinct())
+        if not any(self._needed(batch)):
+            return rows
+        known = self.read(rows if rows.columns == self.keys else rows.select(*self.keys), before=batch)
+        return materialize(rows.join(known, self.keys, "left_anti"))
+
     def compact(self) -> None:
         """Fold everything into one snapshot. Older folders stay for readers that have them open."""
         snapshot, changes = self._needed()
@@ -133,19 +162,26 @@ class MergeTable:
         else:
             self._write(self._resolved(self._scan(changes)), _FOLDED, "folded")
 
-    def _matching(self, rows: DataFrame, matching: DataFrame | None) -> DataFrame:
-        if matching is None:
-            return rows
+    def _matching(self, commits: list[_Commit], matching: DataFrame) -> DataFrame:
+        # Equal values of different types hash differently.
+        types = {name: self._stored_schema[name].dataType for name in matching.columns}
+        if any(field.dataType != types[field.name] for field in matching.schema):
+            matching = matching.select(*(F.col(name).cast(kind) for name, kind in types.items()))
+        matching = materialize(matching)
+        rows = self._scan(commits, matching)
         if set(matching.columns) == set(self.keys):
             return rows.join(matching, self.keys, "left_semi")
-        return lookup(rows, matching, matching.columns, "left_semi")
+        return lookup(rows, matching, matching.columns, "left_semi", row_count(matching))
+
+    def _are_few(self, changes: list[_Commit]) -> bool:
+        return self._bytes(changes) <= _KEY_BYTES * settings.hot_key_rows(self.spark)
 
     def _resolved(self, rows: DataFrame) -> DataFrame:
         return latest(rows, self.keys, [*self.precedence, _SEQUENCE]) if self.keys else rows
 
     def _overlaid(self, snapshot: DataFrame, changes: DataFrame) -> DataFrame:
-        """Resolve only the keys that changed; while those are few, the snapshot is not shuffled."""
-        changed = changes.selectExpr(*(f"{name} AS _changed_{name}" for name in self.keys))
+        """Resolve only the few keys that changed, without shuffling the snapshot."""
+        changed = F.broadcast(changes.selectExpr(*(f"{name} AS _changed_{name}" for name in self.keys)))
         same_key = F.expr(" AND ".join(f"{name} <=> _changed_{name}" for name in self.keys))
         contested = snapshot.join(changed, same_key, "left_semi").unionByName(changes)
         return snapshot.join(changed, same_key, "left_anti").unionByName(self._resolved(contested))
@@ -160,8 +196,23 @@ class MergeTable:
         )
         return rows.selectExpr(*casts, *extra)
 
-    def _scan(self, commits: list[_Commit]) -> DataFrame:
-        return self.spark.read.schema(self._stored_schema).parquet(*map(self._folder, commits))
+    def _scan(self, commits: list[_Commit], matching: DataFrame | None = None) -> DataFrame:
+        """The rows of the commits, or at least those in the buckets of ``matching``."""
+        reader = self.spark.read.schema(self._stored_schema)
+        plain = [self._folder(commit) for commit in commits if commit.buckets == "1"]
+        scans = [reader.parquet(*plain)] if plain or not commits else []
+        for commit in commits:
+            if commit.buckets != "1":
+                rows = reader.parquet(self._folder(commit))
+                # A folder without rows has no partitions.
+                if matching is not None and _BUCKET in rows.columns:
+                    wanted = matching.select(self._bucket(int(commit.buckets))).distinct().collect()
+                    rows = rows.where(F.col(_BUCKET).isin([row[0] for row in wanted]))
+                scans.append(rows.drop(_BUCKET))
+        return union_all(scans)
+
+    def _bucket(self, buckets: int) -> Column:
+        return F.pmod(F.xxhash64(*map(F.expr, self._bucket_by)), F.lit(buckets)).cast("int")
 
     def _bytes(self, commits: list[_Commit]) -> int:
         return sum(folders.size(self.spark, self._folder(commit)) for commit in commits)
@@ -192,10 +243,26 @@ class MergeTable:
     def _write(self, rows: DataFrame, kind: str, batch: str) -> None:
         if not batch.replace("-", "").isalnum():
             raise ValueError(f"a batch name holds only letters, digits and hyphens: {batch!r}")
-        commit = _Commit(f"{len(self._commits()):012d}", kind, batch, uuid.uuid4().hex)
-        rows.write.parquet(self._folder(commit))
+        buckets = _buckets_for(rows) if self.keys and kind != _CHANGES else 1
+        commit = _Commit(f"{len(self._commits()):012d}", kind, batch, uuid.uuid4().hex, str(buckets))
+        if buckets == 1:
+            rows.write.parquet(self._folder(commit))
+        else:
+            # Rebalancing spreads the bucket of a hot key over several tasks and files.
+            spread = rows.withColumn(_BUCKET, self._bucket(buckets)).hint("rebalance", _BUCKET)
+            ordered = spread.sortWithinPartitions(_BUCKET, *self.keys)
+            ordered.write.parquet(self._folder(commit), partitionBy=_BUCKET)
         self._commit(commit)
 
     def _commit(self, commit: _Commit) -> None:
         folders.write_note(self.spark, f"{self.path}/_commits/{'__'.join(commit)}")
         self._known_commits = [*self._known_commits, commit]
+
+
+def _buckets_for(rows: DataFrame) -> int:
+    """Enough buckets for as many bytes as the files that ``rows`` are computed from."""
+    spark = rows.sparkSession
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    sources = (leaves.apply(number) for number in range(leaves.size()))
+    size = sum(int(str(leaf.stats().sizeInBytes())) for leaf in sources if leaf.nodeName() == "LogicalRelation")
+    return min(max(1, math.ceil(size / settings.bucket_bytes(spark))), _MAX_BUCKETS)

@@ -4,74 +4,57 @@ from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from kithgraph.functions.dates import micros, utc_floor
 from kithgraph.operators.changes import EVENT_ORDER, event_fault, faulty, valid_adds
 from kithgraph.operators.links import LINK, PAIR, with_pair
 from kithgraph.operators.ordering import OrderedGroups, as_of_join, top_per_group, union_all
-from kithgraph.sources.merge_table import DELETED, MergeTable
+from kithgraph.sources.merge_table import DELETED
 from kithgraph.sources.tables import SCHEMAS
-from kithgraph.streaming.job import DELIVERY_LAG, StreamJob, interval
-from kithgraph.workspace import materialize
+from kithgraph.streaming.job import StreamJob
+from kithgraph.workspace import materialize, row_count
 
 
 class HourlyActivityStream(StreamJob):
-    """``hour_start, adds, removes, active_users`` by event time.
+    """``hour_start, adds, removes, active_users`` by event time, in whatever order the files come.
 
     Malformed events, and those sent more than ``tolerance`` before or after they arrived, go to the
-    ``set_aside`` table. That bounds how far the rest can be out of order, so a watermark can expire
-    old hours without losing an event, provided no file trails arrival order by over ``delivery_lag``.
+    ``set_aside`` table. Any other event leaves two marks in its hour, its own id and its user's. Counting
+    only the new marks both drops copies and counts distinct users.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        inbox: str,
-        root: str,
-        tolerance: timedelta = timedelta(hours=24),
-        delivery_lag: timedelta = DELIVERY_LAG,
+        self, spark: SparkSession, inbox: str, root: str, tolerance: timedelta = timedelta(hours=24)
     ):
         super().__init__(spark, inbox, root)
         self._tolerance = tolerance
-        self._watermark = 2 * tolerance + delivery_lag + timedelta(hours=1)
+        marks = "hour_start TIMESTAMP, mark STRING, id BIGINT"
+        self._marks = self._kept("marks", marks, ["hour_start", "mark", "id"])
         schema = "hour_start TIMESTAMP, adds BIGINT, removes BIGINT, active_users BIGINT"
-        self._table = MergeTable(spark, f"{root}/hourly_activity", schema, "hour_start")
-        self.set_aside = MergeTable(
-            spark, f"{root}/set_aside", f"{SCHEMAS['friend_events']}, fault STRING", "event_id"
-        )
+        self._table = self._kept("hourly_activity", schema, "hour_start")
+        self.set_aside = self._kept("set_aside", f"{SCHEMAS['friend_events']}, fault STRING", "event_id")
 
     def _fault(self) -> Column:
         apart = F.abs(F.unix_micros("arrived_at") - F.unix_micros("event_at"))
         return F.coalesce(event_fault(), F.when(apart > micros(self._tolerance), "out_of_time"))
 
-    def start(self, **trigger) -> list[StreamingQuery]:
-        def keep(events: DataFrame, batch: str) -> None:
-            self.set_aside.merge(events.distinct(), batch)
-
-        rejects = faulty(self._log("friend_events"), self._fault())
-        return [*super().start(**trigger), self._start("set_aside", rejects, keep, trigger)]
-
     def updates(self) -> DataFrame:
-        # An event leaves two marks, its own id and its user's. One deduplication then serves both
-        # to drop copies and to count distinct users.
-        marks = self._log("friend_events").where(self._fault().isNull()).select(
+        return self._log("friend_events")
+
+    def apply(self, updates: DataFrame, batch: str) -> None:
+        self.set_aside.merge(faulty(updates, self._fault()).distinct(), batch)
+        marks = updates.where(self._fault().isNull()).select(
             utc_floor("event_at", timedelta(hours=1)).alias("hour_start"),
             F.expr("stack(2, kind, event_id, 'user', user_id) AS (mark, id)"),
         )
-        return (
-            marks.withWatermark("hour_start", interval(self._watermark))
-            .dropDuplicates()
-            .groupBy("hour_start")
-            .agg(
-                F.expr("count_if(mark = 'add') AS adds"),
-                F.expr("count_if(mark = 'remove') AS removes"),
-                F.expr("count_if(mark = 'user') AS active_users"),
-            )
-        )
-
-    def apply(self, updates: DataFrame, batch: str) -> None:
-        self._table.merge(updates, batch)
+        fresh = self._marks.unseen(marks, batch)
+        self._marks.merge(fresh, batch)
+        gains = fresh.selectExpr(
+            "hour_start", *(f"bigint(mark = '{mark}')" for mark in ("add", "remove", "user"))
+        ).toDF(*self._table.columns)
+        earlier = self._table.read(fresh.select("hour_start").distinct(), before=batch)
+        totals = gains.unionByName(earlier).groupBy("hour_start").sum()
+        self._table.merge(totals.toDF(*self._table.columns), batch)
 
     def result(self) -> DataFrame:
         return self._table.read()
@@ -80,7 +63,8 @@ class HourlyActivityStream(StreamJob):
 class TrendingStream(StreamJob):
     """Per sliding window, the ``k`` users whom the most distinct people added.
 
-    A late add may change any window, so the state of who added whom has no expiry.
+    A late add may change any window, so who added whom is stored by window, without expiry. A batch
+    ranks only its own windows again.
     """
 
     def __init__(
@@ -94,8 +78,10 @@ class TrendingStream(StreamJob):
     ):
         super().__init__(spark, inbox, root)
         self._length, self._slide, self._k = length, slide, k
+        adds = "window_start TIMESTAMP, friend_id BIGINT, user_id BIGINT"
+        self._adds = self._kept("adds", adds, ["window_start", "friend_id", "user_id"])
         schema = "window_start TIMESTAMP, place INT, friend_id BIGINT, adders BIGINT"
-        self._table = MergeTable(spark, f"{root}/trending", schema, ["window_start", "place"])
+        self._table = self._kept("trending", schema, ["window_start", "place"])
 
     def updates(self) -> DataFrame:
         return (
@@ -103,21 +89,14 @@ class TrendingStream(StreamJob):
             .where("user_id <> friend_id")
             .select(F.window("event_at", self._length, self._slide), *LINK)
             .selectExpr("window.start AS window_start", *LINK)
-            .dropDuplicates()
-            .groupBy("window_start", "friend_id")
-            .agg(F.count("*").alias("adders"))
         )
 
     def apply(self, updates: DataFrame, batch: str) -> None:
-        # Counts never fall, so a window's new leaders are its old ones or were just updated.
-        leaders = self._table.read(before=batch).drop("place")
-        contenders = (
-            updates.unionByName(leaders.join(updates.select("window_start").distinct(), "window_start"))
-            .groupBy("window_start", "friend_id")
-            .agg(F.max("adders").alias("adders"))
-        )
+        self._adds.merge(updates.distinct(), batch)
+        adds = self._adds.read(updates.select("window_start").distinct())
+        counts = adds.groupBy("window_start", "friend_id").agg(F.count("*").alias("adders"))
         order = [F.desc("adders"), "friend_id"]
-        self._table.merge(top_per_group(contenders, "window_start", order, self._k), batch)
+        self._table.merge(top_per_group(counts, "window_start", order, self._k), batch)
 
     def result(self) -> DataFrame:
         return self._table.read()
@@ -139,7 +118,7 @@ class ReturnedAddStream(StreamJob):
             "user_a BIGINT, user_b BIGINT, slot BIGINT, event_id BIGINT, user_id BIGINT, "
             "friend_id BIGINT, at BIGINT, reply_id BIGINT, wait_micros BIGINT"
         )
-        self._table = MergeTable(spark, f"{root}/returned_adds", schema, [*PAIR, "slot", "event_id"])
+        self._table = self._kept("returned_adds", schema, ["slot", *PAIR, "event_id"])
 
     def updates(self) -> DataFrame:
         adds = valid_adds(self._log("friend_events")).where("user_id <> friend_id")
@@ -148,7 +127,7 @@ class ReturnedAddStream(StreamJob):
 
     def apply(self, updates: DataFrame, batch: str) -> None:
         slots = updates.selectExpr(*PAIR, "explode(sequence(slot - 1, slot + 1)) AS slot").distinct()
-        stored = self._table.read(materialize(slots), before=batch)
+        stored = self._table.read(slots, before=batch)
         adds = materialize(
             union_all([updates.withColumn("is_new", F.lit(True)), stored])
             .groupBy(*updates.columns)
@@ -194,8 +173,9 @@ def add_sessions(adds: DataFrame, max_gap: timedelta) -> DataFrame:
 class AddBurstStream(StreamJob):
     """An alert for every sitting in which a user adds at least ``min_targets`` different people.
 
-    A late add can extend or join sessions of any age. So all adds are stored, the sessions of the
-    users in a batch are formed again, and alerts that no longer hold are withdrawn.
+    A late add can extend or join sessions of any age. So all adds are stored by ``slot``, a day unless
+    ``max_gap`` is longer. The sessions around a batch's adds are formed again, and alerts that no longer
+    hold are withdrawn.
     """
 
     def __init__(
@@ -208,19 +188,27 @@ class AddBurstStream(StreamJob):
     ):
         super().__init__(spark, inbox, root)
         self._max_gap, self._min_targets = max_gap, min_targets
-        adds = "user_id BIGINT, event_id BIGINT, friend_id BIGINT, event_at TIMESTAMP"
-        self._adds = MergeTable(spark, f"{root}/adds", adds, ["user_id", "event_id"])
-        alerts = "user_id BIGINT, started_at TIMESTAMP, ended_at TIMESTAMP, adds BIGINT, targets BIGINT"
-        self._alerts = MergeTable(spark, f"{root}/alerts", alerts, ["user_id", "started_at"])
+        self._slot_micros = micros(max(max_gap, timedelta(days=1)))
+        adds = "slot BIGINT, user_id BIGINT, event_id BIGINT, friend_id BIGINT, event_at TIMESTAMP"
+        self._adds = self._kept("adds", adds, ["slot", "user_id", "event_id"])
+        alerts = (
+            "slot BIGINT, user_id BIGINT, started_at TIMESTAMP, ended_at TIMESTAMP, "
+            "adds BIGINT, targets BIGINT"
+        )
+        self._alerts = self._kept("alerts", alerts, ["slot", "user_id", "started_at"])
+
+    def _slot(self, time: str, shift: timedelta = timedelta(0)) -> Column:
+        return F.expr(f"(unix_micros({time}) + {micros(shift)}) DIV {self._slot_micros}")
 
     def updates(self) -> DataFrame:
-        return valid_adds(self._log("friend_events")).select(*self._adds.columns)
+        adds = valid_adds(self._log("friend_events"))
+        return adds.withColumn("slot", self._slot("event_at")).select(*self._adds.columns)
 
     def apply(self, updates: DataFrame, batch: str) -> None:
         self._adds.merge(updates.distinct(), batch)
-        users = materialize(updates.select("user_id").distinct())
-        sessions = add_sessions(self._adds.read(users), self._max_gap)
-        raised = self._alerts.read(users, before=batch).selectExpr(*self._alerts.keys, "adds AS had")
+        slots, adds = self._whole_sessions(updates)
+        sessions = add_sessions(adds, self._max_gap).withColumn("slot", self._slot("started_at"))
+        raised = self._alerts.read(slots, before=batch).selectExpr(*self._alerts.keys, "adds AS had")
         changed = (
             sessions.where(f"targets >= {self._min_targets}")
             .join(raised, self._alerts.keys, "full")
@@ -228,5 +216,18 @@ class AddBurstStream(StreamJob):
         )
         self._alerts.merge(changed.withColumn(DELETED, F.isnull("adds")), batch)
 
+    def _whole_sessions(self, updates: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The users' slots around ``updates``, widened until no session crosses out, and their adds."""
+        ends = F.sequence(self._slot("event_at", -self._max_gap), self._slot("event_at", self._max_gap))
+        within_gap = [F.explode(ends).alias("slot"), "user_id"]
+        slots, reach = materialize(updates.select(*within_gap).distinct()), 1
+        while True:
+            adds = materialize(self._adds.read(slots))
+            missing = materialize(adds.select(*within_gap).distinct().join(slots, slots.columns, "left_anti"))
+            if not row_count(missing):
+                return slots, adds
+            around = missing.withColumn("slot", F.expr(f"explode(sequence(slot - {reach}, slot + {reach}))"))
+            slots, reach = materialize(slots.unionByName(around).distinct()), 2 * reach
+
     def result(self) -> DataFrame:
-        return self._alerts.read()
+        return self._alerts.read().drop("slot")

@@ -1,30 +1,25 @@
 """What the streaming jobs share: the file source, the checkpoint, and exactly-once batches."""
 
 from abc import ABC, abstractmethod
-from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
-from kithgraph.functions.dates import micros
-from kithgraph.settings import SHUFFLE_PARTITIONS
+from kithgraph.sources.merge_table import MergeTable
 from kithgraph.sources.tables import SCHEMAS
 from kithgraph.workspace import materialize, row_count, scratch_scope
 
-# How far the files in an inbox may trail the order of their rows' ``arrived_at``.
-DELIVERY_LAG = timedelta(days=7)
-
 
 class StreamJob(ABC):
     """Reads the files that arrive in ``inbox``; keeps its tables and checkpoint under ``root``.
 
     Spark replays an interrupted batch with the same rows and the same number. Each table records the
     batches it has taken, so the replay completes the tables that were missed and skips the others.
+
+    All state lies in such tables. No executor holds any, and no watermark decides whether a row counts.
     """
 
     max_files_per_batch = 1000
-    # Fixed for the life of the checkpoint at the first start. None takes the session's shuffle partitions.
-    state_partitions: int | None = None
 
     def __init__(self, spark: SparkSession, inbox: str, root: str):
         self.spark = spark
@@ -33,7 +28,7 @@ class StreamJob(ABC):
 
     @abstractmethod
     def updates(self) -> DataFrame:
-        """The streaming plan, run in update mode."""
+        """The streaming plan, which keeps no state."""
 
     @abstractmethod
     def apply(self, updates: DataFrame, batch: str) -> None:
@@ -43,19 +38,30 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The job's main table, as of the last finished batch."""
 
-    def start(self, **trigger) -> list[StreamingQuery]:
+    def start(self, **trigger) -> StreamingQuery:
         """Run in the background, with the arguments of ``DataStreamWriter.trigger``."""
-        return [self._start("updates", self.updates(), self.apply, trigger)]
+
+        def process(updates: DataFrame, batch_id: int) -> None:
+            with scratch_scope():
+                # Storing the batch hands it to the job's own session, in which adaptive execution is on.
+                stored = materialize(updates, self.spark)
+                if row_count(stored):
+                    self.apply(stored, f"micro-{batch_id}")
+
+        writer = self.updates().writeStream.option("checkpointLocation", f"{self.root}/checkpoint")
+        return writer.foreachBatch(process).trigger(**(trigger or {"processingTime": "0 seconds"})).start()
 
     def catch_up(self) -> None:
         """Process the files that have arrived since the last run, then stop."""
-        queries = self.start(availableNow=True)
+        query = self.start(availableNow=True)
         try:
-            for query in queries:
-                query.awaitTermination()
+            query.awaitTermination()
         finally:
-            for query in queries:
-                query.stop()
+            query.stop()
+
+    def _kept(self, name: str, schema: str, *layout, **options) -> MergeTable:
+        """One of the job's own tables."""
+        return MergeTable(self.spark, f"{self.root}/{name}", schema, *layout, **options)
 
     def _reader(self) -> DataStreamReader:
         return self.spark.readStream.options(
@@ -65,41 +71,3 @@ class StreamJob(ABC):
     def _log(self, table: str) -> DataFrame:
         """The arriving Parquet files of one of the change logs."""
         return self._reader().schema(SCHEMAS[table]).parquet(self.inbox)
-
-    def _start(self, name: str, rows: DataFrame, apply, trigger: dict) -> StreamingQuery:
-        def process(updates: DataFrame, batch_id: int) -> None:
-            with scratch_scope():
-                # Storing the batch runs its stateful operators exactly once, and hands it to the
-                # job's own session, in which adaptive execution is on.
-                stored = materialize(updates, self.spark)
-                if row_count(stored):
-                    apply(stored, f"micro-{batch_id}")
-
-        writer = (
-            rows.writeStream.outputMode("update")
-            .option("checkpointLocation", f"{self.root}/checkpoints/{name}")
-            .foreachBatch(process)
-            .trigger(**(trigger or {"processingTime": "0 seconds"}))
-        )
-        # A query copies the session's settings as it starts, so they can be restored right after.
-        session_partitions = self.spark.conf.get(SHUFFLE_PARTITIONS)
-        self.spark.conf.set(SHUFFLE_PARTITIONS, self.state_partitions or session_partitions)
-        try:
-            return writer.start()
-        finally:
-            self.spark.conf.set(SHUFFLE_PARTITIONS, session_partitions)
-
-
-def interval(span: timedelta) -> str:
-    return f"{micros(span)} microseconds"
-
-
-def first_deliveries(events: DataFrame, delivery_lag: timedelta) -> DataFrame:
-    """A stream of friend events without the copies.
-
-    Ids leave the state ``delivery_lag`` after their first arrival. A copy carries that same time, so
-    one that comes later still falls behind the watermark. The sender's ``event_at`` plays no part,
-    and an event counts however late it was sent.
-    """
-    recent = events.withWatermark("arrived_at", interval(delivery_lag))
-    return recent.dropDuplicates(["event_id", "arrived_at"])

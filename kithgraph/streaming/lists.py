@@ -1,6 +1,6 @@
 """Streaming jobs that follow the friend lists."""
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,17 +8,19 @@ from pyspark.sql import functions as F
 from kithgraph.jobs.refresh import PairCounts
 from kithgraph.jobs.stores import LinkStore
 from kithgraph.operators.changes import valid_adds, valid_events
-from kithgraph.operators.graph import ListGraph
-from kithgraph.operators.intersect import shared_counts
-from kithgraph.operators.links import LINK, PAIR, distinct_links, with_pair
+from kithgraph.operators.intersect import ListIndex, shared_counts
+from kithgraph.operators.links import LINK, PAIR, both_directions, distinct_links, friend_pairs, with_pair
 from kithgraph.operators.mutual import top_pairs
 from kithgraph.operators.ordering import union_all
 from kithgraph.operators.profiles import attach_friend_ages, profile_ages
-from kithgraph.operators.skew import HotKeys, lookup, narrowed
+from kithgraph.operators.skew import HotKeys, lookup
 from kithgraph.sources.exports import OnBadId, parse_links
-from kithgraph.sources.merge_table import DELETED, MergeTable
-from kithgraph.streaming.job import DELIVERY_LAG, StreamJob, first_deliveries
-from kithgraph.workspace import materialize, row_count
+from kithgraph.sources.merge_table import DELETED
+from kithgraph.streaming.job import StreamJob
+from kithgraph.workspace import materialize
+
+_LINKS = "user_id BIGINT, friend_id BIGINT"
+_PAIRS = "user_a BIGINT, user_b BIGINT, a_lists BOOLEAN, b_lists BOOLEAN"
 
 
 class MutualCountStream(StreamJob):
@@ -29,20 +31,18 @@ class MutualCountStream(StreamJob):
     ):
         super().__init__(spark, inbox, root)
         self._k, self._on_bad_id = k, on_bad_id
-        self._links = MergeTable(spark, f"{root}/links", "user_id BIGINT, friend_id BIGINT")
+        self._links = self._kept("links", _LINKS, LINK)
         self._counts = PairCounts(spark, root)
         ranking = "place INT, user_a BIGINT, user_b BIGINT, mutual_count BIGINT"
-        self.top_pairs = MergeTable(spark, f"{root}/top_pairs", ranking, "place")
+        self.top_pairs = self._kept("top_pairs", ranking, "place")
 
     def updates(self) -> DataFrame:
         return self._reader().text(self.inbox).toDF("line")
 
     def apply(self, updates: DataFrame, batch: str) -> None:
-        arrived = materialize(distinct_links(parse_links(updates, self._on_bad_id)))
-        known = narrowed(self._links.read(before=batch), arrived, row_count(arrived))
-        added = materialize(arrived.join(known, LINK, "left_anti"))
+        added = self._links.unseen(distinct_links(parse_links(updates, self._on_bad_id)), batch)
         self._links.merge(added, batch)
-        raised = self._counts.refresh(self._links.read(), added, batch)
+        raised = self._counts.refresh(self._links, added, batch)
 
         # Lines only add links, so counts never fall and the new leaders are among these.
         contenders = (
@@ -57,6 +57,11 @@ class MutualCountStream(StreamJob):
         return self._counts.table.read()
 
 
+def _youngest(links: DataFrame, ages: DataFrame) -> DataFrame:
+    first = F.expr("min(struct(friend_age AS min_friend_age, friend_id)) AS youngest")
+    return attach_friend_ages(links, ages).groupBy("user_id").agg(first).select("user_id", "youngest.*")
+
+
 class YoungestFriendStream(StreamJob):
     """``user_id, min_friend_age, friend_id`` as friend events edit the lists.
 
@@ -74,18 +79,12 @@ class YoungestFriendStream(StreamJob):
         as_of: date,
     ):
         super().__init__(spark, inbox, root)
-        self._ages = profile_ages(profiles, as_of)
+        ages = profile_ages(profiles, as_of)
+        self._ages = self._kept("ages", "user_id BIGINT, age INT", "user_id").open(lambda: ages)
         self._store = LinkStore(spark, root)
         self._store.open(links)
         schema = "user_id BIGINT, min_friend_age INT, friend_id BIGINT"
-        self._table = MergeTable(spark, f"{root}/youngest_friends", schema, "user_id")
-        if not self._table.exists():
-            self._table.create(self._youngest(links))
-
-    def _youngest(self, links: DataFrame) -> DataFrame:
-        first = F.expr("min(struct(friend_age AS min_friend_age, friend_id)) AS youngest")
-        aged = attach_friend_ages(links, self._ages)
-        return aged.groupBy("user_id").agg(first).select("user_id", "youngest.*")
+        self._table = self._kept("youngest_friends", schema, "user_id").open(lambda: _youngest(links, ages))
 
     def updates(self) -> DataFrame:
         return self._log("friend_events")
@@ -95,23 +94,22 @@ class YoungestFriendStream(StreamJob):
         edits = materialize(
             valid_events(updates).groupBy(*LINK).agg(F.expr("bool_or(kind = 'remove') AS removal"))
         )
-        owners = edits.select("user_id").distinct()
+        owners = materialize(edits.select("user_id").distinct())
         holders = materialize(
             owners.join(self._table.read(owners, before=batch), "user_id", "left")
             .join(edits, LINK, "left")
             .selectExpr(*LINK, "coalesce(removal, false) AS in_doubt")
         )
-        candidates = union_all(
-            links.select(*LINK)
-            for links in (
-                holders.where("NOT in_doubt"),
-                self._store.read(edits.select(*LINK)),
-                self._store.read(holders.where("in_doubt").select("user_id")),
-            )
+        sources = (
+            holders.where("NOT in_doubt"),
+            self._store.read(edits.select(*LINK)),
+            self._store.read(holders.where("in_doubt").select("user_id")),
         )
+        candidates = materialize(union_all(links.select(*LINK) for links in sources))
+        ages = self._ages.read(candidates.selectExpr("friend_id AS user_id").distinct())
         changed = (
             holders.selectExpr("user_id", "friend_id AS holder_id")
-            .join(self._youngest(materialize(candidates)), "user_id", "left")
+            .join(_youngest(candidates, ages), "user_id", "left")
             .where("NOT friend_id <=> holder_id")
         )
         self._table.merge(changed.withColumn(DELETED, F.isnull("friend_id")), batch)
@@ -121,41 +119,37 @@ class YoungestFriendStream(StreamJob):
 
 
 class EnrichedAddStream(StreamJob):
-    """Every add, once, with its sender's name and state and the friends that the two share."""
+    """Every add, once and however late, with its sender's name and state and the friends that the two share.
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        inbox: str,
-        root: str,
-        links: DataFrame,
-        profiles: DataFrame,
-        delivery_lag: timedelta = DELIVERY_LAG,
-    ):
+    The fixed ``links`` and ``profiles`` are saved by key at the first start, and not read again.
+    """
+
+    def __init__(self, spark: SparkSession, inbox: str, root: str, links: DataFrame, profiles: DataFrame):
         super().__init__(spark, inbox, root)
-        self._delivery_lag = delivery_lag
-        network = ListGraph(links)
-        self._pairs, self._friends = network.pairs, network.friends.lists
-        # Stored now: a table first stored within a batch is freed when that batch ends.
-        materialize(self._friends.heads)
-        self._senders = profiles.select("user_id", "first_name", "state")
+        self._pairs = self._kept("pairs", _PAIRS, PAIR, bucket_by=PAIR).open(lambda: friend_pairs(links))
+        self._friends = self._kept("friends", _LINKS, LINK)
+        self._friends.open(lambda: both_directions(self._pairs.read().where("a_lists AND b_lists")))
+        self._senders = self._kept("senders", "user_id BIGINT, first_name STRING, state STRING", "user_id")
+        self._senders.open(lambda: profiles)
         schema = (
             "event_id BIGINT, user_id BIGINT, friend_id BIGINT, common_friends BIGINT, "
             "listed_back BOOLEAN, first_name STRING, state STRING"
         )
-        self._table = MergeTable(spark, f"{root}/enriched_adds", schema)
+        # Ids are given on arrival, so a batch looks for its copies in few buckets.
+        self._table = self._kept("enriched_adds", schema, "event_id", bucket_by="event_id DIV 1000000")
 
     def updates(self) -> DataFrame:
         adds = valid_adds(self._log("friend_events")).where("user_id <> friend_id")
-        return with_pair(first_deliveries(adds, self._delivery_lag).select("event_id", *LINK))
+        return with_pair(adds.select("event_id", *LINK))
 
     def apply(self, updates: DataFrame, batch: str) -> None:
-        pairs = materialize(updates.select(*PAIR).distinct())
-        relations = narrowed(self._pairs, pairs, row_count(pairs))
-        counted = shared_counts(pairs, self._friends).join(relations, PAIR, "left")
-        senders = narrowed(self._senders, updates.select("user_id"), row_count(updates))
-        named = lookup(updates, senders, "user_id", "left")
-        adds = HotKeys.find(updates, PAIR).lookup(named, counted, PAIR)
+        fresh = self._table.unseen(updates, batch)
+        pairs = materialize(fresh.select(*PAIR).distinct())
+        users = materialize(both_directions(pairs).select("user_id").distinct())
+        friends = ListIndex(materialize(self._friends.read(users)))
+        counted = shared_counts(pairs, friends).join(self._pairs.read(pairs), PAIR, "left")
+        named = lookup(fresh, self._senders.read(users), "user_id", "left")
+        adds = HotKeys.find(fresh, PAIR).lookup(named, counted, PAIR)
         listed_back = "coalesce(if(friend_id = user_a, a_lists, b_lists), false) AS listed_back"
         self._table.merge(adds.selectExpr("*", "shared AS common_friends", listed_back), batch)
 
@@ -175,32 +169,32 @@ def _relation(a_lists: str, b_lists: str) -> str:
 class FriendshipStatusStream(StreamJob):
     """Who lists whom, at the start and now, for every pair that has been edited.
 
-    The stream's state holds each direction's last event. It has no expiry, since an event counts
-    however late it comes.
+    An event counts however late it comes, so all are stored by pair, and a batch works out its own pairs
+    again. The starting ``links`` are saved by pair at the first start, and not read again.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        inbox: str,
-        root: str,
-        links: DataFrame,
-        delivery_lag: timedelta = DELIVERY_LAG,
-    ):
+    def __init__(self, spark: SparkSession, inbox: str, root: str, links: DataFrame):
         super().__init__(spark, inbox, root)
-        self._delivery_lag = delivery_lag
-        self._starting_pairs = ListGraph(links).pairs
+        self._starting_pairs = self._kept("starting_pairs", _PAIRS, PAIR, bucket_by=PAIR)
+        self._starting_pairs.open(lambda: friend_pairs(links))
+        edits = "user_a BIGINT, user_b BIGINT, event_id BIGINT, user_id BIGINT, kind STRING, event_at TIMESTAMP"
+        self._edits = self._kept("edits", edits, [*PAIR, "event_id"], bucket_by=PAIR)
         schema = (
             "user_a BIGINT, user_b BIGINT, old_relation STRING, new_relation STRING, "
             "edits BIGINT, last_event_at TIMESTAMP"
         )
-        self._table = MergeTable(spark, f"{root}/friendship_status", schema, PAIR)
+        self._table = self._kept("friendship_status", schema, PAIR, bucket_by=PAIR)
 
     def updates(self) -> DataFrame:
         edits = valid_events(self._log("friend_events")).where("user_id <> friend_id")
+        return with_pair(edits).select(*self._edits.columns)
+
+    def apply(self, updates: DataFrame, batch: str) -> None:
+        self._edits.merge(updates.distinct(), batch)
+        pairs = materialize(updates.select(*PAIR).distinct())
         last_is_add = "max_by(kind = 'add', struct(event_at, event_id))"
-        return (
-            with_pair(first_deliveries(edits, self._delivery_lag))
+        status = (
+            self._edits.read(pairs)
             .groupBy(*PAIR)
             .agg(
                 F.expr(f"{last_is_add} FILTER (WHERE user_id = user_a) AS a_added"),
@@ -208,14 +202,12 @@ class FriendshipStatusStream(StreamJob):
                 F.expr("count(1) AS edits"),
                 F.expr("max(event_at) AS last_event_at"),
             )
-        )
-
-    def apply(self, updates: DataFrame, batch: str) -> None:
-        started = narrowed(self._starting_pairs, updates.select(*PAIR), row_count(updates))
-        status = updates.join(started, PAIR, "left").selectExpr(
-            "*",
-            _relation("a_lists", "b_lists") + "AS old_relation",
-            _relation("coalesce(a_added, a_lists)", "coalesce(b_added, b_lists)") + "AS new_relation",
+            .join(self._starting_pairs.read(pairs), PAIR, "left")
+            .selectExpr(
+                "*",
+                _relation("a_lists", "b_lists") + "AS old_relation",
+                _relation("coalesce(a_added, a_lists)", "coalesce(b_added, b_lists)") + "AS new_relation",
+            )
         )
         self._table.merge(status, batch)
 

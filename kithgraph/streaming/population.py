@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from kithgraph.operators.changes import CHANGE_ORDER, deciding_changes, valid_changes
 from kithgraph.operators.ordering import union_all
-from kithgraph.sources.merge_table import DELETED, MergeTable
+from kithgraph.sources.merge_table import DELETED
 from kithgraph.streaming.job import StreamJob
 from kithgraph.workspace import materialize
 
@@ -21,16 +21,14 @@ class StatePopulationStream(StreamJob):
 
     def __init__(self, spark: SparkSession, inbox: str, root: str, profiles: DataFrame):
         super().__init__(spark, inbox, root)
-        self._starters = profiles.selectExpr("user_id", "state AS start_state", "true AS started")
+        self._starters = self._kept("starters", "user_id BIGINT, start_state STRING", "user_id")
+        self._starters.open(lambda: profiles.selectExpr("user_id", "state AS start_state"))
         changes = "user_id BIGINT, kind STRING, state STRING, changed_at TIMESTAMP, change_id BIGINT"
-        self._last_changes = MergeTable(spark, f"{root}/last_changes", changes, "user_id", CHANGE_ORDER)
+        self._last_changes = self._kept("last_changes", changes, "user_id", CHANGE_ORDER)
         counts = ", ".join(f"{name} BIGINT" for name in ["start_users", *_FLOWS, "end_users"])
-        self._table = MergeTable(spark, f"{root}/population", f"state STRING, {counts}", "state")
-        if not self._table.exists():
-            residents = profiles.selectExpr(
-                "state", "1 AS start_users", *(f"0 AS {flow}" for flow in _FLOWS)
-            )
-            self._table.create(_totals(residents))
+        residents = profiles.selectExpr("state", "1 AS start_users", *(f"0 AS {flow}" for flow in _FLOWS))
+        self._table = self._kept("population", f"state STRING, {counts}", "state")
+        self._table.open(lambda: _totals(residents))
 
     def updates(self) -> DataFrame:
         return valid_changes(self._log("profile_changes")).select(*self._last_changes.columns)
@@ -38,13 +36,13 @@ class StatePopulationStream(StreamJob):
     def apply(self, updates: DataFrame, batch: str) -> None:
         deciding = materialize(deciding_changes(updates, "state"))
         self._last_changes.merge(deciding, batch)
-        users = deciding.select("user_id")
+        users = materialize(deciding.select("user_id"))
         revised = union_all(
             [
                 self._last_changes.read(users, before=batch).withColumn("sign", F.lit(-1)),
                 self._last_changes.read(users).withColumn("sign", F.lit(1)),
             ]
-        ).join(self._starters.join(users, "user_id", "left_semi"), "user_id", "left")
+        ).join(self._starters.read(users).withColumn("started", F.lit(True)), "user_id", "left")
         totals = _totals(union_all([self._table.read(before=batch), _flows(revised)]))
         self._table.merge(totals.withColumn(DELETED, F.expr("start_users + end_users = 0")), batch)
 

@@ -7,9 +7,10 @@ optimizer their true size.
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
 from typing import Any, NamedTuple
 from weakref import WeakKeyDictionary
 
@@ -120,3 +121,20 @@ def scratch_scope() -> Iterator[None]:
         _scope.reset(token)
         for stored in made:
             stored.folder.remove(stored.name)
+
+
+def frees_scratch(query: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a function free the tables that it stored, except those that its result reads."""
+
+    @wraps(query)
+    def tidied(*arguments, **options) -> DataFrame:
+        outer = _scope.get()
+        with scratch_scope():
+            made, result = _scope.get(), query(*arguments, **options)
+            read = {file.split("/")[-2] for file in result.inputFiles()} if made else set()
+            if outer is not None:
+                outer += [stored for stored in made if stored.name in read]
+            made[:] = [stored for stored in made if stored.name not in read]
+        return result
+
+    return tidied

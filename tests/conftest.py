@@ -22,14 +22,20 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+def scale_folder(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01 to run this test")
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return scale_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return scale_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -39,11 +45,12 @@ def odd_dir(tmp_path_factory):
 
 @pytest.fixture
 def as_if_large(spark):
-    """Make small inputs take the plans for large ones: salted keys, lists in pieces, no broadcasts."""
+    """Make small inputs take the plans for large ones: salted keys, lists in pieces, buckets, no broadcasts."""
     limits = {
         settings.HOT_KEY_ROWS: "12",
         settings.PIECE_IDS: "7",
         settings.HUB_FRIENDS: "5",
+        settings.BUCKET_BYTES: "2000",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
     }
     with configured(spark, limits):

@@ -15,15 +15,14 @@ from kithgraph.streaming.population import StatePopulationStream
 from tests.networks import FEBRUARY, arrow_table
 from tests.support import bag, by_first, defined_result, stored_rows, text_file, tuples
 
-ANY_ORDER = {"delivery_lag": timedelta(days=365)}
 DATED = {"as_of": REPORT_DATE}
 STORES = ["friend_links", "user_profiles"]
 JOBS = {
     "stream_mutual_counts": (lists.MutualCountStream, "adjacency_lines", [], {"on_bad_id": "drop"}),
     "stream_youngest_friend_age": (lists.YoungestFriendStream, "friend_events", STORES, DATED),
-    "stream_add_mutuals": (lists.EnrichedAddStream, "friend_events", STORES, ANY_ORDER),
-    "stream_friendship_status": (lists.FriendshipStatusStream, "friend_events", STORES[:1], ANY_ORDER),
-    "stream_hourly_activity": (activity.HourlyActivityStream, "friend_events", [], ANY_ORDER),
+    "stream_add_mutuals": (lists.EnrichedAddStream, "friend_events", STORES, {}),
+    "stream_friendship_status": (lists.FriendshipStatusStream, "friend_events", STORES[:1], {}),
+    "stream_hourly_activity": (activity.HourlyActivityStream, "friend_events", [], {}),
     "stream_returned_adds": (activity.ReturnedAddStream, "friend_events", [], {}),
     "stream_add_bursts": (activity.AddBurstStream, "friend_events", [], {}),
     "stream_trending_users": (activity.TrendingStream, "friend_events", [], {}),
@@ -79,11 +78,25 @@ def test_disorder_and_crashes_do_not_change_the_result(spark, odd_dir, tmp_path,
     deliver(inbox, log, rows[-3:])
     job.catch_up()
     assert crashes > 0
+    assert not (tmp_path / "job" / "checkpoint" / "state").exists()
     assert bag(job.result()) == bag(defined_result(name, odd_dir))
     if job_type is lists.MutualCountStream:
         assert bag(job.top_pairs.read()) == bag(defined_result("top_mutual_pairs_job", odd_dir))
 
 
+@pytest.mark.parametrize("name", ["stream_add_mutuals", "stream_friendship_status", "stream_hourly_activity"])
+def test_the_oldest_files_may_come_last_and_a_restart_needs_no_stores(spark, sample_dir, tmp_path, name):
+    job_type, log, stores, _ = JOBS[name]
+    rows = sorted(stored_rows(sample_dir, log), key=lambda row: row[-1])
+    tables = read_tables(spark, sample_dir, *stores)
+    for part in (rows[len(rows) // 3 :], rows[: len(rows) // 3]):
+        deliver(tmp_path / "inbox", log, part)
+        job = job_type(spark, str(tmp_path / "inbox"), str(tmp_path / "job"), *tables)
+        job.catch_up()
+        tables = [table.limit(0) for table in tables]
+    assert bag(job.result()) == bag(defined_result(name, sample_dir))
+
+
 def add(event_id, seconds, kind="add", delay=timedelta(0)):
     at = FEBRUARY + timedelta(seconds=seconds)
     return event_id, 1, 100 + event_id, kind, at, at + delay
@@ -100,6 +113,15 @@ def test_a_late_add_joins_two_alerts_into_one(spark, tmp_path):
     assert tuples(job.result()) == [(1, FEBRUARY, FEBRUARY + timedelta(seconds=620), 5, 5)]
 
 
+def test_a_sitting_of_many_days_is_followed_to_both_ends(spark, tmp_path):
+    job = activity.AddBurstStream(spark, str(tmp_path / "inbox"), str(tmp_path / "job"), timedelta(hours=13), 2)
+    adds = [add(number, number * 12 * 3600) for number in range(21)]
+    for part in (adds[:10] + adds[11:], adds[10:11]):
+        deliver(tmp_path / "inbox", "friend_events", part)
+        job.catch_up()
+    assert tuples(job.result()) == [(1, FEBRUARY, FEBRUARY + timedelta(days=10), 21, 21)]
+
+
 def test_malformed_and_untimely_events_are_set_aside(spark, tmp_path):
     job = activity.HourlyActivityStream(spark, str(tmp_path / "inbox"), str(tmp_path / "job"))
     events = [add(1, 0, delay=timedelta(hours=24)), add(2, 0, delay=timedelta(hours=-25))]
