@@ -1,6 +1,6 @@
 """Models over the shape of each account's links: fake accounts and behavioural segments."""
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import BisectingKMeans, KMeans
 from pyspark.ml.feature import StandardScaler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -70,18 +70,20 @@ def segment_users(network: ListGraph, output: str, segments: int = 6) -> DataFra
     """K-means segments of the list owners, by list length, links returned and clustering.
 
     The three are standardised first. The saved model holds that scaling and the segments' centres.
-    If all owners are alike there is nothing to fit, and they form segment 0.
+    If all owners are alike, they form segment 0 around the only centre.
     """
     owners = _link_shapes(network).where("lists > 0")
     described, found = measure(
         models.with_features(owners, SEGMENT_FEATURES, "user_id"),
         varies=" OR ".join(f"min({name}) < max({name})" for name in SEGMENT_FEATURES),
     )
-    if not found["varies"]:
+    if found["varies"] is None:
         return described.withColumn("segment", F.lit(0))
+    # Plain k-means fails on a single distinct point, while the bisecting kind leaves it undivided.
+    clustering = KMeans(tol=0.02, maxIter=50) if found["varies"] else BisectingKMeans(maxIter=1)
     stages = [
         StandardScaler(withMean=True, inputCol="features", outputCol="scaled"),
-        KMeans(featuresCol="scaled", predictionCol="segment", k=segments, seed=1, tol=0.02, maxIter=50),
+        clustering.setParams(featuresCol="scaled", predictionCol="segment", k=segments, seed=1),
     ]
     model = models.fit_and_reload(described, SEGMENT_FEATURES, stages, output)
     return model.transform(described).select(*described.columns, "segment")

@@ -32,8 +32,8 @@ def embed_users(
     vectors = graph.degrees.selectExpr(
         "user_id", *(f"float(xxhash64('{axis}', user_id) / pow(2, 63)) AS {axis}" for axis in axes)
     )
-    weighted = graph.hubs.lookup(arcs, graph.degrees, "user_id").selectExpr(
-        "user_id", "friend_id", "1 / sqrt(friend_count) AS weight"
+    weighted = graph.hubs.lookup(arcs, arcs.groupBy("user_id").count(), "user_id").selectExpr(
+        "user_id", "friend_id", "1 / sqrt(count) AS weight"
     )
     with relay(weighted, graph.hubs, graph.arc_count) as send:
         for _ in range(iterations):

@@ -10,7 +10,7 @@ from kithgraph.operators.intersect import shared_counts
 from kithgraph.operators.mutual import graph_mutual_counts
 from kithgraph.operators.ordering import OrderedGroups, top_per_group
 from kithgraph.operators.skew import SALT, HotKeys, lookup
-from kithgraph.operators.two_step import second_degree_counts, suggest_friends
+from kithgraph.operators.two_step import TwoSteps, suggest_friends
 from tests.networks import frame
 from tests.support import bag, configured, physical_plan, tuples
 
@@ -80,9 +80,23 @@ def test_a_few_pairs_are_answered_without_shuffling_the_lists(spark, two_hubs, c
     assert "SortMergeJoin" not in physical_plan(counted, capsys)
 
 
-def test_friends_of_friends_do_not_pair_up_the_fans(two_hubs):
-    reach = second_degree_counts(FriendGraph.from_links(two_hubs))
-    assert bag(reach.drop("user_id")) == {(2, FANS - 1): FANS, (FANS + 1, 0): 2}
-
-    suggested = suggest_friends(ListGraph(two_hubs), k=2).where("user_id IN (0, 2, 777)")
-    assert sorted(tuples(suggested)) == [(2, 1, 3, 2), (2, 2, 4, 2), (777, 1, 2, 2), (777, 2, 3, 2)]
+def test_friends_of_friends_do_not_pair_up_the_fans(spark):
+    """Fan ``n`` is a friend of all eight hubs but ``n % 8``, and of the fans just before and after."""
+    fans = spark.range(8, FANS + 8).selectExpr("id", "explode(array(0, 1, 2, 3, 4, 5, 6, 7, id + 1)) AS other")
+    edges = fans.where(f"other <> id % 8 AND other < {FANS + 8}")
+    network = ListGraph(edges.selectExpr("stack(2, id, other, other, id) AS (user_id, friend_id)"))
+    steps = TwoSteps(network.friends)
+    # Only the fans are walked through, and each has at most nine friends to pair up.
+    assert steps.walks.count() == 36 * (FANS - 2) + 28 * 2
+
+    reach = {(9, FANS - 2): FANS - 2, (8, FANS - 1): 2, (FANS * 7 // 8, FANS // 8 + 7): 8}
+    assert bag(steps.second_degree_counts().drop("user_id")) == reach
+    suggested = suggest_friends(network, k=2).where("user_id IN (0, 8, 777)")
+    assert sorted(tuples(suggested)) == [
+        (0, 1, 1, FANS * 3 // 4),
+        (0, 2, 2, FANS * 3 // 4),
+        (8, 1, 10, 7),
+        (8, 2, 16, 7),
+        (777, 1, 9, 7),
+        (777, 2, 17, 7),
+    ]
