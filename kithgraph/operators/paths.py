@@ -1,5 +1,8 @@
 """Shortest chains of friends: from chosen users, between given pairs, and through each user."""
 
+import math
+from statistics import mean
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +16,9 @@ _MAX_HUBS = 16
 # Of two searches, both advance unless one costs this many times more and is not trivially small.
 _COST_RATIO = 3
 _TRIVIAL_COST = 32
+_FIRST_SOURCES = 128
+# A small sample understates its error, so the next one is made this much larger than it seems to need.
+_SOURCE_MARGIN = 1.4
 
 
 def best_connected(graph: FriendGraph, k: int = 1) -> DataFrame:
@@ -20,19 +26,20 @@ def best_connected(graph: FriendGraph, k: int = 1) -> DataFrame:
     return graph.degrees.orderBy(F.desc("friend_count"), "user_id").limit(k)
 
 
-def _levels(send: Send, sources: DataFrame) -> list[DataFrame]:
+def _levels(send: Send, sources: DataFrame, **sums: str) -> list[DataFrame]:
     """Breadth-first search: one stored table per distance, of which the last is empty.
 
     In an undirected graph a level's neighbours are new unless they lie in that level or the one
-    before, so nothing older is read again.
+    before, so nothing older is read again. ``sums`` names more values to add up over a chain's last arcs.
     """
     start = sources.selectExpr(
         "user_id AS source_id", "user_id", "0 AS hops", "bigint(NULL) AS via_id", "1D AS paths"
     )
     levels = [materialize(start)]
     while row_count(levels[-1]):
-        offers = send(levels[-1]).selectExpr(
-            "source_id", "friend_id AS user_id", "hops + 1 AS hops", "user_id AS via_id", "paths"
+        sent = send(levels[-1]).withColumns({name: F.expr(value) for name, value in sums.items()})
+        offers = sent.selectExpr(
+            "source_id", "friend_id AS user_id", "hops + 1 AS hops", "user_id AS via_id", "paths", *sums
         )
         known = (level.selectExpr("source_id", "user_id", "-1 AS hops") for level in levels[-2:])
         reached = (
@@ -41,7 +48,7 @@ def _levels(send: Send, sources: DataFrame) -> list[DataFrame]:
             .agg(
                 F.expr("min(hops) AS hops"),
                 F.expr("min(via_id) AS via_id"),
-                F.expr("sum(paths) AS paths"),
+                *(F.sum(name).alias(name) for name in ["paths", *sums]),
             )
         )
         levels.append(materialize(reached.where("hops > 0")))
@@ -190,38 +197,76 @@ def _advance(seen: DataFrame, steps: DataFrame, arcs: DataFrame) -> DataFrame:
     )
 
 
-def estimate_betweenness(graph: FriendGraph, source_count: int = 32) -> DataFrame:
+def estimate_betweenness(graph: FriendGraph, relative_error: float = 0.1, leaders: int = 50) -> DataFrame:
     """``user_id, friend_count, betweenness``: the pairs whose shortest chains pass through a user.
 
-    A pair with several shortest chains counts by the share that does. Chains are followed from
-    ``source_count`` users picked by hash, and scaled up. Each chain credits a user by how far along
-    it they lie (Geisberger, Sanders and Schultes, 2008), which keeps the estimate unbiased and stops
-    the neighbours of a source from looking important. With all users as sources it is exact.
+    A pair with several shortest chains counts by the share that does. Chains are followed from sources
+    picked by hash, and scaled up, which gives each estimate its ``standard_error``. Sources are added
+    until that is on average ``relative_error`` of the estimate, among the ``leaders`` with the highest.
+    With an error of 0 every user becomes a source, and the result is exact.
     """
-    sources = graph.degrees.orderBy(F.xxhash64("user_id")).limit(source_count)
-    with relay(graph.arcs, graph.hubs, graph.arc_count) as send:
-        levels = _levels(send, sources)
-        credited = [levels.pop().withColumn("credit", F.lit(0.0))]
-        for level in reversed(levels[1:]):
-            returned = send(credited[-1]).selectExpr(
-                "source_id", "friend_id AS user_id", "(1 + credit) / (paths * hops) AS share"
-            )
-            settled = (
-                union_all([level.drop("via_id"), returned])
-                .groupBy("source_id", "user_id")
-                .agg(*map(F.expr, ["max(hops) hops", "max(paths) paths", "sum(share) share"]))
-                .where("hops IS NOT NULL")
-                .withColumn("credit", F.expr("hops * paths * coalesce(share, 0)"))
+    users = graph.user_count
+    if not users:
+        return graph.degrees.selectExpr("*", "0D AS betweenness", "0D AS standard_error")
+    turn = F.pmod(F.xxhash64("user_id"), F.lit(users))
+    totals, used, reached = graph.degrees.selectExpr("*", "0D AS credit", "0D AS square"), 0, 0
+    wanted = _FIRST_SOURCES if relative_error else users
+    heights = distances_from(graph, best_connected(graph)).select("user_id", "hops")
+    sloped = graph.hubs.at_both_ends(graph.edges, heights, "left").selectExpr(
+        "stack(2, user_a, user_b, hops_b - hops_a, user_b, user_a, hops_a - hops_b) AS (user_id, friend_id, rise)"
+    )
+    with relay(sloped.fillna({"rise": 0}), graph.hubs, graph.arc_count) as send:
+        while True:
+            sources = materialize(graph.degrees.where((turn >= reached) & (turn < wanted)))
+            used, reached = used + row_count(sources), wanted
+            totals = _credited(send, sources, totals)
+            spread = f"sqrt(greatest(square - credit * credit / {max(used, 1)}, 0) * {1 - used / users!r}D)"
+            scale = f"{users / max(used, 1)!r}D"
+            estimates = totals.selectExpr(
+                "user_id",
+                "friend_count",
+                f"credit * {scale} AS betweenness",
+                f"{spread} * {scale} AS standard_error",
             )
-            credited.append(materialize(settled.drop("share")))
-            release(level)
+            best = estimates.where("betweenness > 0").orderBy(F.desc("betweenness"), "user_id").take(leaders)
+            error = mean([row.standard_error / row.betweenness for row in best] or [0])
+            if error <= relative_error:
+                return estimates
+            # The error falls with the root of the sources, and vanishes as they approach all users.
+            needed = 1 / ((relative_error / error) ** 2 * (1 / used - 1 / users) + 1 / users)
+            wanted = math.ceil(_SOURCE_MARGIN * max(needed, reached))
 
-    scale = max(graph.user_count / source_count, 1.0)
-    return (
-        union_all([graph.degrees, *(level.select("user_id", "credit") for level in credited)])
-        .groupBy("user_id")
-        .agg(
-            F.max("friend_count").alias("friend_count"),
-            (F.zeroifnull(F.sum("credit")) * scale).alias("betweenness"),
+
+def _credited(send: Send, sources: DataFrame, totals: DataFrame) -> DataFrame:
+    """``totals`` plus each user's ``credit`` for the shortest chains from each source, and its ``square``.
+
+    Every chain can be found from both ends, and the two credits add up to one. More of it goes to the
+    direction whose arcs ``rise``, away from the best-connected user. Nearly all sources lie on that side
+    of a broker, so the estimate does not hang on whether one of the few behind the broker was drawn.
+    """
+    levels = _levels(send, sources, risen="paths * rise")
+    credited = [levels[-1].withColumns({"beyond": F.lit(0.0), "credit": F.lit(0.0)})]
+    for level in reversed(levels[1:-1]):
+        returned = send(credited[-1]).selectExpr(
+            "source_id", "friend_id AS user_id", "(1 + beyond) / paths AS share", "-rise * share AS rising"
         )
-    )
+        settled = (
+            union_all([level, returned])
+            .groupBy("source_id", "user_id")
+            .agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in ("paths", "risen", "share", "rising")))
+            .where("paths > 0")
+            .selectExpr(
+                "source_id",
+                "user_id",
+                "paths",
+                "paths * share AS beyond",
+                "beyond / 2 + (risen * share + paths * rising) / 4 AS credit",
+            )
+        )
+        credited.append(materialize(settled))
+        release(level)
+    gains = union_all(credited).selectExpr("user_id", "credit", "credit * credit AS square")
+    sums = (F.sum(name).alias(name) for name in ("friend_count", "credit", "square"))
+    updated = materialize(union_all([totals, gains]).groupBy("user_id").agg(*sums))
+    release(totals, sources, *levels, *credited)
+    return updated

@@ -11,7 +11,6 @@ from kithgraph.operators.ordering import OrderedGroups
 from kithgraph.operators.skew import lookup
 from kithgraph.workspace import materialize
 
-_HASHES_PER_BAND = 3
 _MAX_BUCKET_LISTS = 64
 
 
@@ -26,33 +25,36 @@ def similar_lists(links: DataFrame, threshold: Fraction, min_size: int = 5) -> D
 
 
 def most_similar_lists(
-    links: DataFrame, threshold: Fraction, min_size: int = 5, bands: int = 32
+    links: DataFrame, threshold: Fraction, min_size: int = 5, bands: int = 16
 ) -> DataFrame:
-    """Like :func:`similar_lists`, but cheaper for long lists, of which a few pairs may be missed.
+    """Like :func:`similar_lists`, but by MinHash, which costs ``bands`` rows for a list of any length.
 
-    A long list is reduced to one MinHash bucket per band. A pair of similarity s shares none with
-    probability ``(1 - s ** 3) ** bands``: 1.4% at one half, and 0 for equal lists. Two kinds of lists
-    take the exact search instead: those with fewer ids than there are bands, for which it is cheaper,
-    and those in a crowded bucket, which only widely listed ids have brought together.
+    In each band a list falls into the bucket named by its two ids with the lowest and the highest hash.
+    Two lists meet if both of those are among the ids they share. At a similarity of one half that happens
+    in over a fifth of the bands, so at most 2.1% of such pairs are missed, and equal lists never are.
+    Pairing up a crowded bucket would be quadratic, so its lists are matched by the exact search, which
+    finds every pair that the bucket would have given.
     """
     index = ListIndex(materialize(distinct_links(links)))
     owners = index.sizes.where(f"size >= {min_size}")
-    buckets = _shared_buckets(index, owners.where(f"size > {bands}"), bands)
-    sparse = buckets.where(f"lists <= {_MAX_BUCKET_LISTS}").select("bucket", "user_id")
-    collisions = sparse.toDF("bucket", "user_a").join(sparse.toDF("bucket", "user_b"), "bucket")
-
-    short_or_their_match = owners.where(f"size <= {bands // threshold}")
-    crowded = buckets.where(f"lists > {_MAX_BUCKET_LISTS}").select(*owners.columns)
-    exact = _prefix_candidates(index, short_or_their_match.unionByName(crowded).distinct(), threshold)
-    return _verified(exact.unionByName(collisions.where("user_a < user_b").select(*PAIR)), index, threshold)
+    p, q = threshold.numerator, threshold.denominator
+    buckets = _shared_buckets(index, owners, bands)
+    sparse = buckets.where(f"lists <= {_MAX_BUCKET_LISTS}").select("bucket", "user_id", "size")
+    collisions = (
+        sparse.toDF("bucket", "user_a", "size_a")
+        .join(sparse.toDF("bucket", "user_b", "size_b"), "bucket")
+        .where(f"user_a < user_b AND least(size_a, size_b) * {q} >= greatest(size_a, size_b) * {p}")
+    )
+    crowded = buckets.where(f"lists > {_MAX_BUCKET_LISTS}").select(*owners.columns).distinct()
+    candidates = collisions.select(*PAIR).unionByName(_prefix_candidates(index, crowded, threshold))
+    return _verified(candidates, index, threshold)
 
 
 def _shared_buckets(index: ListIndex, owners: DataFrame, bands: int) -> DataFrame:
     """``bucket, user_id, size, lists`` for the MinHash buckets that hold more than one list."""
 
     def bucket(band: int) -> str:
-        lowest = (f"min(xxhash64({band}, {n}, friend_id))" for n in range(_HASHES_PER_BAND))
-        return f"xxhash64({', '.join(lowest)})"
+        return f"xxhash64(min(xxhash64({band}, friend_id)), max(xxhash64({band}, friend_id)))"
 
     members = materialize(
         index.hubs.lookup(index.links, owners, "user_id")

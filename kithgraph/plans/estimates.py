@@ -10,34 +10,40 @@ from kithgraph.operators.paths import estimate_betweenness
 from kithgraph.operators.similarity import most_similar_lists
 from kithgraph.plans.inputs import friend_graph, links, profiles
 from kithgraph.sources.results import write_table
-from kithgraph.workspace import new_path
+from kithgraph.workspace import frees_scratch, new_path
 
 
+@frees_scratch
 def approx_triangle_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """The network's triangles and mean common friends per friendship, from a sample of wedges."""
     return estimates.triangle_estimate(friend_graph(spark, data_dir))
 
 
+@frees_scratch
 def approx_three_hop_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many people lie within two and three friendships of each user."""
     return estimates.near_reach(friend_graph(spark, data_dir))
 
 
+@frees_scratch
 def approx_separation_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many pairs of users lie within one to eight friendships of each other."""
     return estimates.separation_curve(friend_graph(spark, data_dir))
 
 
+@frees_scratch
 def approx_similar_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nearly all pairs whose lists agree in half of their ids, each with its exact similarity."""
     return most_similar_lists(links(spark, data_dir), Fraction(1, 2)).select(*PAIR, "similarity")
 
 
+@frees_scratch
 def approx_return_delay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """By month, how long people take to return a listing: the median and the tail."""
     return estimates.return_delays(links(spark, data_dir))
 
 
+@frees_scratch
 def approx_state_audience(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
@@ -47,6 +53,7 @@ def approx_state_audience(
     return estimates.pairwise_audiences(saved)
 
 
-def approx_betweenness(spark: SparkSession, data_dir: str) -> DataFrame:
+@frees_scratch
+def approx_betweenness(spark: SparkSession, data_dir: str, relative_error: float = 0.1) -> DataFrame:
     """How many shortest chains between others pass through each user, to find the brokers."""
-    return estimate_betweenness(friend_graph(spark, data_dir))
+    return estimate_betweenness(friend_graph(spark, data_dir), relative_error)

@@ -3,6 +3,8 @@
 from collections import Counter, defaultdict
 from itertools import combinations
 
+import numpy as np
+
 from tests.support import stored_rows
 
 Graph = dict[int, set[int]]
@@ -73,20 +75,23 @@ def maximal_cliques(graph: Graph) -> list[tuple[int, ...]]:
 
 
 def betweenness(graph: Graph) -> dict[int, float]:
-    away = {user: distances(graph, user) for user in graph}
-    chains = {}
-    for source, hops in away.items():
-        count = chains[source] = {}
-        for user in hops:
-            count[user] = sum(count[v] for v in graph[user] if hops[v] == hops[user] - 1) or 1
-    return {
-        user: sum(
-            chains[user][s] * chains[user][t] / chains[s][t]
-            for s, t in combinations(hops.keys() - {user}, 2)
-            if hops[s] + hops[t] == away[s][t]
-        )
-        for user, hops in away.items()
-    }
+    """Brandes's algorithm from all sources at once: a row per user and a column per source."""
+    rows = {user: row for row, user in enumerate(graph)}
+    friends = [[rows[friend] for friend in ids] for ids in graph.values()]
+
+    def over_friends(values: np.ndarray) -> np.ndarray:
+        return np.stack([values[own].sum(0) for own in friends])
+
+    paths = np.eye(len(graph))
+    levels = [paths > 0]
+    while levels[-1].any():
+        arriving = over_friends(paths * levels[-1]) * (paths == 0)
+        levels.append(arriving > 0)
+        paths += arriving
+    beyond = np.zeros_like(paths)
+    for level, further in zip(levels[-3:0:-1], levels[-2:0:-1]):
+        beyond += level * paths * over_friends(further * (1 + beyond) / np.maximum(paths, 1))
+    return dict(zip(graph, beyond.sum(1) / 2))
 
 
 def modularity(graph: Graph, community: dict[int, int]) -> float:

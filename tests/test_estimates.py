@@ -83,9 +83,10 @@ def test_similar_lists_are_true_and_nearly_complete(spark, folder, request):
     assert all(pair in found for pair, share in exact.items() if share == 1)
 
 
-def test_long_lists_are_matched_by_hashing_and_crowded_ones_exactly(spark):
-    # Pairs of long lists that just reach one half, and many that agree only in widely listed ids.
+def test_lists_of_any_length_are_matched_by_hashing_and_crowded_ones_exactly(spark):
+    # Pairs of lists that just reach one half, and many that agree only in widely listed ids.
     lists = {user: {1000 * (user // 2) + 30 * (user % 2) + n for n in range(90)} for user in range(400)}
+    lists |= {user: {1000 * (user // 2) + 2 * (user % 2) + n for n in range(6)} for user in range(500, 700)}
     lists |= {user: {*range(-70, 0), 10**6 + user} for user in range(400, 480)}
     links = frame(spark, LINKS, [(user, friend) for user, ids in lists.items() for friend in ids])
 
@@ -136,12 +137,14 @@ def test_audiences_come_from_the_saved_sketches(spark, medium_dir, tmp_path):
 @pytest.mark.usefixtures("as_if_large")
 def test_betweenness_is_exact_with_every_user_as_a_source(spark, odd_dir):
     exact = brute_force.betweenness(brute_force.read_friends(odd_dir))
-    found = estimate_betweenness(friend_graph(spark, odd_dir), source_count=len(exact))
+    found = estimate_betweenness(friend_graph(spark, odd_dir), relative_error=0)
     assert by_first(found.select("user_id", "betweenness")) == pytest.approx(exact)
 
 
-def test_sampled_betweenness_finds_the_brokers(spark, sample_dir):
-    exact = brute_force.betweenness(brute_force.read_friends(sample_dir))
-    found = by_first(estimates.approx_betweenness(spark, sample_dir).select("user_id", "betweenness"))
-    assert max(found, key=found.get) == max(exact, key=exact.get)
-    assert np.corrcoef(np.log1p([[exact[user], found[user]] for user in exact]).T)[0, 1] > 0.8
+def test_sampled_betweenness_finds_the_brokers(spark, medium_dir):
+    exact = brute_force.betweenness(brute_force.read_friends(medium_dir))
+    found = by_first(estimates.approx_betweenness(spark, medium_dir).drop("friend_count"))
+    true_order, order = (sorted(values, key=values.get, reverse=True) for values in (exact, found))
+    assert len({*order[:10]} & {*true_order[:10]}) >= 8 and len({*order[:50]} & {*true_order[:50]}) >= 40
+    assert 0 < np.median([abs(found[user][0] / exact[user] - 1) for user in true_order[:50]]) <= 0.1
+    assert np.mean([abs(found[user][0] - exact[user]) <= 2 * found[user][1] for user in true_order[:50]]) >= 0.8
