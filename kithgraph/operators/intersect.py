@@ -35,11 +35,11 @@ class ListIndex:
         )
         self.hubs = HotKeys.from_sizes(self.sizes, "user_id", "size", found["largest"])
         self.long_link_count = found["long_links"]
-        self._long_list_count = found["long_lists"]
-        self._long_sizes = self.sizes.where(f"size > {self.piece_ids}")
+        self.long_list_count = found["long_lists"]
+        self.long_sizes = self.sizes.where(f"size > {self.piece_ids}")
 
     def _join_long_sizes(self, how: str) -> DataFrame:
-        return lookup(self.links, self._long_sizes, "user_id", how, self._long_list_count)
+        return lookup(self.links, self.long_sizes, "user_id", how, self.long_list_count)
 
     @cached_property
     def heads(self) -> DataFrame:
@@ -49,7 +49,7 @@ class ListIndex:
             .groupBy("user_id")
             .agg(F.count("*").alias("size"), F.collect_list("friend_id").alias("friends"))
         )
-        return materialize(short_heads.unionByName(self._long_sizes, allowMissingColumns=True))
+        return materialize(short_heads.unionByName(self.long_sizes, allowMissingColumns=True))
 
     @cached_property
     def long_links(self) -> DataFrame:
@@ -62,10 +62,13 @@ def pair_neighborhoods(pairs: DataFrame, index: ListIndex, hot: HotKeys) -> Data
 
     A user without a list has size 0. The array is null for such a user, and for a long list.
     """
-    heads = index.heads
-    if is_stored(pairs):
-        heads = narrowed(heads, both_directions(pairs).select("user_id"), 2 * row_count(pairs))
-    return hot.at_both_ends(pairs, heads, "left").fillna(0, ["size_a", "size_b"])
+    return hot.at_both_ends(pairs, _heads_for(pairs, index), "left").fillna(0, ["size_a", "size_b"])
+
+
+def _heads_for(pairs: DataFrame, index: ListIndex) -> DataFrame:
+    if not is_stored(pairs):
+        return index.heads
+    return narrowed(index.heads, both_directions(pairs).select("user_id"), 2 * row_count(pairs))
 
 
 def shared_counts(pairs: DataFrame, index: ListIndex, hot: HotKeys | None = None) -> DataFrame:
@@ -117,13 +120,11 @@ def _intersect(
         return neighborhoods.selectExpr(*kept, shared), None
 
     has_long = f"(greatest(size_a, size_b) > {index.piece_ids} AND least(size_a, size_b) > 0)"
-    shorter = f"if({has_long}, coalesce(friends_a, friends_b), NULL) AS shorter"
-    attempted, found = measure(
-        neighborhoods.selectExpr(*kept, shared, shorter),
-        both_long=f"count_if({has_long} AND shorter IS NULL)",
-        probes=f"coalesce(sum(if({has_long}, least(size_a, size_b), 0)), 0)",
+    unfinished, found = measure(
+        _with_a_long_list(pairs, index, hot),
+        both_long="count_if(shorter IS NULL)",
+        probes="coalesce(sum(least(size_a, size_b)), 0)",
     )
-    unfinished = attempted.where(has_long)
     probes = unfinished.selectExpr(*kept, "explode(shorter) AS friend_id")
     if found["both_long"]:
         both_long = unfinished.where("shorter IS NULL").select(*kept)
@@ -133,7 +134,25 @@ def _intersect(
     if found["probes"] < index.long_link_count:
         held = narrowed(held, probes.select(*LINK), found["probes"])
     probed = lookup(probes, held, LINK, "left", min(found["probes"], index.long_link_count))
-    return attempted.where(f"NOT {has_long}").drop("shorter"), probed
+    return neighborhoods.where(f"NOT {has_long}").selectExpr(*kept, shared), probed
+
+
+def _with_a_long_list(pairs: DataFrame, index: ListIndex, hot: HotKeys) -> DataFrame:
+    """The pairs of a long list and any other, with both sizes, and ``shorter`` unless that is long too."""
+    marked = pairs
+    for end in "ab":
+        sizes = index.long_sizes.toDF(f"user_{end}", f"long_{end}")
+        marked = lookup(marked, sizes, f"user_{end}", "left", index.long_list_count)
+    others = marked.where("coalesce(long_a, long_b) IS NOT NULL").selectExpr(
+        "*", "if(long_a IS NULL, user_a, user_b) AS other_end"
+    )
+    heads = _heads_for(pairs, index).withColumnRenamed("user_id", "other_end")
+    return hot.lookup(others, heads, "other_end").selectExpr(
+        *pairs.columns,
+        "coalesce(long_a, size) AS size_a",
+        "coalesce(long_b, size) AS size_b",
+        "friends AS shorter",
+    )
 
 
 def _shorter_list_by_pieces(pairs: DataFrame, index: ListIndex) -> DataFrame:

@@ -1,9 +1,13 @@
 """Scores that flow along links for a fixed number of iterations: PageRank and trust."""
 
+import random
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kithgraph.operators.graph import FriendGraph, ListGraph, relay
+from kithgraph.operators.ordering import union_all
 from kithgraph.operators.skew import HotKeys
 from kithgraph.workspace import materialize, measure, release, row_count
 
@@ -13,31 +17,44 @@ _ITERATIONS_PER_TABLE = 5
 def pagerank(network: ListGraph, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """``user_id, score`` over the links between different users; the scores sum to 1.
 
-    The score of users who list nobody is spread evenly. It is whatever the links did not deliver,
-    so the pass that stores an iteration measures it as well.
+    A score is what a user receives along links, plus an even share of all that the links did not deliver.
+    That share is linear in the previous iteration too, so it travels as the value of one extra node, the
+    pool, and several iterations run in one plan.
     """
-    users, found = measure(network.link_counts.select("user_id", "lists"), largest="max(lists)")
-    hubs = HotKeys.from_sizes(users, "user_id", "lists", found["largest"])
-    links = hubs.lookup(network.links.where("user_id <> friend_id"), users, "user_id")
-    # An empty link to themselves keeps users whom nobody lists in every iteration.
-    arcs = links.selectExpr("user_id", "friend_id", "1 / lists AS weight").unionByName(
-        users.selectExpr("user_id", "user_id AS friend_id", "0D AS weight")
+    users = materialize(network.link_counts.select("user_id", "lists"))
+    user_count, pool = max(row_count(users), 1), _unused_id(users)
+    pool_row = users.sparkSession.range(1).selectExpr(f"{pool} AS user_id", f"{user_count}L AS lists")
+    hubs = HotKeys.from_sizes(users.unionByName(pool_row), "user_id", "lists", user_count)
+    links = hubs.lookup(network.links.where("user_id <> friend_id"), users, "user_id").selectExpr(
+        "user_id", "friend_id", f"{damping!r}D / lists AS weight"
     )
-    user_count = max(row_count(users), 1)
+    # Whatever an owner passes on is missing from the pool. These arcs also keep every user in the state.
+    drains = users.selectExpr(
+        "user_id", f"stack(2, {pool}, if(lists > 0, {-damping / user_count!r}D, 0), user_id, 0D)"
+    ).toDF(*links.columns)
+    # The pool sends at once what everybody's even share would send along their arcs.
+    shares = links.unionByName(drains).groupBy("friend_id").agg(F.sum("weight").alias("weight"))
+    arcs = union_all([links, drains.where("weight <> 0"), shares.withColumn("user_id", F.expr(pool))])
 
-    received, delivered = users.selectExpr("user_id", "0D AS received"), 0.0
+    refill = f"if(friend_id = {pool}, {1 / user_count!r}D, 0)"
+    stored = state = pool_row.selectExpr("user_id", "1 / lists AS received")
+    even_share = 1 / user_count
+    with relay(arcs, hubs, 2 * row_count(network.pairs)) as send:
+        for remaining in reversed(range(iterations)):
+            flowed = send(state).groupBy("friend_id").agg(F.expr(f"sum(received * weight) + {refill}"))
+            state = flowed.toDF("user_id", "received")
+            if remaining % _ITERATIONS_PER_TABLE == 0:
+                state, found = measure(state, pool=f"sum(if(user_id = {pool}, received, 0))")
+                release(stored)
+                stored, even_share = state, found["pool"] or 0.0
+    return state.where(f"user_id <> {pool}").selectExpr("user_id", f"received + {even_share!r}D AS score")
 
-    def scores() -> DataFrame:
-        even_share = (1 - damping * delivered) / user_count
-        return received.selectExpr("user_id", f"{even_share!r}D + {damping!r}D * received AS score")
 
-    with relay(arcs, hubs, 2 * row_count(network.pairs)) as send:
-        for _ in range(iterations):
-            flowed = send(scores()).groupBy("friend_id").agg(F.expr("sum(score * weight)"))
-            updated, found = measure(flowed.toDF("user_id", "received"), total="sum(received)")
-            release(received)
-            received, delivered = updated, found["total"] or 0.0
-    return scores()
+def _unused_id(users: DataFrame) -> str:
+    """A SQL literal for an id that no user has."""
+    chance = random.Random(0)
+    literals = (f"{-chance.getrandbits(62)}L" for _ in count())
+    return next(literal for literal in literals if users.where(f"user_id = {literal}").isEmpty())
 
 
 def spread_trust(

@@ -10,10 +10,13 @@ from pyspark.sql import functions as F
 
 from kithgraph.operators.graph import FriendGraph
 from kithgraph.operators.links import PAIR, with_pair
+from kithgraph.operators.ordering import union_all
 from kithgraph.workspace import materialize, measure, release, row_count
 
 CORNERS = ["low", "mid", "high"]
 
+_MAX_LEDGER_TABLES = 12
+
 
 def _upward_lists(graph: FriendGraph, carry: str | None = None) -> DataFrame:
     """``user_id, higher``; with ``carry`` also ``carried``, that edge column by friend."""
@@ -56,32 +59,40 @@ def sorted_corners(found: DataFrame, *carried: str) -> DataFrame:
     )
 
 
-def _side_support(corners: DataFrame) -> DataFrame:
-    """For each side of sorted triangles, their number and the third corner of one of them."""
-    sides = corners.selectExpr(
+def _sides(corners: DataFrame, support: int) -> DataFrame:
+    """The sides of sorted triangles, each with that ``support`` and the opposite corner as ``thirds``."""
+    return corners.selectExpr(
         "stack(3, user_a, user_b, user_c, user_a, user_c, user_b, user_b, user_c, user_a)"
-        " AS (user_a, user_b, third)"
+        " AS (user_a, user_b, thirds)",
+        f"{support}L AS support",
     )
-    return sides.groupBy(*PAIR).agg(F.count("*").alias("support"), F.max("third").alias("third"))
+
+
+def _balances(entries: DataFrame) -> DataFrame:
+    return entries.groupBy(*PAIR).agg(F.sum("support").alias("support"), F.bit_xor("thirds").alias("thirds"))
 
 
 def backbone(graph: FriendGraph) -> DataFrame:
     """``user_a, user_b, support``: the largest set of friendships that each lie in two of its
     triangles, known as the 4-truss.
 
-    Triangles are listed once and then only thinned out. A side with too little support lies in
-    exactly one triangle and so names it, which makes the removal a join on unique keys.
+    No triangle is stored. Each side keeps the number of its triangles and the XOR of their third corners,
+    so a side with one triangle left names it. That triangle falls, and a pass writes only the entries
+    that take it off its three sides.
     """
-    standing = materialize(sorted_corners(triangles(graph)))
+    ledger = [materialize(_balances(_sides(sorted_corners(triangles(graph)), 1)))]
+    changed = ledger[0]
     while True:
-        weak_sides = _side_support(standing).where("support = 1")
-        falling = sorted_corners(weak_sides.select(*PAIR, "third").toDF(*CORNERS))
-        remaining = materialize(standing.join(falling, standing.columns, "left_anti"))
-        settled = row_count(remaining) == row_count(standing)
-        release(standing)
-        if settled:
-            return _side_support(remaining).drop("third")
-        standing = remaining
+        fallen = sorted_corners(changed.where("support = 1").select(*PAIR, "thirds").toDF(*CORNERS))
+        losses = materialize(_balances(_sides(fallen.distinct(), -1)))
+        if not row_count(losses):
+            return _balances(union_all(ledger)).where("support > 0").drop("thirds")
+        if len(ledger) > _MAX_LEDGER_TABLES:
+            folded = materialize(_balances(union_all(ledger[1:])))
+            release(*ledger[1:])
+            ledger[1:] = [folded]
+        ledger.append(losses)
+        changed = _balances(union_all(ledger).join(losses, PAIR, "left_semi"))
 
 
 def estimate_triangles(graph: FriendGraph, relative_error: float = 0.01) -> int:
