@@ -118,14 +118,17 @@ def places(graph: FriendGraph, profiles: DataFrame, as_of: date) -> DataFrame:
     residents = profiles.select(
         "user_id", "state", "city", age_on("birth_date", as_of).alias("age")
     ).join(graph.degrees, "user_id", "left")
-    totals = residents.rollup("state", "city").agg(
+    # A rollup of no rows has no grand total, so one row that counts for nothing is added.
+    nobody = profiles.sparkSession.range(1).selectExpr("bigint(NULL) AS user_id")
+    totals = union_all([residents, nobody]).rollup("state", "city").agg(
         F.expr("CASE grouping_id() WHEN 0 THEN 'city' WHEN 1 THEN 'state' ELSE 'all' END AS grain"),
-        F.expr("count(1) AS user_count"),
-        F.expr("count_if(friend_count IS NULL) AS friendless"),
-        F.expr("avg(coalesce(friend_count, 0)) AS mean_friends"),
+        F.expr("count(user_id) AS user_count"),
+        F.expr("count(user_id) - count(friend_count) AS friendless"),
+        F.expr("try_divide(zeroifnull(sum(friend_count)), count(user_id)) AS mean_friends"),
         F.expr("avg(age) AS mean_age"),
         F.expr("median(age) AS median_age"),
     )
+    totals = totals.where("user_count > 0 OR grain = 'all'")
     return totals.select("grain", *(name for name in totals.columns if name != "grain"))
 
 

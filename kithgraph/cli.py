@@ -11,7 +11,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from kithgraph import folders, plans
-from kithgraph.jobs import reports, transfer
+from kithgraph.jobs import month_end, release, reports, transfer
 from kithgraph.jobs.report_run import ReportRunError, run_reports
 from kithgraph.session import get_session
 from kithgraph.sources.exports import BadIdError
@@ -51,12 +51,21 @@ COMMANDS = {
     "youngest-friends": reports.write_youngest_friends,
     "top-users": reports.write_top_users,
     "all-reports": run_reports,
+    "month-end": month_end.publish_month_end,
+    "release": release.write_release,
     "load-adjacency": transfer.import_adjacency,
     "load-profiles": transfer.import_profiles,
     "query": save_query,
 }
 
 
+def _setting(text: str) -> tuple[str, str]:
+    key, separator, value = text.partition("=")
+    if not key or not separator:
+        raise argparse.ArgumentTypeError(f"not of the form KEY=VALUE: {text}")
+    return key, value
+
+
 def _parser() -> argparse.ArgumentParser:
     """A job's required parameters are its positional arguments, and the others its options."""
     choices = {"on_bad_id": ["fail", "drop"], "name": sorted(named_queries())}
@@ -65,6 +74,9 @@ def _parser() -> argparse.ArgumentParser:
     for command, job in COMMANDS.items():
         about = inspect.getdoc(job).replace("``", "'")
         arguments = commands.add_parser(command, help=about.split("\n\n")[0], description=about)
+        arguments.add_argument(
+            "--conf", type=_setting, action="append", default=[], metavar="KEY=VALUE", help="a Spark setting"
+        )
         for name, parameter in list(inspect.signature(job).parameters.items())[1:]:
             parsing = {"type": _ARGUMENT_TYPES.get(name, str), "choices": choices.get(name)}
             if parameter.default is parameter.empty:
@@ -78,10 +90,11 @@ def _parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command. Returns the exit status: 0 on success, 1 if the job refused or failed."""
     arguments = vars(_parser().parse_args(argv))
-    command = arguments.pop("command")
+    command, options = arguments.pop("command"), dict(arguments.pop("conf"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("kithgraph").setLevel(logging.INFO)
-    spark = SparkSession.getActiveSession() or get_session()
+    running = SparkSession.getActiveSession()
+    spark = SparkSession.builder.config(map=options).getOrCreate() if running else get_session(options)
     try:
         outcome = COMMANDS[command](spark, **arguments)
     except (BadIdError, ReportRunError, OSError) as error:

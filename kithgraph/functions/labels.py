@@ -14,6 +14,11 @@ def delimited(separator: str, *fields: Column) -> Column:
     return F.array_join(F.array(*(field.cast("string") for field in fields)), separator, "")
 
 
+def one_line(text: Column) -> Column:
+    """The text with each carriage return and line feed as a space."""
+    return F.translate(text, "\r\n", "  ")
+
+
 def friend_labels(friends: Column) -> Column:
     """``[name:state,name:state]`` from an array of structs with ``first_name`` and ``state``."""
     labels = F.transform(friends, lambda friend: delimited(":", friend.first_name, friend.state))

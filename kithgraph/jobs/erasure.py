@@ -1,10 +1,10 @@
 """Removal of deleted accounts from the profiles and from everybody's lists."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kithgraph import folders
-from kithgraph.operators.changes import deciding_changes
+from kithgraph.operators.changes import deciding_changes, log_digest
 from kithgraph.operators.links import LINK
 from kithgraph.operators.ordering import union_all
 from kithgraph.operators.skew import HotKeys, by_split
@@ -12,32 +12,43 @@ from kithgraph.sources.results import write_table
 from kithgraph.workspace import materialize
 
 
+def erased_users(changes: DataFrame) -> DataFrame:
+    """Stored ``user_id, deleted_at`` of the users whose last change is a delete."""
+    deletes = deciding_changes(changes).where("kind = 'delete'")
+    return materialize(deletes.selectExpr("user_id", "changed_at AS deleted_at"))
+
+
+def without_users(links: DataFrame, users: DataFrame, hot: HotKeys) -> DataFrame:
+    """The rows of ``links``, whose ``hot`` keys are known, that name none of ``users`` at either end."""
+    kept = links
+    for end in LINK:
+        kept = hot.lookup(kept, users.select("user_id").toDF(end), end, "left_anti", by_split())
+    return kept.select(*links.columns)
+
+
 def erase_users(changes: DataFrame, profiles: DataFrame, links: DataFrame, output: str) -> DataFrame:
-    """Write ``user_profiles`` and ``friend_links`` under ``output`` without the erased users.
+    """Write a version of ``user_profiles`` and ``friend_links`` under ``output`` without the erased users.
 
     A user is erased if their last change is a delete. All other rows, copies and rows with nulls
     included, are written unchanged, and the written tables are checked for erased ids. Running the
-    job again keeps the tables that are complete and only repeats the check.
+    job again for the same users keeps the tables that are complete and only repeats the check. For
+    other users it writes the next version; see :func:`current_version`.
 
     Returns a receipt per erased user: ``deleted_at``, ``had_profile``, and the link rows that they
     owned (``own_rows``) or that named them on another list (``other_rows``).
     """
-    erased = materialize(
-        deciding_changes(changes).where("kind = 'delete'").selectExpr("user_id", "changed_at AS deleted_at")
-    )
+    erased = erased_users(changes)
     ids, hot = erased.select("user_id"), HotKeys.find(links, *LINK)
-    kept_links = links
-    for end in LINK:
-        kept_links = hot.lookup(kept_links, ids.toDF(end), end, "left_anti", by_split())
-
+    version = _version_for(ids, output)
     left = _traces(
         ids,
-        _write_once(profiles.join(ids, "user_id", "left_anti"), f"{output}/user_profiles.parquet"),
-        _write_once(kept_links.select(*links.columns), f"{output}/friend_links.parquet"),
+        _write_once(profiles.join(ids, "user_id", "left_anti"), f"{version}/user_profiles.parquet"),
+        _write_once(without_users(links, ids, hot), f"{version}/friend_links.parquet"),
         hot,
     ).count()
     if left:
-        raise RuntimeError(f"{left} erased users are still named in {output}")
+        raise RuntimeError(f"{left} erased users are still named in {version}")
+    folders.mark_finished(ids.sparkSession, version)
 
     return (
         erased.join(_traces(ids, profiles, links, hot), "user_id", "left")
@@ -45,6 +56,26 @@ def erase_users(changes: DataFrame, profiles: DataFrame, links: DataFrame, outpu
     )
 
 
+def current_version(spark: SparkSession, output: str) -> str:
+    """The data folder of the last checked erasure. Earlier ones hold users erased since, so expire them."""
+    versions = [f"{output}/{name}" for name in _versions(spark, output)]
+    checked = [version for version in versions if folders.is_finished(spark, version)]
+    if not checked:
+        raise FileNotFoundError(f"no finished erasure in {output}")
+    return checked[-1]
+
+
+def _versions(spark: SparkSession, output: str) -> list[str]:
+    return [name for name in folders.names(spark, output) if name.startswith("version-")]
+
+
+def _version_for(ids: DataFrame, output: str) -> str:
+    """The folder of the last version if it erases these ``ids``, and else of the next one."""
+    versions, digest = _versions(ids.sparkSession, output), ids.agg(log_digest("user_id")).first()[0]
+    is_repeat = bool(versions) and versions[-1].endswith(f"-{digest}")
+    return f"{output}/version-{len(versions) + (not is_repeat):06d}-{digest}"
+
+
 def _write_once(rows: DataFrame, path: str) -> DataFrame:
     spark = rows.sparkSession
     folders.set_aside_unfinished(spark, path)

@@ -21,6 +21,11 @@ def friend_arcs(lists: DataFrame) -> DataFrame:
     return lists.selectExpr("user_id", "explode(friends) AS friend_id")
 
 
+def as_links(table: DataFrame) -> DataFrame:
+    """A table of lists as its links, and a table of links as it is."""
+    return table if "friend_id" in table.columns else friend_arcs(table)
+
+
 def friend_lists(links: DataFrame) -> DataFrame:
     """One sorted, duplicate-free list per owner; empty for an owner whose entries are all null.
 

@@ -1,7 +1,7 @@
 """Mutual friends of listed pairs, and the youngest friend on each list: the four core reports.
 
-All take links, which may hold nulls and repeats; :func:`~kithgraph.operators.links.friend_arcs`
-makes them from lists. A pair exists if either user lists the other. Its mutual friends are the ids
+All take links ``(user_id, friend_id)`` or lists ``(user_id, friends)``, which may hold nulls and
+repeats. A pair exists if either user lists the other. Its mutual friends are the ids
 on both lists, the pair's own not excluded, but only two different users who list each other have any.
 """
 
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from kithgraph.operators.graph import ListGraph
 from kithgraph.operators.intersect import shared_counts, shared_ids
-from kithgraph.operators.links import PAIR, complete_links, friendships, select_pair
+from kithgraph.operators.links import PAIR, as_links, complete_links, friendships, select_pair
 from kithgraph.operators.ordering import top
 from kithgraph.operators.profiles import (
     ADDRESS,
@@ -28,7 +28,7 @@ from kithgraph.workspace import materialize
 
 def mutual_friends(links: DataFrame) -> DataFrame:
     """``user_a, user_b, mutual_friends`` for every pair; the ids ascend, and may be none."""
-    graph = ListGraph(links)
+    graph = ListGraph(as_links(links))
     friends = graph.pairs.where("reciprocal").select(*PAIR)
     shared = shared_ids(friends, graph.lists, graph.lists.hubs)
     one_sided = graph.pairs.where("NOT reciprocal").selectExpr(*PAIR, "array() AS mutual_friends")
@@ -37,7 +37,7 @@ def mutual_friends(links: DataFrame) -> DataFrame:
 
 def mutual_counts(links: DataFrame) -> DataFrame:
     """``user_a, user_b, reciprocal, mutual_count`` for every pair, without building the lists."""
-    return graph_mutual_counts(ListGraph(links))
+    return graph_mutual_counts(ListGraph(as_links(links)))
 
 
 def graph_mutual_counts(graph: ListGraph, only: DataFrame | None = None) -> DataFrame:
@@ -74,7 +74,7 @@ def mutual_friend_profiles(
     two lists are read past the scan.
     """
     low, high = sorted((one, other))
-    two_lists = materialize(complete_links(links).where(F.col("user_id").isin(low, high)))
+    two_lists = materialize(complete_links(as_links(links)).where(F.col("user_id").isin(low, high)))
     mutual = (
         two_lists.groupBy("friend_id")
         .agg(F.min("user_id").alias("user_a"), F.max("user_id").alias("user_b"))
@@ -92,7 +92,7 @@ def youngest_friend_rows(
 ) -> DataFrame:
     """Name, address and ``min_friend_age`` of users who have a profile and list a known age."""
     ages = profile_ages(profiles, as_of or date.today())
-    youngest = min_friend_age(attach_friend_ages(links, ages))
+    youngest = min_friend_age(attach_friend_ages(as_links(links), ages))
     return attach_user_profiles(youngest, profiles).select("user_id", *ADDRESS, "min_friend_age")
 
 

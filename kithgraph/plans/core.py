@@ -12,23 +12,28 @@ from kithgraph.plans import REPORT_DATE
 from kithgraph.plans.inputs import links, profiles
 from kithgraph.sources.exports import parse_links
 from kithgraph.sources.tables import read_table
+from kithgraph.workspace import frees_scratch
 
 
+@frees_scratch
 def mutual_friends(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mutual friends of every listed pair, as an array of ids."""
     return mutual.mutual_friends(links(spark, data_dir))
 
 
+@frees_scratch
 def mutual_friend_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of mutual friends of every listed pair, zeros included."""
     return mutual.mutual_counts(links(spark, data_dir))
 
 
+@frees_scratch
 def top_mutual_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten pairs with the most mutual friends."""
     return mutual.top_mutual_pairs(links(spark, data_dir))
 
 
+@frees_scratch
 def mutual_friend_profiles(
     spark: SparkSession, data_dir: str, one: int = 0, other: int = 1
 ) -> DataFrame:
@@ -36,12 +41,14 @@ def mutual_friend_profiles(
     return pair_labels(links(spark, data_dir), profiles(spark, data_dir), one, other)
 
 
+@frees_scratch
 def min_friend_ages(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
     """The age of the youngest user on every list."""
     ages = profile_ages(profiles(spark, data_dir), as_of)
     return min_friend_age(attach_friend_ages(links(spark, data_dir), ages))
 
 
+@frees_scratch
 def top_users_by_min_friend_age(
     spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE
 ) -> DataFrame:
@@ -50,6 +57,7 @@ def top_users_by_min_friend_age(
     return mutual.top_users_by_min_friend_age(*stores, as_of)
 
 
+@frees_scratch
 def exported_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """The adjacency export in the link store's shape, one row per distinct list entry."""
     return distinct_links(parse_links(read_table(spark, data_dir, "adjacency_lines"), "drop"))

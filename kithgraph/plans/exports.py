@@ -16,7 +16,7 @@ from kithgraph.plans import REPORT_DATE
 from kithgraph.sources.exports import parse_links, restore_text
 from kithgraph.sources.results import read_result
 from kithgraph.sources.tables import read_table, read_tables
-from kithgraph.workspace import new_path, scratch_path
+from kithgraph.workspace import frees_scratch, new_path, scratch_path
 
 
 def _adjacency_text(spark: SparkSession, data_dir: str) -> str:
@@ -31,6 +31,7 @@ def _both_texts(spark: SparkSession, data_dir: str) -> tuple[str, str]:
     return _adjacency_text(spark, data_dir), _profile_text(spark, data_dir)
 
 
+@frees_scratch
 def mutual_friends_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The mutual friends of every listed pair, as written to a text folder."""
     output = output or new_path(spark, "mutual-friends")
@@ -39,6 +40,7 @@ def mutual_friends_job(spark: SparkSession, data_dir: str, output: str | None =
     return written.withColumn("mutual_friends", id_list(F.col("mutual_friends")))
 
 
+@frees_scratch
 def top_mutual_pairs_job(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
@@ -49,6 +51,7 @@ def top_mutual_pairs_job(
     return reports.rank_saved_pairs(spark, f"{output}/top")
 
 
+@frees_scratch
 def pair_friend_profiles_job(
     spark: SparkSession, data_dir: str, output: str | None = None, one: int = 0, other: int = 1
 ) -> DataFrame:
@@ -58,6 +61,7 @@ def pair_friend_profiles_job(
     return read_result(spark, output, "pair_labels")
 
 
+@frees_scratch
 def top_youngest_friend_age_job(
     spark: SparkSession, data_dir: str, output: str | None = None, as_of: date = REPORT_DATE
 ) -> DataFrame:
@@ -68,6 +72,7 @@ def top_youngest_friend_age_job(
     return reports.rank_saved_users(spark, ages)
 
 
+@frees_scratch
 def resumable_report_run(
     spark: SparkSession, data_dir: str, one: int = 0, other: int = 1, as_of: date = REPORT_DATE
 ) -> DataFrame:
@@ -79,24 +84,28 @@ def resumable_report_run(
     return read_reports(spark, output)
 
 
+@frees_scratch
 def load_adjacency(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The adjacency export as a typed table with one duplicate-free list per user."""
     output = output or new_path(spark, "adjacency")
     return import_adjacency(spark, _adjacency_text(spark, data_dir), output, "drop")
 
 
+@frees_scratch
 def load_profiles(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The profile export as a typed table with one row per user, the last line winning."""
     output = output or new_path(spark, "profiles")
     return import_profiles(spark, _profile_text(spark, data_dir), output, "drop")
 
 
+@frees_scratch
 def input_line_faults(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every export line that is skipped or only partly usable, as quarantined with its reason."""
     exports = read_tables(spark, data_dir, "adjacency_lines", "profile_lines")
     return quarantine_lines(*exports, output or new_path(spark, "quarantine"))[0]
 
 
+@frees_scratch
 def youngest_friend_all_users(
     spark: SparkSession, data_dir: str, output: str | None = None, as_of: date = REPORT_DATE
 ) -> DataFrame:
@@ -106,6 +115,7 @@ def youngest_friend_all_users(
     return read_result(spark, output, "user_min_age")
 
 
+@frees_scratch
 def connectors_from_saved_lists(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
@@ -115,12 +125,14 @@ def connectors_from_saved_lists(
     return connectors(read_result(spark, output, "pair_list"))
 
 
+@frees_scratch
 def export_link_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per user, the list entries kept, added and dropped between the export and the link store."""
     lines, links = read_tables(spark, data_dir, "adjacency_lines", "friend_links")
     return list_differences(parse_links(lines, "drop"), links)
 
 
+@frees_scratch
 def export_repaired_lists(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:

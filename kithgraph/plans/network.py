@@ -4,48 +4,57 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kithgraph.analytics import distances, overview, ties
+from kithgraph.analytics import distances, overview, spread, ties, triads
 from kithgraph.operators.ranking import pagerank, spread_trust
 from kithgraph.plans import REPORT_DATE
 from kithgraph.plans.inputs import friend_graph, links, list_graph, profiles
-from kithgraph.sources.tables import read_table
+from kithgraph.sources.tables import read_table, read_tables
+from kithgraph.workspace import frees_scratch
 
 
+@frees_scratch
 def friend_triangles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every three users who are all friends, and when their triangle was complete."""
     return ties.closed_triangles(links(spark, data_dir))
 
 
+@frees_scratch
 def user_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each user's friends know each other."""
     return ties.clustering(friend_graph(spark, data_dir))
 
 
+@frees_scratch
 def triadic_closure(spark: SparkSession, data_dir: str) -> DataFrame:
     """By year, how many common friends people already had when they became friends."""
     return ties.prior_common_friends(links(spark, data_dir))
 
 
+@frees_scratch
 def network_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row of headline figures: size, reciprocity, triangles and transitivity."""
     return overview.summary(list_graph(spark, data_dir))
 
 
+@frees_scratch
 def user_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's list length, popularity and its rank, friends, and their friends' friends."""
     return overview.degrees(list_graph(spark, data_dir), profiles(spark, data_dir))
 
 
+@frees_scratch
 def degree_distributions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Histograms with tail shares of list length, popularity and mutual-friend count."""
     return overview.distributions(list_graph(spark, data_dir))
 
 
+@frees_scratch
 def monthly_friendship_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """New friendships and newly connected users by month, with running totals."""
     return overview.monthly_growth(links(spark, data_dir))
 
 
+@frees_scratch
 def network_assortativity(
     spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE
 ) -> DataFrame:
@@ -53,23 +62,46 @@ def network_assortativity(
     return overview.assortativity(friend_graph(spark, data_dir), profiles(spark, data_dir), as_of)
 
 
+@frees_scratch
 def hops_from_best_connected(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shortest chains of friends from the best-connected user to everybody else."""
     return distances.hops_from_centre(friend_graph(spark, data_dir))
 
 
+@frees_scratch
 def pair_separation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The degrees of separation of every requested pair."""
     requests = read_table(spark, data_dir, "pair_requests")
     return distances.request_separation(requests, friend_graph(spark, data_dir))
 
 
+@frees_scratch
 def user_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's influence after twenty iterations of following who lists whom."""
     return pagerank(list_graph(spark, data_dir))
 
 
+@frees_scratch
 def trust_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trust spread along friendships from the accounts that were reviewed as genuine."""
     genuine = read_table(spark, data_dir, "account_reviews").where("NOT is_fake")
     return spread_trust(friend_graph(spark, data_dir), genuine)
+
+
+@frees_scratch
+def link_triad_census(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each of the thirteen patterns of one-way and returned links joins three users."""
+    return triads.triad_census(list_graph(spark, data_dir))
+
+
+@frees_scratch
+def campaign_seeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Twenty users to make an announcement, each picked for the audience that the earlier picks miss."""
+    return spread.pick_announcers(links(spark, data_dir))
+
+
+@frees_scratch
+def exposure_trace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whom a worm passed on by adds could have reached from the accounts reviewed as fake, and how soon."""
+    events, reviews = read_tables(spark, data_dir, "friend_events", "account_reviews")
+    return spread.trace_exposure(events, reviews.where("is_fake"))

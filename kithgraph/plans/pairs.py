@@ -11,72 +11,85 @@ from kithgraph.operators.two_step import second_degree_counts, suggest_friends
 from kithgraph.plans.inputs import friend_graph, links, list_graph, profiles
 from kithgraph.sources.results import write_table
 from kithgraph.sources.tables import read_table
-from kithgraph.workspace import new_path
+from kithgraph.workspace import frees_scratch, new_path
 
 
+@frees_scratch
 def friend_pairs(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The list entries folded into a written table of pairs that shows which are one-sided."""
     return write_table(pair_relations(links(spark, data_dir)), output or new_path(spark, "pairs"))
 
 
+@frees_scratch
 def all_pairs_friend_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The names and states of the mutual friends of every pair of friends."""
     return mutuals.named_mutual_friends(list_graph(spark, data_dir), profiles(spark, data_dir))
 
 
+@frees_scratch
 def pair_request_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every requested pair, its relation and the names and states of its mutual friends."""
     requests = read_table(spark, data_dir, "pair_requests")
     return mutuals.answer_requests(requests, list_graph(spark, data_dir), profiles(spark, data_dir))
 
 
+@frees_scratch
 def top_mutual_pairs_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten pairs with the most mutual friends within each state."""
     return mutuals.top_pairs_by_state(list_graph(spark, data_dir), profiles(spark, data_dir))
 
 
+@frees_scratch
 def friend_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """People you may know: each user's ten unlinked users with the most friends in common."""
     return suggest_friends(list_graph(spark, data_dir))
 
 
+@frees_scratch
 def two_hop_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's exact number of friends of friends."""
     return second_degree_counts(friend_graph(spark, data_dir))
 
 
+@frees_scratch
 def pair_link_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every requested pair, friends or not, scored by four measures of shared neighbourhood."""
     requests = read_table(spark, data_dir, "pair_requests")
     return ties.score_requests(requests, friend_graph(spark, data_dir))
 
 
+@frees_scratch
 def tie_strength(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every friendship rated by the overlap of the two circles, with the local bridges flagged."""
     return ties.rate_ties(friend_graph(spark, data_dir))
 
 
+@frees_scratch
 def closest_friends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's three friends with the most friends in common, with names and states."""
     return ties.rank_friends(friend_graph(spark, data_dir), profiles(spark, data_dir))
 
 
+@frees_scratch
 def pending_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each user, everybody who lists them unreturned, ranked by friends in common."""
     return ties.rank_unreturned(list_graph(spark, data_dir))
 
 
+@frees_scratch
 def best_introducers(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each requested pair of non-friends, the common friend who is closest to both."""
     requests = read_table(spark, data_dir, "pair_requests")
     return ties.pick_introducers(requests, friend_graph(spark, data_dir))
 
 
+@frees_scratch
 def unfriending_by_common_friends(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of friendships that ended, by the number of friends that the two had in common."""
     return ties.ending_rates(friend_graph(spark, data_dir), read_table(spark, data_dir, "friend_events"))
 
 
+@frees_scratch
 def similar_friend_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """All pairs whose lists agree in four fifths of their ids, as those of cloned accounts do."""
     return similar_lists(links(spark, data_dir), Fraction(4, 5))

@@ -8,13 +8,16 @@ from kithgraph.analytics import demographics
 from kithgraph.analytics.duplicates import repeated_profiles
 from kithgraph.plans import REPORT_DATE
 from kithgraph.plans.inputs import friend_graph, links, profiles
+from kithgraph.workspace import frees_scratch
 
 
+@frees_scratch
 def friend_age_stats(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
     """The youngest, oldest, mean and median age on each user's list."""
     return demographics.listed_age_stats(links(spark, data_dir), profiles(spark, data_dir), as_of)
 
 
+@frees_scratch
 def top_youngest_friend_age_by_state(
     spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE
 ) -> DataFrame:
@@ -24,27 +27,32 @@ def top_youngest_friend_age_by_state(
     )
 
 
+@frees_scratch
 def state_connectedness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strongly every two states are tied by friendships, relative to their populations."""
     return demographics.state_ties(friend_graph(spark, data_dir), profiles(spark, data_dir))
 
 
+@frees_scratch
 def age_mixing(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
     """Who is friends with whom by age, in ten-year bands."""
     graph = friend_graph(spark, data_dir)
     return demographics.age_band_matrix(graph, profiles(spark, data_dir), as_of)
 
 
+@frees_scratch
 def friends_main_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where most of each user's friends live, and the share that lives in the user's own state."""
     return demographics.where_friends_live(friend_graph(spark, data_dir), profiles(spark, data_dir))
 
 
+@frees_scratch
 def place_rollup(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
     """Users, ages and friends by city, by state and overall."""
     return demographics.places(friend_graph(spark, data_dir), profiles(spark, data_dir), as_of)
 
 
+@frees_scratch
 def upcoming_friend_birthdays(
     spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE
 ) -> DataFrame:
@@ -53,6 +61,7 @@ def upcoming_friend_birthdays(
     return demographics.birthday_reminders(graph, profiles(spark, data_dir), as_of)
 
 
+@frees_scratch
 def duplicate_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accounts that repeat another's name, address and birth date, with shared list entries."""
     return repeated_profiles(profiles(spark, data_dir), links(spark, data_dir))

@@ -6,15 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kithgraph.analytics import history
 from kithgraph.jobs.erasure import erase_users
+from kithgraph.jobs.month_end import publish_month_end
 from kithgraph.jobs.quality import audit_links
 from kithgraph.jobs.refresh import PairCounts, YoungestFriendAges
+from kithgraph.jobs.release import read_release, write_release
+from kithgraph.jobs.report_run import read_reports
 from kithgraph.jobs.stores import LinkStore, ProfileStore
 from kithgraph.plans import REPORT_DATE
 from kithgraph.sources.results import write_table
-from kithgraph.sources.tables import read_tables
-from kithgraph.workspace import new_path
+from kithgraph.sources.tables import read_tables, table_path
+from kithgraph.workspace import frees_scratch, new_path
 
 
+@frees_scratch
 def link_integrity_audit(
     spark: SparkSession, data_dir: str, output: str | None = None, as_of: date = REPORT_DATE
 ) -> DataFrame:
@@ -23,6 +27,7 @@ def link_integrity_audit(
     return audit_links(links, profiles, as_of, output or new_path(spark, "offenders"))
 
 
+@frees_scratch
 def merge_friend_events(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The link store after merging the add and remove events in daily batches."""
     links, events = read_tables(spark, data_dir, "friend_links", "friend_events")
@@ -32,6 +37,7 @@ def merge_friend_events(spark: SparkSession, data_dir: str, output: str | None =
     return store.read()
 
 
+@frees_scratch
 def upsert_profiles(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The profile store after merging the inserts, updates and deletes in daily batches."""
     profiles, changes = read_tables(spark, data_dir, "user_profiles", "profile_changes")
@@ -41,24 +47,20 @@ def upsert_profiles(spark: SparkSession, data_dir: str, output: str | None = Non
     return store.read()
 
 
-def refresh_mutual_counts(
-    spark: SparkSession, data_dir: str, output: str | None = None, batch: str = "events"
-) -> DataFrame:
+@frees_scratch
+def refresh_mutual_counts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The pairs whose saved mutual-friend count changes when the friend events are applied."""
     links, events = read_tables(spark, data_dir, "friend_links", "friend_events")
     output = output or new_path(spark, "pair-counts")
     store, counts = LinkStore(spark, output), PairCounts(spark, output)
     store.open(links)
     counts.open(links)
-    return counts.apply_events(store, events, batch)
+    return counts.apply_events(store, events)
 
 
+@frees_scratch
 def refresh_youngest_friend_age(
-    spark: SparkSession,
-    data_dir: str,
-    output: str | None = None,
-    batch: str = "changes",
-    as_of: date = REPORT_DATE,
+    spark: SparkSession, data_dir: str, output: str | None = None, as_of: date = REPORT_DATE
 ) -> DataFrame:
     """The users whose saved youngest-friend age changes when the profile changes are applied."""
     links, profiles, changes = read_tables(
@@ -66,28 +68,59 @@ def refresh_youngest_friend_age(
     )
     ages = YoungestFriendAges(spark, output or new_path(spark, "youngest-ages"), as_of)
     ages.open(links, profiles)
-    return ages.apply_changes(links, profiles, changes, batch)
+    return ages.apply_changes(links, changes)
 
 
+@frees_scratch
 def erase_deleted_users(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """A receipt for each deleted account, once it is gone from written profiles and lists."""
     tables = read_tables(spark, data_dir, "profile_changes", "user_profiles", "friend_links")
     return erase_users(*tables, output or new_path(spark, "erased"))
 
 
+@frees_scratch
 def address_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """A written table of each user's addresses with the periods in which they held."""
     tables = read_tables(spark, data_dir, "user_profiles", "profile_changes")
     return write_table(history.address_periods(*tables), output or new_path(spark, "addresses"))
 
 
+@frees_scratch
 def link_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """A written table of the periods during which each user listed each friend."""
     tables = read_tables(spark, data_dir, "friend_links", "friend_events")
     return write_table(history.link_periods(*tables), output or new_path(spark, "link-history"))
 
 
+@frees_scratch
 def edits_by_state_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """List edits counted by the states in which both users lived at the moment of the edit."""
     tables = read_tables(spark, data_dir, "friend_events", "user_profiles", "profile_changes")
     return history.edits_between_states(*tables)
+
+
+@frees_scratch
+def month_end_reports(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    one: int = 0,
+    other: int = 1,
+    as_of: date = REPORT_DATE,
+) -> DataFrame:
+    """The lines of all four reports, from the lists and profiles as both change logs leave them."""
+    output = output or new_path(spark, "month-end")
+    tables = ("friend_links", "friend_events", "user_profiles", "profile_changes")
+    publish_month_end(spark, *(table_path(data_dir, name) for name in tables), one, other, output, as_of)
+    return read_reports(spark, output)
+
+
+@frees_scratch
+def pseudonymous_export(
+    spark: SparkSession, data_dir: str, output: str | None = None, secret: str = "release-1:"
+) -> DataFrame:
+    """The network as written for release: gap-free aliases, and coarse profiles with the rare ones hidden."""
+    output = output or new_path(spark, "pseudonymous")
+    tables = table_path(data_dir, "friend_links"), table_path(data_dir, "user_profiles")
+    write_release(spark, *tables, secret, f"{output}/release", f"{output}/aliases")
+    return read_release(spark, f"{output}/release")

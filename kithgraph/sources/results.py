@@ -9,7 +9,8 @@
 ==================  =================================================================
 
 Nothing is quoted, so text that holds a comma does not read back; profiles parsed from a text export
-never hold one. No writer replaces anything: each refuses a path that exists.
+never hold one. A line break in a text is written as a space. No writer replaces anything: each refuses
+a path that exists.
 """
 
 from collections.abc import Callable
@@ -19,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from kithgraph import folders
-from kithgraph.functions.labels import delimited, id_list
+from kithgraph.functions.labels import delimited, id_list, one_line
 from kithgraph.functions.parsing import list_items
 from kithgraph.operators.links import PAIR
 from kithgraph.operators.profiles import ADDRESS
@@ -44,7 +45,7 @@ def _parse_ids(text: Column) -> list[Column]:
 def _format_address_and_age() -> Column:
     age = F.col("min_friend_age")
     fields = [*map(F.col, ADDRESS), age.cast("decimal(11, 1)")]
-    return F.when(age.isNotNull(), delimited(",", *fields))
+    return F.when(age.isNotNull(), one_line(delimited(",", *fields)))
 
 
 def _parse_address_and_age(text: Column) -> list[Column]:
@@ -61,12 +62,13 @@ def _plain(name: str, data_type: str) -> _Half:
 _NOTHING = _Half(lambda: F.lit(""), lambda text: [])
 _PAIR = _Half(lambda: delimited(",", *map(F.col, PAIR)), _parse_pair)
 _IDS = _Half(lambda: id_list(F.col("mutual_friends")), _parse_ids)
+_LABELS = _Half(lambda: one_line(F.col("friends")), lambda text: [text.alias("friends")])
 _ADDRESS_AND_AGE = _Half(_format_address_and_age, _parse_address_and_age)
 
 LAYOUTS = {
     "pair_list": (_PAIR, _IDS),
     "pair_count": (_PAIR, _plain("mutual_count", "bigint")),
-    "pair_labels": (_PAIR, _plain("friends", "string")),
+    "pair_labels": (_PAIR, _LABELS),
     "user_min_age": (_plain("user_id", "bigint"), _ADDRESS_AND_AGE),
     "ranked_user": (_NOTHING, _ADDRESS_AND_AGE),
 }

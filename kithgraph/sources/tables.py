@@ -20,12 +20,22 @@ SCHEMAS = {
     ),
     "pair_requests": "request_id BIGINT, user_id BIGINT, other_id BIGINT",
     "account_reviews": "user_id BIGINT, is_fake BOOLEAN",
+    "known_groups": "group_id BIGINT, kind STRING",
+    "group_members": "group_id BIGINT, user_id BIGINT, joined_at TIMESTAMP",
 }
 
 
+def table_path(data_dir: str, name: str) -> str:
+    return f"{data_dir}/{name}.parquet"
+
+
+def read_as(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Open ``path`` with the declared schema of a table, so no footer is read to infer it."""
+    return spark.read.schema(SCHEMAS[name]).parquet(path)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Open one table with its declared schema, so no footer is read to infer it."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return read_as(spark, table_path(data_dir, name), name)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

@@ -72,9 +72,17 @@ def odd_tables(seed: int = 1) -> dict[str, list[tuple]]:
         "profile_changes": _changes(chance, users),
         "pair_requests": [(number, *pair) for number, pair in enumerate(requests)],
         "account_reviews": [(user, chance.choice([True, False, False, None])) for user in [*users[::3], 950]],
+        "known_groups": [(1, "interest"), (2, "club"), (3, None), (4, "Club"), (LARGEST_ID, "household")],
+        "group_members": _memberships(users),
     }
 
 
+def _memberships(users: list[int]) -> list[tuple]:
+    rolls = {1: [*users[::2], 0, 0, None], 2: [300, 301, 302, 6, 999], 3: [8], 9: [0, 1], None: [0, 1]}
+    rolls[LARGEST_ID] = [100, 101, 102]
+    return [(group, user, None) for group, members in rolls.items() for user in members]
+
+
 def _links(chance: random.Random) -> list[tuple]:
     crowd = [*range(6, 60), -4, LARGEST_ID, SMALLEST_ID]
     edges = [(hub, user) for hub in range(6) for user in crowd if chance.random() < 0.8 / (1 + hub / 2)]

@@ -8,11 +8,12 @@ from pathlib import Path
 import pytest
 
 from kithgraph.analytics.groups import overlapping_memberships
+from kithgraph.analytics.spread import pick_announcers
 from kithgraph.operators.components import connected_components
 from kithgraph.operators.graph import FriendGraph
 from kithgraph.operators.two_step import suggest_friends
 from kithgraph.plans import groups, network
-from kithgraph.plans.inputs import list_graph
+from kithgraph.plans.inputs import links, list_graph
 from tests import brute_force
 from tests.networks import both_ways, frame, write_tables
 from tests.support import LINKS, bag, by_first, stored_rows, tuples
@@ -120,6 +121,32 @@ def test_trust(spark, data_dir, friends):
     assert by_first(network.trust_scores(spark, data_dir)) == expected
 
 
+def test_critical_users(spark, data_dir, friends):
+    expected = {}
+    for user in friends:
+        others = brute_force.distances(friends, user).keys() - {user}
+        pieces = [size for _, size in set(brute_force.components(brute_force.within(friends, others)).values())]
+        if len(pieces) > 1:
+            expected[user] = (len(friends[user]), len(others) + 1, len(pieces), len(others) - max(pieces))
+    assert by_first(groups.critical_users(spark, data_dir)) == expected
+
+
+@pytest.mark.parametrize(("folder", "count", "shortlist"), [("sample_dir", 20, 512), ("odd_dir", 99, 12)])
+def test_announcers_are_the_greedy_picks(spark, request, folder, count, shortlist):
+    data_dir, audiences = request.getfixturevalue(folder), defaultdict(set)
+    for user, listed in brute_force.read_lists(data_dir).items():
+        for friend in listed - {user}:
+            audiences[friend] |= {friend, user}
+            audiences[user].add(user)
+    expected, reached = [], set()
+    while len(expected) < count and len(reached) < len(audiences):
+        pick = min(audiences, key=lambda user: (-len(audiences[user] - reached), user))
+        gained, reached = len(audiences[pick] - reached), reached | audiences[pick]
+        share = pytest.approx(len(reached) / len(audiences))
+        expected.append((len(expected) + 1, pick, len(audiences[pick]), gained, len(reached), share))
+    assert tuples(pick_announcers(links(spark, data_dir), count, shortlist)) == expected
+
+
 def test_core_numbers(spark, data_dir, friends):
     expected = {u: (len(friends[u]), core) for u, core in brute_force.core_numbers(friends).items()}
     assert by_first(groups.core_numbers(spark, data_dir)) == expected

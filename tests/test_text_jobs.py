@@ -205,6 +205,17 @@ def test_the_command_line_reports_success_and_failure(adjacency, profiles, outpu
     assert main(command) == 1
 
 
-def test_the_command_line_runs_a_named_query(spark, odd_dir, output):
-    assert main(["query", "top_mutual_pairs", odd_dir, output]) == 0
-    assert spark.read.parquet(output).count() == 10
+def test_the_four_reports_take_lists_as_they_are_loaded(spark, adjacency, profiles):
+    lists, people = kithgraph.read_adjacency(spark, adjacency), kithgraph.read_profiles(spark, profiles)
+    assert (1, 2, (3, 10)) in tuples(kithgraph.mutual_friends(lists))
+    assert tuples(kithgraph.top_mutual_pairs(lists, k=1)) == [(1, 1, 2, 2)]
+    assert kithgraph.mutual_friend_profiles(lists, people, 2, 1).first().friends[0] == (3, "Cy", "Oregon")
+    assert kithgraph.top_users_by_min_friend_age(lists, people, DAY).first().min_friend_age == 68
+
+
+def test_the_command_line_runs_a_named_query_with_its_settings(spark, odd_dir, output):
+    codec = "spark.sql.parquet.compression.codec"
+    with configured(spark, {codec: "snappy"}):
+        assert main(["query", "top_mutual_pairs", odd_dir, output, "--conf", f"{codec}=gzip"]) == 0
+    written = spark.read.parquet(output)
+    assert written.count() == 10 and all(file.endswith(".gz.parquet") for file in written.inputFiles())

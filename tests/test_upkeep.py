@@ -7,8 +7,8 @@ from urllib.parse import urlparse
 
 import pytest
 
-from kithgraph import folders, workspace
-from kithgraph.jobs.erasure import erase_users
+from kithgraph import folders, settings, workspace
+from kithgraph.jobs.erasure import current_version, erase_users
 from kithgraph.jobs.refresh import PairCounts, YoungestFriendAges
 from kithgraph.jobs.stores import LinkStore, ProfileStore
 from kithgraph.operators.incremental import affected_pairs
@@ -17,8 +17,8 @@ from kithgraph.operators.profiles import attach_friend_ages, min_friend_age, pro
 from kithgraph.plans import REPORT_DATE, upkeep
 from kithgraph.sources.merge_table import DELETED, MergeTable
 from kithgraph.sources.tables import SCHEMAS, read_table, read_tables
-from tests.networks import FEBRUARY, frame
-from tests.support import bag, by_first, defined_result, stored_rows, tuples
+from tests.networks import FEBRUARY, frame, odd_tables, write_tables
+from tests.support import bag, by_first, configured, defined_result, physical_plan, stored_rows, tuples
 
 ROWS = "id BIGINT, version BIGINT, text STRING"
 
@@ -62,6 +62,25 @@ def test_small_batches_are_folded_without_rewriting_a_large_table(spark, tmp_pat
         table.compact()
 
 
+def test_a_read_by_key_opens_one_bucket_and_a_full_read_shuffles_once(spark, tmp_path, capsys):
+    links = spark.range(0, 60_000, 1, 6).selectExpr("if(id % 3 = 0, 0, id % 997) AS user_id", "id AS friend_id")
+    small = {
+        settings.BUCKET_BYTES: "40000",
+        settings.HOT_KEY_ROWS: "10",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "40k",
+    }
+    with configured(spark, small):
+        table = MergeTable(spark, str(tmp_path), "user_id BIGINT, friend_id BIGINT", links.columns)
+        table.create(workspace.materialize(links))
+        table.merge(spark.sql("SELECT 7 AS user_id, -1 AS friend_id"), "a")
+        one_user, everything = table.read(spark.sql("SELECT 7 AS user_id")), table.read()
+    assert "PartitionFilters: [isnotnull(key_bucket" in physical_plan(one_user, capsys)
+    assert bag(one_user) == bag(links.where("user_id = 7")) | {(7, -1): 1}
+    assert physical_plan(everything, capsys).count(") Exchange") == 1 and everything.count() == 60_001
+    snapshot = spark.read.parquet(str(next(tmp_path.glob("*/batch=start"))))
+    assert snapshot.where("user_id = 0").select("_metadata.file_path").distinct().count() > 1
+
+
 def test_a_batch_is_invisible_until_it_is_committed(table, monkeypatch):
     def stop(*_):
         raise KeyboardInterrupt
@@ -106,36 +125,69 @@ def test_a_small_batch_recounts_few_pairs_and_equals_a_fresh_count(spark, odd_di
     at = FEBRUARY + timedelta(days=1)
     events = frame(spark, SCHEMAS["friend_events"], [(n, *edit, at, at) for n, edit in enumerate(edits)])
 
-    changes = tuples(counts.apply_events(store, events, "first"))
+    changes = tuples(counts.apply_events(store, events))
     assert {(300, 301, 3, 2), (612, 613, 0, None), (0, 990, None, 0), (100, 101, 0, 1)} <= set(changes)
     fresh = bag(mutual_counts(store.read()))
     assert bag(counts.table.read()) == fresh
-    assert affected_pairs(store.read(), events.select("user_id", "friend_id")).count() < len(fresh) / 4
-    assert counts.apply_events(store, events, "again").count() == 0
+    assert affected_pairs(events.select("user_id", "friend_id"), store.read(), store.read()).count() < len(fresh) / 4
+    assert counts.apply_events(store, events).count() == 0
+
+
+PARTS = {
+    "half, then all": lambda rows: (rows[::2], rows),
+    "later half, then earlier": lambda rows: (rows[len(rows) // 2 :], rows[: len(rows) // 2]),
+}
+
+
+def refresh_twice(spark, tmp_path, query, log, parts, saved):
+    """Run a refresh on two parts of a log. The second run must return just what it changes in ``saved()``."""
+    tables, states = odd_tables(), []
+    for number, part in enumerate(PARTS[parts](tables[log])):
+        data_dir = write_tables(tmp_path / str(number), tables | {log: part})
+        changes = tuples(query(spark, data_dir, str(tmp_path / "out")))
+        states.append({row[:-1]: row[-1] for row in tuples(saved())})
+    before, after = states
+    differences = [(*key, before.get(key), after.get(key)) for key in before | after]
+    assert changes and set(changes) == {row for row in differences if row[-2] != row[-1]}
 
 
-def test_refreshed_ages_equal_a_fresh_computation(spark, odd_dir, tmp_path):
-    upkeep.refresh_youngest_friend_age(spark, odd_dir, str(tmp_path))
+@pytest.mark.parametrize("parts", PARTS)
+def test_refreshed_counts_equal_a_fresh_count(spark, odd_dir, tmp_path, parts):
+    table = PairCounts(spark, str(tmp_path / "out")).table
+    query, log = upkeep.refresh_mutual_counts, "friend_events"
+    refresh_twice(spark, tmp_path, query, log, parts, lambda: table.read().drop("reciprocal"))
+    links = spark.createDataFrame(defined_result("merge_friend_events", odd_dir))
+    assert bag(table.read()) == bag(mutual_counts(links))
+
+
+@pytest.mark.parametrize("parts", PARTS)
+def test_refreshed_ages_equal_a_fresh_computation(spark, odd_dir, tmp_path, parts):
+    table = YoungestFriendAges(spark, str(tmp_path / "out"), REPORT_DATE).table
+    refresh_twice(spark, tmp_path, upkeep.refresh_youngest_friend_age, "profile_changes", parts, table.read)
     ages = profile_ages(spark.createDataFrame(defined_result("upsert_profiles", odd_dir)), REPORT_DATE)
     fresh = min_friend_age(attach_friend_ages(read_table(spark, odd_dir, "friend_links"), ages))
-    assert bag(YoungestFriendAges(spark, str(tmp_path), REPORT_DATE).table.read()) == bag(fresh)
+    assert bag(table.read()) == bag(fresh)
 
 
 @pytest.mark.usefixtures("as_if_large")
-def test_erasure_keeps_all_other_rows_and_can_be_repeated(spark, odd_dir, tmp_path):
+def test_erasure_keeps_all_other_rows_and_can_be_extended_and_repeated(spark, odd_dir, tmp_path):
     inputs = read_tables(spark, odd_dir, "profile_changes", "user_profiles", "friend_links")
+    erase_users(inputs[0].where("user_id = 3"), *inputs[1:], str(tmp_path))
     receipts = by_first(erase_users(*inputs, str(tmp_path)))
+    version = current_version(spark, str(tmp_path))
     for name, id_columns in (("user_profiles", 1), ("friend_links", 2)):
         kept = [row for row in stored_rows(odd_dir, name) if not receipts.keys() & row[:id_columns]]
-        assert sorted(tuples(read_table(spark, str(tmp_path), name)), key=repr) == sorted(kept, key=repr)
+        assert sorted(tuples(read_table(spark, version, name)), key=repr) == sorted(kept, key=repr)
     assert by_first(erase_users(*inputs, str(tmp_path))) == receipts
+    assert current_version(spark, str(tmp_path)) == version
 
 
-def test_erasure_notices_ids_left_in_its_output(spark, odd_dir, tmp_path):
-    changes, *stores = read_tables(spark, odd_dir, "profile_changes", "user_profiles", "friend_links")
-    erase_users(changes.limit(0), *stores, str(tmp_path))
+def test_erasure_notices_ids_left_in_its_output(spark, odd_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr("kithgraph.jobs.erasure.without_users", lambda links, *_: links)
     with pytest.raises(RuntimeError, match="still named"):
-        erase_users(changes, *stores, str(tmp_path))
+        erase_users(*read_tables(spark, odd_dir, "profile_changes", "user_profiles", "friend_links"), str(tmp_path))
+    with pytest.raises(FileNotFoundError):
+        current_version(spark, str(tmp_path))
 
 
 def test_the_audit_writes_its_offenders(spark, odd_dir, tmp_path):
@@ -154,3 +206,17 @@ def test_scratch_tables_lie_in_the_shared_folder_until_their_scope_ends(spark, o
         assert file.is_relative_to(spark.conf.get("spark.checkpoint.dir"))
         assert workspace.row_count(stored) == source.count()
     assert not file.exists()
+
+
+def test_a_query_frees_the_scratch_tables_that_its_result_does_not_read(spark):
+    files = []
+
+    @workspace.frees_scratch
+    def query():
+        first = workspace.materialize(spark.range(5))
+        second = workspace.materialize(first.where("id > 1"))
+        files.extend(Path(urlparse(table.inputFiles()[0]).path) for table in (first, second))
+        return second.selectExpr("sum(id)")
+
+    assert query().first()[0] == 9
+    assert [file.exists() for file in files] == [False, True]
