@@ -1,9 +1,11 @@
 """Small corpora for the tests. All text here is made up."""
 
+import os
 import random
 import re
 
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +20,12 @@ SYLLABLES = {
 WORKING_NAMES = ["key", "record", "bucket", "start", "size", "count", "node", "rank", "label", "weight", "queries"]
 
 
+def tokenizer_path(name: str) -> str:
+    if "TOKENIZER_DIR" not in os.environ:
+        pytest.skip(f"set TOKENIZER_DIR to the folder that holds {name} to run this test")
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def prose(rng: random.Random, words: int, lang: str = "aa") -> str:
     return " ".join("".join(rng.choices(SYLLABLES[lang], k=rng.randint(1, 4))) for _ in range(words))
 

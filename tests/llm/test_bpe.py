@@ -1,6 +1,5 @@
 import hashlib
 import json
-import os
 import random
 from collections import Counter
 from pathlib import Path
@@ -14,7 +13,7 @@ from kithgraph.llm import queries
 from kithgraph.llm.batches import offsets_of
 from kithgraph.llm.bpe import BytePairCodec, decode_tokens, encode_texts
 from kithgraph.llm.merge_trees import Merges
-from tests.llm.corpora import clashes_survive, documents, odd_rows, with_clashes
+from tests.llm.corpora import clashes_survive, documents, odd_rows, tokenizer_path, with_clashes
 from tests.support import by_first, stored_rows
 
 WORD_BPE, BYTE_BPE = "word_bpe_49k.json", "byte_bpe_50k.json"
@@ -26,10 +25,6 @@ PIECES = [
 ]
 
 
-def tokenizer_path(name: str) -> str:
-    return os.path.join(os.environ["TOKENIZER_DIR"], name)
-
-
 def test_the_trees_make_the_leftmost_lowest_merge_each_time():
     rng, ranks = random.Random(0), {}
     while len(ranks) < 40:

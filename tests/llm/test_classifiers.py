@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 
 from kithgraph.llm import queries
-from kithgraph.llm.deobfuscation import fit_character_model, lattice, restore_texts
+from kithgraph.llm.deobfuscation import lattice, restore_texts
 from kithgraph.llm.language import LanguageModel, code_book, fit_languages, identify_languages, keep_identified
 from kithgraph.llm.quality import score_quality
 from kithgraph.llm.toxicity import fit_toxicity, score_toxicity

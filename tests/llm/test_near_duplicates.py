@@ -6,7 +6,6 @@ from fractions import Fraction
 import duckdb
 import numpy as np
 import pyarrow as pa
-import pytest
 
 from kithgraph.llm import definitions, queries
 from kithgraph.llm.embeddings import embedding_classes

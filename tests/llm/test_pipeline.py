@@ -1,10 +1,26 @@
 import random
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tests.llm.corpora import SYLLABLES, clashes_survive, documents, edited, odd_rows, prose, with_clashes
+from kithgraph.llm.recipes import TOKENIZER_FILE
+from tests.llm.corpora import (
+    SYLLABLES,
+    clashes_survive,
+    documents,
+    edited,
+    odd_rows,
+    prose,
+    tokenizer_path,
+    with_clashes,
+)
+
+
+@pytest.fixture(autouse=True)
+def tokenizer():
+    return tokenizer_path(TOKENIZER_FILE)
 
 
 def write_corpus(spark, folder, rows):
