@@ -30,7 +30,7 @@ _CORNERS_OF = {
     "210": ("201", "111D", "111U"),
     "300": ("201", "201", "201"),
 }
-# Going round a triangle, a side is 1 if its link points ahead, -1 if back, and 0 if it is returned.
+# Along a triangle, a side is 1 if its link points ahead, -1 if back, and 0 if it is returned.
 _CLOSED_PATTERN = """
     CASE abs(x) + abs(y) + abs(z)
         WHEN 0 THEN '300'
