@@ -9,12 +9,12 @@ from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType
+from pyspark.sql.types import AtomicType, StructType, VariantType
 
 from kithgraph import settings
 from kithgraph.workspace import is_stored, row_count
@@ -39,6 +39,15 @@ def _digest(key: Key) -> str:
     return f"xxhash64({', '.join(key_columns(key))})"
 
 
+def _scalars(fields: StructType, get: Callable[[str], Column]) -> Iterator[Column]:
+    """The plain values of a row, those inside structs included."""
+    for column in fields:
+        if isinstance(column.dataType, StructType):
+            yield from _scalars(column.dataType, get(column.name).getField)
+        elif isinstance(column.dataType, AtomicType) and not isinstance(column.dataType, VariantType):
+            yield get(column.name)
+
+
 @dataclass(frozen=True)
 class HotKeys:
     """A table's heaviest keys: for the hash of each, the number of salts to spread its rows over."""
@@ -93,8 +102,7 @@ class HotKeys:
     def salted(self, rows: DataFrame, key: Key, spread_by: Column | None = None) -> DataFrame:
         """Give every row one salt. By default it follows the row's scalars, so retries agree."""
         if spread_by is None:
-            scalars = (column.name for column in rows.schema if isinstance(column.dataType, AtomicType))
-            spread_by = F.xxhash64(*scalars)
+            spread_by = F.xxhash64(*_scalars(rows.schema, F.col))
         return rows.withColumn(SALT, F.pmod(spread_by, self._salt_count(key)).cast("int"))
 
     def replicated(self, table: DataFrame, key: Key) -> DataFrame:

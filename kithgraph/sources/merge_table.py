@@ -73,6 +73,7 @@ class MergeTable:
         self._compact_after = compact_after
         self._bucket_by = self.keys[:1] if bucket_by is None else key_columns(bucket_by)
         self._known_commits: list[_Commit] = []
+        self._opened: dict[_Commit, DataFrame] = {}
 
     def exists(self) -> bool:
         return bool(self._commits())
@@ -201,14 +202,18 @@ class MergeTable:
         reader = self.spark.read.schema(self._stored_schema)
         plain = [self._folder(commit) for commit in commits if commit.buckets == "1"]
         scans = [reader.parquet(*plain)] if plain or not commits else []
-        for commit in commits:
-            if commit.buckets != "1":
-                rows = reader.parquet(self._folder(commit))
-                # A folder without rows has no partitions.
-                if matching is not None and _BUCKET in rows.columns:
-                    wanted = matching.select(self._bucket(int(commit.buckets))).distinct().collect()
-                    rows = rows.where(F.col(_BUCKET).isin([row[0] for row in wanted]))
-                scans.append(rows.drop(_BUCKET))
+        # Opening a bucketed folder lists all its files, so it stays open from one read to the next.
+        self._opened = {
+            commit: self._opened.get(commit) or reader.parquet(self._folder(commit))
+            for commit in commits
+            if commit.buckets != "1"
+        }
+        for commit, rows in self._opened.items():
+            # A folder without rows has no partitions.
+            if matching is not None and _BUCKET in rows.columns:
+                wanted = matching.select(self._bucket(int(commit.buckets))).distinct().collect()
+                rows = rows.where(F.col(_BUCKET).isin([row[0] for row in wanted]))
+            scans.append(rows.drop(_BUCKET))
         return union_all(scans)
 
     def _bucket(self, buckets: int) -> Column:

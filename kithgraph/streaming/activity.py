@@ -64,7 +64,7 @@ class TrendingStream(StreamJob):
     """Per sliding window, the ``k`` users whom the most distinct people added.
 
     A late add may change any window, so who added whom is stored by window, without expiry. A batch
-    ranks only its own windows again.
+    counts again only the users whom it adds, in its own windows.
     """
 
     def __init__(
@@ -93,10 +93,15 @@ class TrendingStream(StreamJob):
 
     def apply(self, updates: DataFrame, batch: str) -> None:
         self._adds.merge(updates.distinct(), batch)
-        adds = self._adds.read(updates.select("window_start").distinct())
-        counts = adds.groupBy("window_start", "friend_id").agg(F.count("*").alias("adders"))
+        entry = ["window_start", "friend_id"]
+        added = materialize(updates.select(*entry).distinct())
+        recounted = self._adds.read(added).groupBy(*entry).agg(F.count("*").alias("adders"))
+
+        # Counts never fall, so a window's new leaders are its old ones or were just added.
+        leaders = self._table.read(added.select("window_start").distinct(), before=batch).drop("place")
+        contenders = recounted.unionByName(leaders).groupBy(*entry).agg(F.max("adders").alias("adders"))
         order = [F.desc("adders"), "friend_id"]
-        self._table.merge(top_per_group(counts, "window_start", order, self._k), batch)
+        self._table.merge(top_per_group(contenders, "window_start", order, self._k), batch)
 
     def result(self) -> DataFrame:
         return self._table.read()

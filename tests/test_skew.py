@@ -32,7 +32,8 @@ def test_a_salted_join_equals_the_plain_one(spark, rows, how):
 def test_no_salted_key_is_much_larger_than_the_threshold(rows):
     hot = HotKeys.find(rows, "key")
     assert len(hot) == 2
-    assert max(bag(hot.salted(rows, "key").select("key", SALT)).values()) < 120
+    for table in (rows, rows.selectExpr("key", "struct(id, map(1, 2)) AS record")):
+        assert max(bag(hot.salted(table, "key").select("key", SALT)).values()) < 120
 
 
 def test_sliced_scans_equal_plain_windows(rows):
