@@ -13,25 +13,41 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 SLICE_BYTES = 6 << 20
 
 
+def limit_batches(spark: SparkSession, max_bytes: int = 4 << 20) -> None:
+    """Make the session send Python small batches, unless its owner has chosen a size.
+
+    A batch is held outside the heap by the executor and again by the worker, and texts fill any batch.
+    """
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, str(max_bytes))
+
+
 def clean_text(text: Column | str) -> Column:
     """The text with null as empty and with broken byte sequences replaced."""
     return F.make_valid_utf8(F.coalesce(text, F.lit("")))
 
 
 def text_slices(texts: pa.Array, max_bytes: int = SLICE_BYTES, max_rows: int = 4096) -> Iterator[slice]:
-    """Consecutive runs of texts within both limits. A longer text makes a run of its own."""
+    """Consecutive runs of texts within both limits. A longer text makes a run of its own.
+
+    Workers outlive their tasks, and the allocators of Arrow and NumPy would each hold on to the most that
+    any slice has ever needed. So both hand back what is free after every run.
+    """
     offsets, start = offsets_of(pc.binary_length(texts).to_numpy()), 0
     while start < len(texts):
         fitting = int(np.searchsorted(offsets, offsets[start] + max_bytes, "right")) - 1
         end = min(max(fitting, start + 1), start + max_rows)
         yield slice(start, end)
         start = end
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
 
 
 def per_text(function: Callable[[pa.Array], pa.Array], returns: str, text: Column | str = "text") -> Column:
