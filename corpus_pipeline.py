@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from kithgraph import folders
 from kithgraph.llm import recipes
+from kithgraph.llm.batches import limit_batches
 from kithgraph.llm.bpe import encode_and_decode
 from kithgraph.llm.jaccard import drop_near_duplicates
 from kithgraph.llm.language import keep_identified
@@ -19,16 +20,19 @@ from kithgraph.workspace import scratch_path, scratch_scope
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents whose text has no letters, or is in no one language clearly."""
+    limit_batches(spark)
     return keep_identified(docs, recipes.language_model(docs))
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of documents that share 80% of their five-word shingles, directly or in a chain, keep the first."""
+    limit_batches(spark)
     return drop_near_duplicates(docs, shingle_words=5, threshold=0.8)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Mask the credentials in every text, and count the characters of the masked ones again."""
+    limit_batches(spark)
     n_chars = F.when(F.col("text").contains(MASK), F.length("text")).otherwise(F.col("n_chars"))
     return redact_secrets(docs).withColumn("n_chars", n_chars)
 
@@ -44,6 +48,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The token ids of every row of the mix, with a digest of the text that they decode to."""
+    limit_batches(spark)
     return encode_and_decode(docs, recipes.word_codec()).selectExpr(
         "doc_id",
         "lang",
