@@ -15,9 +15,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kithgraph.llm.batches import Words, as_matrix, matrix_rows, per_text, text_slices
+from kithgraph.llm.batches import Words, matrix_rows, per_text, text_slices
 from kithgraph.llm.deobfuscation import CharacterModel, fit_character_model, restore_texts
-from kithgraph.llm.training import Logistic, fit_logistic, labelled_sample, sigmoid
+from kithgraph.llm.training import Logistic, fit_logistic, labelled_sample, sigmoid, training_matrix
 from kithgraph.workspace import measure, release
 
 _BEGINNINGS = range(3, 11)
@@ -59,13 +59,13 @@ def fit_toxicity(
     )
     cues = _telling_cues(examples, counts["toxic"], counts["clean"], max_cues)
     described = per_text(lambda texts: matrix_rows(_features(texts, cues)), "ARRAY<FLOAT>", "restored")
-    table = examples.select("label", "weight", F.xxhash64("restored").alias("order"), described.alias("features"))
-    table = table.toArrow().sort_by([("label", "ascending"), ("order", "ascending")])
+    rows = examples.select("label", "weight", F.xxhash64("restored").alias("order"), described.alias("features"))
+    table, features = training_matrix(rows, len(cues) + 1)
     release(examples)
 
     # Scaling a doubtful cue down makes the penalty on its weight stricter.
     trust = np.append(np.minimum(cues["evidence"].to_numpy() / _FULL_EVIDENCE, 1) ** 2, len(cues) > 0)
-    features = as_matrix(table["features"], len(trust)) * trust.astype(np.float32)
+    features *= trust
     fitted = fit_logistic(features, table["label"].to_numpy(), 0.05, table["weight"].to_numpy())
     return ToxicityModel(characters, cues, Logistic(fitted.weights * trust, fitted.bias))
 

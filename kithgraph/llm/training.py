@@ -4,9 +4,12 @@ from collections import deque
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kithgraph.llm.batches import as_matrix, offsets_of
 from kithgraph.operators.ordering import top_per_group
 
 _MAX_ITERATIONS = 150
@@ -35,6 +38,20 @@ def labelled_sample(rows: DataFrame, labels: DataFrame, max_rows: int) -> DataFr
     return grouped.agg(F.min(F.struct(*others)).alias("row")).select("doc_id", "label", "weight", "row.*")
 
 
+def training_matrix(sample: DataFrame, width: int) -> tuple[pa.Table, np.ndarray]:
+    """Collect a bounded sample of ``label, order, features``: its other columns, and its features.
+
+    Rows come sorted by label and order, so that no fit depends on the cluster. The features are copied once.
+    """
+    table = sample.toArrow()
+    order = pc.sort_indices(table, [("label", "ascending"), ("order", "ascending")])
+    places, chunks = np.argsort(order.to_numpy()), table["features"].chunks
+    matrix = np.empty((len(table), width), np.float32)
+    for start, chunk in zip(offsets_of([len(chunk) for chunk in chunks]), chunks):
+        matrix[places[start : start + len(chunk)]] = as_matrix(chunk, width)
+    return table.drop_columns("features").take(order), matrix
+
+
 def sigmoid(margins: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -margins))
 
