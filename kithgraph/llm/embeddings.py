@@ -5,6 +5,7 @@ verified against the residents in double precision. How many cells it visits fol
 recall, which is measured against brute force before the search.
 """
 
+import logging
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -20,6 +21,8 @@ from kithgraph.llm.multi_index import ROWS_AT_ONCE, MultiIndex, unit_rows
 from kithgraph.llm.records import stored
 from kithgraph.workspace import release, row_count
 
+log = logging.getLogger(__name__)
+
 _USABLE = """exists(embedding, x -> x <> 0)
     AND forall(embedding, x -> x IS NOT NULL AND abs(x) < double('inf'))"""
 _MIN_SIDE = 8
@@ -72,6 +75,7 @@ def embedding_classes(
     )
     if row_count(nodes):
         plan = plan_search(nodes, threshold, target_recall, cell_rows, max_sample_rows, seed)
+        log.info("visiting %d of %d cells; measured recall %.3f", plan.probes, plan.index.side**2, plan.recall)
         tallies = _search(nodes, plan, threshold, tile_rows)
     else:
         tallies = vectors.sparkSession.createDataFrame([], TALLY)

@@ -25,7 +25,7 @@ QUERY = (
 Sets = tuple[np.ndarray, np.ndarray]
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
-_COLUMNS_AT_ONCE = 4096
+_CELLS_AT_ONCE = 1 << 22
 
 
 def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
@@ -50,8 +50,9 @@ def overlaps(left: Sets, right: Sets, common: np.ndarray) -> np.ndarray:
 
     sides = [cells(*left)] * 2 if left is right else [cells(*left), cells(*right)]
     shared = np.zeros([height for *_, height in sides], np.int64)
-    for low in range(0, len(common), _COLUMNS_AT_ONCE):
-        width, blocks = min(_COLUMNS_AT_ONCE, len(common) - low), []
+    step = _CELLS_AT_ONCE // max(shared.shape)
+    for low in range(0, len(common), step):
+        width, blocks = min(step, len(common) - low), []
         for rows, columns, height in sides:
             inside = (columns >= low) & (columns < low + width)
             blocks.append(np.zeros((height, width), np.float32))

@@ -13,7 +13,7 @@ from kithgraph.llm.jaccard import drop_near_duplicates, jaccard_classes
 from kithgraph.llm.linking import link_tallies
 from kithgraph.llm.multi_index import MultiIndex, unit_rows
 from tests.llm.corpora import clashes_survive, classes_of, documents, edited, odd_rows, prose, with_clashes, words_of
-from tests.support import bag
+from tests.support import bag, stored_rows
 
 VECTORS = "vec_id BIGINT, embedding ARRAY<DOUBLE>"
 
@@ -115,6 +115,14 @@ def test_vectors_near_the_threshold_are_recalled_and_none_below_it_link(spark):
     assert (found["component_id"].to_numpy() == np.where(links, np.arange(3000) % 1500, np.arange(3000))).all()
 
 
+def test_the_vector_query_reports_every_vector(spark, sample_dir):
+    ids, vectors, _ = zip(*stored_rows(sample_dir, "embeddings"))
+    cosines = unit_rows(np.array(vectors)) @ unit_rows(np.array(vectors)).T
+    found = classes_of(list(ids), lambda a, b: cosines[a, b] >= 0.95)
+    expected = Counter((vec_id, links, first, vec_id == first) for vec_id, first, links in found)
+    assert bag(queries.near_duplicate_vectors(spark, sample_dir)) == expected
+
+
 def test_a_crowded_cell_and_odd_vectors(spark, as_if_large):
     rng = np.random.default_rng(3)
     centre, nan = rng.normal(size=16), float("nan")
