@@ -34,20 +34,21 @@ def clean_text(text: Column | str) -> Column:
     return F.make_valid_utf8(F.coalesce(text, F.lit("")))
 
 
-def text_slices(texts: pa.Array, max_bytes: int = SLICE_BYTES, max_rows: int = 4096) -> Iterator[slice]:
-    """Consecutive runs of texts within both limits. A longer text makes a run of its own.
+def return_free_memory() -> None:
+    """Keep the allocators of Arrow and NumPy from each holding on to the most that they ever needed."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
-    Workers outlive their tasks, and the allocators of Arrow and NumPy would each hold on to the most that
-    any slice has ever needed. So both hand back what is free after every run.
-    """
+
+def text_slices(texts: pa.Array, max_bytes: int = SLICE_BYTES, max_rows: int = 4096) -> Iterator[slice]:
+    """Consecutive runs of texts within both limits. A longer text makes a run of its own."""
     offsets, start = offsets_of(pc.binary_length(texts).to_numpy()), 0
     while start < len(texts):
         fitting = int(np.searchsorted(offsets, offsets[start] + max_bytes, "right")) - 1
         end = min(max(fitting, start + 1), start + max_rows)
         yield slice(start, end)
         start = end
-        pa.default_memory_pool().release_unused()
-        pa.system_memory_pool().release_unused()
+        return_free_memory()
 
 
 def per_text(function: Callable[[pa.Array], pa.Array], returns: str, text: Column | str = "text") -> Column:

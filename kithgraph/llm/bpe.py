@@ -83,10 +83,10 @@ class BytePairCodec:
     """
 
     def __init__(self, path: str | Path):
-        source = Path(path).read_text(encoding="utf-8")
-        config = json.loads(source)
+        config = json.loads(Path(path).read_text(encoding="utf-8"))
         pattern, model = _split_pattern(config), config["model"]
-        self._normalizer = tokenizers.Tokenizer.from_str(source).normalizer
+        without_model = config | {"model": {"type": "BPE", "vocab": {}, "merges": []}, "added_tokens": []}
+        self._normalizer = tokenizers.Tokenizer.from_str(json.dumps(without_model)).normalizer
         self._pattern = regex.compile(pattern)
         self._exact_split = tokenizers.pre_tokenizers.Split(tokenizers.Regex(pattern), "removed", invert=True)
 

@@ -14,17 +14,18 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from kithgraph.llm.batches import (
     Words,
-    as_matrix,
     letter_codes,
     matrix_rows,
     per_text,
+    return_free_memory,
     run_sums,
     struct_array,
 )
-from kithgraph.llm.training import Logistic, fit_logistic, labelled_sample
+from kithgraph.llm.training import Logistic, fit_logistic, labelled_sample, training_matrix
 
 UNDETERMINED = "und"
 
@@ -82,17 +83,18 @@ def fit_languages(examples: DataFrame, max_training_rows: int = 4000, features:
     labels = examples.selectExpr("doc_id", "lang AS label")
     sample = labelled_sample(examples.select("doc_id", "text"), labels, max_training_rows)
     profile = per_text(lambda texts: matrix_rows(_profiles(texts, features)), "ARRAY<FLOAT>")
-    table = sample.select("doc_id", "label", profile.alias("profile")).toArrow()
-    table = table.sort_by([("label", "ascending"), ("doc_id", "ascending")])
+    described = sample.select("label", F.col("doc_id").alias("order"), profile.alias("features"))
+    table, profiles = training_matrix(described, features)
+    return_free_memory()
     languages = table["label"].unique().to_pylist() or [UNDETERMINED]
-    truth = pc.index_in(table["label"], pa.array(languages)).to_numpy()
-    profiles, codewords = as_matrix(table["profile"], features), code_book(len(languages))
+    truth, codewords = pc.index_in(table["label"], pa.array(languages)).to_numpy(), code_book(len(languages))
 
     # Rare n-grams say the most about a language, so they are scaled up before the penalty applies.
     scale = 1 / np.sqrt(profiles.sum(0) / max(1, len(profiles)) + 1 / features)
-    fitted = fit_logistic(profiles * scale, codewords[truth], penalty=0.1)
+    profiles *= scale
+    fitted = fit_logistic(profiles, codewords[truth], penalty=0.1)
     bits = Logistic(fitted.weights * scale[:, None], fitted.bias)
-    right = (bits.margins(profiles) > 0) == codewords[truth]
+    right = (profiles @ fitted.weights.astype(np.float32) + fitted.bias > 0) == codewords[truth]
     members = truth == np.arange(len(languages))[:, None]
     reliability = (members @ right.astype(float) + 1) / (members.sum(1, keepdims=True) + 2)
     return LanguageModel(languages, codewords, reliability, bits)
