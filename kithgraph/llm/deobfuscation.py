@@ -1,21 +1,22 @@
-"""Restoring disguised words, such as ``1d10t``, ``i d i o t`` and ``idiooot``, through a noisy channel.
+"""Restoring disguised words, such as ``1d10t``, ``i d i o t``, ``idi ot`` and ``idiooot``, through a noisy channel.
 
 Every character of a suspicious word has a few readings, each at a cost: a symbol may stand for a
 letter, a separator may be padding, and a repeat may be stretching. The Viterbi algorithm finds the path
 through this lattice that is cheapest under a character language model counted over the whole corpus.
+Neighbours that may be fragments of one word share a lattice, which also decides on the space between them.
 """
 
 from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kithgraph.llm.batches import (
@@ -37,6 +38,8 @@ LOOKALIKES = {
 # Punctuation that is taken at face value at the start and at the end of a word.
 _OPENING = "\"'#*-.<[_{«¡¿‘“„"
 _CLOSING = "!\"#%&')*,-.:;>?]_}»’”…"
+# In a lattice, the space between two possible fragments. Unlike one between single letters, it is likely real.
+_GAP = "\t"
 
 ORDER = 4
 # The channel's costs, as negative natural logarithms like those of the language model.
@@ -46,8 +49,11 @@ _PADDING_COST = 0.5
 _SEPARATOR_COST = 3.5
 _DOUBLING_COST = 6.0
 _STRETCHING_COST = 0.1
-_MIN_SPACED_LETTERS = 3
+_SPLITTING_COST = 4.0
+# A word may be a fragment if its last letters end a word less often than this.
+_RARE_ENDING = 0.01
 _MAX_REMEMBERED = 200_000
+_LONGEST_REMEMBERED = 64
 
 Reading = tuple[str, float]
 
@@ -60,6 +66,8 @@ def lattice(observed: str) -> Iterator[list[Reading]]:
         elif char in LOOKALIKES:
             readings = [(letter, _LOOKALIKE_COST) for letter in LOOKALIKES[char]]
             readings.append((" ", _STRAY_SYMBOL_COST))
+        elif char == _GAP:
+            readings = [(" ", 0.0), ("", _SPLITTING_COST)]
         else:
             yield [("", _PADDING_COST), (" ", _SEPARATOR_COST)]
             continue
@@ -74,17 +82,16 @@ class CharacterModel:
 
     START = " " * (ORDER - 1)
 
-    def __init__(self, counts: Mapping[str, int]):
-        """``counts`` holds the n-grams of length ``ORDER``; the shorter ones follow from them."""
-        self._grams, self._contexts = {}, {}
-        for _ in range(ORDER):
-            shorter = Counter()
-            for gram, count in counts.items():
-                total, kinds = self._contexts.get(gram[:-1], (0, 0))
-                self._contexts[gram[:-1]] = (total + count, kinds + 1)
-                shorter[gram[1:]] += count
-            self._grams.update(counts)
-            counts = shorter
+    def __init__(self, grams: Iterable[tuple[str, int, int, int]]):
+        """Takes n-grams of any length with their count, and the total and number of all that share their context.
+
+        The count of an n-gram that is not listed goes to the next shorter context, so none is lost.
+        """
+        self._grams, contexts, listed = {}, {}, Counter()
+        for gram, count, total, kinds in grams:
+            self._grams[gram], contexts[gram[:-1]] = count, total + kinds
+            listed[gram[:-1]] += count
+        self._contexts = {context: (mass, mass - listed[context]) for context, mass in contexts.items()}
         self._steps: dict[str, tuple[str, float]] = {}
         self._restored: dict[str, str] = {}
 
@@ -92,8 +99,8 @@ class CharacterModel:
         """Of the last character, after the others."""
         if not gram:
             return 1 / 256
-        total, kinds = self._contexts.get(gram[:-1], (0, 1))
-        return (self._grams.get(gram, 0) + kinds * self.probability(gram[1:])) / (total + kinds)
+        mass, spare = self._contexts.get(gram[:-1], (1, 1))
+        return (self._grams.get(gram, 0) + spare * self.probability(gram[1:])) / mass
 
     def step(self, gram: str) -> tuple[str, float]:
         """The next state, and the cost of getting there, for a state followed by a reading."""
@@ -128,31 +135,58 @@ class CharacterModel:
         words = Words.of(pc.utf8_lower(texts))
         words = words.respelled(pc.utf8_rtrim(pc.utf8_ltrim(words.vocabulary, _OPENING), _CLOSING))
         words = _with_spaced_letters_joined(words)
-        spellings = words.vocabulary
-
-        # A word of plain letters has a single path, and one without any letter has nothing to restore.
-        codes, offsets = letter_codes(spellings, 0)
+        codes, offsets = letter_codes(words.vocabulary, 0)
         letter = codes != ord(" ")
         letters = run_sums(letter, offsets)
-        repeats = run_sums(letter & (codes == np.roll(codes, 1)), offsets)
-        suspicious = (letters > 0) & ((letters < np.diff(offsets) - 1) | (repeats > 0))
-        restored = pa.array(map(self._remembered, python_values(spellings.filter(suspicious))), spellings.type)
-        spellings = pc.replace_with_mask(spellings, suspicious, restored)
-        words = words.where((letters > 0)[words.codes])
+        has_symbols = letters < np.diff(offsets) - 1
+        has_repeats = run_sums(letter & (codes == np.roll(codes, 1)), offsets) > 0
+        words = self._with_fragments_joined(words.where((letters > 0)[words.codes]), has_symbols)
+
+        # A word of plain letters has a single path. The joined fragments come last, and never are such words.
+        suspicious = words.frequencies > 0
+        suspicious[: len(letters)] &= has_symbols | has_repeats
+        restored = pa.array(map(self._remembered, python_values(words.vocabulary.filter(suspicious))), pa.string())
+        spellings = pc.replace_with_mask(words.vocabulary, suspicious, restored)
         return pc.binary_join(list_array(spellings.take(words.codes), words.offsets), " ")
 
+    def _with_fragments_joined(self, words: Words, has_symbols: np.ndarray) -> Words:
+        """Tie a word to the next if it ends as hardly any word does, or if both hold symbols."""
+        endings = pc.utf8_slice_codeunits(words.vocabulary, 1 - ORDER).dictionary_encode()
+        chances = [self.probability(ending.rjust(ORDER - 1) + " ") for ending in python_values(endings.dictionary)]
+        unfinished = (np.array(chances) < _RARE_ENDING)[endings.indices.to_numpy()]
+        left, right = words.codes[:-1], words.codes[1:]
+        return _with_runs_joined(words, _ties(words, unfinished[left] | has_symbols[left] & has_symbols[right]), _GAP)
+
     def _remembered(self, observed: str) -> str:
+        if len(observed) > _LONGEST_REMEMBERED:
+            return self.decode(observed)
         if len(self._restored) > _MAX_REMEMBERED:
             self._restored.clear()
         return self._restored.get(observed) or self._restored.setdefault(observed, self.decode(observed))
 
 
 def fit_character_model(docs: DataFrame, max_grams: int = 200_000) -> CharacterModel:
-    """Count the n-grams of all texts. The model keeps the ``max_grams`` most frequent, its size bound."""
+    """Count the n-grams of every length up to ``ORDER``, and their contexts, over all texts.
+
+    The model travels to the tasks, so it lists only the ``max_grams`` most frequent. The others still count
+    in their contexts and in their shorter forms, through which the model predicts them.
+    """
     counts = docs.select(clean_text("text").alias("text")).mapInArrow(_gram_counts, "gram STRING, count BIGINT")
-    totals = counts.groupBy("gram").agg(F.sum("count").alias("count"))
-    kept = totals.orderBy(F.desc("count"), "gram").limit(max_grams).toArrow()
-    return CharacterModel(dict(zip(kept["gram"].to_numpy(), kept["count"].to_numpy().tolist())))
+    summed = F.sum("count").alias("count")
+    # A context has at most one row for each letter.
+    context = Window.partitionBy(F.expr("left(gram, length(gram) - 1)"))
+    listed = (
+        counts.groupBy("gram")
+        .agg(summed)
+        .withColumn("gram", F.expr(f"explode(transform(sequence(1, {ORDER}), size -> right(gram, size)))"))
+        .groupBy("gram")
+        .agg(summed)
+        .select("*", F.sum("count").over(context).alias("total"), F.count("*").over(context).alias("kinds"))
+        .orderBy(F.desc("count"), F.length("gram"), "gram")
+        .limit(max_grams)
+        .toArrow()
+    )
+    return CharacterModel(zip(*(column.to_numpy().tolist() for column in listed.columns)))
 
 
 def restore_texts(docs: DataFrame, model: CharacterModel) -> DataFrame:
@@ -165,20 +199,28 @@ def restore_texts(docs: DataFrame, model: CharacterModel) -> DataFrame:
 
 
 def _with_spaced_letters_joined(words: Words) -> Words:
-    """Make one word, with its spaces, of every longer run of single characters."""
+    """Make one word, with its spaces, of every run of three or more single characters."""
     single = (pc.utf8_length(words.vocabulary).to_numpy() == 1)[words.codes]
-    continues = np.zeros(len(single) + 1, bool)
-    continues[1:-1] = single[1:] & single[:-1]
-    continues[words.offsets] = False
-    runs = np.flatnonzero(continues[1:] != continues[:-1]).reshape(-1, 2) + [0, 1]
-    runs = runs[runs[:, 1] - runs[:, 0] >= _MIN_SPACED_LETTERS]
-
-    codes, kept, joined = words.codes.copy(), np.ones(len(single), bool), []
-    for start, end in runs:
-        joined.append(" ".join(words.vocabulary.take(codes[start:end]).to_pylist()))
-        codes[start], kept[start + 1 : end] = len(words.vocabulary) + len(joined) - 1, False
-    vocabulary = pa.concat_arrays([words.vocabulary.cast(pa.string()), pa.array(joined, pa.string())])
-    return Words(vocabulary, codes, words.offsets).where(kept)
+    ties = _ties(words, single[1:] & single[:-1])
+    return _with_runs_joined(words, ties & (np.roll(ties, 1) | np.roll(ties, -1)), " ")
+
+
+def _ties(words: Words, between: np.ndarray) -> np.ndarray:
+    """For each word, and the end, whether it is tied to the word before. No tie leaves its text."""
+    ties = np.zeros(len(words.codes) + 1, bool)
+    ties[1:-1] = between
+    ties[words.offsets] = False
+    return ties
+
+
+def _with_runs_joined(words: Words, ties: np.ndarray, joint: str) -> Words:
+    """Make one word, at the end of the vocabulary, of each run of tied words with ``joint`` between them."""
+    inside, first = ties[:-1] | ties[1:], ties[1:] & ~ties[:-1]
+    vocabulary, codes = words.vocabulary.cast(pa.string()), words.codes.copy()
+    bounds = np.append(np.flatnonzero(first[inside]), inside.sum())
+    runs = pc.binary_join(list_array(vocabulary.take(codes[inside]), bounds), joint).dictionary_encode()
+    codes[first] = len(vocabulary) + runs.indices.to_numpy()
+    return Words(pa.concat_arrays([vocabulary, runs.dictionary]), codes, words.offsets).where(~ties[:-1])
 
 
 def _gram_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

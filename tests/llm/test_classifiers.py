@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 
 from kithgraph.llm import queries
-from kithgraph.llm.deobfuscation import lattice, restore_texts
+from kithgraph.llm.deobfuscation import fit_character_model, lattice, restore_texts
 from kithgraph.llm.language import LanguageModel, code_book, fit_languages, identify_languages, keep_identified
 from kithgraph.llm.quality import score_quality
 from kithgraph.llm.toxicity import fit_toxicity, score_toxicity
@@ -29,6 +29,9 @@ DISGUISES = {
     "l 0 s 3 r": "loser",
     "w0rthle$$": "worthless",
     "worthlesssss": "worthless",
+    "stu pid": "stupid",
+    "1d1 0t": "idiot",
+    "wor thl ess": "worthless",
 }
 
 
@@ -119,7 +122,23 @@ def test_disguises_are_undone_and_plain_words_left_alone(spark, toxicity_model):
     assert {row.text: row.restored for row in restored.collect()} == expected
 
 
-@pytest.mark.parametrize("observed", ["1d10t", "s t*p1d", "l00se-rr", "k4-t4!n1", "b00ook"])
+def test_fragments_are_not_joined_across_texts(toxicity_model):
+    texts = ["kata stu", "pid nami", "i d", "i o", "t"]
+    assert toxicity_model.characters.restore(pa.array(texts)).to_pylist() == texts
+
+
+def test_a_small_character_model_still_counts_every_occurrence(spark):
+    texts = [prose(random.Random(number), 50) for number in range(20)]
+    model = fit_character_model(documents(spark, list(enumerate(texts))), max_grams=30)
+    spelled = Counter(" ".join(texts) + " ")
+    assert [model.probability(char) for char in spelled] == pytest.approx(
+        [count / spelled.total() for count in spelled.values()], rel=0.01
+    )
+    for context in (model.START, "  k", "kat", "xyz"):
+        assert sum(model.probability(context + chr(code)) for code in range(256)) == pytest.approx(1)
+
+
+@pytest.mark.parametrize("observed", ["1d10t", "s t*p1d", "l00se-rr", "k4-t4!n1", "b00ook", "1d1\t0t\tka"])
 def test_viterbi_finds_the_cheapest_of_all_paths(toxicity_model, observed):
     model = toxicity_model.characters
 
