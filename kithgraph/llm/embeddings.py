@@ -1,8 +1,9 @@
 """Near-duplicate vectors by cosine similarity, through an inverted multi-index.
 
-Every distinct vector lives in one cell of the grid and visits the cells nearest to it, where it is
-verified against the residents in double precision. How many cells it visits follows from a target
-recall, which is measured against brute force before the search.
+Every distinct vector lives in one cell of the grid and visits the cells nearest to it. How many it
+visits follows from a target recall, which is measured against brute force before the search. It makes
+these visits as a short code. Only where the codes leave a link possible does the vector itself follow,
+to be verified in double precision.
 """
 
 import logging
@@ -15,10 +16,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kithgraph.llm.batches import as_matrix, flattened, matrix_rows, owners_of
-from kithgraph.llm.linking import TALLY, compare_in_tiles, with_classes
+from kithgraph.llm.batches import as_matrix, flattened, matrix_rows, owners_of, struct_array
+from kithgraph.llm.linking import TALLY, compare_in_tiles, screen_in_tiles, with_classes
 from kithgraph.llm.multi_index import ROWS_AT_ONCE, MultiIndex, unit_rows
 from kithgraph.llm.records import stored
+from kithgraph.llm.vector_codes import compress, may_reach
+from kithgraph.operators.skew import lookup
 from kithgraph.workspace import release, row_count
 
 log = logging.getLogger(__name__)
@@ -139,28 +142,50 @@ def _brute_force_steps(
 
 
 def _search(nodes: DataFrame, plan: SearchPlan, threshold: float, tile_rows: int) -> DataFrame:
-    @F.arrow_udf("ARRAY<BIGINT>")
-    def traverse(embeddings: pa.Array) -> pa.Array:
-        blocks = (embeddings[low : low + ROWS_AT_ONCE] for low in range(0, len(embeddings), ROWS_AT_ONCE))
-        cells = [plan.index.nearest_cells(_indexed_form(block, plan.width), plan.probes) for block in blocks]
-        return matrix_rows(np.concatenate(cells))
-
     def verify(visitors: pa.Table, residents: pa.Table) -> np.ndarray:
         cosines = unit_rows(as_matrix(visitors["embedding"])) @ unit_rows(as_matrix(residents["embedding"])).T
-        later = visitors["node"].to_numpy()[:, None] > residents["node"].to_numpy()
-        return (cosines >= threshold) & (later | ~visitors["at_home"].to_numpy()[:, None])
+        return (cosines >= threshold) & _met_here(visitors, residents)
+
+    stops = _hopeful_stops(nodes, plan, threshold, tile_rows)
+    rows = stored(lookup(nodes, stops, "node", table_rows=row_count(stops)))
+    tallies = compare_in_tiles(rows, F.lit(1), tile_rows, verify)
+    release(stops, rows)
+    return tallies
+
 
+def _hopeful_stops(nodes: DataFrame, plan: SearchPlan, threshold: float, tile_rows: int) -> DataFrame:
+    """Stored ``cell, node, visiting, at_home``: where a vector, judged by its code, may have a partner."""
+
+    @F.arrow_udf("cells ARRAY<BIGINT>, code BINARY, slack FLOAT")
+    def traverse(embeddings: pa.Array) -> pa.Array:
+        routes = []
+        for low in range(0, len(embeddings), ROWS_AT_ONCE):
+            block = embeddings[low : low + ROWS_AT_ONCE]
+            cells = plan.index.nearest_cells(_indexed_form(block, plan.width), plan.probes)
+            codes, slacks = compress(block)
+            routes.append(struct_array(cells=matrix_rows(cells), code=codes, slack=slacks))
+        return pa.concat_arrays(routes)
+
+    def screen(visitors: pa.Table, residents: pa.Table) -> np.ndarray:
+        return may_reach(visitors, residents, threshold) & _met_here(visitors, residents)
+
+    routed = stored(nodes.select("node", F.size("embedding").alias("width"), traverse("embedding").alias("route")))
     # Of two cells only one, by hash, sends its vectors to the other, so that no pair is met twice.
-    routed = stored(
-        nodes.withColumn("cells", traverse("embedding"))
-        .withColumn("cells", F.expr("transform(cells, cell -> xxhash64(cell, size(embedding)))"))
+    stops = (
+        routed.withColumn("cells", F.expr("transform(route.cells, cell -> xxhash64(cell, width))"))
         .withColumn("cells", F.expr("filter(cells, cell -> cell >= cells[0])"))
+        .select("*", F.expr("posexplode(array_prepend(cells, cells[0]))").alias("stop", "cell"))
+        .selectExpr("cell", "node", "route.code", "route.slack", "stop > 0 AS visiting", "stop <= 1 AS at_home")
     )
-    stops = routed.select("*", F.expr("posexplode(array_prepend(cells, cells[0]))").alias("stop", "cell"))
-    rows = stops.selectExpr("cell", "node", "copies", "embedding", "stop > 0 AS visiting", "stop <= 1 AS at_home")
-    tallies = compare_in_tiles(rows, F.lit(1), tile_rows, verify)
+    hopeful = screen_in_tiles(stops, F.lit(1), tile_rows, screen, ["cell", "node", "visiting", "at_home"])
     release(routed)
-    return tallies
+    return hopeful
+
+
+def _met_here(visitors: pa.Table, residents: pa.Table) -> np.ndarray:
+    """The pairs that a tile answers for. Two vectors of one cell both visit it, and only one meeting counts."""
+    later = visitors["node"].to_numpy()[:, None] > residents["node"].to_numpy()
+    return later | ~visitors["at_home"].to_numpy()[:, None]
 
 
 def _indexed_form(embeddings: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:

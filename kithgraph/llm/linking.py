@@ -21,14 +21,42 @@ from kithgraph.workspace import release, row_count
 TALLY = "node BIGINT, root BIGINT, links BIGINT"
 
 Compare = Callable[[pa.Table, pa.Table], np.ndarray]
+Report = Callable[[pa.Table, np.ndarray], pa.Table]
 
 
 def compare_in_tiles(rows: DataFrame, load: Column, tile_load: int, compare: Compare) -> DataFrame:
     """Stored tallies of the links among ``cell, node, copies, visiting`` and whatever ``compare`` reads.
 
     ``compare(visitors, residents)`` marks the linked pairs in a Boolean matrix, and must mark a pair
-    in one cell and direction only. A side of a cell whose rows' ``load`` exceeds ``tile_load`` is cut
-    into parts by hash, and every part of the visitors meets every part of the residents.
+    in one cell and direction only.
+    """
+
+    def tally(nodes: pa.Table, linked: np.ndarray) -> pa.Table:
+        found = link_tallies(nodes, linked)
+        return found.filter(found["links"].to_numpy() > 0)
+
+    return _in_tiles(rows, load, tile_load, compare, tally, TALLY)
+
+
+def screen_in_tiles(rows: DataFrame, load: Column, tile_load: int, compare: Compare, kept: list[str]) -> DataFrame:
+    """Like :func:`compare_in_tiles`, but stores the ``kept`` columns of the rows in any marked pair, once each."""
+
+    def paired(tile: pa.Table, marked: np.ndarray) -> pa.Table:
+        return tile.select(kept).filter(np.concatenate([marked.any(1), marked.any(0)]))
+
+    found = _in_tiles(rows, load, tile_load, compare, paired, rows.select(kept).schema.toNullable().toDDL())
+    hopeful = stored(found.distinct())
+    release(found)
+    return hopeful
+
+
+def _in_tiles(
+    rows: DataFrame, load: Column, tile_load: int, compare: Compare, report: Report, schema: str
+) -> DataFrame:
+    """The stored ``report`` of every tile, made from its rows, visitors first, and their comparison.
+
+    A side of a cell whose rows' ``load`` exceeds ``tile_load`` is cut into parts by hash, and every part
+    of the visitors meets every part of the residents.
     """
     parts = {
         "visitor_parts": F.ceil(F.sum(F.when(F.col("visiting"), load)) / tile_load),
@@ -37,12 +65,11 @@ def compare_in_tiles(rows: DataFrame, load: Column, tile_load: int, compare: Com
     sizes = rows.groupBy("cell").agg(*(size.alias(name) for name, size in parts.items()))
     crowded = stored(sizes.where("visitor_parts * resident_parts > 1"))
 
-    def tally(tile: pa.Table) -> pa.Table:
+    def examine(tile: pa.Table) -> pa.Table:
         visitors, residents = tile.filter(tile["visiting"]), tile.filter(pc.invert(tile["visiting"]))
         shape = len(visitors), len(residents)
-        linked = compare(visitors, residents) if all(shape) else np.zeros(shape, bool)
-        found = link_tallies(pa.concat_tables([visitors, residents]), linked)
-        return found.filter(found["links"].to_numpy() > 0)
+        marked = compare(visitors, residents) if all(shape) else np.zeros(shape, bool)
+        return report(pa.concat_tables([visitors, residents]), marked)
 
     def parts_met(side: str, own: Column) -> Column:
         """Of its own side a row is in one part, and it meets all parts of the other."""
@@ -55,9 +82,9 @@ def compare_in_tiles(rows: DataFrame, load: Column, tile_load: int, compare: Com
         .withColumn("visitor_parts", parts_met("visitor_parts", F.col("visiting")))
         .withColumn("resident_parts", parts_met("resident_parts", ~F.col("visiting")))
     )
-    tallies = stored(tiled.groupBy("cell", *parts).applyInArrow(tally, TALLY))
+    reports = stored(tiled.groupBy("cell", *parts).applyInArrow(examine, schema))
     release(crowded)
-    return tallies
+    return reports
 
 
 def link_tallies(nodes: pa.Table, linked: np.ndarray) -> pa.Table:
