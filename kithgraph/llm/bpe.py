@@ -6,7 +6,7 @@ is done by ``merge_trees``, once for each distinct word of a batch. Nothing is s
 
 import json
 import re
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import chain
 from pathlib import Path
 
@@ -42,6 +42,8 @@ _KNOWN_NORMALIZERS = (
 )
 # Beyond Cyrillic, Unicode versions disagree on what is a letter, so only the library's own split is exact.
 _UNSETTLED = re.compile(r"[^\x00-\u052f]")
+# Visible Latin characters without combining marks, of which the known normalizers can only change the case.
+_LATIN_CHUNK = "^ ?[!-~\u00a1-\u024f]*$"
 
 
 def _byte_characters() -> list[str]:
@@ -87,6 +89,7 @@ class BytePairCodec:
         pattern, model = _split_pattern(config), config["model"]
         without_model = config | {"model": {"type": "BPE", "vocab": {}, "merges": []}, "added_tokens": []}
         self._normalizer = tokenizers.Tokenizer.from_str(json.dumps(without_model)).normalizer
+        self._lowers_case = {"type": "Lowercase"} in _steps(config["normalizer"], "normalizers")
         self._pattern = regex.compile(pattern)
         self._exact_split = tokenizers.pre_tokenizers.Split(tokenizers.Regex(pattern), "removed", invert=True)
 
@@ -136,11 +139,17 @@ class BytePairCodec:
         ids = np.insert(ids, offsets[:-1][special >= 0], special[special >= 0])
         return ids, (offsets + offsets_of(special >= 0))[offsets_of(list(map(len, split)))]
 
-    def _encode_plain(self, chunks: Iterable[str]) -> tuple[np.ndarray, np.ndarray]:
-        if self._normalizer:
-            chunks = map(self._normalizer.normalize_str, chunks)
+    def _normalized(self, chunks: Sequence[str]) -> Iterable[str]:
+        """The library's normalizer tracks every offset, which is slow, so it gets only the chunks that need it."""
+        if not self._normalizer:
+            return chunks
+        latin = python_values(pc.match_substring_regex(pa.array(chunks, pa.large_string()), _LATIN_CHUNK)).tolist()
+        quick, full = str.lower if self._lowers_case else str, self._normalizer.normalize_str
+        return (quick(chunk) if simple else full(chunk) for chunk, simple in zip(chunks, latin))
+
+    def _encode_plain(self, chunks: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
         found, counts = [], []
-        for chunk in chunks:
+        for chunk in self._normalized(chunks):
             if chunk.isascii() or not _UNSETTLED.search(chunk):
                 own = self._pattern.findall(chunk)
             else:

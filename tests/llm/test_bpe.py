@@ -48,6 +48,7 @@ def test_awkward_texts_are_coded_as_the_library_codes_them(name):
     every_character = [chr(code) for code in range(0x20000) if not 0xD800 <= code < 0xE000]
     texts = ["".join(rng.choices(PIECES, k=rng.randrange(12))) for _ in range(4000)]
     texts += ["a".join(every_character[at : at + 50]) for at in range(0, len(every_character), 50)]
+    texts += [f"A{char}b {char} E{char}" for char in every_character[:0x600]]
     expected = [encoding.ids for encoding in library.encode_batch(texts, add_special_tokens=False)]
     ids = codec.encode(pa.array(texts))
     assert ids.to_pylist() == expected
