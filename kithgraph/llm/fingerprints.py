@@ -3,13 +3,15 @@
 The lexicon holds the terms that are neither common nor rare in the corpus. A signature is the hash of a
 text's distinct lexicon terms in sorted order, so it survives reordering, typing errors and changes to
 common words. A fingerprint is one signature for the whole lexicon and more for ever smaller random
-subsets of it. An edit changes only the signatures whose subsets it touches.
+subsets of it. An edit changes only the signatures whose subsets it touches, so the number that two
+texts have in common tells how alike their terms are.
 """
 
 from __future__ import annotations
 
 import math
 import string
+from binascii import b2a_base64
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
@@ -32,13 +34,15 @@ from kithgraph.llm.batches import (
     string_hashes,
     text_slices,
 )
-from kithgraph.llm.records import bind, keyed, stored
+from kithgraph.llm.records import keyed, stored
 from kithgraph.operators.skew import lookup
 from kithgraph.workspace import row_count
 
 # The signature of a subset from which a text has no term.
 _NO_TERMS = "-"
 _SEPARATOR = ":"
+# The length of 64 bits in Base64, without the padding.
+_SIGNATURE_CHARS = 11
 _EDGE_MARKS = string.punctuation + "«»¡¿‘’“”„…"
 
 
@@ -67,12 +71,16 @@ class Fingerprinter:
     """
 
     lexicon: DataFrame
-    signatures: int = 32
-    least_share: float = 1 / 256
+    signatures: int = 64
+    least_share: float = 1 / 8192
     min_terms: int = 5
     seed: int = 0
     max_sent_terms: int = 4_000_000
 
+    def __post_init__(self):
+        if self.signatures < 2 or not 0 < self.least_share < 1:
+            raise ValueError("signatures must be at least 2, and least_share between 0 and 1")
+
     def add(self, docs: DataFrame, text: str = "text", output: str = "fingerprint") -> DataFrame:
         """Add, or replace, the fingerprint of each whole text: its signatures joined by colons.
 
@@ -92,6 +100,24 @@ class Fingerprinter:
 
         return docs.withColumn(output, per_text(fingerprint, "STRING", text))
 
+    def likeness(self, left: Column | str, right: Column | str) -> Column:
+        """From two fingerprints, an estimate of the Jaccard similarity of their texts' signed terms.
+
+        A signature is common to both if its subset is large enough to hold one of their terms, and small
+        enough to miss all in which they differ. The subsets shrink by equal logarithmic steps, so the
+        expected number of such signatures is ``ln(all terms / differing terms)`` over the step. This holds
+        for any length well below ``1 / least_share`` terms. Equal fingerprints give 1, and a null one null.
+        """
+        common = F.zip_with(
+            F.split(left, _SEPARATOR),
+            F.split(right, _SEPARATOR),
+            lambda one, other: (one == other) & (one != _NO_TERMS),
+        )
+        step = min(1.0, -math.log(self.least_share) / (self.signatures - 1))
+        # The count is nearly Poisson, for which this power has no bias, unlike exp(-step * count).
+        estimate = 1 - F.pow(F.lit(1 - step), F.array_size(F.array_remove(common, False)))
+        return F.when(F.equal_null(left, right) & F.isnotnull(left), 1.0).otherwise(estimate)
+
     def _joined(self, docs: DataFrame, text: str, output: str, sign: _Signer) -> DataFrame:
         def all_terms(texts: pa.Array) -> pa.Array:
             terms, hashes = _sorted_terms(texts)
@@ -112,19 +138,6 @@ class Fingerprinter:
         return rows.join(signed, "key").select("record.*", F.col("signed").alias(output))
 
 
-def likeness(left: Column | str, right: Column | str) -> Column:
-    """The share of equal signatures, among the subsets that either text has a term of; 1 if there is none."""
-
-    def agreement(one: Column, other: Column) -> Column:
-        return F.when((one != _NO_TERMS) | (other != _NO_TERMS), one == other)
-
-    verdicts = F.zip_with(F.split(left, _SEPARATOR), F.split(right, _SEPARATOR), agreement)
-    return bind(
-        F.array_compact(verdicts),
-        lambda given: F.coalesce(F.try_divide(F.size(F.array_remove(given, False)), F.size(given)), F.lit(1.0)),
-    )
-
-
 @dataclass(frozen=True)
 class _Signer:
     shares: np.ndarray
@@ -132,15 +145,18 @@ class _Signer:
 
     def __call__(self, hashes: np.ndarray, codes: np.ndarray, offsets: np.ndarray) -> pa.Array:
         """The fingerprints of texts whose sorted terms are the runs of ``hashes[codes]``."""
-        columns = []
+        columns, no_terms = [], _NO_TERMS.encode()
         for subset, share in enumerate(self.shares):
             salt = np.uint64(xxhash.xxh3_64_intdigest(f"{self.seed} {subset}".encode()))
             drawn = np.flatnonzero((scrambled(hashes.view(np.uint64) ^ salt) / 2.0**64 <= share)[codes])
             data, bounds = hashes[codes[drawn]].tobytes(), (8 * np.searchsorted(drawn, offsets)).tolist()
             columns.append(
-                [xxhash.xxh3_64_hexdigest(data[a:b], subset) if a < b else _NO_TERMS for a, b in pairwise(bounds)]
+                [
+                    b2a_base64(xxhash.xxh3_64_digest(data[a:b], subset))[:_SIGNATURE_CHARS] if a < b else no_terms
+                    for a, b in pairwise(bounds)
+                ]
             )
-        return pa.array(map(_SEPARATOR.join, zip(*columns)), pa.string())
+        return pa.array(map(_SEPARATOR.encode().join, zip(*columns)), pa.string())
 
 
 def _terms(texts: pa.Array) -> Words:

@@ -1,3 +1,4 @@
+import base64
 import math
 import random
 from collections import Counter
@@ -8,7 +9,7 @@ import pytest
 import xxhash
 
 from kithgraph.llm import queries
-from kithgraph.llm.fingerprints import Fingerprinter, fit_lexicon, likeness
+from kithgraph.llm.fingerprints import Fingerprinter, fit_lexicon
 from tests.llm.corpora import clashes_survive, documents, odd_rows, prose, with_clashes
 from tests.support import bag, stored_rows
 
@@ -30,11 +31,21 @@ def fingerprints(spark, fingerprinter, texts):
     return [row.fingerprint for row in fingerprinter.add(documents(spark, list(enumerate(texts)))).collect()]
 
 
+def likenesses(spark, fingerprinter, texts, others):
+    pairs = list(zip(fingerprints(spark, fingerprinter, texts), fingerprints(spark, fingerprinter, others)))
+    return np.ravel(spark.createDataFrame(pairs, ["a", "b"]).select(fingerprinter.likeness("a", "b")).collect())
+
+
+def jaccard(one: set, other: set) -> float:
+    return len(one & other) / len(one | other)
+
+
 def test_the_first_signature_hashes_the_sorted_terms_of_the_band(spark, fingerprinter):
     assert bag(fingerprinter.lexicon) == Counter((term_hash(term), COUNTS[term]) for term in BAND)
     for text, fingerprint in zip(TEXTS, fingerprints(spark, fingerprinter, TEXTS)):
         terms = np.array(sorted(map(term_hash, BAND & set(text.split()))))
-        assert fingerprint.split(":")[0] == xxhash.xxh3_64_hexdigest(terms) and fingerprint.count(":") == 31
+        first, *others = fingerprint.split(":")
+        assert base64.b64decode(f"{first}=") == xxhash.xxh3_64_digest(terms) and len(others) == 63
 
 
 def test_order_case_and_terms_outside_the_band_change_nothing(spark, fingerprinter):
@@ -43,13 +54,26 @@ def test_order_case_and_terms_outside_the_band_change_nothing(spark, fingerprint
     assert first == second and short != other
 
 
-def test_likeness_falls_with_the_size_of_an_edit(spark, fingerprinter):
-    originals, means = fingerprints(spark, fingerprinter, TEXTS[:100]), []
-    for replaced in (0, 4, 40, 120):
-        blends = [" ".join(TEXTS[n].split()[replaced:] + TEXTS[n + 100].split()[:replaced]) for n in range(100)]
-        pairs = spark.createDataFrame(list(zip(originals, fingerprints(spark, fingerprinter, blends))), ["a", "b"])
-        means.append(np.mean(pairs.select(likeness("a", "b")).collect()))
-    assert means[0] == 1 and means[1] > 0.6 and 0.05 < means[2] < 0.4 and means[3] < 0.02
+@pytest.mark.parametrize("replaced, tolerance", [(0, 0), (4, 0.05), (40, 0.05), (120, 0.02)])
+def test_likeness_estimates_the_share_of_common_terms(spark, fingerprinter, replaced, tolerance):
+    blends = [" ".join(TEXTS[n].split()[replaced:] + TEXTS[n + 100].split()[:replaced]) for n in range(100)]
+    exact = [jaccard(BAND & set(text.split()), BAND & set(blend.split())) for text, blend in zip(TEXTS, blends)]
+    errors = likenesses(spark, fingerprinter, TEXTS[:100], blends) - exact
+    assert abs(errors.mean()) <= tolerance and np.abs(errors).mean() <= 3 * tolerance
+
+
+@pytest.mark.parametrize("words", [30, 300, 1500])
+def test_likeness_does_not_depend_on_the_length_of_the_texts(spark, fingerprinter, words):
+    def texts(first: int) -> list[str]:
+        return [" ".join(f"w{number}x{at}" for at in range(first, first + words)) for number in range(100)]
+
+    assert likenesses(spark, fingerprinter, texts(0), texts(words // 3)).mean() == pytest.approx(0.5, abs=0.1)
+
+
+@pytest.mark.parametrize("setting", [{"signatures": 1}, {"least_share": 0}, {"least_share": 1}])
+def test_subsets_that_cannot_shrink_are_refused(fingerprinter, setting):
+    with pytest.raises(ValueError):
+        replace(fingerprinter, **setting)
 
 
 def test_odd_rows_get_the_same_fingerprints_from_a_joined_lexicon(spark, fingerprinter):
@@ -59,7 +83,8 @@ def test_odd_rows_get_the_same_fingerprints_from_a_joined_lexicon(spark, fingerp
     one, other = (Counter((*row[:4], row.fingerprint) for row in rows) for rows in (sent, joined))
     assert one == other
     (blank,) = {row.fingerprint for row in sent if not (row.text or "").strip()}
-    assert spark.createDataFrame([(blank,)], ["a"]).select(likeness("a", "a")).first()[0] == 1
+    pairs = spark.createDataFrame([(blank, blank), (blank, sent[0].fingerprint), (blank, None), (None, None)], ["a", "b"])
+    assert [row[0] for row in pairs.select(fingerprinter.likeness("a", "b")).collect()] == [1, 0, None, None]
     assert Fingerprinter(fit_lexicon(docs.limit(0))).add(docs.limit(0)).collect() == []
 
 
