@@ -1,7 +1,8 @@
 """From raw documents to a tokenized training mix, in five stages.
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the one before it kept. All but the
-last return the columns of the documents.
+last return the columns of the documents, extra ones included, whatever their names. Every stage reads
+whole texts of any length, and gives no rows for an empty table.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,35 +20,56 @@ from kithgraph.workspace import scratch_path, scratch_scope
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents whose text has no letters, or is in no one language clearly."""
+    """Drop the documents whose text has no letters, or is in no one language clearly.
+
+    Null and empty texts go, and so does a tie between two languages. Only the text decides, so nulls in
+    other columns do not matter, and repeated rows stay or go together. The languages are learned from
+    ``lang``; if no row that may be learned from has one, no text is identified.
+    """
     limit_batches(spark)
     return keep_identified(docs, recipes.language_model(docs))
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents that share 80% of their five-word shingles, directly or in a chain, keep the first."""
+    """Of documents that share 80% of their five-word shingles, directly or in a chain, keep the first.
+
+    The first has the least id, null last. Of repeated rows or a tie in ids one stays, the same in every
+    run. Null and blank texts are like no other, so all of them stay.
+    """
     limit_batches(spark)
     return drop_near_duplicates(docs, shingle_words=5, threshold=0.8)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask the credentials in every text, and count the characters of the masked ones again."""
+    """Mask the credentials in every text, and count the characters of the masked ones again.
+
+    Every row stays, repeated or not. Overlapping credentials share one mask. Null and empty texts, and
+    nulls in other columns, are left as they are.
+    """
     limit_batches(spark)
     n_chars = F.when(F.col("text").contains(MASK), F.length("text")).otherwise(F.col("n_chars"))
     return redact_secrets(docs).withColumn("n_chars", n_chars)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out whole documents until the sources meet their weights, in shuffled shards."""
+    """Repeat or leave out whole documents until the sources meet their weights, in shuffled shards.
+
+    Null and blank texts have no words and are never taken. A null source is the last source. Repeated
+    rows, and repeated or null ids, are separate documents. A seeded order settles ties, so reruns agree.
+    """
     # The other columns travel in a struct, since the mix would replace any that are named like its own.
     rest = F.struct("*").dropFields("text").alias("rest")
     mixer = SourceMixer(docs.select("doc_id", "text", "source", rest))
     mixed = in_shard_order(mixer.mix(recipes.source_targets(mixer)))
-    return mixed.select("text", "rest.*").to(docs.schema)
+    return mixed.select("text", "rest.*").to(docs.schema.toNullable())
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token ids of every row of the mix, with a digest of the text that they decode to."""
+    """The token ids of every row of the mix, with a digest of the text that they decode to.
+
+    Every row gives one row, repeated or not, with its id, language and source even if they are null. Null
+    and blank texts have no tokens. Of equally ranked merges the leftmost comes first.
+    """
     limit_batches(spark)
     return encode_and_decode(docs, recipes.word_codec()).selectExpr(
         "doc_id",
