@@ -2,6 +2,7 @@ import random
 from collections import Counter
 
 import pytest
+import tokenizers
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -15,6 +16,7 @@ from tests.llm.corpora import (
     prose,
     tokenizer_path,
     with_clashes,
+    words_of,
 )
 
 
@@ -23,13 +25,57 @@ def tokenizer():
     return tokenizer_path(TOKENIZER_FILE)
 
 
-def write_corpus(spark, folder, rows):
+def corpus(spark, rows):
     docs = documents(spark, rows).withColumn("n_chars", F.length("text").cast("bigint"))
-    docs = with_clashes(docs, "shard", "score", "secrets", "rest")
+    return with_clashes(docs, "shard", "score", "secrets", "rest", "token_ids", "decoded", "record.text")
+
+
+def write_corpus(spark, folder, rows):
+    docs = corpus(spark, rows)
     docs.write.parquet(f"{folder}/documents.parquet")
     return docs.dtypes
 
 
+def kept_odd_rows(spark, stage):
+    """What a stage leaves of the odd rows when no earlier stage has removed any."""
+    docs = corpus(spark, odd_rows())
+    result = stage(spark, docs, "")
+    rows = result.collect()
+    assert result.dtypes == docs.dtypes and clashes_survive(rows)
+    assert all(row["record.text"] == row.shard == row.rest == "mine" for row in rows)
+    assert all(row.n_chars == (None if row.text is None else len(row.text)) for row in rows)
+    return Counter(row[:4] for row in rows)
+
+
+def test_the_language_stage_drops_odd_rows_without_letters(spark):
+    kept = Counter(row[0] for row in kept_odd_rows(spark, corpus_pipeline.keep_known_languages).elements())
+    assert not kept.keys() & {9000, 9001, 9002, 9003}
+    assert (kept[9004], kept[9005], kept[None]) == (1, 2, 1)
+
+
+def test_the_duplicate_stage_drops_only_the_repeated_odd_row(spark):
+    assert kept_odd_rows(spark, corpus_pipeline.keep_one_of_each) == Counter(set(odd_rows()))
+
+
+def test_the_secret_stage_leaves_odd_rows_alone(spark):
+    assert kept_odd_rows(spark, corpus_pipeline.mask_secrets) == Counter(odd_rows())
+
+
+def test_the_mixing_stage_repeats_small_sources_and_takes_no_blank_text(spark):
+    with_words = [row for row in odd_rows() if words_of(row[1])]
+    wanted = Counter(row for row in with_words for _ in range(1 if row[3] is None else 3))
+    assert kept_odd_rows(spark, corpus_pipeline.mix_sources) == wanted
+
+
+def test_the_token_stage_encodes_every_odd_row(spark, tokenizer):
+    encode = tokenizers.Tokenizer.from_file(tokenizer).encode
+    rows = corpus_pipeline.tokenize(spark, corpus(spark, odd_rows()), "").collect()
+    assert Counter((row.doc_id, row.lang, row.source, *row.token_ids) for row in rows) == Counter(
+        (doc_id, lang, source, *encode(text or "", add_special_tokens=False).ids)
+        for doc_id, text, lang, source in odd_rows()
+    )
+
+
 def test_every_stage_takes_effect_and_a_finished_run_is_not_repeated(spark, tmp_path):
     rng = random.Random(12)
     clean = [(n, prose(rng, 200, lang), lang, f"s{n % 3}") for n, lang in enumerate(list(SYLLABLES) * 10)]
