@@ -130,6 +130,8 @@ def relay(arcs: DataFrame, hubs: HotKeys, arc_count: int) -> Iterator[Send]:
         return placed.join(senders.hint("merge"), keys).drop(SALT)
 
     try:
+        # The planner learns how a cache is partitioned only once it is filled.
+        placed.count()
         yield send
     finally:
         placed.unpersist()
