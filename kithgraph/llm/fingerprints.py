@@ -47,14 +47,13 @@ _EDGE_MARKS = string.punctuation + "«»¡¿‘’“”„…"
 
 
 def fit_lexicon(docs: DataFrame, min_idf: float = math.log(10), max_idf: float = math.log(5000)) -> DataFrame:
-    """Stored ``term, documents``: the hashed terms whose ``ln(rows / documents)`` lies in the band.
+    """Stored ``term, documents``: the hashed terms whose ``ln(texts / documents)`` lies in the band.
 
-    Terms are words in lower case without the punctuation at their ends, counted over all rows. A term
-    of a single row is never taken. However large the corpus, the lexicon has at most ``exp(max_idf)``
-    times as many terms as an average document.
+    Terms are words in lower case without the punctuation at their ends. They are counted over all distinct
+    texts, so copying a text does not make its terms common. A term of a single text is never taken. However
+    large the corpus, the lexicon has at most ``exp(max_idf)`` times as many terms as an average document.
     """
-    rows = docs.count()
-    texts = docs.select(clean_text("text").alias("text"))
+    texts, rows = _distinct_texts(docs)
     counts = texts.mapInArrow(_document_counts, "term BIGINT, documents BIGINT")
     totals = counts.groupBy("term").agg(F.sum("documents").alias("documents"))
     least, most = (round(rows * math.exp(-idf), 6) for idf in (max_idf, min_idf))
@@ -65,9 +64,10 @@ def fit_lexicon(docs: DataFrame, min_idf: float = math.log(10), max_idf: float =
 class Fingerprinter:
     """Makes ``signatures`` hashes per text, for subsets from all of the lexicon down to ``least_share``.
 
-    A text with fewer than ``min_terms`` lexicon terms is signed with all its terms, since so few would
-    make unrelated texts equal. A lexicon of up to ``max_sent_terms`` is sent to the tasks, and nothing
-    is shuffled; a larger one is joined, with the same result.
+    Every text is signed with its lexicon terms, so any two fingerprints compare. Fewer than ``min_terms``
+    would make unrelated texts equal, so such a text gets as many signatures again from all its terms. A
+    lexicon of up to ``max_sent_terms`` is sent to the tasks, and nothing is shuffled; a larger one is
+    joined, with the same result.
     """
 
     lexicon: DataFrame
@@ -87,16 +87,15 @@ class Fingerprinter:
         Equal texts have equal fingerprints; null, empty and blank ones share theirs. All rows and other
         columns are kept, whatever is null or repeated, and an empty table stays empty.
         """
-        sign = _Signer(np.geomspace(1, self.least_share, self.signatures), self.seed)
+        sign = _Signer(np.geomspace(1, self.least_share, self.signatures), self.seed, self.min_terms)
         if row_count(self.lexicon) > self.max_sent_terms:
             return self._joined(docs, text, output, sign)
-        lexicon, min_terms = np.sort(self.lexicon.select("term").toArrow()["term"].to_numpy()), self.min_terms
+        lexicon = np.sort(self.lexicon.select("term").toArrow()["term"].to_numpy())
 
         def fingerprint(texts: pa.Array) -> pa.Array:
             terms, hashes = _sorted_terms(texts)
-            listed = places_in(lexicon, hashes) >= 0
-            terms = terms.where(listed[terms.codes] | (terms.totals(listed) < min_terms)[terms.owners])
-            return sign(hashes, terms.codes, terms.offsets)
+            listed = terms.where((places_in(lexicon, hashes) >= 0)[terms.codes])
+            return sign(hashes, listed.codes, listed.offsets, list_array(hashes[terms.codes], terms.offsets))
 
         return docs.withColumn(output, per_text(fingerprint, "STRING", text))
 
@@ -107,10 +106,15 @@ class Fingerprinter:
         enough to miss all in which they differ. The subsets shrink by equal logarithmic steps, so the
         expected number of such signatures is ``ln(all terms / differing terms)`` over the step. This holds
         for any length well below ``1 / least_share`` terms. Equal fingerprints give 1, and a null one null.
+
+        Two texts that both have signatures of all their terms compare by those, and any others by lexicon terms.
         """
+        lefts, rights = F.split(left, _SEPARATOR), F.split(right, _SEPARATOR)
+        both_have_more = F.least(F.array_size(lefts), F.array_size(rights)) > self.signatures
+        first = F.when(both_have_more, self.signatures + 1).otherwise(1)
         common = F.zip_with(
-            F.split(left, _SEPARATOR),
-            F.split(right, _SEPARATOR),
+            F.slice(lefts, first, self.signatures),
+            F.slice(rights, first, self.signatures),
             lambda one, other: (one == other) & (one != _NO_TERMS),
         )
         step = min(1.0, -math.log(self.least_share) / (self.signatures - 1))
@@ -123,17 +127,16 @@ class Fingerprinter:
             terms, hashes = _sorted_terms(texts)
             return list_array(hashes[terms.codes], terms.offsets)
 
-        def fingerprint(lists: pa.Array) -> pa.Array:
-            hashes, offsets = flattened(lists)
-            return sign(hashes, np.arange(len(hashes)), offsets)
+        def fingerprint(listed: pa.Array, terms: pa.Array) -> pa.Array:
+            hashes, offsets = flattened(listed)
+            return sign(hashes, np.arange(len(hashes)), offsets, terms)
 
         rows = keyed(docs.drop(output))
         hashed = per_text(all_terms, "ARRAY<BIGINT>", F.col("record")[text])
         terms = stored(rows.select("key", hashed.alias("terms")))
         listed = lookup(terms.select("key", F.explode("terms").alias("term")), self.lexicon, "term", "left_semi")
         listed = listed.groupBy("key").agg(F.sort_array(F.collect_list("term")).alias("listed"))
-        chosen = F.when(F.size("listed") >= self.min_terms, F.col("listed")).otherwise(F.col("terms"))
-        signature = F.arrow_udf(fingerprint, "STRING")(chosen)
+        signature = F.arrow_udf(fingerprint, "STRING")("listed", "terms")
         signed = terms.join(listed, "key", "left").select("key", signature.alias("signed"))
         return rows.join(signed, "key").select("record.*", F.col("signed").alias(output))
 
@@ -142,9 +145,16 @@ class Fingerprinter:
 class _Signer:
     shares: np.ndarray
     seed: int
+    min_terms: int
+
+    def __call__(self, hashes: np.ndarray, codes: np.ndarray, offsets: np.ndarray, all_terms: pa.Array) -> pa.Array:
+        """The fingerprints of texts whose sorted lexicon terms are the runs of ``hashes[codes]``."""
+        signed, few = self._signatures(hashes, codes, offsets), np.diff(offsets) < self.min_terms
+        terms, bounds = flattened(all_terms.filter(few))
+        more = self._signatures(terms, np.arange(len(terms)), bounds)
+        return pc.replace_with_mask(signed, few, pc.binary_join_element_wise(signed.filter(few), more, _SEPARATOR))
 
-    def __call__(self, hashes: np.ndarray, codes: np.ndarray, offsets: np.ndarray) -> pa.Array:
-        """The fingerprints of texts whose sorted terms are the runs of ``hashes[codes]``."""
+    def _signatures(self, hashes: np.ndarray, codes: np.ndarray, offsets: np.ndarray) -> pa.Array:
         columns, no_terms = [], _NO_TERMS.encode()
         for subset, share in enumerate(self.shares):
             salt = np.uint64(xxhash.xxh3_64_intdigest(f"{self.seed} {subset}".encode()))
@@ -159,6 +169,17 @@ class _Signer:
         return pa.array(map(_SEPARATOR.encode().join, zip(*columns)), pa.string())
 
 
+def _distinct_texts(docs: DataFrame) -> tuple[DataFrame, int]:
+    """Every text once, and their number. Only those that have copies are shuffled to find them."""
+    texts = docs.select(clean_text("text").alias("text")).withColumn("digest", F.xxhash64("text"))
+    copied = stored(texts.groupBy("digest").count().where("count > 1"))
+    single, repeated = (
+        lookup(texts, copied, "digest", how, row_count(copied)).select("text") for how in ("left_anti", "left_semi")
+    )
+    (surplus,) = copied.selectExpr("zeroifnull(sum(count - 1))").first()
+    return single.union(repeated.distinct()), docs.count() - surplus
+
+
 def _terms(texts: pa.Array) -> Words:
     words = Words.of(pc.utf8_lower(texts))
     return words.respelled(pc.utf8_trim(words.vocabulary, _EDGE_MARKS))

@@ -28,7 +28,7 @@ def fingerprinter(spark):
 
 
 def fingerprints(spark, fingerprinter, texts):
-    return [row.fingerprint for row in fingerprinter.add(documents(spark, list(enumerate(texts)))).collect()]
+    return [row.fingerprint for row in sorted(fingerprinter.add(documents(spark, list(enumerate(texts)))).collect())]
 
 
 def likenesses(spark, fingerprinter, texts, others):
@@ -70,6 +70,24 @@ def test_likeness_does_not_depend_on_the_length_of_the_texts(spark, fingerprinte
     assert likenesses(spark, fingerprinter, texts(0), texts(words // 3)).mean() == pytest.approx(0.5, abs=0.1)
 
 
+def test_a_text_copied_to_a_third_of_the_rows_keeps_its_near_copies(spark, fingerprinter):
+    docs = documents(spark, list(enumerate(TEXTS + [TEXTS[0]] * 100)))
+    crowded = Fingerprinter(fit_lexicon(docs, max_idf=math.log(50)))
+    edits = [" ".join(TEXTS[0].split()[:80] + text.split()[:40]) for text in TEXTS[1:]]
+    assert likenesses(spark, crowded, [TEXTS[0]] * len(edits), edits).mean() > 0.3
+    assert bag(crowded.lexicon) == bag(fingerprinter.lexicon)
+
+
+@pytest.mark.parametrize("max_sent_terms", [10**6, 0])
+def test_texts_on_both_sides_of_min_terms_compare(spark, fingerprinter, max_sent_terms):
+    drawn = [random.Random(number).sample(sorted(BAND), 5) for number in range(100)]
+    # Made-up words that are in no lexicon.
+    unlisted = [f"unlisted{number}" for number in range(60)]
+    fewer, enough = ([" ".join(terms[:count] + unlisted) for terms in drawn] for count in (4, 5))
+    found = likenesses(spark, replace(fingerprinter, max_sent_terms=max_sent_terms), fewer, enough)
+    assert found.mean() == pytest.approx(4 / 5, abs=0.1)
+
+
 @pytest.mark.parametrize("setting", [{"signatures": 1}, {"least_share": 0}, {"least_share": 1}])
 def test_subsets_that_cannot_shrink_are_refused(fingerprinter, setting):
     with pytest.raises(ValueError):
