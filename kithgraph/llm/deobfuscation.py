@@ -9,8 +9,7 @@ Neighbours that may be fragments of one word share a lattice, which also decides
 from __future__ import annotations
 
 import math
-from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +28,9 @@ from kithgraph.llm.batches import (
     run_sums,
     text_slices,
 )
+from kithgraph.llm.records import stored
+from kithgraph.operators.skew import lookup
+from kithgraph.workspace import release, row_count
 
 # The letters that a symbol stands for in leetspeak; an asterisk masks a vowel.
 LOOKALIKES = {
@@ -42,6 +44,7 @@ _CLOSING = "!\"#%&')*,-.:;>?]_}»’”…"
 _GAP = "\t"
 
 ORDER = 4
+_CONTEXT = "left(gram, length(gram) - 1)"
 # The channel's costs, as negative natural logarithms like those of the language model.
 _LOOKALIKE_COST = 1.0
 _STRAY_SYMBOL_COST = 5.0
@@ -83,15 +86,10 @@ class CharacterModel:
     START = " " * (ORDER - 1)
 
     def __init__(self, grams: Iterable[tuple[str, int, int, int]]):
-        """Takes n-grams of any length with their count, and the total and number of all that share their context.
-
-        The count of an n-gram that is not listed goes to the next shorter context, so none is lost.
-        """
-        self._grams, contexts, listed = {}, {}, Counter()
+        """Takes n-grams of any length with their count, and the total and number of all that share their context."""
+        self._grams, self._contexts = {}, {}
         for gram, count, total, kinds in grams:
-            self._grams[gram], contexts[gram[:-1]] = count, total + kinds
-            listed[gram[:-1]] += count
-        self._contexts = {context: (mass, mass - listed[context]) for context, mass in contexts.items()}
+            self._grams[gram], self._contexts[gram[:-1]] = count, (total + kinds, kinds)
         self._steps: dict[str, tuple[str, float]] = {}
         self._restored: dict[str, str] = {}
 
@@ -130,32 +128,17 @@ class CharacterModel:
             backwards.append(reading)
         return " ".join("".join(reversed(backwards)).split())
 
+    def decode_all(self, observed: pa.Array) -> pa.Array:
+        return pa.array(map(self._remembered, python_values(observed)), pa.string())
+
     def restore(self, texts: pa.Array) -> pa.Array:
         """Each text as its restored words, in lower case and joined by single spaces."""
-        words = Words.of(pc.utf8_lower(texts))
-        words = words.respelled(pc.utf8_rtrim(pc.utf8_ltrim(words.vocabulary, _OPENING), _CLOSING))
-        words = _with_spaced_letters_joined(words)
-        codes, offsets = letter_codes(words.vocabulary, 0)
-        letter = codes != ord(" ")
-        letters = run_sums(letter, offsets)
-        has_symbols = letters < np.diff(offsets) - 1
-        has_repeats = run_sums(letter & (codes == np.roll(codes, 1)), offsets) > 0
-        words = self._with_fragments_joined(words.where((letters > 0)[words.codes]), has_symbols)
-
-        # A word of plain letters has a single path. The joined fragments come last, and never are such words.
-        suspicious = words.frequencies > 0
-        suspicious[: len(letters)] &= has_symbols | has_repeats
-        restored = pa.array(map(self._remembered, python_values(words.vocabulary.filter(suspicious))), pa.string())
-        spellings = pc.replace_with_mask(words.vocabulary, suspicious, restored)
-        return pc.binary_join(list_array(spellings.take(words.codes), words.offsets), " ")
+        tokens = _Tokens(texts)
+        return tokens.restored(self.may_join(tokens.seams.vocabulary), self.decode_all)
 
-    def _with_fragments_joined(self, words: Words, has_symbols: np.ndarray) -> Words:
-        """Tie a word to the next if it ends as hardly any word does, or if both hold symbols."""
-        endings = pc.utf8_slice_codeunits(words.vocabulary, 1 - ORDER).dictionary_encode()
-        chances = [self.probability(ending.rjust(ORDER - 1) + " ") for ending in python_values(endings.dictionary)]
-        unfinished = (np.array(chances) < _RARE_ENDING)[endings.indices.to_numpy()]
-        left, right = words.codes[:-1], words.codes[1:]
-        return _with_runs_joined(words, _ties(words, unfinished[left] | has_symbols[left] & has_symbols[right]), _GAP)
+    def may_join(self, seams: pa.Array) -> np.ndarray:
+        """For each seam, whether its first word ends as hardly any word does."""
+        return np.array([self.probability(ending + " ") for ending in python_values(seams)]) < _RARE_ENDING
 
     def _remembered(self, observed: str) -> str:
         if len(observed) > _LONGEST_REMEMBERED:
@@ -165,39 +148,187 @@ class CharacterModel:
         return self._restored.get(observed) or self._restored.setdefault(observed, self.decode(observed))
 
 
-def fit_character_model(docs: DataFrame, max_grams: int = 200_000) -> CharacterModel:
+class StoredCharacterModel:
+    """A character model that is too large to send to the tasks. Words are joined to the counts they need."""
+
+    START = CharacterModel.START
+
+    def __init__(self, grams: DataFrame):
+        """``grams`` holds ``gram, count, total, kinds``."""
+        self._counts = grams.select("gram", "count")
+        self._contexts = stored(grams.selectExpr(f"{_CONTEXT} AS context", "total", "kinds").distinct())
+        self._grams, self._last_read = grams, (None, None)
+
+    def probability(self, gram: str) -> float:
+        """Of the last character, after the others. Each change of context reads the table."""
+        if self._last_read[0] != gram[:-1]:
+            rows = self._grams.where(F.expr(_CONTEXT).isin([gram[at:-1] for at in range(ORDER)]))
+            self._last_read = gram[:-1], CharacterModel(rows.collect())
+        return self._last_read[1].probability(gram)
+
+    def restored(self, docs: DataFrame) -> DataFrame:
+        """``record, restored``: each row as a struct, with what ``CharacterModel.restore`` makes of its text."""
+
+        def seams(texts: pa.Array) -> pa.Array:
+            return _as_lists(_Tokens(texts).seams)
+
+        def suspects(texts: pa.Array, joins: pa.Array) -> pa.Array:
+            tokens = _Tokens(texts)
+            words, suspicious = tokens.joined(np.asarray(_answers_to(tokens.seams.vocabulary, joins), bool))
+            return _as_lists(words.where(suspicious[words.codes]))
+
+        def restore(texts: pa.Array, joins: pa.Array, spellings: pa.Array) -> pa.Array:
+            tokens = _Tokens(texts)
+            may_join = np.asarray(_answers_to(tokens.seams.vocabulary, joins), bool)
+            return tokens.restored(may_join, lambda observed: _answers_to(observed, spellings))
+
+        digest = F.unhex(F.sha2(clean_text("text"), 256)).alias("digest")
+        texts = stored(docs.select(digest, clean_text("text").alias("text")).distinct())
+        asked = texts.withColumn("asked", per_text(seams, "ARRAY<STRING>"))
+        joins = self._answered(asked, _seam_grams, CharacterModel.may_join, "BOOLEAN")
+        texts = texts.join(joins.toDF("digest", "joins"), "digest", "left")
+        asked = texts.withColumn("asked", _in_slices(suspects, "ARRAY<STRING>")("text", "joins"))
+        spellings = self._answered(asked, _lattice_grams, CharacterModel.decode_all, "STRING")
+        texts = texts.join(spellings.toDF("digest", "spellings"), "digest", "left")
+        restored = texts.select("digest", _in_slices(restore, "STRING")("text", "joins", "spellings").alias("restored"))
+        return lookup(docs.select(digest, F.struct("*").alias("record")), stored(restored), "digest").drop("digest")
+
+    def _answered(self, texts: DataFrame, needs: Callable, answer: Callable, returns: str) -> DataFrame:
+        """Each ``digest`` with the model's ``answer`` to all it ``asked``, found once per distinct question."""
+
+        def needed(questions: pa.Array) -> pa.Array:
+            suffixes = ({gram[at:] for gram in needs(own) for at in range(ORDER)} for own in python_values(questions))
+            return pa.array(map(sorted, suffixes), pa.list_(pa.string()))
+
+        def answers(questions: pa.Array, grams: pa.Array) -> pa.Array:
+            excerpt = CharacterModel(zip(*(python_values(field).tolist() for field in grams.flatten().flatten())))
+            return pa.array(answer(excerpt, questions))
+
+        asked = stored(texts.select("digest", F.explode("asked").alias("question")))
+        questions = stored(asked.select("question").distinct())
+        wanted = questions.select("question", F.explode(per_text(needed, "ARRAY<STRING>", "question")).alias("gram"))
+        wanted = stored(wanted.withColumn("context", F.expr(_CONTEXT)))
+        in_context = stored(lookup(wanted, self._contexts, "context"))
+        excerpts = lookup(in_context, self._counts, "gram", "left").groupBy("question")
+        excerpts = excerpts.agg(F.expr("collect_list(struct(gram, zeroifnull(count) AS count, total, kinds)) AS grams"))
+        found = questions.join(excerpts, "question", "left")
+        found = stored(found.select("question", F.arrow_udf(answers, returns)("question", "grams").alias("answer")))
+        gathered = F.expr("collect_list(struct(question, answer)) AS answers")
+        answered = stored(lookup(asked, found, "question").groupBy("digest").agg(gathered))
+        release(asked, questions, wanted, in_context, found)
+        return answered
+
+
+def fit_character_model(docs: DataFrame, max_grams: int = 200_000) -> CharacterModel | StoredCharacterModel:
     """Count the n-grams of every length up to ``ORDER``, and their contexts, over all texts.
 
-    The model travels to the tasks, so it lists only the ``max_grams`` most frequent. The others still count
-    in their contexts and in their shorter forms, through which the model predicts them.
+    Every count is kept. A model of up to ``max_grams`` n-grams is sent to the tasks; a larger one stays in
+    a stored table and is joined, with the same results.
     """
     counts = docs.select(clean_text("text").alias("text")).mapInArrow(_gram_counts, "gram STRING, count BIGINT")
     summed = F.sum("count").alias("count")
     # A context has at most one row for each letter.
-    context = Window.partitionBy(F.expr("left(gram, length(gram) - 1)"))
-    listed = (
+    context = Window.partitionBy(F.expr(_CONTEXT))
+    grams = stored(
         counts.groupBy("gram")
         .agg(summed)
         .withColumn("gram", F.expr(f"explode(transform(sequence(1, {ORDER}), size -> right(gram, size)))"))
         .groupBy("gram")
         .agg(summed)
         .select("*", F.sum("count").over(context).alias("total"), F.count("*").over(context).alias("kinds"))
-        .orderBy(F.desc("count"), F.length("gram"), "gram")
-        .limit(max_grams)
-        .toArrow()
     )
+    if row_count(grams) > max_grams:
+        return StoredCharacterModel(grams)
+    listed = grams.toArrow()
+    release(grams)
     return CharacterModel(zip(*(column.to_numpy().tolist() for column in listed.columns)))
 
 
-def restore_texts(docs: DataFrame, model: CharacterModel) -> DataFrame:
+def restore_texts(docs: DataFrame, model: CharacterModel | StoredCharacterModel) -> DataFrame:
     """Add, or replace, ``restored``: the text's words in lower case, undisguised and without punctuation.
 
     Texts are restored whole. One that is null or has no letter becomes empty. Of equally cheap paths the
     first is taken, so equal texts agree. All rows and other columns are kept.
     """
+    if isinstance(model, StoredCharacterModel):
+        rows = model.restored(docs).select(F.col("record").withField("restored", F.col("restored")).alias("record"))
+        return rows.select("record.*")
     return docs.withColumn("restored", per_text(model.restore, "STRING"))
 
 
+class _Tokens:
+    """What can be told of some texts without a model: their words, and the *seam* of each word with the next."""
+
+    def __init__(self, texts: pa.Array):
+        words = Words.of(pc.utf8_lower(texts))
+        words = words.respelled(pc.utf8_rtrim(pc.utf8_ltrim(words.vocabulary, _OPENING), _CLOSING))
+        words = _with_spaced_letters_joined(words)
+        codes, offsets = letter_codes(words.vocabulary, 0)
+        letter = codes != ord(" ")
+        letters = run_sums(letter, offsets)
+        self._has_symbols = letters < np.diff(offsets) - 1
+        self._has_repeats = run_sums(letter & (codes == np.roll(codes, 1)), offsets) > 0
+        self._words = words = words.where((letters > 0)[words.codes])
+        self._followed = _ties(words, True)[1:]
+        self.seams = _seams(words, self._followed)
+
+    def joined(self, may_join: np.ndarray) -> tuple[Words, np.ndarray]:
+        """The words, tied where the seam ``may_join`` or both hold symbols, and which of them need decoding."""
+        ties, symbols = _ties(self._words, False), self._has_symbols[self._words.codes]
+        ties[1:][self._followed] = may_join[self.seams.codes]
+        words = _with_runs_joined(self._words, ties | _ties(self._words, symbols[:-1] & symbols[1:]), _GAP)
+
+        # A word of plain letters has a single path. The joined fragments come last, and never are such words.
+        suspicious = words.frequencies > 0
+        suspicious[: len(self._has_symbols)] &= self._has_symbols | self._has_repeats
+        return words, suspicious
+
+    def restored(self, may_join: np.ndarray, decode: Callable[[pa.Array], pa.Array]) -> pa.Array:
+        words, suspicious = self.joined(may_join)
+        spellings = pc.replace_with_mask(words.vocabulary, suspicious, decode(words.vocabulary.filter(suspicious)))
+        return pc.binary_join(list_array(spellings.take(words.codes), words.offsets), " ")
+
+
+def _seams(words: Words, followed: np.ndarray) -> Words:
+    """For each word that is ``followed``, its last characters."""
+    endings = pc.utf8_lpad(pc.utf8_slice_codeunits(words.vocabulary, 1 - ORDER), ORDER - 1)
+    return words.where(followed).respelled(endings)
+
+
+def _seam_grams(seam: str) -> Iterable[str]:
+    """The n-grams that ``may_join`` reads for a seam."""
+    return [seam + " "]
+
+
+def _lattice_grams(observed: str) -> Iterable[str]:
+    """The n-grams on any path through a lattice. Which they are does not depend on the counts."""
+    blank, states, grams = CharacterModel([]), {CharacterModel.START}, set()
+    for readings in lattice(observed):
+        reached = {state + reading for state in states for reading, _ in readings}
+        states = {blank.step(gram)[0] for gram in reached}
+        grams |= {gram for gram in reached if len(gram) == ORDER}
+    return grams | {state + " " for state in states}
+
+
+def _as_lists(words: Words) -> pa.Array:
+    once = words.once_each()
+    return list_array(once.vocabulary.take(once.codes), once.offsets)
+
+
+def _answers_to(questions: pa.Array, answered: pa.Array) -> pa.Array:
+    known, answers = answered.flatten().flatten()
+    return answers.take(pc.index_in(questions, known))
+
+
+def _in_slices(function: Callable[..., pa.Array], returns: str) -> Callable:
+    """Like ``per_text``, for a function of texts and of further columns."""
+
+    def sliced(*columns: pa.Array) -> pa.Array:
+        return pa.concat_arrays([function(*(column[run] for column in columns)) for run in text_slices(columns[0])])
+
+    return F.arrow_udf(sliced, returns)
+
+
 def _with_spaced_letters_joined(words: Words) -> Words:
     """Make one word, with its spaces, of every run of three or more single characters."""
     single = (pc.utf8_length(words.vocabulary).to_numpy() == 1)[words.codes]

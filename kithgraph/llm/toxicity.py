@@ -8,6 +8,7 @@ decide however long the text around it is.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kithgraph.llm.batches import Words, matrix_rows, per_text, text_slices
-from kithgraph.llm.deobfuscation import CharacterModel, fit_character_model, restore_texts
+from kithgraph.llm.deobfuscation import CharacterModel, StoredCharacterModel, fit_character_model, restore_texts
 from kithgraph.llm.training import Logistic, fit_logistic, labelled_sample, sigmoid, training_matrix
 from kithgraph.workspace import measure, release
 
@@ -31,13 +32,12 @@ _USUAL_WORDS = 150
 class ToxicityModel:
     """``cues`` holds ``term, earlier``: a cue is present if its term occurs more than ``earlier`` times."""
 
-    characters: CharacterModel
+    characters: CharacterModel | StoredCharacterModel
     cues: pa.Table
     classifier: Logistic
 
     def predict(self, texts: pa.Array) -> pa.Array:
-        features = _features(self.characters.restore(texts), self.cues)
-        return pa.array(sigmoid(self.classifier.margins(features)).round(12))
+        return _scores(self.cues, self.classifier, self.characters.restore(texts))
 
 
 def fit_toxicity(
@@ -71,15 +71,24 @@ def fit_toxicity(
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
-    """Add, or replace, ``score`` from 0 to 1 and ``predicted``, 1 from ``threshold`` up. Nothing is shuffled.
+    """Add, or replace, ``score`` from 0 to 1 and ``predicted``, 1 from ``threshold`` up.
 
     Only the whole ``text`` is read, so equal texts get equal scores. A null text scores like an empty one,
-    which has no cue. All rows and other columns are kept, and an empty table stays empty.
+    which has no cue. All rows and other columns are kept, and an empty table stays empty. Nothing is
+    shuffled unless the character model is too large to send.
     """
+    if isinstance(model.characters, StoredCharacterModel):
+        score = per_text(partial(_scores, model.cues, model.classifier), "DOUBLE", "restored")
+        record = F.col("record").withField("score", score).withField("predicted", (score >= threshold).cast("int"))
+        return model.characters.restored(docs).select(record.alias("record")).select("record.*")
     score = per_text(model.predict, "DOUBLE")
     return docs.withColumns({"score": score, "predicted": (score >= threshold).cast("int")})
 
 
+def _scores(cues: pa.Table, classifier: Logistic, restored: pa.Array) -> pa.Array:
+    return pa.array(sigmoid(classifier.margins(_features(restored, cues))).round(12))
+
+
 def _telling_cues(examples: DataFrame, toxic: int, clean: int, max_cues: int) -> pa.Table:
     """``term, earlier, evidence``: the most significant of the cues that are twice as common in toxic texts."""
 

@@ -4,6 +4,7 @@ import itertools
 import random
 import zlib
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -138,6 +139,17 @@ def test_a_small_character_model_still_counts_every_occurrence(spark):
         assert sum(model.probability(context + chr(code)) for code in range(256)) == pytest.approx(1)
 
 
+def test_a_character_model_too_large_to_send_gives_the_same_results(spark, toxicity_model):
+    rng = random.Random(12)
+    texts = [f"{prose(rng, 9, lang)} {word} ka" for word in [*INSULTS, *DISGUISES] for lang in SYLLABLES]
+    docs = with_clashes(documents(spark, [*enumerate(texts), *odd_rows()]), "score", "digest")
+    sent, joined = fit_character_model(docs), fit_character_model(docs, max_grams=30)
+    assert joined.probability("idio") == sent.probability("idio")
+    for apply in (restore_texts, lambda rows, own: score_toxicity(rows, replace(toxicity_model, characters=own))):
+        one, other = (apply(docs, model).collect() for model in (sent, joined))
+        assert Counter(map(repr, one)) == Counter(map(repr, other))
+
+
 @pytest.mark.parametrize("observed", ["1d10t", "s t*p1d", "l00se-rr", "k4-t4!n1", "b00ook", "1d1\t0t\tka"])
 def test_viterbi_finds_the_cheapest_of_all_paths(toxicity_model, observed):
     model = toxicity_model.characters
