@@ -6,6 +6,8 @@ examples are weighed by logistic regression. Counting occurrences, not their sha
 decide however long the text around it is.
 """
 
+from __future__ import annotations
+
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -16,9 +18,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kithgraph.llm.batches import Words, matrix_rows, per_text, text_slices
+from kithgraph.llm.batches import Words, flattened, list_array, owners_of, per_text, struct_array, text_slices
 from kithgraph.llm.deobfuscation import CharacterModel, StoredCharacterModel, fit_character_model, restore_texts
-from kithgraph.llm.training import Logistic, fit_logistic, labelled_sample, sigmoid, training_matrix
+from kithgraph.llm.training import Logistic, fit_logistic, labelled_sample, sigmoid
 from kithgraph.workspace import measure, release
 
 _BEGINNINGS = range(3, 11)
@@ -40,13 +42,11 @@ class ToxicityModel:
         return _scores(self.cues, self.classifier, self.characters.restore(texts))
 
 
-def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, max_training_rows: int = 12_000, max_cues: int = 768
-) -> ToxicityModel:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, max_training_rows: int = 12_000) -> ToxicityModel:
     """Count the character model over all ``docs``, and learn from ``labels`` of ``doc_id, toxic`` (0 or 1).
 
     The classifier is fitted on at most ``max_training_rows`` labelled documents, equal texts counted
-    once, and has at most ``max_cues`` cues. Null labels are ignored. With no label every score is
+    once, and has every significant cue. Null labels are ignored. With no label every score is
     0.5, and with labels of one kind every text is scored as that kind.
     """
     characters = fit_character_model(docs)
@@ -57,15 +57,16 @@ def fit_toxicity(
         toxic="count_if(label = 1)",
         clean="count_if(label = 0)",
     )
-    cues = _telling_cues(examples, counts["toxic"], counts["clean"], max_cues)
-    described = per_text(lambda texts: matrix_rows(_features(texts, cues)), "ARRAY<FLOAT>", "restored")
-    rows = examples.select("label", "weight", F.xxhash64("restored").alias("order"), described.alias("features"))
-    table, features = training_matrix(rows, len(cues) + 1)
+    cues = _telling_cues(examples, counts["toxic"], counts["clean"])
+    described = per_text(lambda texts: _described(texts, cues), "cues ARRAY<INT>, words BIGINT", "restored")
+    rows = examples.select("label", "weight", F.xxhash64("restored").alias("order"), described.alias("described"))
+    table = rows.toArrow().sort_by([("label", "ascending"), ("order", "ascending")])
     release(examples)
 
     # Scaling a doubtful cue down makes the penalty on its weight stricter.
     trust = np.append(np.minimum(cues["evidence"].to_numpy() / _FULL_EVIDENCE, 1) ** 2, len(cues) > 0)
-    features *= trust
+    features = _features(table["described"].combine_chunks(), len(cues))
+    features.values *= trust[features.columns]
     fitted = fit_logistic(features, table["label"].to_numpy(), 0.05, table["weight"].to_numpy())
     return ToxicityModel(characters, cues, Logistic(fitted.weights * trust, fitted.bias))
 
@@ -86,11 +87,12 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5
 
 
 def _scores(cues: pa.Table, classifier: Logistic, restored: pa.Array) -> pa.Array:
-    return pa.array(sigmoid(classifier.margins(_features(restored, cues))).round(12))
+    features = _features(_described(restored, cues), len(cues))
+    return pa.array(sigmoid(classifier.margins(features)).round(12))
 
 
-def _telling_cues(examples: DataFrame, toxic: int, clean: int, max_cues: int) -> pa.Table:
-    """``term, earlier, evidence``: the most significant of the cues that are twice as common in toxic texts."""
+def _telling_cues(examples: DataFrame, toxic: int, clean: int) -> pa.Table:
+    """``term, earlier, evidence``: all significant cues that are twice as common in toxic texts."""
 
     def surprise(seen: str, total: int) -> Column:
         expected = f"(toxic + clean) * {total} / {max(toxic + clean, 1)}"
@@ -105,7 +107,6 @@ def _telling_cues(examples: DataFrame, toxic: int, clean: int, max_cues: int) ->
         .select("term", "earlier", (surprise("toxic", toxic) + surprise("clean", clean)).alias("evidence"))
         .where(F.col("evidence") >= _MIN_EVIDENCE)
         .orderBy(F.desc("evidence"), "term", "earlier")
-        .limit(max_cues)
         .toArrow()
     )
 
@@ -123,18 +124,52 @@ def _cue_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield pa.record_batch(columns, ["term", "earlier", "toxic", "clean"])
 
 
-def _features(restored: pa.Array, cues: pa.Table) -> np.ndarray:
+@dataclass
+class _SparseMatrix:
+    """The entries that are not zero, with the products that logistic regression needs."""
+
+    rows: np.ndarray
+    columns: np.ndarray
+    values: np.ndarray
+    shape: tuple[int, int]
+    dtype = np.float64
+
+    def __len__(self) -> int:
+        return self.shape[0]
+
+    def __matmul__(self, vector: np.ndarray) -> np.ndarray:
+        return np.bincount(self.rows, self.values * vector[self.columns], len(self))
+
+    @property
+    def T(self) -> _SparseMatrix:
+        return _SparseMatrix(self.columns, self.rows, self.values, self.shape[::-1])
+
+
+def _features(described: pa.StructArray, cue_count: int) -> _SparseMatrix:
     """A row per text: which cues it has, and its length, since a long text has some of them by chance."""
+    (present, offsets), texts = flattened(described.field("cues")), len(described)
+    return _SparseMatrix(
+        np.append(owners_of(offsets), np.arange(texts)),
+        np.append(present, np.full(texts, cue_count)),
+        np.append(np.ones(len(present)), np.log1p(described.field("words").to_numpy() / _USUAL_WORDS)),
+        (texts, cue_count + 1),
+    )
+
+
+def _described(restored: pa.Array, cues: pa.Table) -> pa.StructArray:
+    """``cues, words`` for each text: the numbers of the cues that it has, and its length."""
     words, lexicon = Words.of(restored), cues["term"].unique()
     columns = np.full(len(lexicon) * _OCCURRENCES, -1)
     numbers = pc.index_in(cues["term"], lexicon).to_numpy() * _OCCURRENCES + cues["earlier"].to_numpy()
     columns[numbers] = np.arange(len(cues))
-    features = np.zeros((len(restored), len(cues) + 1), np.float32)
+    found = []
     for terms in _terms(words.vocabulary):
         texts, present = _cues_present(words, pc.index_in(terms, lexicon))
-        features[texts, columns[present]] = 1
-    features[:, -1] = np.log1p(words.lengths / _USUAL_WORDS)
-    return features
+        found.append((texts << 32 | columns[present])[columns[present] >= 0])
+    pairs = np.sort(np.concatenate(found))
+    offsets = np.searchsorted(pairs, np.arange(len(restored) + 1) << 32)
+    lists = list_array((pairs & 0xFFFFFFFF).astype(np.int32), offsets)
+    return struct_array(cues=lists, words=words.lengths.astype(np.int64))
 
 
 def _terms(vocabulary: pa.Array) -> Iterator[pa.Array]:

@@ -176,6 +176,17 @@ def test_disguised_and_buried_insults_are_caught(spark, toxicity_model):
     assert score_toxicity(documents(spark, []), toxicity_model).collect() == []
 
 
+def test_every_one_of_many_insults_is_learned(spark):
+    rng = random.Random(13)
+    insults = ["".join(rng.sample("bcdfghjlpqvwxyz", 10)) for _ in range(200)]
+    rows = list(enumerate(text for insult in insults * 20 for text in (insult, "good")))
+    docs = documents(spark, [(number, f"{prose(rng, 5)} {word}") for number, word in rows])
+    model = fit_toxicity(docs, labels_table(spark, "toxic", [(number, int(word != "good")) for number, word in rows]))
+    scores = model.predict(pa.array([f"kata nami {word}" for word in [*insults, "good"]])).to_pylist()
+    assert {f"{insult} " for insult in insults} <= set(model.cues["term"].to_pylist())
+    assert min(scores[:-1]) > 0.5 > scores[-1]
+
+
 def test_toxicity_without_both_labels_falls_back_on_the_prior(spark):
     docs = documents(spark, [(1, "kata"), (2, None)])
     unlabelled = fit_toxicity(docs.limit(0), labels_table(spark, "toxic", []))
