@@ -9,7 +9,10 @@ Neighbours that may be fragments of one word share a lattice, which also decides
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Callable, Iterable, Iterator
+from functools import cached_property
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +26,7 @@ from kithgraph.llm.batches import (
     clean_text,
     letter_codes,
     list_array,
+    owners_of,
     per_text,
     python_values,
     run_sums,
@@ -37,6 +41,7 @@ LOOKALIKES = {
     "0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t", "8": "b", "9": "g",
     "!": "il", "$": "s", "(": "c", "*": "aeiou", "+": "t", "@": "a", "|": "il", "€": "e",
 }
+_LOOKALIKE_CLASS = re.escape("".join(LOOKALIKES))
 # Punctuation that is taken at face value at the start and at the end of a word.
 _OPENING = "\"'#*-.<[_{«¡¿‘“„"
 _CLOSING = "!\"#%&')*,-.:;>?]_}»’”…"
@@ -137,8 +142,47 @@ class CharacterModel:
         return tokens.restored(self.may_join(tokens.seams.vocabulary), self.decode_all)
 
     def may_join(self, seams: pa.Array) -> np.ndarray:
-        """For each seam, whether its first word ends as hardly any word does."""
-        return np.array([self.probability(ending + " ") for ending in python_values(seams)]) < _RARE_ENDING
+        """For each seam, whether some reading of it is cheaper closed than open, or ends as hardly any word does."""
+        readings, owners = _seam_readings(seams)
+        endings, beginnings = (_part(readings, at, ORDER - 1).dictionary_encode() for at in (0, ORDER - 1))
+        ended = self._probabilities(pc.utf8_rpad(endings.dictionary, ORDER))[endings.indices.to_numpy()]
+        started = pc.utf8_lpad(beginnings.dictionary, 2 * (ORDER - 1))
+        lengths = pc.utf8_length(pc.utf8_rtrim(beginnings.dictionary, " ")).to_numpy()[beginnings.indices.to_numpy()]
+        odds, likely = math.exp(-_SPLITTING_COST) / ended, np.zeros(len(readings), bool)
+        for at in range(ORDER - 1):
+            # A short second word need not end where it seems to, as a third fragment may follow.
+            likely |= (lengths == at) & (odds > 1)
+            apart = self._probabilities(_part(started, at, ORDER))[beginnings.indices.to_numpy()]
+            odds *= np.where(lengths >= at, self._probabilities(_part(readings, at, ORDER)) / apart, 1)
+        # Spacing out takes three characters; two lone letters are initials or short words.
+        lone = (lengths == 1) & python_values(pc.starts_with(readings, " " * (ORDER - 2)))
+        return np.bincount(owners[(ended < _RARE_ENDING) | (likely | (odds > 1)) & ~lone], minlength=len(seams)) > 0
+
+    def _probabilities(self, grams: pa.Array, length: int = ORDER) -> np.ndarray:
+        """The ``probability`` of many n-grams of one length."""
+        if not length:
+            return np.full(len(grams), self.probability(""))
+        encoded, (listed, counts, contexts, masses) = grams.dictionary_encode(), self._columns[length]
+        grams = encoded.dictionary
+        count = counts[pc.index_in(grams, listed).fill_null(-1).to_numpy()]
+        mass, spare = masses[pc.index_in(_part(grams, 0, length - 1), contexts).fill_null(-1).to_numpy()].T
+        shorter = self._probabilities(_part(grams, 1, length - 1), length - 1)
+        return ((count + spare * shorter) / mass)[encoded.indices.to_numpy()]
+
+    @cached_property
+    def _columns(self) -> dict[int, tuple]:
+        """By length, the n-grams and contexts with their counts. The last count is for those never seen."""
+        columns = {}
+        for length in range(1, ORDER + 1):
+            grams = [gram for gram in self._grams if len(gram) == length]
+            contexts = [context for context in self._contexts if len(context) == length - 1]
+            columns[length] = (
+                pa.array(grams, pa.string()),
+                np.array([*map(self._grams.get, grams), 0]),
+                pa.array(contexts, pa.string()),
+                np.array([*map(self._contexts.get, contexts), (1, 1)]),
+            )
+        return columns
 
     def _remembered(self, observed: str) -> str:
         if len(observed) > _LONGEST_REMEMBERED:
@@ -268,7 +312,9 @@ class _Tokens:
         letters = run_sums(letter, offsets)
         self._has_symbols = letters < np.diff(offsets) - 1
         self._has_repeats = run_sums(letter & (codes == np.roll(codes, 1)), offsets) > 0
-        self._words = words = words.where((letters > 0)[words.codes])
+        # A number with a digit that looks like no letter is just a number.
+        leet = pc.match_substring_regex(words.vocabulary, rf"^\PN*([{_LOOKALIKE_CLASS}]\PN*)+$")
+        self._words = words = words.where(((letters > 0) | python_values(leet))[words.codes])
         self._followed = _ties(words, True)[1:]
         self.seams = _seams(words, self._followed)
 
@@ -286,18 +332,46 @@ class _Tokens:
     def restored(self, may_join: np.ndarray, decode: Callable[[pa.Array], pa.Array]) -> pa.Array:
         words, suspicious = self.joined(may_join)
         spellings = pc.replace_with_mask(words.vocabulary, suspicious, decode(words.vocabulary.filter(suspicious)))
-        return pc.binary_join(list_array(spellings.take(words.codes), words.offsets), " ")
+        words = words.respelled(spellings)
+        return pc.binary_join(list_array(words.vocabulary.take(words.codes), words.offsets), " ")
 
 
 def _seams(words: Words, followed: np.ndarray) -> Words:
-    """For each word that is ``followed``, its last characters."""
-    endings = pc.utf8_lpad(pc.utf8_slice_codeunits(words.vocabulary, 1 - ORDER), ORDER - 1)
-    return words.where(followed).respelled(endings)
+    """For each word that is ``followed``, its last letters or lookalikes and the first of the next, padded."""
+    bare, size = pc.replace_substring_regex(words.vocabulary, rf"[^\pL{_LOOKALIKE_CLASS}]+", ""), ORDER - 1
+    endings = pc.utf8_lpad(pc.utf8_slice_codeunits(bare, -size), size).dictionary_encode()
+    beginnings = pc.utf8_rpad(_part(bare, 0, size), size).dictionary_encode()
+    firsts, seconds = words.where(followed), words.codes[np.flatnonzero(followed) + 1]
+    left, right = endings.indices.to_numpy()[firsts.codes], beginnings.indices.to_numpy()[seconds]
+    pairs = pa.array(left.astype(np.int64) << 32 | right).dictionary_encode()
+    both = pairs.dictionary.to_numpy()
+    halves = endings.dictionary.take(both >> 32), beginnings.dictionary.take(both & 0xFFFFFFFF)
+    return Words(pc.binary_join_element_wise(*halves, ""), pairs.indices.to_numpy(), firsts.offsets)
 
 
-def _seam_grams(seam: str) -> Iterable[str]:
+def _part(strings: pa.Array, start: int, length: int) -> pa.Array:
+    return pc.utf8_slice_codeunits(strings, start, start + length)
+
+
+def _spelled(seam: str) -> list[str]:
+    """A seam with its lookalikes read as letters in every way."""
+    return ["".join(letters) for letters in product(*map(LOOKALIKES.get, seam, seam))]
+
+
+def _seam_readings(seams: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The readings of all seams, and for each the number of its seam."""
+    disguised = python_values(pc.match_substring_regex(seams, f"[{_LOOKALIKE_CLASS}]"))
+    spelled = pa.array(map(_spelled, python_values(seams.filter(disguised))), pa.list_(pa.string()))
+    owners = np.append(np.flatnonzero(~disguised), np.flatnonzero(disguised)[owners_of(spelled.offsets.to_numpy())])
+    return pa.concat_arrays([seams.filter(~disguised), spelled.flatten()]), owners
+
+
+def _seam_grams(seam: str) -> Iterator[str]:
     """The n-grams that ``may_join`` reads for a seam."""
-    return [seam + " "]
+    for reading in _spelled(seam):
+        yield reading[: ORDER - 1] + " "
+        for letters in (reading, CharacterModel.START + reading[ORDER - 1 :]):
+            yield from (letters[at : at + ORDER] for at in range(ORDER - 1))
 
 
 def _lattice_grams(observed: str) -> Iterable[str]:

@@ -123,6 +123,14 @@ def test_disguises_are_undone_and_plain_words_left_alone(spark, toxicity_model):
     assert {row.text: row.restored for row in restored.collect()} == expected
 
 
+def test_costs_decide_on_words_without_letters_and_on_fragments_that_are_words(spark):
+    model = fit_character_model(documents(spark, list(enumerate(["lo kata loser idiot ass idi nami"] * 50))))
+    expected = {"@$$": "ass", "4 5 5": "ass", "idi 07": "idiot", "lo ser": "loser", "l0 ser": "loser"}
+    expected |= {"lo s er": "loser", "lo kata": "lo kata", "idi 2024": "idi"}
+    restored = model.restore(pa.array([f"kata {seen} nami" for seen in expected]))
+    assert restored.to_pylist() == [f"kata {meant} nami" for meant in expected.values()]
+
+
 def test_fragments_are_not_joined_across_texts(toxicity_model):
     texts = ["kata stu", "pid nami", "i d", "i o", "t"]
     assert toxicity_model.characters.restore(pa.array(texts)).to_pylist() == texts
