@@ -30,6 +30,7 @@ _FINDING_DDL = "secrets ARRAY<STRUCT<kind STRING, start INT, end INT>>, redacted
 class Rule:
     """A secret is ``group`` of a leftmost, non-overlapping match, if it has ``min_length`` characters.
 
+    With ``whole_match`` its span is all of that match, such as a name together with its value.
     Character classes and case-insensitive matching cover ASCII only.
     """
 
@@ -37,14 +38,17 @@ class Rule:
     pattern: str
     group: int = 0
     min_length: int = 1
+    whole_match: bool = False
 
     @cached_property
     def _compiled(self) -> re.Pattern:
         return re.compile(self.pattern, re.ASCII)
 
     def spans(self, text: str) -> Iterator[tuple[int, int]]:
-        spans = (match.span(self.group) for match in self._compiled.finditer(text))
-        return ((start, end) for start, end in spans if end - start >= self.min_length)
+        for match in self._compiled.finditer(text):
+            start, end = match.span(self.group)
+            if end - start >= self.min_length:
+                yield match.span() if self.whole_match else (start, end)
 
 
 # Values assigned to a telling name, cloud access key ids, and long hexadecimal strings.

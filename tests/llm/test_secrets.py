@@ -30,10 +30,11 @@ ROWS = [(number, text, None, None) for number, text in enumerate(TEXTS)]
 ROWS += [(0, "the same id, but clean", None, None), (None, TEXTS[1], None, None), *odd_rows()]
 
 
-def base_spans(text: str) -> list[tuple]:
+def base_spans(text: str, group: int = 2) -> list[tuple]:
     assigned = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+    assignments = [match for match in re.finditer(assigned, text, re.I | re.A) if len(match[2]) >= 8]
     kinds = [
-        ("assign", 8, [match.span(2) for match in re.finditer(assigned, text, re.I | re.A)]),
+        ("assign", 8, [match.span(group) for match in assignments]),
         ("access", 16, [match.span() for match in re.finditer("AKIA[A-Z0-9]+", text)]),
         ("hex", 32, [match.span() for match in re.finditer("[0-9a-f]+", text)]),
     ]
@@ -111,7 +112,14 @@ def test_redaction_masks_secrets_and_nothing_else(spark):
 def test_the_query_digests_the_base_spans(spark, medium_dir):
     found = {row.doc_id: row for row in queries.secret_spans(spark, medium_dir).collect()}
     for doc_id, text, *_ in stored_rows(medium_dir, "documents"):
-        spans = base_spans(text)
+        spans = base_spans(text, group=0)
         kinds, listed = Counter(span[0] for span in spans), ",".join("{}:{}:{}".format(*span) for span in spans)
         digest = hashlib.sha256(listed.encode()).hexdigest()
         assert found[doc_id][1:] == (kinds["assign"], kinds["access"], kinds["hex"], digest, listed)
+
+
+def test_the_query_spans_an_assignment_from_its_name(spark, tmp_path):
+    rows = [(1, f"\U0001f600 token={HEX} password=short"), (2, None)]
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    found = queries.secret_spans(spark, str(tmp_path)).drop("base_sha256")
+    assert sorted(found.collect()) == [(1, 1, 0, 1, "assign:2:40,hex:8:40"), (2, 0, 0, 0, "")]
