@@ -41,6 +41,10 @@ class FriendGraph:
         """The number of users with a friend."""
         return row_count(self.lists.sizes)
 
+    def tasks(self, arcs_each: int) -> int:
+        """One task per core, or more if they would hold over ``arcs_each``, for jobs of many short iterations."""
+        return max(self.edges.sparkSession.sparkContext.defaultParallelism, self.arc_count // arcs_each + 1)
+
     @property
     def arcs(self) -> DataFrame:
         """``user_id, friend_id``: every friendship in both directions."""
@@ -113,14 +117,16 @@ class ListGraph:
 
 
 @contextmanager
-def relay(arcs: DataFrame, hubs: HotKeys, arc_count: int) -> Iterator[Send]:
+def relay(arcs: DataFrame, hubs: HotKeys, arc_count: int, max_tasks: int | None = None) -> Iterator[Send]:
     """Yield ``send``, which joins per-``user_id`` state to the arcs that leave each user.
 
     The arcs are partitioned, sorted and cached once, so an iteration shuffles only its state and
     its messages. A hub's arcs are spread over several partitions. The cache is only a shortcut:
     what a lost executor held is rebuilt from the stored table behind ``arcs``.
+    An iteration runs one task per partition, of which there are at most ``max_tasks``.
     """
     partitions = settings.partitions_for(arcs.sparkSession, arc_count, _MIN_ARCS_PER_TASK)
+    partitions = min(partitions, max_tasks or partitions)
     keys = ["user_id", SALT] if hubs else ["user_id"]
     spread = hubs.salted(arcs, "user_id") if hubs else arcs
     placed = spread.repartition(partitions, *keys).sortWithinPartitions(*keys).persist()

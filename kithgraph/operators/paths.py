@@ -6,9 +6,10 @@ from statistics import mean
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kithgraph.operators.brokers import ARCS_PER_TASK, credited
 from kithgraph.operators.graph import FriendGraph, Send, relay
 from kithgraph.operators.links import PAIR
-from kithgraph.operators.ordering import union_all
+from kithgraph.operators.ordering import numbered, union_all
 from kithgraph.operators.skew import HotKeys, lookup
 from kithgraph.workspace import materialize, measure, release, row_count
 
@@ -17,6 +18,8 @@ _MAX_HUBS = 16
 _COST_RATIO = 3
 _TRIVIAL_COST = 32
 _FIRST_SOURCES = 128
+# An arc holds two bits for each source of a search, so more sources than this take several searches.
+_SOURCES_PER_SEARCH = 768
 # A small sample understates its error, so the next one is made this much larger than it seems to need.
 _SOURCE_MARGIN = 1.4
 
@@ -26,20 +29,19 @@ def best_connected(graph: FriendGraph, k: int = 1) -> DataFrame:
     return graph.degrees.orderBy(F.desc("friend_count"), "user_id").limit(k)
 
 
-def _levels(send: Send, sources: DataFrame, **sums: str) -> list[DataFrame]:
+def _levels(send: Send, sources: DataFrame) -> list[DataFrame]:
     """Breadth-first search: one stored table per distance, of which the last is empty.
 
     In an undirected graph a level's neighbours are new unless they lie in that level or the one
-    before, so nothing older is read again. ``sums`` names more values to add up over a chain's last arcs.
+    before, so nothing older is read again.
     """
     start = sources.selectExpr(
         "user_id AS source_id", "user_id", "0 AS hops", "bigint(NULL) AS via_id", "1D AS paths"
     )
     levels = [materialize(start)]
     while row_count(levels[-1]):
-        sent = send(levels[-1]).withColumns({name: F.expr(value) for name, value in sums.items()})
-        offers = sent.selectExpr(
-            "source_id", "friend_id AS user_id", "hops + 1 AS hops", "user_id AS via_id", "paths", *sums
+        offers = send(levels[-1]).selectExpr(
+            "source_id", "friend_id AS user_id", "hops + 1 AS hops", "user_id AS via_id", "paths"
         )
         known = (level.selectExpr("source_id", "user_id", "-1 AS hops") for level in levels[-2:])
         reached = (
@@ -48,7 +50,7 @@ def _levels(send: Send, sources: DataFrame, **sums: str) -> list[DataFrame]:
             .agg(
                 F.expr("min(hops) AS hops"),
                 F.expr("min(via_id) AS via_id"),
-                *(F.sum(name).alias(name) for name in ["paths", *sums]),
+                F.expr("sum(paths) AS paths"),
             )
         )
         levels.append(materialize(reached.where("hops > 0")))
@@ -211,15 +213,18 @@ def estimate_betweenness(graph: FriendGraph, relative_error: float = 0.1, leader
     turn = F.pmod(F.xxhash64("user_id"), F.lit(users))
     totals, used, reached = graph.degrees.selectExpr("*", "0D AS credit", "0D AS square"), 0, 0
     wanted = _FIRST_SOURCES if relative_error else users
-    heights = distances_from(graph, best_connected(graph)).select("user_id", "hops")
-    sloped = graph.hubs.at_both_ends(graph.edges, heights, "left").selectExpr(
-        "stack(2, user_a, user_b, hops_b - hops_a, user_b, user_a, hops_a - hops_b) AS (user_id, friend_id, rise)"
-    )
-    with relay(sloped.fillna({"rise": 0}), graph.hubs, graph.arc_count) as send:
+    with relay(graph.arcs, graph.hubs, graph.arc_count, graph.tasks(ARCS_PER_TASK)) as send:
+        heights = union_all(_levels(send, best_connected(graph))).select("user_id", "hops")
+        ends = graph.hubs.at_both_ends(graph.edges, heights, "left")
+        sloped = materialize(ends.selectExpr(*PAIR, "zeroifnull(hops_b - hops_a) AS rise"))
         while True:
             sources = materialize(graph.degrees.where((turn >= reached) & (turn < wanted)))
             used, reached = used + row_count(sources), wanted
-            totals = _credited(send, sources, totals)
+            lined_up = numbered(sources, "user_id", "place")
+            for first in range(1, row_count(sources) + 1, _SOURCES_PER_SEARCH):
+                searched = lined_up.selectExpr("user_id", f"place - {first} AS number")
+                searched = materialize(searched.where(F.col("number").between(0, _SOURCES_PER_SEARCH - 1)))
+                totals = credited(graph, send, sloped, searched, totals)
             spread = f"sqrt(greatest(square - credit * credit / {max(used, 1)}, 0) * {1 - used / users!r}D)"
             scale = f"{users / max(used, 1)!r}D"
             estimates = totals.selectExpr(
@@ -235,38 +240,3 @@ def estimate_betweenness(graph: FriendGraph, relative_error: float = 0.1, leader
             # The error falls with the root of the sources, and vanishes as they approach all users.
             needed = 1 / ((relative_error / error) ** 2 * (1 / used - 1 / users) + 1 / users)
             wanted = math.ceil(_SOURCE_MARGIN * max(needed, reached))
-
-
-def _credited(send: Send, sources: DataFrame, totals: DataFrame) -> DataFrame:
-    """``totals`` plus each user's ``credit`` for the shortest chains from each source, and its ``square``.
-
-    Every chain can be found from both ends, and the two credits add up to one. More of it goes to the
-    direction whose arcs ``rise``, away from the best-connected user. Nearly all sources lie on that side
-    of a broker, so the estimate does not hang on whether one of the few behind the broker was drawn.
-    """
-    levels = _levels(send, sources, risen="paths * rise")
-    credited = [levels[-1].withColumns({"beyond": F.lit(0.0), "credit": F.lit(0.0)})]
-    for level in reversed(levels[1:-1]):
-        returned = send(credited[-1]).selectExpr(
-            "source_id", "friend_id AS user_id", "(1 + beyond) / paths AS share", "-rise * share AS rising"
-        )
-        settled = (
-            union_all([level, returned])
-            .groupBy("source_id", "user_id")
-            .agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in ("paths", "risen", "share", "rising")))
-            .where("paths > 0")
-            .selectExpr(
-                "source_id",
-                "user_id",
-                "paths",
-                "paths * share AS beyond",
-                "beyond / 2 + (risen * share + paths * rising) / 4 AS credit",
-            )
-        )
-        credited.append(materialize(settled))
-        release(level)
-    gains = union_all(credited).selectExpr("user_id", "credit", "credit * credit AS square")
-    sums = (F.sum(name).alias(name) for name in ("friend_count", "credit", "square"))
-    updated = materialize(union_all([totals, gains]).groupBy("user_id").agg(*sums))
-    release(totals, sources, *levels, *credited)
-    return updated
