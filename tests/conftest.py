@@ -55,3 +55,17 @@ def as_if_large(spark):
     }
     with configured(spark, limits):
         yield
+
+
+@pytest.fixture
+def stored_plans(spark, monkeypatch):
+    """The physical plan of every intermediate table that is stored during the test."""
+    plans, frame_type = [], type(spark.range(0))
+    observe = frame_type.observe
+
+    def recording(rows, *arguments):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return observe(rows, *arguments)
+
+    monkeypatch.setattr(frame_type, "observe", recording)
+    return plans
