@@ -1,5 +1,7 @@
 """Short vectors that place users from the same part of the network close together."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,36 +26,40 @@ def embed_users(
 
     A tenth of the friendships is held out, to report how often one scores above a pair of strangers.
     """
-    axes = [f"x{axis}" for axis in range(dimensions)]
     loops = graph.degrees.selectExpr("user_id", "user_id AS friend_id")
     arcs = both_directions(graph.edges.where(f"NOT {_HELD_OUT}")).unionByName(loops)
-    length = f"greatest(sqrt({' + '.join(f'{axis} * {axis}' for axis in axes)}), 1e-30) AS length"
+    hashed = [f"float(xxhash64('x{axis}', user_id) / pow(2, 63))" for axis in range(dimensions)]
+    received = [f"embedding[{axis}]" for axis in range(dimensions)]
 
-    vectors = graph.degrees.selectExpr(
-        "user_id", *(f"float(xxhash64('{axis}', user_id) / pow(2, 63)) AS {axis}" for axis in axes)
-    )
+    vectors = graph.degrees.selectExpr("user_id", f"array({', '.join(hashed)}) AS embedding")
     weighted = graph.hubs.lookup(arcs, arcs.groupBy("user_id").count(), "user_id").selectExpr(
         "user_id", "friend_id", "1 / sqrt(count) AS weight"
     )
     with relay(weighted, graph.hubs, graph.arc_count) as send:
-        for _ in range(iterations):
-            smoothed = materialize(
-                send(vectors)
-                .groupBy("friend_id")
-                .agg(*(F.expr(f"sum({axis} * weight) AS {axis}") for axis in axes))
-                .selectExpr("*", length)
-                .selectExpr(
-                    "friend_id AS user_id", *(f"float({axis} / length) AS {axis}" for axis in axes)
-                )
-            )
+        for iteration in range(iterations):
+            # A starting vector need not travel, as the receiver can tell it from the sender's id.
+            means = partial(_unit_means, coordinates=received if iteration else hashed)
+            smoothed = materialize(graph.hubs.reduced(send(vectors), "friend_id", means))
             release(vectors)
             vectors = smoothed
 
-    packed = vectors.selectExpr("user_id", f"array({', '.join(axes)}) AS embedding")
-    embeddings = write_table(packed, f"{output}/embeddings")
+    embeddings = write_table(vectors, f"{output}/embeddings")
     return models.report(embeddings, output, held_out_auc=_held_out_quality(graph, embeddings))
 
 
+def _unit_means(messages: DataFrame, coordinates: list[str]) -> DataFrame:
+    """``user_id, embedding``: the direction of the weighted sum that each ``friend_id`` receives."""
+    axes = [f"x{axis}" for axis in range(len(coordinates))]
+    length = f"greatest(sqrt({' + '.join(f'{axis} * {axis}' for axis in axes)}), 1e-30) AS length"
+    embedding = f"array({', '.join(f'float({axis} / length)' for axis in axes)}) AS embedding"
+    return (
+        messages.groupBy("friend_id")
+        .agg(*(F.expr(f"sum({value} * weight) AS {axis}") for axis, value in zip(axes, coordinates)))
+        .selectExpr("*", length)
+        .selectExpr("friend_id AS user_id", embedding)
+    )
+
+
 def _held_out_quality(graph: FriendGraph, embeddings: DataFrame) -> float | None:
     # Two users of a hash bucket, picked by a second hash, are a random pair.
     buckets = graph.degrees.groupBy(F.expr(f"pmod(hash(user_id), {graph.user_count // 3 + 1})")).agg(

@@ -126,6 +126,15 @@ class HotKeys:
         salted = self.salted(rows, key, spread_by)
         return salted.join(self.replicated(table, key), [*key_columns(key), SALT], how).drop(SALT)
 
+    def reduced(self, rows: DataFrame, key: Key, reduce: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """``reduce(rows)``, all of whose groupings include ``key``, after one shuffle of the rows as they are.
+
+        An ordinary key has too few rows in a task for partial results to be smaller than those rows. Only
+        hot keys are reduced before the shuffle, for which ``rows`` is scanned again.
+        """
+        ordinary = reduce(rows.where(~self.holds(key)).repartition(*key_columns(key)))
+        return ordinary.unionByName(reduce(rows.where(self.holds(key)))) if self else ordinary
+
     def at_both_ends(
         self, pairs: DataFrame, users: DataFrame, how: str = "inner", scope: Sequence[str] = ()
     ) -> DataFrame:
