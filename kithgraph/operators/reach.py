@@ -1,8 +1,12 @@
 """How many users lie within some number of friendships, estimated with mergeable sketches.
 
 Every user holds a HyperLogLog sketch of the users they reach, and merges those of their friends once
-per hop (Boldi, Rosa and Vigna, 2011). A hop costs one fixed-size message per link, however many
+per hop (Boldi, Rosa and Vigna, 2011). A hop costs at most one fixed-size message per link, however many
 users the sketches stand for.
+
+Most messages are never sent. Whoever is d hops from the best-connected user reaches, in h hops, all that
+this user reaches in h - d. That sketch is their *floor*, and a message that would not change it is left
+out. The estimates are the same as with every message.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -10,7 +14,8 @@ from pyspark.sql import functions as F
 
 from kithgraph.operators.graph import FriendGraph, relay
 from kithgraph.operators.ordering import union_all
-from kithgraph.workspace import materialize, release
+from kithgraph.operators.paths import best_connected
+from kithgraph.workspace import materialize, release, row_count
 
 
 def sketch_size(sketch: Column | str) -> Column:
@@ -27,26 +32,77 @@ def estimate_reach(graph: FriendGraph, max_hops: int, precision: int = 10) -> Da
     The array never falls and its first element is exact. The others have a standard error of about
     ``1.04 / sqrt(2 ** precision)``.
     """
-    balls = materialize(
-        graph.closed_arcs.groupBy("user_id").agg(
-            F.expr("array(count(1) - 1) AS within"),
-            F.hll_sketch_agg("friend_id", precision).alias("ball"),
+    distances = _distances_from_centre(graph, max_hops - 1)
+    floors = _floors(distances, max_hops, precision)
+    # Those whom the search did not reach count as too far away to have a floor.
+    arcs = graph.hubs.lookup(graph.closed_arcs, distances.toDF("friend_id", "friend_away"), "friend_id", "left")
+    arcs = arcs.fillna({"friend_away": max_hops + 1})
+
+    def stored(balls: DataFrame, hops: int) -> DataFrame:
+        """Keep a ball only if a friend needs it: those at least ``needed_from`` hops from the centre do."""
+        if hops >= max_hops:
+            return materialize(balls.select("user_id", "within"))
+
+        def covered(nearer: int) -> Column:
+            floor = F.get(floors, hops + 1 - (F.col("farthest") - nearer))
+            return F.hll_union(floor, "ball") == floor
+
+        farthest = F.col("farthest")
+        needed_from = F.when(covered(0), None).when(covered(1), farthest).when(covered(2), farthest - 1).otherwise(0)
+        marked = balls.withColumn("needed_from", needed_from)
+        return materialize(marked.withColumn("ball", F.expr("nvl2(needed_from, ball, NULL)")))
+
+    reached = F.least(sketch_size("ball") - 1, F.lit(graph.user_count - 1))
+    with relay(arcs, graph.hubs, graph.arc_count) as send:
+        circles = (
+            send(graph.degrees.select("user_id"))
+            .groupBy("user_id")
+            .agg(
+                F.expr("array(count(1) - 1) AS within"),
+                F.expr("max(friend_away) FILTER (WHERE friend_id = user_id) AS away"),
+                F.expr("max(friend_away) AS farthest"),
+                F.hll_sketch_agg("friend_id", precision).alias("ball"),
+            )
         )
-    )
-    everybody_else = F.lit(graph.user_count - 1)
-    with relay(graph.arcs, graph.hubs, graph.arc_count) as send:
+        balls, carried = stored(circles, 1), ["within", "away", "farthest"]
         for hops in range(2, max_hops + 1):
-            heard = send(balls.drop("within")).selectExpr("friend_id AS user_id", "ball")
-            reached = F.least(sketch_size("ball") - 1, everybody_else)
+            sent = send(balls.where("needed_from IS NOT NULL").drop(*carried))
+            heard = sent.where("friend_away >= needed_from").selectExpr("friend_id AS user_id", "ball")
+            floor = F.get(floors, hops - F.col("away"))
+            merged = F.when(F.count("ball") > 0, F.hll_union_agg("ball"))
             grown = (
-                union_all([balls, heard])
+                union_all([balls.select("user_id", *carried), heard])
                 .groupBy("user_id")
-                .agg(F.first("within", True).alias("within"), F.hll_union_agg("ball").alias("ball"))
+                .agg(*(F.first(name, True).alias(name) for name in carried), merged.alias("ball"))
+                .withColumn("ball", F.coalesce(F.hll_union(floor, "ball"), floor, "ball"))
                 .withColumn(
                     "within", F.array_append("within", F.greatest(reached, F.array_max("within")))
                 )
             )
-            grown = materialize(grown if hops < max_hops else grown.drop("ball"))
+            grown = stored(grown, hops)
             release(balls)
             balls = grown
     return balls.select("user_id", "within")
+
+
+def _distances_from_centre(graph: FriendGraph, max_hops: int) -> DataFrame:
+    """``user_id, away`` for those at most ``max_hops`` friendships from the best-connected user."""
+    levels = [materialize(best_connected(graph).selectExpr("user_id", "0 AS away"))]
+    with relay(graph.arcs, graph.hubs, graph.arc_count) as send:
+        while len(levels) <= max_hops and row_count(levels[-1]):
+            offers = send(levels[-1]).selectExpr("friend_id AS user_id", "away + 1 AS away")
+            nearest = union_all([offers, *levels[-2:]]).groupBy("user_id").agg(F.min("away").alias("away"))
+            levels.append(materialize(nearest.where(F.col("away") == len(levels))))
+    return union_all(levels)
+
+
+def _floors(distances: DataFrame, max_hops: int, precision: int) -> Column:
+    """An array of the sketches of those within 0, 1, ... ``max_hops`` friendships of the centre."""
+    rings = distances.groupBy("away").agg(F.hll_sketch_agg("user_id", precision).alias("ring"))
+    balls = (
+        rings.withColumn("radius", F.expr(f"explode(sequence(away, {max_hops}))"))
+        .groupBy("radius")
+        .agg(F.hll_union_agg("ring").alias("ball"))
+        .select("radius", F.hll_union("ball", "ball"))
+    )
+    return F.array(*(F.lit(bytes(ball)) for _, ball in sorted(balls.collect()))).cast("array<binary>")
