@@ -66,18 +66,20 @@ def _move_nodes(
         movers.selectExpr("friend_id AS user_id", "friend_id", "0L AS weight", "volume")
     )
     gain = f"weight - volume * ((label_volume - if(home, volume, 0)) / {total_volume}D)"
+
+    def choose(votes: DataFrame) -> DataFrame:
+        offers = votes.groupBy("friend_id", "volume", "label", "label_volume").agg(
+            F.expr("sum(weight) AS weight"), F.expr("bool_or(weight = 0) AS home")
+        )
+        best = F.expr(f"max_by(label, struct({gain}, ~label))")
+        return offers.groupBy("friend_id", "volume").agg(best).toDF(*alone.columns)
+
     with relay(arcs, hot, 2 * row_count(edges)) as send:
         for seed in seeds:
             label_volumes = placed.groupBy("label").agg(F.expr("sum(volume) AS label_volume"))
             moves = f"pmod(xxhash64({seed}, friend_id), 100) < {_MOVING_PERCENT}"
-            offers = (
-                send(lookup(placed, label_volumes, "label").drop("volume"))
-                .where(f"user_id = friend_id OR {moves}")
-                .groupBy("friend_id", "volume", "label", "label_volume")
-                .agg(F.expr("sum(weight) AS weight"), F.expr("bool_or(user_id = friend_id) AS home"))
-            )
-            best = F.expr(f"max_by(label, struct({gain}, ~label))")
-            moved = materialize(offers.groupBy("friend_id", "volume").agg(best).toDF(*alone.columns))
+            votes = send(lookup(placed, label_volumes, "label").drop("volume")).where(f"weight = 0 OR {moves}")
+            moved = materialize(hot.reduced(votes, "friend_id", choose))
             if placed is not alone:
                 release(placed)
             placed = moved
