@@ -9,8 +9,9 @@ from kithgraph.operators.graph import FriendGraph
 from kithgraph.operators.links import PAIR, friendships, linked_users
 from kithgraph.operators.ordering import numbered, union_all
 from kithgraph.operators.skew import HotKeys, lookup
+from kithgraph.operators.small_graphs import small_components
 from kithgraph.operators.triangles import triangles
-from kithgraph.workspace import materialize
+from kithgraph.workspace import materialize, row_count
 
 
 def friendship_components(links: DataFrame) -> DataFrame:
@@ -55,13 +56,22 @@ def density_clusters(graph: FriendGraph, closeness: float = 0.5, min_close: int
 def circles(graph: FriendGraph) -> DataFrame:
     """``user_id, friend_id, circle_id, circle_size``: the components among each user's friends.
 
-    A triangle is one friendship among the friends of each of its corners. All users' circles are
-    found in one distributed search, so a hub's are no special case.
+    A triangle is one friendship among the friends of each of its corners. The circles of a short list are
+    found within one task, and those of the long lists in one distributed search.
     """
-    among_friends = triangles(graph).selectExpr(
+    corners, lists = materialize(triangles(graph)), graph.lists
+    among_friends = corners.selectExpr(
         "stack(3, low, mid, high, mid, low, high, high, low, mid) AS (owner_id, user_a, user_b)"
     )
-    found = connected_components(graph.arcs.toDF("owner_id", "user_id"), among_friends, ["owner_id"])
+    long_owners = lists.long_sizes.selectExpr("user_id AS owner_id")
+
+    def owned(how: str) -> list[DataFrame]:
+        tables = graph.arcs.toDF("owner_id", "user_id"), among_friends
+        return [lookup(rows, long_owners, "owner_id", how, lists.long_list_count) for rows in tables]
+
+    found = small_components(*owned("left_anti"), graph.arc_count + 3 * row_count(corners))
+    if lists.long_list_count:
+        found = found.unionByName(connected_components(*owned("left_semi"), ["owner_id"]))
     return found.select("owner_id", "user_id", "component_id", "component_size").toDF(
         "user_id", "friend_id", "circle_id", "circle_size"
     )
