@@ -135,6 +135,15 @@ class MergeTable:
             rows = self._resolved(rows) if len(commits) > 1 else rows
         return rows.where(f"NOT {DELETED}").select(*self.columns)
 
+    def read_merged(self, keys: DataFrame) -> DataFrame:
+        """:meth:`read` for distinct ``keys`` that have all been merged with a precedence.
+
+        A row that states none cannot win then, so such rows are dropped in the scan and never shuffled.
+        """
+        snapshot, changes = self._needed()
+        ranked = self._matching(snapshot + changes, keys).where(F.col(self.precedence[0]).isNotNull())
+        return self._resolved(ranked).where(f"NOT {DELETED}").select(*self.columns)
+
     def unseen(self, rows: DataFrame, batch: str) -> DataFrame:
         """Stored, the distinct ``rows`` whose keys the table did not hold before ``batch``."""
         rows = materialize(rows.distinct())

@@ -102,7 +102,7 @@ class YoungestFriendStream(StreamJob):
         )
         sources = (
             holders.where("NOT in_doubt"),
-            self._store.read(edits.select(*LINK)),
+            self._store.table.read_merged(edits.select(*LINK)),
             self._store.read(holders.where("in_doubt").select("user_id")),
         )
         candidates = materialize(union_all(links.select(*LINK) for links in sources))
