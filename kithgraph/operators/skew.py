@@ -175,6 +175,11 @@ def narrowed(table: DataFrame, keys: DataFrame, key_rows: int) -> DataFrame:
     return table.join(F.broadcast(keys), keys.columns, "left_semi")
 
 
+def shuffled_if_many(table: DataFrame) -> DataFrame:
+    """A stored table as a side of a join that is broadcast only if its rows are few, however small its files."""
+    return table if row_count(table) <= settings.hot_key_rows(table.sparkSession) else table.hint("merge")
+
+
 def by_split() -> Column:
     """A ``spread_by`` for rows fresh from a file scan, which also parts exact copies of one row."""
     return F.xxhash64("*", F.spark_partition_id())

@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from kithgraph import folders, settings
 from kithgraph.operators.ordering import latest, union_all
-from kithgraph.operators.skew import Key, key_columns, lookup
+from kithgraph.operators.skew import Key, key_columns, lookup, shuffled_if_many
 from kithgraph.workspace import materialize, row_count, scratch_scope
 
 DELETED = "_deleted"
@@ -52,6 +52,9 @@ class MergeTable:
 
     Rows that agree in ``bucket_by`` share a bucket. It lists SQL expressions over the key columns that
     all reads by key give, and defaults to the first key column.
+
+    Spark broadcasts the keys of a read if their file is small, which millions of keys can be. With
+    ``shuffle_many_keys`` their number decides, and a read of many keys passes none through the driver.
     """
 
     def __init__(
@@ -63,6 +66,7 @@ class MergeTable:
         precedence: Sequence[str] = (),
         compact_after: int = 24,
         bucket_by: Key | None = None,
+        shuffle_many_keys: bool = False,
     ):
         self.spark = spark
         self.path = path
@@ -72,6 +76,7 @@ class MergeTable:
         self.precedence = list(precedence)
         self._compact_after = compact_after
         self._bucket_by = self.keys[:1] if bucket_by is None else key_columns(bucket_by)
+        self._shuffle_many_keys = shuffle_many_keys
         self._known_commits: list[_Commit] = []
         self._opened: dict[_Commit, DataFrame] = {}
 
@@ -179,9 +184,10 @@ class MergeTable:
             matching = matching.select(*(F.col(name).cast(kind) for name, kind in types.items()))
         matching = materialize(matching)
         rows = self._scan(commits, matching)
+        wanted = shuffled_if_many(matching) if self._shuffle_many_keys else matching
         if set(matching.columns) == set(self.keys):
-            return rows.join(matching, self.keys, "left_semi")
-        return lookup(rows, matching, matching.columns, "left_semi", row_count(matching))
+            return rows.join(wanted, self.keys, "left_semi")
+        return lookup(rows, wanted, matching.columns, "left_semi", row_count(matching))
 
     def _are_few(self, changes: list[_Commit]) -> bool:
         return self._bytes(changes) <= _KEY_BYTES * settings.hot_key_rows(self.spark)

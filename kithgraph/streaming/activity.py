@@ -9,6 +9,7 @@ from kithgraph.functions.dates import micros, utc_floor
 from kithgraph.operators.changes import EVENT_ORDER, event_fault, faulty, valid_adds
 from kithgraph.operators.links import LINK, PAIR, with_pair
 from kithgraph.operators.ordering import OrderedGroups, as_of_join, top_per_group, union_all
+from kithgraph.operators.skew import shuffled_if_many
 from kithgraph.sources.merge_table import DELETED
 from kithgraph.sources.tables import SCHEMAS
 from kithgraph.streaming.job import StreamJob
@@ -195,12 +196,12 @@ class AddBurstStream(StreamJob):
         self._max_gap, self._min_targets = max_gap, min_targets
         self._slot_micros = micros(max(max_gap, timedelta(days=1)))
         adds = "slot BIGINT, user_id BIGINT, event_id BIGINT, friend_id BIGINT, event_at TIMESTAMP"
-        self._adds = self._kept("adds", adds, ["slot", "user_id", "event_id"])
+        self._adds = self._kept("adds", adds, ["slot", "user_id", "event_id"], shuffle_many_keys=True)
         alerts = (
             "slot BIGINT, user_id BIGINT, started_at TIMESTAMP, ended_at TIMESTAMP, "
             "adds BIGINT, targets BIGINT"
         )
-        self._alerts = self._kept("alerts", alerts, ["slot", "user_id", "started_at"])
+        self._alerts = self._kept("alerts", alerts, ["slot", "user_id", "started_at"], shuffle_many_keys=True)
 
     def _slot(self, time: str, shift: timedelta = timedelta(0)) -> Column:
         return F.expr(f"(unix_micros({time}) + {micros(shift)}) DIV {self._slot_micros}")
@@ -228,7 +229,8 @@ class AddBurstStream(StreamJob):
         slots, reach = materialize(updates.select(*within_gap).distinct()), 1
         while True:
             adds = materialize(self._adds.read(slots))
-            missing = materialize(adds.select(*within_gap).distinct().join(slots, slots.columns, "left_anti"))
+            needed = adds.select(*within_gap).distinct()
+            missing = materialize(needed.join(shuffled_if_many(slots), slots.columns, "left_anti"))
             if not row_count(missing):
                 return slots, adds
             around = missing.withColumn("slot", F.expr(f"explode(sequence(slot - {reach}, slot + {reach}))"))
