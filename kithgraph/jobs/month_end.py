@@ -10,7 +10,8 @@ from kithgraph.jobs.erasure import erased_users, without_users
 from kithgraph.jobs.reports import pair_labels
 from kithgraph.operators import mutual
 from kithgraph.operators.changes import EVENT_ORDER, deciding_changes, valid_events
-from kithgraph.operators.links import LINK, complete_links, friend_lists
+from kithgraph.operators.graph import ListGraph
+from kithgraph.operators.links import LINK, distinct_links, friend_arcs, friend_lists
 from kithgraph.operators.ordering import latest
 from kithgraph.operators.skew import HotKeys
 from kithgraph.sources.results import write_result, write_table
@@ -47,16 +48,15 @@ def publish_month_end(
         remaining = without_users(edited, erased_users(changes), HotKeys.find(edited, *LINK))
         lists = write_table(friend_lists(remaining), f"{output}/{LISTS}")
 
-    reports = {
-        report_run.MUTUAL_FRIENDS: ("pair_list", lambda: mutual.mutual_friends(lists)),
-        report_run.TOP_PAIRS: ("pair_count", lambda: mutual.top_mutual_pairs(lists)),
-        report_run.PAIR_PROFILES: ("pair_labels", lambda: pair_labels(lists, profiles, one, other)),
-        report_run.TOP_USERS: ("ranked_user", lambda: mutual.top_users_by_min_friend_age(lists, profiles, as_of)),
-    }
-    lines = {}
-    for name, (layout, rows) in reports.items():
-        with scratch_scope():
-            lines[name] = write_result(rows(), f"{output}/{name}", layout)
+    with scratch_scope():
+        graph = ListGraph(friend_arcs(lists))
+        reports = {
+            report_run.MUTUAL_FRIENDS: ("pair_list", lambda: mutual.mutual_friends(graph)),
+            report_run.TOP_PAIRS: ("pair_count", lambda: mutual.top_mutual_pairs(graph)),
+            report_run.PAIR_PROFILES: ("pair_labels", lambda: pair_labels(lists, profiles, one, other)),
+            report_run.TOP_USERS: ("ranked_user", lambda: mutual.top_users_by_min_friend_age(lists, profiles, as_of)),
+        }
+        lines = {name: write_result(rows(), f"{output}/{name}", layout) for name, (layout, rows) in reports.items()}
     folders.mark_finished(spark, output)
     return lines
 
@@ -69,6 +69,6 @@ def _current_profiles(profiles: DataFrame, changes: DataFrame) -> DataFrame:
 
 def _current_links(links: DataFrame, events: DataFrame) -> DataFrame:
     """The distinct links. A stored one counts as an add that is older than every event."""
-    stored = complete_links(links).selectExpr(*LINK, "'add' AS kind")
-    history = valid_events(events).select(*LINK, "kind", *EVENT_ORDER).unionByName(stored, allowMissingColumns=True)
-    return latest(history, LINK, EVENT_ORDER).where("kind = 'add'").select(*LINK)
+    edits = valid_events(events).selectExpr(*LINK, "kind = 'add' AS listed", *EVENT_ORDER)
+    verdicts = distinct_links(links).join(latest(edits, LINK, EVENT_ORDER), LINK, "full")
+    return verdicts.where("listed IS NOT FALSE").select(*LINK)

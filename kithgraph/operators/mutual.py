@@ -3,6 +3,7 @@
 All take links ``(user_id, friend_id)`` or lists ``(user_id, friends)``, which may hold nulls and
 repeats. A pair exists if either user lists the other. Its mutual friends are the ids
 on both lists, the pair's own not excluded, but only two different users who list each other have any.
+The reports on pairs also take a ``ListGraph``, so that several of them can share one.
 """
 
 from datetime import date
@@ -26,18 +27,22 @@ from kithgraph.operators.profiles import (
 from kithgraph.workspace import materialize
 
 
-def mutual_friends(links: DataFrame) -> DataFrame:
+def _as_graph(links: DataFrame | ListGraph) -> ListGraph:
+    return links if isinstance(links, ListGraph) else ListGraph(as_links(links))
+
+
+def mutual_friends(links: DataFrame | ListGraph) -> DataFrame:
     """``user_a, user_b, mutual_friends`` for every pair; the ids ascend, and may be none."""
-    graph = ListGraph(as_links(links))
+    graph = _as_graph(links)
     friends = graph.pairs.where("reciprocal").select(*PAIR)
     shared = shared_ids(friends, graph.lists, graph.lists.hubs)
     one_sided = graph.pairs.where("NOT reciprocal").selectExpr(*PAIR, "array() AS mutual_friends")
     return shared.selectExpr(*PAIR, "shared AS mutual_friends").unionByName(one_sided)
 
 
-def mutual_counts(links: DataFrame) -> DataFrame:
+def mutual_counts(links: DataFrame | ListGraph) -> DataFrame:
     """``user_a, user_b, reciprocal, mutual_count`` for every pair, without building the lists."""
-    return graph_mutual_counts(ListGraph(as_links(links)))
+    return graph_mutual_counts(_as_graph(links))
 
 
 def graph_mutual_counts(graph: ListGraph, only: DataFrame | None = None) -> DataFrame:
@@ -60,7 +65,7 @@ def top_pairs(counts: DataFrame, k: int = 10) -> DataFrame:
     return top(counts.select(*PAIR, "mutual_count"), [F.desc("mutual_count"), *PAIR], k)
 
 
-def top_mutual_pairs(links: DataFrame, k: int = 10) -> DataFrame:
+def top_mutual_pairs(links: DataFrame | ListGraph, k: int = 10) -> DataFrame:
     """``place, user_a, user_b, mutual_count``: the pairs with the most mutual friends."""
     return top_pairs(mutual_counts(links), k)
 
