@@ -7,6 +7,7 @@ from kithgraph.operators.communities import community_hierarchy
 from kithgraph.operators.components import connected_components
 from kithgraph.operators.graph import FriendGraph
 from kithgraph.operators.links import PAIR, friendships, linked_users
+from kithgraph.operators.neighbours import labelled_ends
 from kithgraph.operators.ordering import numbered, union_all
 from kithgraph.operators.skew import HotKeys, lookup
 from kithgraph.operators.small_graphs import small_components
@@ -81,11 +82,21 @@ def communities(graph: FriendGraph) -> DataFrame:
     """``user_id, friend_count, community_id, community_size``: a partition of high modularity.
 
     Moves can leave a community in unconnected parts; each part becomes a community of its own, which
-    only raises the modularity.
+    only raises the modularity. The parts of a small community are found within one task, and those of
+    the large ones in one distributed search.
     """
-    labels = materialize(community_hierarchy(graph.edges).selectExpr("user_id", "labels[0] AS label"))
-    inside = graph.hubs.at_both_ends(graph.edges, labels).where("label_a = label_b").select(*PAIR)
-    return connected_components(graph.degrees, inside).withColumnsRenamed(
+    hierarchy = community_hierarchy(graph.edges, degrees=graph.degrees)
+    labels = materialize(hierarchy.selectExpr("user_id", "labels[0] AS label"))
+    ends = labelled_ends(graph.edges.select(*PAIR), labels, graph.hubs)
+    inside = materialize(ends.where("label_a = label_b").selectExpr(*PAIR, "label_a AS label"))
+    large = HotKeys.find(labels, "label") | HotKeys.find(inside, "label")
+
+    small = (rows.where(~large.holds("label")).withColumnRenamed("label", "owner_id") for rows in (labels, inside))
+    parts = small_components(*small, row_count(labels) + row_count(inside)).drop("owner_id")
+    if large:
+        rest = (rows.where(large.holds("label")).drop("label") for rows in (labels, inside))
+        parts = parts.unionByName(connected_components(*rest))
+    return graph.degrees.join(parts, "user_id").withColumnsRenamed(
         {"component_id": "community_id", "component_size": "community_size"}
     )
 
@@ -130,6 +141,6 @@ def assign_shards(graph: FriendGraph, shard_count: int = 16) -> DataFrame:
     Users are lined up by their nested communities and the line is cut into equal parts, so each cut
     splits at most one community per level.
     """
-    lined_up = numbered(community_hierarchy(graph.edges), ["labels", "user_id"], "position")
+    lined_up = numbered(community_hierarchy(graph.edges, degrees=graph.degrees), ["labels", "user_id"], "position")
     shard = f"int((position - 1) * {shard_count} DIV {max(graph.user_count, 1)}) AS shard"
     return lined_up.selectExpr("user_id", shard)

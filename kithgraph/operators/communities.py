@@ -5,26 +5,37 @@ community that gains most, then each community becomes one node and the moves re
 whole numbers and every choice is made by hash, so the same input gives the same communities.
 """
 
+import sys
+from dataclasses import dataclass, replace
+
+import numpy as np
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kithgraph.operators.graph import relay
+from kithgraph.operators.blocks import Addressed, Blocks, Columns, blocks_for, by_home, grouped, positions, taken
 from kithgraph.operators.links import PAIR, both_directions
+from kithgraph.operators.neighbours import announced, labelled_ends, neighbourhoods
 from kithgraph.operators.skew import HotKeys, lookup
 from kithgraph.workspace import materialize, release, row_count
 
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # If all nodes moved at once, neighbours would keep swapping places.
 _MOVING_PERCENT = 65
+_VOTE = ["mover", "support", "home", "offer"]
 
 
-def community_hierarchy(edges: DataFrame, levels: int = 3, sweeps: int = 4) -> DataFrame:
+def community_hierarchy(
+    edges: DataFrame, levels: int = 3, sweeps: int = 4, degrees: DataFrame | None = None
+) -> DataFrame:
     """``user_id, labels``: each user's nested communities, from the coarsest to the finest.
 
-    ``edges`` holds distinct pairs of different users.
+    ``edges`` holds distinct pairs of different users. Stored ``degrees`` save counting each user's edges.
     """
     weighted = materialize(edges.selectExpr(*PAIR, "1L AS weight"))
     total_volume = max(2 * row_count(weighted), 1)
-    volumes = both_directions(weighted).groupBy("user_id").agg(F.count("*").alias("volume"))
+    volumes = both_directions(weighted).groupBy("user_id").count() if degrees is None else degrees
     members = None
     for level in range(levels):
         hot = HotKeys.find(weighted, *PAIR)
@@ -33,7 +44,7 @@ def community_hierarchy(edges: DataFrame, levels: int = 3, sweeps: int = 4) -> D
         members = _nest(members, placed)
         if level + 1 < levels:
             coarser = materialize(
-                hot.at_both_ends(weighted, placed.select("user_id", "label"))
+                labelled_ends(weighted, placed, hot)
                 .where("label_a <> label_b")
                 .groupBy(F.least("label_a", "label_b"), F.greatest("label_a", "label_b"))
                 .sum("weight")
@@ -59,28 +70,104 @@ def _move_nodes(
     edges: DataFrame, volumes: DataFrame, hot: HotKeys, total_volume: int, seeds: range
 ) -> DataFrame:
     """``user_id, volume, label``: start with every node alone and make one sweep per seed."""
-    alone = placed = materialize(volumes.selectExpr("user_id", "volume", "user_id AS label"))
-    movers = alone.selectExpr("user_id AS friend_id", "volume")
+    volumes = materialize(volumes)
+    moves = (f"pmod(xxhash64({seed}, user_id), 100) < {_MOVING_PERCENT} AS moves_{seed}" for seed in seeds)
+    nodes = volumes.toDF("user_id", "volume").selectExpr("*", *moves)
+    if not seeds:
+        return nodes.withColumn("label", F.col("user_id"))
     # The weightless arc to itself offers every node the community that it is in.
-    arcs = hot.lookup(both_directions(edges, "weight"), movers, "friend_id").unionByName(
-        movers.selectExpr("friend_id AS user_id", "friend_id", "0L AS weight", "volume")
-    )
-    gain = f"weight - volume * ((label_volume - if(home, volume, 0)) / {total_volume}D)"
-
-    def choose(votes: DataFrame) -> DataFrame:
-        offers = votes.groupBy("friend_id", "volume", "label", "label_volume").agg(
-            F.expr("sum(weight) AS weight"), F.expr("bool_or(weight = 0) AS home")
-        )
-        best = F.expr(f"max_by(label, struct({gain}, ~label))")
-        return offers.groupBy("friend_id", "volume").agg(best).toDF(*alone.columns)
-
-    with relay(arcs, hot, 2 * row_count(edges)) as send:
-        for seed in seeds:
-            label_volumes = placed.groupBy("label").agg(F.expr("sum(volume) AS label_volume"))
-            moves = f"pmod(xxhash64({seed}, friend_id), 100) < {_MOVING_PERCENT}"
-            votes = send(lookup(placed, label_volumes, "label").drop("volume")).where(f"weight = 0 OR {moves}")
-            moved = materialize(hot.reduced(votes, "friend_id", choose))
-            if placed is not alone:
-                release(placed)
-            placed = moved
-    return placed
+    arcs = both_directions(edges, "weight").union(nodes.selectExpr("user_id", "user_id AS friend_id", "0L"))
+    hubs = np.array(nodes.where(hot.holds("user_id")).collect(), np.int64).reshape(-1, len(nodes.columns))
+    blocks = blocks_for(edges.sparkSession, 2 * row_count(edges) + row_count(volumes))
+    sweeps = [_Sweep(blocks, dict(zip(nodes.columns, hubs.T)), total_volume, seed) for seed in seeds]
+
+    with neighbourhoods(blocks, nodes, arcs, hot) as resident:
+        state = blocks.step(sweeps[0].start, None, resident)
+        for sweep in sweeps:
+            votes = blocks.step(sweep.announce, blocks.step(sweep.weigh, state, by="label"), resident)
+            if sweep is sweeps[-1]:
+                schema = "user_id BIGINT, volume BIGINT, label BIGINT"
+                moved = materialize(blocks.rows(sweep.choose, schema, votes, resident, "friend_id"))
+            else:
+                moved = materialize(blocks.step(sweep.move_on, votes, resident, "friend_id"))
+            release(state)
+            state = moved
+    return state
+
+
+@dataclass(frozen=True)
+class _Sweep:
+    """What a block of nodes does between the shuffles of one sweep.
+
+    A vote gives a ``mover`` some ``support`` for the community on ``offer``, which may be its ``home``. The
+    votes for the ``hubs`` are counted where each community's volume is, so no task holds all that one gets.
+    """
+
+    blocks: Blocks
+    hubs: dict
+    total_volume: int
+    seed: int
+
+    def start(self, block: int, got: Columns) -> Addressed:
+        return self._tally(block, got, got["user_id"])
+
+    def weigh(self, block: int, got: Columns) -> Addressed:
+        """Answer with the volumes of communities, and pass on the best of them for each hub."""
+        yield block, {"label": got["label"]}
+        labels, places = np.unique(got["asked"], return_inverse=True)
+        volumes = _sums(places, got["part"])
+        yield got["asker"], {"answer": volumes[places]}
+        votes = {name: got[name] for name in _VOTE} | {"offer_volume": volumes[positions(labels, got["offer"])]}
+        best = self._best(self.hubs, votes)
+        yield self.blocks.home(self.hubs["user_id"][best["mover"]]), best
+
+    def announce(self, block: int, got: Columns) -> Addressed:
+        """Tell the neighbours each node's community and its volume."""
+        yield announced(got, label=got["label"], label_volume=got["answer"][by_home(got["label"])[1]])
+        best = self._best(self.hubs, {name: got[name] for name in [*_VOTE, "offer_volume"]})
+        yield block, {"decided": self.hubs["user_id"][best["mover"]], "decision": best["offer"]}
+
+    def choose(self, got: Columns) -> dict:
+        """The new ``label`` of each node."""
+        heard = taken({"offer": got["label"], "offer_volume": got["label_volume"]}, got["heard"])
+        best = self._best(got, self._votes(got, got["listener"], got["weight"], heard))
+        label = np.empty(len(got["user_id"]), np.int64)
+        label[best["mover"]] = best["offer"]
+        label[positions(got["user_id"], got["decided"])] = got["decision"]
+        return {"label": label}
+
+    def move_on(self, block: int, got: Columns) -> Addressed:
+        return replace(self, seed=self.seed + 1)._tally(block, got, self.choose(got)["label"])
+
+    def _tally(self, block: int, got: Columns, label: np.ndarray) -> Addressed:
+        """Send each community this block's part of its volume, and of its votes for hubs."""
+        yield block, {"label": label}
+        labels, places = by_home(label)
+        asker = np.full(len(labels), block, np.int32)
+        yield self.blocks.home(labels), {"asked": labels, "part": _sums(places, got["volume"]), "asker": asker}
+        movers = positions(self.hubs["user_id"], got["hub"])
+        votes = _summed(self._votes(self.hubs, movers, got["hub_weight"], {"offer": label[got["fan"]]}))
+        yield self.blocks.home(votes["offer"]), votes
+
+    def _votes(self, nodes: dict, movers: np.ndarray, weights: np.ndarray, offers: dict) -> dict:
+        votes = {"mover": movers, "support": weights, "home": weights == 0} | offers
+        return taken(votes, np.flatnonzero(votes["home"] | nodes[f"moves_{self.seed}"][movers]))
+
+    def _best(self, nodes: dict, votes: dict) -> dict:
+        """For each mover, the summed votes for the offer that gains most. The lowest label wins a tie."""
+        offers = _summed(votes)
+        movers, volume = offers["mover"], nodes["volume"][offers["mover"]]
+        gain = offers["support"] - volume * ((offers["offer_volume"] - offers["home"] * volume) / self.total_volume)
+        most = np.full(len(nodes["volume"]), -np.inf)
+        np.maximum.at(most, movers, gain)
+        tied = np.flatnonzero(gain == most[movers])
+        return taken(offers, tied[np.unique(movers[tied], return_index=True)[1]])
+
+
+def _summed(votes: dict) -> dict:
+    members, places = grouped(votes["mover"], votes["offer"])
+    return taken(votes, members) | {name: _sums(places, votes[name]) for name in ("support", "home")}
+
+
+def _sums(places: np.ndarray, values: np.ndarray) -> np.ndarray:
+    return np.bincount(places, values).astype(np.int64)

@@ -1,3 +1,5 @@
+import random
+from collections import Counter
 from itertools import combinations
 
 from kithgraph.operators.communities import community_hierarchy
@@ -13,3 +15,28 @@ def test_a_sweep_shuffles_its_votes_once_and_hubs_choose_alike(spark, stored_pla
 
     request.getfixturevalue("as_if_large")
     assert by_first(community_hierarchy(edges, levels=1, sweeps=2)) == found
+
+
+def test_sweeps_join_no_rows_and_move_as_defined(spark, as_if_large, stored_plans):
+    chance = random.Random(3)
+    users = [chance.getrandbits(64) - 2**63 for _ in range(40)]
+    pairs = {tuple(sorted(chance.sample(users, 2))) for _ in range(70)}
+    pairs |= {tuple(sorted((hub, user))) for hub in users[:2] for user in users[:25] if user != hub}
+    edges = spark.createDataFrame(sorted(pairs), "user_a BIGINT, user_b BIGINT")
+    found = by_first(community_hierarchy(edges, levels=1, sweeps=2))
+    assert not any("Join" in plan for plan in stored_plans)
+
+    friends = {user: [sum(pair) - user for pair in pairs if user in pair] for user in set().union(*pairs)}
+    ids = spark.createDataFrame([(user,) for user in friends], "id BIGINT")
+    moves = by_first(ids.selectExpr("id", *(f"pmod(xxhash64({seed}, id), 100) < 65" for seed in range(2))))
+
+    def chosen(user, labels, seed):
+        support = Counter(labels[friend] for friend in friends[user] if moves[user][seed])
+        others = Counter(labels[other] for other in friends if other != user for _ in friends[other])
+        offers = sorted({labels[user], *support})
+        return max(offers, key=lambda label: support[label] - len(friends[user]) * (others[label] / (2 * len(pairs))))
+
+    labels = {user: user for user in friends}
+    for seed in range(2):
+        labels = {user: chosen(user, labels, seed) for user in friends}
+    assert found == {user: (label,) for user, label in labels.items()}
