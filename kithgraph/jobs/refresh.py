@@ -4,6 +4,7 @@ A batch is named by a digest of its rows. So the same rows are never applied twi
 grown, or any other part of it, always is. After a failed batch, apply its rows again.
 """
 
+from contextlib import AbstractContextManager
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,7 @@ from kithgraph.jobs.stores import LinkStore
 from kithgraph.operators.changes import CHANGE_ORDER, deciding_changes, log_digest, valid_events
 from kithgraph.operators.incremental import affected_pairs, recount
 from kithgraph.operators.links import LINK, PAIR, both_directions, distinct_links, lists_of
+from kithgraph.operators.list_blocks import ListBlocks, list_blocks
 from kithgraph.operators.mutual import mutual_counts
 from kithgraph.operators.profiles import attach_friend_ages, min_friend_age, profile_ages
 from kithgraph.sources.merge_table import DELETED, MergeTable
@@ -30,8 +32,11 @@ class PairCounts:
 
     def open(self, links: DataFrame) -> None:
         """Count ``links``, unless an earlier run has created the table."""
-        self._listers.open(lambda: distinct_links(links))
-        self.table.open(lambda: mutual_counts(links))
+        if self.table.exists() and self._listers.exists():
+            return
+        with list_blocks(links) as lists:
+            self._listers.open(lambda: lists.links)
+            self.table.open(lambda: mutual_counts(lists))
 
     def refresh(self, links: MergeTable, changed: DataFrame, batch: str) -> DataFrame:
         """Bring the table in line with ``links``, once the distinct links ``changed`` came or went.
@@ -40,13 +45,13 @@ class PairCounts:
         count changed; a count is null where the pair does not exist.
         """
         changed = materialize(changed)
-        outgoing = materialize(links.read(changed.select("user_id").distinct()).select(*LINK))
-        incoming = self._listers.read(changed.select("friend_id").distinct(), before=batch)
-        states = changed.join(outgoing.withColumn(DELETED, F.lit(False)), LINK, "left")
-        self._listers.merge(states.fillna({DELETED: True}), batch)
+        incoming = self._listers.written_keys(changed.select("friend_id"), before=batch)
+        with _current_lists(links, changed) as outgoing:
+            self._listers.merge(outgoing.listed(changed).withColumn(DELETED, ~F.col("listed")), batch)
+            pairs = affected_pairs(changed, outgoing, incoming)
+        with _current_lists(links, both_directions(pairs)) as lists:
+            fresh = recount(lists, pairs)
 
-        pairs = materialize(affected_pairs(changed, outgoing, incoming))
-        fresh = recount(links.read(both_directions(pairs).select("user_id").distinct()), pairs)
         saved = self.table.read(pairs, before=batch).toDF(*PAIR, "was_reciprocal", "old_count")
         differences = materialize(
             fresh.join(saved, PAIR, "full").where(
@@ -67,6 +72,12 @@ class PairCounts:
         return self.refresh(store.table, distinct_links(valid_events(events)), batch)
 
 
+def _current_lists(links: MergeTable, owners: DataFrame) -> AbstractContextManager[ListBlocks]:
+    """Lists of which at least those of the ``user_id`` in ``owners`` are whole and current."""
+    owners = owners.select("user_id")
+    return list_blocks(links.written_keys(owners), without=links.deleted_keys(owners))
+
+
 class YoungestFriendAges:
     """A saved table of ``user_id, min_friend_age`` on the day ``as_of``, beside the ages that it reflects."""
 

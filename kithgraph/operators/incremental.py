@@ -2,30 +2,28 @@
 
 from pyspark.sql import DataFrame
 
-from kithgraph.operators.graph import ListGraph
-from kithgraph.operators.intersect import ListIndex, shared_rows
 from kithgraph.operators.links import LINK, PAIR, with_pair
-from kithgraph.operators.mutual import graph_mutual_counts
+from kithgraph.operators.list_blocks import ListBlocks, list_blocks
 from kithgraph.workspace import materialize
 
 
-def affected_pairs(changed: DataFrame, outgoing: DataFrame, incoming: DataFrame) -> DataFrame:
-    """The pairs whose mutual count may differ now that the distinct links ``changed`` came or went.
+def affected_pairs(changed: DataFrame, outgoing: DataFrame | ListBlocks, incoming: DataFrame) -> DataFrame:
+    """Stored, the pairs whose mutual count may differ now that the distinct links ``changed`` came or went.
 
     ``outgoing`` holds the links from their owners and ``incoming`` the links to their targets, from before
     or after the change. When ``u`` starts or stops listing ``c``, the pairs of ``u`` with everybody who is
     on the list of ``u`` and lists ``c`` are affected too. That is one more intersection, so an edit by or
-    of a hub stays cheap.
+    of a hub stays cheap. Further links in either table can only add pairs.
     """
-    by, of = "concat('by', user_id)", "concat('of', friend_id)"
-    listed = outgoing.select(*LINK).unionByName(changed).selectExpr(by, "friend_id")
-    listers = incoming.select(*LINK).unionByName(changed).selectExpr(of, "user_id")
-    index = ListIndex(materialize(listed.union(listers).toDF(*LINK).distinct()))
-    partners = shared_rows(changed.selectExpr("user_id AS editor", f"{by} AS user_a", f"{of} AS user_b"), index)
-    touched = changed.select(*LINK).union(partners.select("editor", "shared_id"))
-    return with_pair(touched).select(*PAIR).distinct()
+    changed = changed.select(*LINK)
+    turned = incoming.select(*LINK).union(changed).toDF(*LINK[::-1])
+    with list_blocks(outgoing) as listed, list_blocks(turned) as listers:
+        partners = listed.shared_rows(changed.toDF(*PAIR), listers)
+        touched = changed.union(partners.select("user_a", "shared_id"))
+        return materialize(with_pair(touched).select(*PAIR).distinct())
 
 
-def recount(lists: DataFrame, pairs: DataFrame) -> DataFrame:
+def recount(lists: DataFrame | ListBlocks, pairs: DataFrame) -> DataFrame:
     """``user_a, user_b, reciprocal, mutual_count`` for those of ``pairs`` that exist, from their users' links."""
-    return graph_mutual_counts(ListGraph(lists), only=pairs)
+    with list_blocks(lists) as held:
+        return held.mutual_counts(pairs)

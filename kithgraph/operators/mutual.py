@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from kithgraph.operators.graph import ListGraph
 from kithgraph.operators.intersect import shared_counts, shared_ids
-from kithgraph.operators.links import PAIR, as_links, complete_links, friendships, select_pair
+from kithgraph.operators.links import PAIR, as_links, complete_links, friendships, select_pair, with_pair
+from kithgraph.operators.list_blocks import ListBlocks
 from kithgraph.operators.ordering import top
 from kithgraph.operators.profiles import (
     ADDRESS,
@@ -40,8 +41,10 @@ def mutual_friends(links: DataFrame | ListGraph) -> DataFrame:
     return shared.selectExpr(*PAIR, "shared AS mutual_friends").unionByName(one_sided)
 
 
-def mutual_counts(links: DataFrame | ListGraph) -> DataFrame:
+def mutual_counts(links: DataFrame | ListGraph | ListBlocks) -> DataFrame:
     """``user_a, user_b, reciprocal, mutual_count`` for every pair, without building the lists."""
+    if isinstance(links, ListBlocks):
+        return links.mutual_counts(with_pair(links.links))
     return graph_mutual_counts(_as_graph(links))
 
 

@@ -151,6 +151,16 @@ class HotKeys:
         return pairs
 
 
+def sampled_sizes(rows: DataFrame, key: str) -> tuple[int, list[tuple]]:
+    """From one sample: about how many ``rows`` there are, and the hot values of a non-null ``key`` with theirs."""
+    threshold = settings.hot_key_rows(rows.sparkSession)
+    fraction = min(1.0, _SAMPLED_ROWS / threshold)
+    sizes = rows.select(key).sample(fraction, seed=0).rollup(key).agg(F.ceil(F.count("*") / fraction).alias("size"))
+    heavy = sizes.where(f"{key} IS NULL OR size > {threshold}")
+    found = dict(heavy.orderBy(F.desc("size")).take(_MAX_HOT_KEYS + 1))
+    return found.pop(None, 0), list(found.items())
+
+
 def lookup(
     rows: DataFrame, table: DataFrame, key: Key, how: str = "inner", table_rows: int | None = None
 ) -> DataFrame:

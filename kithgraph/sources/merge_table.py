@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from kithgraph import folders, settings
 from kithgraph.operators.ordering import latest, union_all
-from kithgraph.operators.skew import Key, key_columns, lookup, shuffled_if_many
+from kithgraph.operators.skew import Key, key_columns, lookup, narrowed, shuffled_if_many
 from kithgraph.workspace import materialize, row_count, scratch_scope
 
 DELETED = "_deleted"
@@ -149,6 +149,26 @@ class MergeTable:
         ranked = self._matching(snapshot + changes, keys).where(F.col(self.precedence[0]).isNotNull())
         return self._resolved(ranked).where(f"NOT {DELETED}").select(*self.columns)
 
+    def written_keys(self, matching: DataFrame, before: str | None = None) -> DataFrame:
+        """Without a shuffle, at least the keys that :meth:`read` returns; ``matching`` may hold repeats.
+
+        A key may come several times, and may have been deleted since: see :meth:`deleted_keys`.
+        """
+        snapshot, changes = self._needed(before)
+        return self._around(snapshot + changes, matching).where(f"NOT {DELETED}").select(*self.keys)
+
+    def deleted_keys(self, matching: DataFrame) -> DataFrame:
+        """The keys to take from :meth:`written_keys` to leave, for ``matching``, exactly those of the table.
+
+        A snapshot's row without precedence loses against every change, so it is never shuffled.
+        """
+        snapshot, changes = self._needed()
+        recent = f"{_SEQUENCE} > {int(snapshot[0].sequence) if snapshot else -1}"
+        ranked = (f"{name} IS NOT NULL" for name in self.precedence)
+        rows = self._around(snapshot + changes, matching).where(" OR ".join([recent, *ranked]))
+        deletes = rows.limit(0) if rows.where(DELETED).isEmpty() else self._resolved(rows).where(DELETED)
+        return deletes.select(*self.keys)
+
     def unseen(self, rows: DataFrame, batch: str) -> DataFrame:
         """Stored, the distinct ``rows`` whose keys the table did not hold before ``batch``."""
         rows = materialize(rows.distinct())
@@ -177,12 +197,20 @@ class MergeTable:
         else:
             self._write(self._resolved(self._scan(changes)), _FOLDED, "folded")
 
-    def _matching(self, commits: list[_Commit], matching: DataFrame) -> DataFrame:
+    def _typed(self, matching: DataFrame) -> DataFrame:
         # Equal values of different types hash differently.
         types = {name: self._stored_schema[name].dataType for name in matching.columns}
         if any(field.dataType != types[field.name] for field in matching.schema):
             matching = matching.select(*(F.col(name).cast(kind) for name, kind in types.items()))
-        matching = materialize(matching)
+        return matching
+
+    def _around(self, commits: list[_Commit], matching: DataFrame) -> DataFrame:
+        """The rows for few keys, or the whole buckets of many."""
+        matching = self._typed(matching)
+        return narrowed(self._scan(commits, matching), matching, row_count(matching))
+
+    def _matching(self, commits: list[_Commit], matching: DataFrame) -> DataFrame:
+        matching = materialize(self._typed(matching))
         rows = self._scan(commits, matching)
         wanted = shuffled_if_many(matching) if self._shuffle_many_keys else matching
         if set(matching.columns) == set(self.keys):
