@@ -46,8 +46,8 @@ class MutualCountStream(StreamJob):
 
         # Lines only add links, so counts never fall and the new leaders are among these.
         contenders = (
-            raised.selectExpr(*PAIR, "new_count AS mutual_count")
-            .unionByName(self.top_pairs.read(before=batch).drop("place"))
+            top_pairs(raised.withColumnRenamed("new_count", "mutual_count"), self._k)
+            .unionByName(self.top_pairs.read(before=batch))
             .groupBy(*PAIR)
             .agg(F.max("mutual_count").alias("mutual_count"))
         )
