@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from kithgraph import folders
 from kithgraph.analytics.groups import assign_shards
 from kithgraph.operators.graph import FriendGraph
+from kithgraph.operators.links import PAIR
+from kithgraph.operators.neighbours import labelled_ends
 from kithgraph.sources.results import write_table
 from kithgraph.workspace import materialize
 
@@ -17,8 +19,9 @@ def write_shards(graph: FriendGraph, output: str, shard_count: int = 16) -> Data
     """
     folders.require_absent(graph.edges.sparkSession, output)
     shards = materialize(assign_shards(graph, shard_count))
-    arcs = graph.hubs.at_both_ends(graph.edges, shards).selectExpr(
-        "stack(2, user_a, user_b, shard_b, shard_a, user_b, user_a, shard_a, shard_b)"
+    ends = labelled_ends(graph.edges.select(*PAIR), shards.withColumnRenamed("shard", "label"), graph.hubs)
+    arcs = ends.selectExpr(
+        "stack(2, user_a, user_b, int(label_b), int(label_a), user_b, user_a, int(label_a), int(label_b))"
         " AS (user_id, friend_id, friend_shard, shard)"
     )
     return (
