@@ -1,13 +1,13 @@
 """Scores that flow along links for a fixed number of iterations: PageRank and trust."""
 
-import random
-from itertools import count
-
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kithgraph.operators.blocks import Addressed, Columns, blocks_for, positions
 from kithgraph.operators.graph import FriendGraph, ListGraph, relay
-from kithgraph.operators.ordering import union_all
+from kithgraph.operators.links import LINK
+from kithgraph.operators.neighbours import announced, neighbourhoods
 from kithgraph.operators.skew import HotKeys
 from kithgraph.workspace import materialize, measure, release, row_count
 
@@ -18,43 +18,38 @@ def pagerank(network: ListGraph, iterations: int = 20, damping: float = 0.85) ->
     """``user_id, score`` over the links between different users; the scores sum to 1.
 
     A score is what a user receives along links, plus an even share of all that the links did not deliver.
-    That share is linear in the previous iteration too, so it travels as the value of one extra node, the
-    pool, and several iterations run in one plan.
+    The links stay in place. An iteration shuffles one bare number per user and block that the user links
+    to, and several iterations run in one plan.
     """
-    users = materialize(network.link_counts.select("user_id", "lists"))
-    user_count, pool = max(row_count(users), 1), _unused_id(users)
-    pool_row = users.sparkSession.range(1).selectExpr(f"{pool} AS user_id", f"{user_count}L AS lists")
-    hubs = HotKeys.from_sizes(users.unionByName(pool_row), "user_id", "lists", user_count)
-    links = hubs.lookup(network.links.where("user_id <> friend_id"), users, "user_id").selectExpr(
-        "user_id", "friend_id", f"{damping!r}D / lists AS weight"
-    )
-    # Whatever an owner passes on is missing from the pool. These arcs also keep every user in the state.
-    drains = users.selectExpr(
-        "user_id", f"stack(2, {pool}, if(lists > 0, {-damping / user_count!r}D, 0), user_id, 0D)"
-    ).toDF(*links.columns)
-    # The pool sends at once what everybody's even share would send along their arcs.
-    shares = links.unionByName(drains).groupBy("friend_id").agg(F.sum("weight").alias("weight"))
-    arcs = union_all([links, drains.where("weight <> 0"), shares.withColumn("user_id", F.expr(pool))])
+    users, found = measure(network.link_counts.drop("friend_count"), most_listed="max(listed_by)")
+    user_count = max(row_count(users), 1)
+    hubs = HotKeys.from_sizes(users, "user_id", "listed_by", found["most_listed"])
+    blocks = blocks_for(users.sparkSession, 2 * row_count(network.pairs))
 
-    refill = f"if(friend_id = {pool}, {1 / user_count!r}D, 0)"
-    stored = state = pool_row.selectExpr("user_id", "1 / lists AS received")
-    even_share = 1 / user_count
-    with relay(arcs, hubs, 2 * row_count(network.pairs)) as send:
-        for remaining in reversed(range(iterations)):
-            flowed = send(state).groupBy("friend_id").agg(F.expr(f"sum(received * weight) + {refill}"))
-            state = flowed.toDF("user_id", "received")
-            if remaining % _ITERATIONS_PER_TABLE == 0:
-                state, found = measure(state, pool=f"sum(if(user_id = {pool}, received, 0))")
-                release(stored)
-                stored, even_share = state, found["pool"] or 0.0
-    return state.where(f"user_id <> {pool}").selectExpr("user_id", f"received + {even_share!r}D AS score")
+    def spread(got: Columns, score: np.ndarray) -> Addressed:
+        share = score / np.maximum(got["lists"], 1)
+        yield announced(got, share=share)
+        listed, places = np.unique(got["hub"], return_inverse=True)
+        yield blocks.home(listed), {"paid_to": listed, "paid": np.bincount(places, share[got["fan"]])}
+        yield np.arange(blocks.count), {"unspent": np.full(blocks.count, score[got["lists"] == 0].sum(), float)}
 
+    def gathered(got: Columns) -> np.ndarray:
+        receivers = np.append(got["listener"], positions(got["user_id"], got["paid_to"]))
+        received = np.bincount(receivers, np.append(got["share"][got["heard"]], got["paid"]), len(got["user_id"]))
+        return (1 - damping) / user_count + damping * (received + got["unspent"].sum() / user_count)
 
-def _unused_id(users: DataFrame) -> str:
-    """A SQL literal for an id that no user has."""
-    chance = random.Random(0)
-    literals = (f"{-chance.getrandbits(62)}L" for _ in count())
-    return next(literal for literal in literals if users.where(f"user_id = {literal}").isEmpty())
+    links = network.links.where("user_id <> friend_id").select(*LINK)
+    scores, schema = users.select("user_id", F.lit(1 / user_count).alias("score")), "user_id BIGINT, score DOUBLE"
+    with neighbourhoods(blocks, users.select("user_id", "lists"), links, hubs) as resident:
+        for remaining in range(iterations, 0, -_ITERATIONS_PER_TABLE):
+            sent = blocks.dealt(scores.toDF("scored", "score"), "scored")
+            sent = blocks.step(lambda _, got: spread(got, got["score"][np.argsort(got["scored"])]), sent, resident)
+            for _ in range(min(remaining, _ITERATIONS_PER_TABLE) - 1):
+                sent = blocks.step(lambda _, got: spread(got, gathered(got)), sent, resident)
+            updated = materialize(blocks.rows(lambda got: {"score": gathered(got)}, schema, sent, resident))
+            release(scores)
+            scores = updated
+    return scores
 
 
 def spread_trust(
