@@ -6,17 +6,25 @@ users the sketches stand for.
 
 Most messages are never sent. Whoever is d hops from the best-connected user reaches, in h hops, all that
 this user reaches in h - d. That sketch is their *floor*, and a message that would not change it is left
-out. The estimates are the same as with every message.
+out. A friend's floor holds one's own of the hop before, so floors need not be passed on either. Few ids
+would change the sketch of that user's friends. A second sketch holds only those *rare* ids, and is all
+that anybody is sent whose floor holds these friends. The estimates are the same as with every message.
 """
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kithgraph.operators.blocks import Columns, ascending, blocks_for, positions
 from kithgraph.operators.graph import FriendGraph, relay
 from kithgraph.operators.ordering import union_all
 from kithgraph.operators.paths import best_connected
 from kithgraph.workspace import materialize, release, row_count
 
+# A sketch is many times as wide as a link.
+_BLOCKS_PER_TASK = 8
+
 
 def sketch_size(sketch: Column | str) -> Column:
     """The number of distinct ids in a sketch, whatever order they were added or merged in.
@@ -34,9 +42,17 @@ def estimate_reach(graph: FriendGraph, max_hops: int, precision: int = 10) -> Da
     """
     distances = _distances_from_centre(graph, max_hops - 1)
     floors = _floors(distances, max_hops, precision)
-    # Those whom the search did not reach count as too far away to have a floor.
-    arcs = graph.hubs.lookup(graph.closed_arcs, distances.toDF("friend_id", "friend_away"), "friend_id", "left")
-    arcs = arcs.fillna({"friend_away": max_hops + 1})
+    near = F.get(floors, 1)
+    standing = (
+        union_all([graph.degrees.select("user_id"), distances])
+        .groupBy(F.col("user_id").alias("friend_id"))
+        .agg(
+            # Those whom the search did not reach count as too far away to have a floor.
+            F.expr(f"coalesce(min(away), {max_hops + 1}) AS friend_away"),
+            (F.hll_union(near, F.hll_sketch_agg("user_id", precision)) != near).alias("friend_rare"),
+        )
+    )
+    arcs = graph.hubs.lookup(graph.closed_arcs, standing, "friend_id")
 
     def stored(balls: DataFrame, hops: int) -> DataFrame:
         """Keep a ball only if a friend needs it: those at least ``needed_from`` hops from the centre do."""
@@ -49,10 +65,12 @@ def estimate_reach(graph: FriendGraph, max_hops: int, precision: int = 10) -> Da
 
         farthest = F.col("farthest")
         needed_from = F.when(covered(0), None).when(covered(1), farthest).when(covered(2), farthest - 1).otherwise(0)
-        marked = balls.withColumn("needed_from", needed_from)
-        return materialize(marked.withColumn("ball", F.expr("nvl2(needed_from, ball, NULL)")))
+        marked = balls.withColumn("needed_from", F.when(F.isnotnull("ball"), needed_from))
+        ball = F.expr(f"if(needed_from IS NOT NULL AND farthest > {hops}, ball, NULL)")
+        return materialize(marked.withColumns({"ball": ball, "rare": F.expr("nvl2(needed_from, rare, NULL)")}))
 
-    reached = F.least(sketch_size("ball") - 1, F.lit(graph.user_count - 1))
+    rare_id = F.expr("if(friend_rare, friend_id, NULL)")
+    reached = F.least(sketch_size("whole") - 1, F.lit(graph.user_count - 1))
     with relay(arcs, graph.hubs, graph.arc_count) as send:
         circles = (
             send(graph.degrees.select("user_id"))
@@ -62,22 +80,28 @@ def estimate_reach(graph: FriendGraph, max_hops: int, precision: int = 10) -> Da
                 F.expr("max(friend_away) FILTER (WHERE friend_id = user_id) AS away"),
                 F.expr("max(friend_away) AS farthest"),
                 F.hll_sketch_agg("friend_id", precision).alias("ball"),
+                F.when(F.bool_or("friend_rare"), F.hll_sketch_agg(rare_id, precision)).alias("rare"),
             )
         )
         balls, carried = stored(circles, 1), ["within", "away", "farthest"]
         for hops in range(2, max_hops + 1):
             sent = send(balls.where("needed_from IS NOT NULL").drop(*carried))
-            heard = sent.where("friend_away >= needed_from").selectExpr("friend_id AS user_id", "ball")
+            heard = sent.where("friend_away >= needed_from").selectExpr(
+                "friend_id",
+                f"if(friend_away < {hops}, rare, ball) AS ball",
+                f"if(friend_away < {hops} OR {hops == max_hops}, NULL, rare) AS rare",
+            )
             floor = F.get(floors, hops - F.col("away"))
-            merged = F.when(F.count("ball") > 0, F.hll_union_agg("ball"))
             grown = (
-                union_all([balls.select("user_id", *carried), heard])
-                .groupBy("user_id")
-                .agg(*(F.first(name, True).alias(name) for name in carried), merged.alias("ball"))
-                .withColumn("ball", F.coalesce(F.hll_union(floor, "ball"), floor, "ball"))
+                _merged(graph, balls.select("user_id", *carried), heard.where("ball IS NOT NULL"))
+                .withColumn("rare", F.expr(f"if(away < {hops}, ball, rare)"))
+                .withColumn("whole", F.coalesce(F.hll_union(floor, "ball"), floor, "ball"))
                 .withColumn(
                     "within", F.array_append("within", F.greatest(reached, F.array_max("within")))
                 )
+                # The friends of those who have just reached the centre may have no floor.
+                .withColumn("ball", F.expr(f"if(away = {hops}, whole, ball)"))
+                .drop("whole")
             )
             grown = stored(grown, hops)
             release(balls)
@@ -85,6 +109,31 @@ def estimate_reach(graph: FriendGraph, max_hops: int, precision: int = 10) -> Da
     return balls.select("user_id", "within")
 
 
+def _merged(graph: FriendGraph, users: DataFrame, heard: DataFrame) -> DataFrame:
+    """Add to ``users`` the unions of each ``ball`` and ``rare`` that they ``heard`` as ``friend_id``, or nulls.
+
+    Sketches are mostly empty and much alike, so they cross the shuffle compressed together. Only those for
+    hubs are merged before it.
+    """
+    sketches = ["ball", "rare"]
+    if graph.hubs:
+        to_hub = graph.hubs.holds("friend_id")
+        unions = (F.when(F.count(name) > 0, F.hll_union_agg(name)) for name in sketches)
+        heard = heard.where(~to_hub).union(heard.where(to_hub).groupBy("friend_id").agg(*unions))
+
+    def collect(got: Columns) -> dict:
+        listeners = positions(got["user_id"], got["friend_id"])
+        ends = pa.array(np.cumsum(np.bincount(listeners + 1, minlength=len(got["user_id"]) + 1)), pa.int32())
+        order, none = ascending(listeners), pa.array([], pa.binary())
+        return {name: pa.ListArray.from_arrays(ends, got.get(name, none).take(order)) for name in sketches}
+
+    blocks = blocks_for(users.sparkSession, graph.arc_count, _BLOCKS_PER_TASK)
+    parcels = blocks.dealt(users, "user_id").union(blocks.dealt(heard, "friend_id"))
+    schema = f"{users.schema.toNullable().toDDL()}, ball ARRAY<BINARY>, rare ARRAY<BINARY>"
+    union = "aggregate({}, binary(NULL), (merged, one) -> coalesce(hll_union(merged, one), merged, one))"
+    return blocks.rows(collect, schema, parcels).withColumns({name: F.expr(union.format(name)) for name in sketches})
+
+
 def _distances_from_centre(graph: FriendGraph, max_hops: int) -> DataFrame:
     """``user_id, away`` for those at most ``max_hops`` friendships from the best-connected user."""
     levels = [materialize(best_connected(graph).selectExpr("user_id", "0 AS away"))]

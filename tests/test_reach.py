@@ -35,3 +35,10 @@ def test_covered_sketches_are_not_sent_and_no_estimate_changes(spark, monkeypatc
     for user, sizes in by_first(balls.agg(*map(reach.sketch_size, sketches))).items():
         counts = [len(friends[user]), *(min(size, len(friends)) - 1 for size in sizes)]
         assert found[user] == tuple(max(counts[:hops]) for hops in (1, 2, 3))
+
+
+def test_sketches_are_not_sorted_and_shuffled_one_by_one(spark, stored_plans):
+    graph = FriendGraph.from_links(frame(spark, LINKS, both_ways([(user, user + 1) for user in range(8)])))
+    within = {user: tuple(min(user, hops) + min(8 - user, hops) for hops in (1, 2, 3)) for user in range(9)}
+    assert by_first(reach.estimate_reach(graph, 3)) == within
+    assert not any("hll_union_agg" in plan for plan in stored_plans)
